@@ -1,0 +1,79 @@
+"""Joining many rows to a lookup table when a few keys hold a large share of the rows.
+
+Claims data has such keys: catch-all patient ids, the null id, the commonest drug.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SETTINGS_BYTES = 8 << 20
+"""Code lists and study settings are broadcast up to this size."""
+
+_MAX_HOT_KEYS = 1000
+_SAMPLE_FRACTION = 0.02
+_SALTS_PER_PARTITION = 4
+
+
+def fits_broadcast(frame: DataFrame, limit: int | None = None) -> bool:
+    """Whether Spark sizes ``frame`` within ``limit`` bytes, by default its broadcast threshold."""
+    if limit is None:
+        limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], min_share: float) -> list[int]:
+    """Hashes of the keys with at least ``min_share`` of the rows, from a sketch of a sample.
+
+    The answer only steers how work is spread: a wrong one costs time, never rows.
+    """
+    hashes = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
+    total, top = hashes.selectExpr("count(*)", f"approx_top_k(key, {_MAX_HOT_KEYS})").first()
+    return [key for key, count in top if count > max(1, min_share * total)]
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    broadcast_limit: int | None = None,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """``rows.join(lookup, on, how)``, without sending all rows of a hot key to one task.
+
+    ``lookup`` must have few rows per key. If it passes the size check it is broadcast. Otherwise
+    both sides are shuffled with hot keys salted: their rows are spread by the input partition
+    they come from, which a retried task reproduces, and their lookup rows are copied to every
+    salt. Other keys are joined as usual.
+
+    Hot keys are looked for in ``keys_like`` if given. Pass a plain scan there when ``rows`` is
+    expensive to compute.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A lookup join cannot be of type {how!r}")
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(lookup, broadcast_limit):
+        return rows.join(F.broadcast(lookup), keys, how)
+    if rows.isStreaming:
+        return rows.join(lookup, keys, how)
+
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = _hot_key_hashes(rows if keys_like is None else keys_like, keys, 0.5 / partitions)
+    if not hot:
+        return rows.join(lookup, keys, how)
+
+    salts = _SALTS_PER_PARTITION * partitions
+    spread = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % spread)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def settings_join(
+    rows: DataFrame, settings: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup_join` to a table that does not grow with the data, such as a code list."""
+    return lookup_join(rows, settings, on, how, broadcast_limit=SETTINGS_BYTES)
