@@ -4,6 +4,9 @@ A predicate over dozens of diagnosis slots is far cheaper to hand to Spark as on
 assemble call by call, so the wide expressions of this package are written that way.
 """
 
+# Spark expands ${...} even inside quotes, so the dollar sign is escaped too.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"$"})
+
 
 def identifier(name: str) -> str:
     """Quote a column name."""
@@ -12,4 +15,4 @@ def identifier(name: str) -> str:
 
 def literal(text: str) -> str:
     """Quote a text value."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"'{text.translate(_ESCAPES)}'"

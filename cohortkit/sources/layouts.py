@@ -8,26 +8,29 @@ PATIENT = "desynpuf_id"
 
 @dataclass(frozen=True)
 class TableLayout:
-    """A table of raw text columns, plus typed columns (in DDL) that no raw file supplies."""
+    """A table's name, and its columns in DDL."""
 
     name: str
-    text_columns: tuple[str, ...]
-    typed_columns: tuple[str, ...] = ()
+    schema: str
 
     @property
-    def schema(self) -> str:
-        """The whole table in DDL."""
-        return ", ".join([*(f"{name} string" for name in self.text_columns), *self.typed_columns])
+    def types(self) -> dict[str, str]:
+        """Each column's type, in column order."""
+        return dict(column.split() for column in self.schema.split(","))
+
+    @property
+    def text_columns(self) -> list[str]:
+        """The columns that hold raw text; the others come from whatever loaded the table."""
+        return [name for name, kind in self.types.items() if kind == "string"]
 
 
-@dataclass(frozen=True, kw_only=True)
+@dataclass(frozen=True)
 class EventLayout(TableLayout):
     """A table of dated, paid and coded records: claims or fills.
 
     ``slots`` are the columns that each hold one code.
     """
 
-    typed_columns: tuple[str, ...] = ("load_date date",)
     record_id: str
     date: str
     amount: str
@@ -38,6 +41,10 @@ class EventLayout(TableLayout):
         return [slot for slot in self.slots if slot not in skipped]
 
 
+def _text(*names: str) -> str:
+    return ", ".join(f"{name} string" for name in names)
+
+
 def _numbered(stem: str, count: int) -> tuple[str, ...]:
     return tuple(f"{stem}_{number}" for number in range(1, count + 1))
 
@@ -46,7 +53,7 @@ def _claim_layout(name: str, slots: tuple[str, ...]) -> EventLayout:
     header = (PATIENT, "clm_id", "clm_from_dt", "clm_thru_dt", "prvdr_num", "clm_pmt_amt")
     return EventLayout(
         name,
-        header + slots,
+        f"{_text(*header, *slots)}, load_date date",
         record_id="clm_id",
         date="clm_from_dt",
         amount="clm_pmt_amt",
@@ -56,36 +63,36 @@ def _claim_layout(name: str, slots: tuple[str, ...]) -> EventLayout:
 
 _HOSPITAL_SLOTS = ("admtng_icd9_dgns_cd", *_numbered("icd9_dgns_cd", 10))
 _CARRIER_SLOTS = _numbered("icd9_dgns_cd", 8) + _numbered("line_icd9_dgns_cd", 13)
+_FILL_COLUMNS = (PATIENT, "pde_id", "srvc_dt", "prod_srvc_id", "days_suply_num", "tot_rx_cst_amt")
+DEMOGRAPHIC_COLUMNS = (
+    "bene_birth_dt",
+    "bene_death_dt",
+    "bene_sex_ident_cd",
+    "bene_race_cd",
+    "bene_esrd_ind",
+)
 
 INPATIENT = _claim_layout("inpatient", _HOSPITAL_SLOTS)
 OUTPATIENT = _claim_layout("outpatient", _HOSPITAL_SLOTS)
 CARRIER = _claim_layout("carrier", _CARRIER_SLOTS)
 PRESCRIPTION = EventLayout(
     "prescription",
-    (PATIENT, "pde_id", "srvc_dt", "prod_srvc_id", "days_suply_num", "tot_rx_cst_amt"),
+    f"{_text(*_FILL_COLUMNS)}, load_date date",
     record_id="pde_id",
     date="srvc_dt",
     amount="tot_rx_cst_amt",
     slots=("prod_srvc_id",),
 )
+BENEFICIARY = TableLayout("beneficiary", f"row_seq bigint, {_text(PATIENT, *DEMOGRAPHIC_COLUMNS)}")
 
-DEMOGRAPHIC_COLUMNS = (
-    "bene_birth_dt",
-    "bene_death_dt",
-    "bene_sex_ident_cd",
-    "bene_race_cd",
-    "bene_esrd_ind",
-)
-BENEFICIARY = TableLayout("beneficiary", (PATIENT, *DEMOGRAPHIC_COLUMNS), ("row_seq bigint",))
-
-DRUG_LISTS = TableLayout("drug_lists", ("list_name", "code"))
-DIAGNOSIS_LISTS = TableLayout("diagnosis_lists", ("list_name", "code_prefix"))
+DRUG_LISTS = TableLayout("drug_lists", "list_name string, code string")
+DIAGNOSIS_LISTS = TableLayout("diagnosis_lists", "list_name string, code_prefix string")
 STUDIES = TableLayout(
     "studies",
-    ("period_prefix", "diagnosis_list", "drug_list"),
-    ("study_id bigint", "window_months int", "min_age int"),
+    "study_id bigint, period_prefix string, diagnosis_list string, drug_list string,"
+    " window_months int, min_age int",
 )
-DELIVERY_LINES = TableLayout("delivery_lines", ("file_name", "line_text"), ("line_no bigint",))
+DELIVERY_LINES = TableLayout("delivery_lines", "file_name string, line_no bigint, line_text string")
 
 CLAIM_TABLES = (INPATIENT, OUTPATIENT, CARRIER)
 EVENT_TABLES = (*CLAIM_TABLES, PRESCRIPTION)

@@ -77,7 +77,7 @@ def read_raw_table(
     other missing columns are null. Set ``multiline`` if values may hold line breaks. Spark
     cannot split such files, so they should come in parts.
     """
-    types = dict(field.split() for field in layout.schema.split(", "))
+    types = layout.types
     needed = layout.text_columns if needed is None else needed
     parts = []
     for header, paths in _files_by_header(spark, path).items():
