@@ -4,8 +4,8 @@ A predicate over dozens of diagnosis slots is far cheaper to hand to Spark as on
 assemble call by call, so the wide expressions of this package are written that way.
 """
 
-# Spark expands ${...} even inside quotes, so the dollar sign is escaped too.
-_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"$"})
+# Spark expands ${...} even inside quotes, so the dollar sign is written in octal.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\044"})
 
 
 def identifier(name: str) -> str:

@@ -48,7 +48,7 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "plain[1].txt").write_text(f"{HEADER}\nA,01,20090101,0042,030,1\nB,02\nC,,,,,,x,y\n")
     (tmp_path / "week 2" / "turned%20.txt.gz").write_bytes(
         gzip.compress(
-            "﻿srvc_dt,NOTE,NOTE,desynpuf_id,tot_rx_cst_amt,days_suply_num,prod_srvc_id,pde_id\r\n"
+            "\N{BOM}srvc_dt,NOTE,NOTE,desynpuf_id,tot_rx_cst_amt,days_suply_num,prod_srvc_id,pde_id\r\n"
             '20090202,"a, b",c, D ,2,10,0043,03\r\n'.encode()
         )
     )
