@@ -5,43 +5,48 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.codes import category
 from cohortkit.operators.code_lists import with_prefix_matches
-from cohortkit.operators.events import claim_events, fill_events, slot_events, union_all
+from cohortkit.operators.events import claim_events, coded_records, explode_codes, union_all
 from cohortkit.plans.study import DIABETES_STUDY, Study
-from cohortkit.sources.layouts import CLAIM_TABLES, DIAGNOSIS_LISTS
+from cohortkit.sources.layouts import CLAIM_TABLES, DIAGNOSIS_LISTS, PRESCRIPTION
 from cohortkit.sources.tables import Data, open_tables
 from cohortkit.sources.workspace import materialize
 
-_WHO_AND_WHEN = ("patient_id", "raw_date", "event_date")
-
 
 def baseline_features(spark: SparkSession, data: Data, study: Study = DIABETES_STUDY) -> DataFrame:
     """Each cohort patient's days of care by source, distinct drugs and listed conditions.
 
-    Every feature counts the distinct values of one kind of fact. With the facts in one long
-    table, a single join and a single deduplication serve them all.
+    Claims and fills meet the cohort in one join, and only those in a baseline are then split into
+    their codes. A patient's sets of days and of conditions are bounded by the baseline's length
+    and by the number of lists.
     """
     tables = open_tables(spark, data)
-    conditions = with_prefix_matches(slot_events(tables), tables[DIAGNOSIS_LISTS])
-    facts = union_all(
-        events.selectExpr(*_WHO_AND_WHEN, f"{kind} AS kind", f"{value} AS value")
-        for events, kind, value in (
-            (claim_events(tables), "source", "left(raw_date, 8)"),
-            (fill_events(tables).where("code IS NOT NULL"), "'product'", "code"),
-            (conditions, "'condition'", "list_name"),
+    cohort = study.cohort(tables)
+    is_fill = f"source = '{PRESCRIPTION.name}'"
+    # The first slot stands for its record, so it is kept even if it is empty.
+    slots = (
+        study.baseline(cohort, coded_records(tables))
+        .selectExpr("*", "posexplode(codes) AS (slot_no, value)")
+        .where("slot_no = 0 OR value IS NOT NULL")
+        .selectExpr(
+            *cohort.columns,
+            "source",
+            "event_date",
+            f"IF({is_fill}, value, NULL) AS product",
+            f"IF({is_fill}, NULL, value) AS code",
         )
     )
-    cohort = study.cohort(tables)
-    baseline = study.baseline(cohort, facts).select(*cohort.columns, "kind", "value")
-    counts = {f"{layout.name}_days": layout.name for layout in CLAIM_TABLES}
-    counts |= {"products": "product", "condition_count": "condition"}
-    names = F.sort_array(F.expr("collect_list(value) FILTER (WHERE kind = 'condition')"))
+    days = [
+        F.expr(f"size(collect_set(event_date) FILTER (WHERE source = '{name}')) AS {name}_days")
+        for name in (layout.name for layout in CLAIM_TABLES)
+    ]
     return (
-        union_all([baseline, cohort])
-        .distinct()
+        union_all([with_prefix_matches(slots, tables[DIAGNOSIS_LISTS], "left"), cohort])
         .groupBy(*cohort.columns)
         .agg(
-            *(F.expr(f"int(count_if(kind = '{kind}')) AS {name}") for name, kind in counts.items()),
-            F.array_join(names, ",").alias("conditions"),
+            *days,
+            F.expr("int(count(DISTINCT product)) AS products"),
+            F.expr("size(collect_set(list_name)) AS condition_count"),
+            F.expr("array_join(sort_array(collect_set(list_name)), ',') AS conditions"),
         )
     )
 
@@ -60,10 +65,9 @@ def covariate_balance(spark: SparkSession, data: Data, study: Study = DIABETES_S
     tables = open_tables(spark, data)
     arms = materialize(study.arms(tables))
     exposed, unexposed = arms.selectExpr("count_if(exposed)", "count_if(NOT exposed)").first()
-    diagnoses = slot_events(tables).select(*_WHO_AND_WHEN, category("code").alias("category"))
     counts = (
-        study.baseline(arms, diagnoses)
-        .select("patient_id", "exposed", "category")
+        explode_codes(study.baseline(arms, claim_events(tables)))
+        .select("patient_id", "exposed", category("code").alias("category"))
         .distinct()
         .groupBy("category")
         .agg(

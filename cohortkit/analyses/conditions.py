@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.codes import any_starts_with, category
+from cohortkit.functions.codes import category
 from cohortkit.operators.code_lists import with_prefix_matches
 from cohortkit.operators.events import claim_events, dated, in_period, slot_events, union_all
 from cohortkit.operators.itemsets import frequent_itemsets
@@ -30,7 +30,8 @@ def condition_prevalence(
     lists = tables[DIAGNOSIS_LISTS]
     claims = union_all([with_prefix_matches(slot_events(tables), lists), claim_events(tables)])
     seen = (
-        claims.where(F.isnotnull("patient_id") & any_starts_with(["raw_date"], list(map(str, years))))
+        in_period(claims, *map(str, years))
+        .where("patient_id IS NOT NULL")
         .withColumn("service_year", F.year("event_date"))
         .groupBy("patient_id", "list_name")
         .agg(

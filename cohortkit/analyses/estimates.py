@@ -19,7 +19,7 @@ from cohortkit.operators.events import (
     slot_events,
     union_all,
 )
-from cohortkit.operators.lookup import lookup_join
+from cohortkit.operators.joins import lookup_join
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.sources.layouts import DIAGNOSIS_LISTS, DRUG_LISTS
 from cohortkit.sources.store import StoredTable

@@ -11,6 +11,7 @@ from cohortkit.operators.code_lists import named, with_prefix_matches
 from cohortkit.operators.cohorts import with_fill_days
 from cohortkit.operators.demographics import to_people, with_latest_demographics
 from cohortkit.operators.events import slot_events, union_all
+from cohortkit.operators.joins import join_patients
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.sources.layouts import BENEFICIARY, DIAGNOSIS_LISTS
 from cohortkit.sources.literals import literal_table
@@ -31,7 +32,7 @@ def _observed_cohort(tables: Tables, study: Study) -> DataFrame:
 
 
 def with_outcomes(cohort: DataFrame, tables: Tables, outcomes: Sequence[str]) -> DataFrame:
-    """One row per patient and diagnosis list, as ``outcome``, with its first ever ``outcome_date``."""
+    """One row per patient and ``outcome``, a diagnosis list, with its first ``outcome_date``."""
     outcomes = list(dict.fromkeys(outcomes))
     firsts = [F.min(F.when(F.col("list_name") == name, F.col("event_date"))) for name in outcomes]
     onsets = (
@@ -40,7 +41,7 @@ def with_outcomes(cohort: DataFrame, tables: Tables, outcomes: Sequence[str]) ->
         .agg(F.array(firsts).alias("onsets"))
     )
     return (
-        cohort.join(onsets, "patient_id", "left")
+        join_patients(cohort, onsets, "left")
         .select("*", F.posexplode(F.lit(outcomes)).alias("outcome_no", "outcome"))
         .withColumn("outcome_date", F.get("onsets", "outcome_no"))
         .drop("onsets", "outcome_no")
@@ -101,9 +102,9 @@ def outcome_rates(
         )
         .where("until > since")
     )
-    cells = literal_table(spark, product(outcomes, (False, True)), "outcome string, treated boolean")
+    cells = product(outcomes, (False, True))
     return (
-        union_all([stretches, cells])
+        union_all([stretches, literal_table(spark, cells, "outcome string, treated boolean")])
         .groupBy("outcome", "treated")
         .agg(
             F.expr("coalesce(sum(datediff(until, since)), 0) AS person_days"),

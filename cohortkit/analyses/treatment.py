@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.dates import first_day_after
 from cohortkit.operators.code_lists import named, with_drug_lists
 from cohortkit.operators.events import diagnosis_claims, fill_events
+from cohortkit.operators.joins import join_patients
 from cohortkit.operators.timelines import merge_spans, nearest_days
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.sources.layouts import DRUG_LISTS
@@ -56,7 +57,7 @@ def drug_adherence(spark: SparkSession, data: Data, study: Study = DIABETES_STUD
     )
     by_day = Window.partitionBy("patient_id").orderBy("event_date")
     return (
-        daily.join(study.cohort(tables), "patient_id")
+        join_patients(daily, study.cohort(tables))
         .where(study.followup.contains(F.col("event_date")))
         .withColumn("days_left", F.datediff(study.followup.end(), "event_date"))
         .withColumn("supply_before", F.sum("supply").over(by_day) - F.col("supply"))
@@ -105,8 +106,7 @@ def treatment_pathways(
         CASE WHEN i = 0 THEN '' WHEN start.day = starts[i - 1].day THEN '+' ELSE '>' END,
         start.name))"""
     return (
-        study.cohort(tables)
-        .join(histories, "patient_id", "left")
+        join_patients(study.cohort(tables), histories, "left")
         .select(F.sort_array(F.filter(starts, lambda s: s["day"].isNotNull())).alias("starts"))
         .groupBy(F.expr(f"IF(size(starts) > 0, array_join({steps}, ''), 'none') AS pathway"))
         .agg(F.count("*").alias("patients"))

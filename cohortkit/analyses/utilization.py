@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.ordering import latest_version_first
+from cohortkit.functions.ordering import current_version, hash_first
 from cohortkit.functions.parsing import parse_date
 from cohortkit.operators.cohorts import cohort_events, with_exposure
 from cohortkit.operators.events import all_events, to_events, union_all
@@ -20,10 +20,13 @@ def current_payments(events: DataFrame) -> DataFrame:
     aggregation, summed by patient and day, so the events are read only once.
     """
     unnumbered = F.isnull("record_id")
-    payment = F.struct("patient_id", "event_date", "paid")
+    patient_day = F.when(unnumbered, F.struct("patient_id", "event_date"))
     return (
-        events.groupBy("source", "record_id", F.when(unnumbered, F.struct("patient_id", "event_date")))
-        .agg(F.min_by(payment, latest_version_first()).alias("kept"), F.sum("paid").alias("total"))
+        events.groupBy(*hash_first("record_id"), "source", patient_day)
+        .agg(
+            current_version().alias("kept"),
+            F.expr("sum(paid) FILTER (WHERE record_id IS NULL) AS total"),
+        )
         .select(
             "source",
             "kept.patient_id",
@@ -40,13 +43,14 @@ def cost_before_after(
     tables = open_tables(spark, data)
     cohort, events = study.cohort(tables), all_events(tables)
     payments = cohort_events(cohort, current_payments(events), keys_like=events)
-    kinds = {"claims": f"source != '{PRESCRIPTION.name}'", "fills": f"source = '{PRESCRIPTION.name}'"}
-    periods = {"before": (-days, -1), "after": (0, days - 1)}
+    is_fill, offset = F.col("source") == PRESCRIPTION.name, F.col("day_offset")
+    kinds = {"claims": ~is_fill, "fills": is_fill}
+    periods = {"before": offset.between(-days, -1), "after": offset.between(0, days - 1)}
     sums = [
-        F.expr(f"coalesce(sum(paid) FILTER (WHERE {is_kind} AND day_offset BETWEEN {a} AND {b}), 0)")
+        F.coalesce(F.sum(F.when(is_kind & in_period, F.col("paid"))), F.lit(0))
         .cast("decimal(28,2)")
         .alias(f"{kind}_{period}")
-        for period, (a, b) in periods.items()
+        for period, in_period in periods.items()
         for kind, is_kind in kinds.items()
     ]
     return union_all([payments, cohort]).groupBy(*cohort.columns).agg(*sums)

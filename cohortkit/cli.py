@@ -63,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--landing", required=True, help="folder where Parquet files arrive under <table>/")
     add("--folder", required=True, help="where the job keeps its progress and its result")
     add("--every", help="keep running, with a batch at this interval, such as '1 hour'")
+    add("--state-partitions", type=int, help="fixed by the first run; by default one per core")
 
     command("jobs", _list_jobs)
     return parser
@@ -71,8 +72,6 @@ def _parser() -> argparse.ArgumentParser:
 def _study(options: argparse.Namespace) -> Study:
     base = DIABETES_STUDY.with_all_slots() if options.all_slots else DIABETES_STUDY
     prefixes = tuple(options.codes.split(","))
-    if "" in prefixes:
-        raise UsageError("An empty code prefix would match every diagnosis")
     try:
         return replace(
             base,
@@ -126,9 +125,10 @@ def _stream(options: argparse.Namespace) -> None:
     job = job_type(spark, **arguments)
     streams = open_streams(spark, options.landing, options.data)
     if options.every:
-        job.start(streams, processingTime=options.every).awaitTermination()
+        query = job.start(streams, options.state_partitions, processingTime=options.every)
+        query.awaitTermination()
     else:
-        job.catch_up(streams)
+        job.catch_up(streams, options.state_partitions)
         job.read().show(100, truncate=False)
 
 

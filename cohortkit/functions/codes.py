@@ -31,7 +31,7 @@ def values_of(columns: Sequence[str]) -> Column:
 
 def names_of(columns: Sequence[str]) -> Column:
     """The columns' names as a constant array, in step with :func:`values_of`."""
-    return F.expr(f"array({', '.join(map(literal, columns))})")
+    return F.expr(f"CAST(array({', '.join(map(literal, columns))}) AS array<string>)")
 
 
 def category(code: Column | str) -> Column:

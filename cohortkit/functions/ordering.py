@@ -1,7 +1,7 @@
-"""Sort keys for picking one row per group with an aggregate.
+"""Picking one row per group with an aggregate rather than a window.
 
-``min_by(row, sort_key(...))`` is combined inside every input partition before the shuffle, so a
-group of any size costs each partition one row.
+The minimum of a sort key is combined inside every input partition before the shuffle, so a group
+of any size costs each partition one row.
 """
 
 from pyspark.sql import Column
@@ -9,20 +9,35 @@ from pyspark.sql import functions as F
 
 
 def sort_key(*columns: Column | str) -> Column:
-    """A struct that orders by the columns in turn, each ascending with nulls last.
-
-    Negate a number to have it descend.
-    """
+    """A struct that orders by the columns in turn, each ascending with nulls last."""
     fields = []
     for column in columns:
         fields += [F.isnull(column), column]
     return F.struct(*fields)
 
 
-def latest_version_first() -> Column:
-    """The order in which the delivered versions of one claim or fill take precedence.
+def hash_first(*keys: Column | str) -> list[Column | str]:
+    """Grouping keys led by their own hash, which changes no group.
+
+    Spark sorts to aggregate a struct, and sorts fast only if the first eight bytes of the first
+    key tell rows apart. Record numbers mostly share theirs.
+    """
+    return [F.hash(*keys), *keys]
+
+
+def current_version(*more: str) -> Column:
+    """The aggregate that picks the version in force among those delivered of one claim or fill.
 
     The latest delivery wins. Ties go to the highest amount, then the smallest patient id, then
-    the earliest service date, so the winner does not depend on the order of the rows.
+    the earliest service date, with nulls last, and then to the ``more`` columns, so the winner
+    never depends on the order of the rows. The result is a struct with all of these columns.
     """
-    return sort_key(-F.unix_date("load_date"), -F.col("paid"), "patient_id", "event_date")
+    fields = [
+        "-unix_date(load_date)",
+        "paid IS NULL, -paid",
+        "patient_id IS NULL, patient_id",
+        "event_date IS NULL, event_date",
+        "load_date, paid",
+        *more,
+    ]
+    return F.expr(f"min(struct({', '.join(fields)}))")

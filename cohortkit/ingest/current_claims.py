@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.codes import values_of
-from cohortkit.functions.ordering import latest_version_first
+from cohortkit.functions.ordering import current_version, hash_first
 from cohortkit.ingest.loads import raw_values
 from cohortkit.operators.events import to_events, union_all
 from cohortkit.session import run_together
@@ -26,13 +26,11 @@ _SCHEMA = (
 
 
 def _winning_versions(versions: DataFrame) -> DataFrame:
-    """One row per claim. The whole version ends the sort key, so no tie is left to chance."""
-    content = [name for name in versions.columns if name not in (*_KEY, "first_load_date")]
-    ranked = F.struct(latest_version_first(), F.struct(*content).alias("version"))
+    winner = current_version("raw_date", "raw_thru_date", "raw_paid", "provider", "codes")
     return (
-        versions.groupBy(*_KEY)
-        .agg(F.min(ranked).alias("winner"), F.min("first_load_date").alias("first_load_date"))
-        .select(*_KEY, "first_load_date", "winner.version.*")
+        versions.groupBy(hash_first(*_KEY))
+        .agg(winner.alias("winner"), F.min("first_load_date").alias("first_load_date"))
+        .select(*_KEY, "first_load_date", "winner.*")
     )
 
 
@@ -69,12 +67,11 @@ class CurrentClaims:
 
     def _set_aside_unnumbered(self, delivery: Tables) -> None:
         rows = union_all(
-            delivery[layout]
-            .where("clm_id IS NULL")
-            .select(F.lit(layout.name).alias("source"), "load_date", raw_values(layout).alias("raw"))
+            to_events(delivery[layout], layout, raw_values(layout).alias("raw"))
             for layout in CLAIM_TABLES
         )
-        self._quarantine.upsert(rows.distinct())
+        unnumbered = rows.where("record_id IS NULL").select("source", "load_date", "raw")
+        self._quarantine.upsert(unnumbered.distinct())
 
     def merge(self, delivery: Tables) -> None:
         """Merge one delivery, writing only the claims that it mentions. Repeat it after a stop."""

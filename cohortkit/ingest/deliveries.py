@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.codes import names_of
 from cohortkit.functions.delimited import is_well_quoted, split_fields
 from cohortkit.ingest.screening import ScreenedTable
-from cohortkit.operators.lookup import lookup_join
+from cohortkit.operators.joins import lookup_join
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.sources.layouts import DELIVERY_LINES, PATIENT
 from cohortkit.sources.tables import Data, open_tables
@@ -76,7 +76,8 @@ def parse_lines(lines: DataFrame, study: Study) -> DataFrame:
         prefixes = names_of(study.diagnosis.prefixes)
         return F.exists(prefixes, lambda prefix: F.get("fields", at).startswith(prefix))
 
-    qualifies = F.col("raw_date").startswith(study.period) & F.exists("read_slots_at", has_diagnosis)
+    in_period = F.col("raw_date").startswith(study.period)
+    qualifies = in_period & F.exists("read_slots_at", has_diagnosis)
     code_count = F.size(F.filter("slots_at", lambda at: F.get("fields", at) != ""))
     parsed = F.isnotnull("fields")
     return bound.select(

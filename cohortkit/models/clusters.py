@@ -2,12 +2,14 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.codes import names_of
+from cohortkit.functions.vectors import constant_vector, squared_distance
 from cohortkit.operators.code_lists import list_names, with_prefix_matches
-from cohortkit.operators.events import dated, in_period, slot_events
+from cohortkit.operators.events import in_period, slot_events
+from cohortkit.operators.joins import join_patients
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.session import run_together
 from cohortkit.sources.layouts import DIAGNOSIS_LISTS
@@ -21,44 +23,31 @@ def _condition_vectors(tables: Tables, study: Study) -> DataFrame:
     """The cohort with a ``vector`` of 1 or 0 for each diagnosis list, in the order of its name."""
     lists = tables[DIAGNOSIS_LISTS]
     conditions = (
-        with_prefix_matches(dated(in_period(slot_events(tables), study.period)), lists)
+        with_prefix_matches(in_period(slot_events(tables), study.period), lists)
         .groupBy("patient_id")
-        .agg(F.collect_set("list_name").alias("conditions"))
+        .agg(F.expr("collect_set(list_name) FILTER (WHERE event_date IS NOT NULL) AS conditions"))
     )
     vector = F.transform(
-        names_of(list_names(lists)).cast("array<string>"),
+        names_of(list_names(lists)),
         lambda name: F.when(F.array_contains("conditions", name), 1.0).otherwise(0.0),
     )
-    cohort = study.cohort(tables).join(conditions, "patient_id", "left")
+    cohort = join_patients(study.cohort(tables), conditions, "left")
     return cohort.select("patient_id", vector.alias("vector"))
 
 
-def _distances(centres: list[list[float]]) -> Column:
-    """The squared distances from ``vector`` to each centre."""
+def _with_features(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.col("vector")))
 
-    def distance(centre: Column) -> Column:
-        squares = F.zip_with("vector", centre, lambda x, y: (x - y) * (x - y))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    rows = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres)
-    return F.transform(F.expr(f"CAST(array({rows}) AS array<array<double>>)"), distance)
-
-
-def _centres(points: DataFrame, clusters: int) -> list[list[float]]:
-    """The k-means centres of distinct vectors with a ``count``, the best of a few starts."""
-    few = points.limit(clusters + 1).collect()
-    if len(few) <= clusters:
-        return sorted(point["vector"] for point in few)
-    weighted = points.select(array_to_vector("vector").alias("features"), "count")
+def _best_k_means(points: DataFrame, clusters: int) -> KMeansModel:
+    """The best of a few runs, each until its centres are the means of their clusters."""
 
     def fit(seed: int) -> KMeansModel:
-        # Without a tolerance the run ends only when every centre is the mean of its cluster.
-        estimator = KMeans(k=clusters, weightCol="count", seed=seed, tol=0.0, maxIter=200)
-        return estimator.fit(weighted)
+        estimator = KMeans(k=clusters, weightCol="count", seed=seed, tol=1e-12, maxIter=300)
+        return estimator.setPredictionCol("cluster_id").fit(_with_features(points))
 
     models = run_together(points.sparkSession, fit, range(_STARTS))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
+    return min(models, key=lambda model: model.summary.trainingCost)
 
 
 def patient_clusters(
@@ -67,12 +56,18 @@ def patient_clusters(
     """Each cohort patient's k-means cluster, and their squared distance from its mean.
 
     Many patients share one vector of conditions, so the distinct vectors are clustered, weighted
-    by their patients.
+    by their patients. If there are no more of them than clusters, each is its own.
     """
     cohort = materialize(_condition_vectors(open_tables(spark, data), study))
-    centres = _centres(materialize(cohort.groupBy("vector").count()), clusters)
-    return cohort.withColumn("distances", _distances(centres)).selectExpr(
-        "patient_id",
-        "int(array_position(distances, array_min(distances)) - 1) AS cluster_id",
-        "array_min(distances) AS distance",
-    )
+    points = materialize(cohort.groupBy("vector").count())
+    few = sorted(point["vector"] for point in points.limit(clusters + 1).collect())
+    if len(few) <= clusters:
+        centres = F.array([constant_vector(vector) for vector in few or [[]]])
+        number = F.array_position(centres, F.col("vector")) - 1
+        assigned = cohort.withColumn("cluster_id", number.cast("int"))
+    else:
+        model = _best_k_means(points, clusters)
+        centres = F.array([constant_vector(centre) for centre in model.clusterCenters()])
+        assigned = model.transform(_with_features(cohort))
+    distance = squared_distance("vector", F.get(centres, "cluster_id"))
+    return assigned.select("patient_id", "cluster_id", distance.alias("distance"))

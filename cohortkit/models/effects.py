@@ -10,70 +10,60 @@ Morgan and Zaslavsky, 2018), which stay between 0 and 1 however extreme the scor
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.analyses.baseline import standardized_difference
 from cohortkit.analyses.outcomes import CARDIOVASCULAR_OUTCOMES, with_outcomes
 from cohortkit.functions.codes import category
-from cohortkit.models.covariates import arms_with_demographics
-from cohortkit.models.logistic import LogisticModel, fit_logistic_on_terms, sigmoid
+from cohortkit.models.covariates import DEMOGRAPHIC_TERMS, arms_with_demographics
+from cohortkit.models.logistic import fit_logistic
 from cohortkit.operators.code_lists import with_drug_lists
-from cohortkit.operators.events import fill_events, slot_events, union_all
-from cohortkit.operators.lookup import settings_join
+from cohortkit.operators.events import coded_records, explode_codes, union_all
+from cohortkit.operators.joins import join_patients, lookup_join, small_table_join
 from cohortkit.plans.study import DIABETES_STUDY, Study
-from cohortkit.sources.layouts import DRUG_LISTS
+from cohortkit.session import run_together
+from cohortkit.sources.layouts import DRUG_LISTS, PRESCRIPTION
 from cohortkit.sources.literals import literal_table
 from cohortkit.sources.tables import Data, Tables, open_tables
 from cohortkit.sources.workspace import materialize
 
 DEATH = "death"
-_ALWAYS_ADJUSTED = "patient:"
-_MIN_PATIENTS_PER_COVARIATE = 10
+_ALWAYS_ADJUSTED = (*DEMOGRAPHIC_TERMS, "age * age", "log1p(coalesce(distinct_terms, 0))")
+_MIN_PATIENTS_PER_TERM = 10
 
 
 def _subjects(tables: Tables, study: Study) -> DataFrame:
-    """The patients still observed when the follow-up window ends, with their candidate ``terms``."""
-    arms = materialize(
+    """The patients who are still observed at the ``landmark``, the end of their window."""
+    return (
         arms_with_demographics(tables, study)
         .withColumn("landmark", study.followup.end())
         .withColumn("observed_until", F.least("death_date", F.lit(study.data_end)))
         .where("observed_until > landmark")
     )
-    fills = fill_events(tables)
-    facts = union_all(
-        events.select("patient_id", "raw_date", "event_date", F.concat(*name).alias("term"))
-        for events, name in (
-            (slot_events(tables), ("source", F.lit(":"), category("code"))),
-            (fills, (F.lit("product:"), "code")),
-            (with_drug_lists(fills, tables[DRUG_LISTS]), (F.lit("drug:"), "list_name")),
-        )
-    )
-    histories = (
-        study.baseline(arms.select("patient_id", "index_date"), facts)
-        .groupBy("patient_id")
-        .agg(F.collect_set("term").alias("history"))
-    )
-    traits = f"""transform(
-        array('age=' || floor(2 * age), 'female=' || female, 'esrd=' || esrd,
-              'codes=2^' || floor(log2(1 + size(history)))),
-        trait -> '{_ALWAYS_ADJUSTED}' || trait)"""
-    return (
-        arms.join(histories, "patient_id", "left")
-        .withColumn("history", F.coalesce("history", F.array()))
-        .withColumn("terms", F.concat("history", F.expr(traits)))
-        .select("patient_id", "exposed", "landmark", "death_date", "observed_until", "terms")
-    )
+
+
+def _histories(subjects: DataFrame, tables: Tables, study: Study) -> DataFrame:
+    """One row per patient and candidate covariate of their baseline, as ``term``."""
+    records = study.baseline(subjects.select("patient_id", "index_date"), coded_records(tables))
+    terms = F.when(
+        F.col("source") == PRESCRIPTION.name,
+        F.expr("array('product:' || code, 'drug:' || list_name)"),
+    ).otherwise(F.array(F.concat_ws(":", "source", category("code"))))
+    codes = with_drug_lists(explode_codes(records), tables[DRUG_LISTS], "left")
+    return codes.select("patient_id", F.explode(terms).alias("term")).dropna().distinct()
 
 
 def _time_at_risk(subjects: DataFrame, tables: Tables, outcomes: Sequence[str]) -> DataFrame:
     """Per patient and outcome that they are free of at the landmark: ``days`` and ``event``."""
-    followed = subjects.drop("terms")
-    deaths = followed.selectExpr("*", f"'{DEATH}' AS outcome", "death_date AS outcome_date")
+    deaths = subjects.selectExpr("*", f"'{DEATH}' AS outcome", "death_date AS outcome_date")
     return (
-        union_all([with_outcomes(followed, tables, outcomes), deaths])
+        union_all([with_outcomes(subjects, tables, outcomes), deaths])
         .selectExpr(
             "patient_id",
+            "exposed",
             "outcome",
             "datediff(least(outcome_date, observed_until), landmark) AS days",
             "int(coalesce(outcome_date <= observed_until, false)) AS event",
@@ -82,13 +72,12 @@ def _time_at_risk(subjects: DataFrame, tables: Tables, outcomes: Sequence[str])
     )
 
 
-def _choose_terms(subjects: DataFrame, at_risk: DataFrame, limit: int) -> list[str]:
-    """The patient traits, then the candidates that could most bias the risk of any outcome.
+def _choose_terms(histories: DataFrame, at_risk: DataFrame, limit: int) -> list[str]:
+    """The candidates that could most bias the risk of having any outcome.
 
     The bias is by Bross's formula; half a patient added to each count keeps it finite.
     """
-    ill = at_risk.groupBy("patient_id").agg(F.expr("max(event) = 1 AS ill"))
-    patients = subjects.join(ill, "patient_id")
+    patients = at_risk.groupBy("patient_id", "exposed").agg(F.expr("max(event) = 1 AS ill"))
     counts = ("count(*) AS n", "count_if(exposed) AS n_exposed", "count_if(ill) AS n_ill")
     total, total_exposed, total_ill = patients.selectExpr(*counts).first()
     n, n_exposed, n_ill = F.col("n"), F.col("n_exposed"), F.col("n_ill")
@@ -98,45 +87,53 @@ def _choose_terms(subjects: DataFrame, at_risk: DataFrame, limit: int) -> list[s
     risk_ratio = ((n_ill + 0.5) / (n + 1)) / ((total_ill - n_ill + 0.5) / (total - n + 1))
     bias = (among_exposed * (risk_ratio - 1) + 1) / (among_unexposed * (risk_ratio - 1) + 1)
     ranked = (
-        patients.withColumn("term", F.explode("terms"))
+        lookup_join(histories, patients, "patient_id")
         .groupBy("term")
         .agg(*map(F.expr, counts))
-        .where(F.least(n, total - n) >= _MIN_PATIENTS_PER_COVARIATE)
-        .orderBy(~F.col("term").startswith(_ALWAYS_ADJUSTED), -F.abs(F.log(bias)), "term")
+        .where(F.least(n, total - n) >= _MIN_PATIENTS_PER_TERM)
+        .orderBy(F.abs(F.log(bias)).desc(), "term")
     )
     return [row["term"] for row in ranked.limit(limit).collect()]
 
 
-def _overlap_weights(subjects: DataFrame, model: LogisticModel) -> DataFrame:
-    """Add ``weight``: each patient's probability of being in the arm that they are not in."""
-    slopes = model.slope_table(subjects.sparkSession)
-    held = subjects.select("patient_id", F.explode("terms").alias("term"))
-    scores = (
-        settings_join(held, slopes, "term", "left")
+def _with_features(subjects: DataFrame, histories: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Each patient's ``features``: those always adjusted for, then 1 or 0 for each term."""
+    numbers = literal_table(subjects.sparkSession, enumerate(terms), "term_no int, term string")
+    held = (
+        small_table_join(histories, numbers, "term", "left")
         .groupBy("patient_id")
-        .agg(sigmoid(F.expr("coalesce(sum(coefficient), 0)") + model.intercept).alias("score"))
+        .agg(F.collect_list("term_no").alias("held"), F.count("*").alias("distinct_terms"))
+    )
+    flag = "(_, term_no) -> IF(array_contains(held, term_no), 1D, 0D)"
+    flags = f"transform(array_repeat(0, {len(terms)}), {flag})"
+    return join_patients(subjects, held, "left").selectExpr(
+        "patient_id", "exposed", f"array({', '.join(_ALWAYS_ADJUSTED)}) || {flags} AS features"
     )
-    weight = F.expr("IF(exposed, 1 - score, score)")
-    return subjects.join(scores, "patient_id").withColumn("weight", weight)
 
 
-def _worst_imbalance(weighted: DataFrame, terms: Sequence[str]) -> float | None:
-    """The largest standardized difference between the weighted arms in any of ``terms``."""
-    sums = ("sum(IF(exposed, weight, 0)) AS treated", "sum(IF(exposed, 0, weight)) AS controls")
-    treated, controls = weighted.selectExpr(*sums).first()
+def _worst_imbalance(weighted: DataFrame) -> Column:
+    """The largest standardized difference between the weighted arms in any chosen term."""
+    mean = Summarizer.mean(array_to_vector(F.col("features")), F.col("weight"))
     difference = standardized_difference(
-        F.try_divide("treated", F.lit(treated or 0.0)),
-        F.try_divide("controls", F.lit(controls or 0.0)),
+        F.expr("max(mean) FILTER (WHERE exposed)"), F.expr("max(mean) FILTER (WHERE NOT exposed)")
+    )
+    return (
+        weighted.where("weight > 0")
+        .groupBy("exposed")
+        .agg(vector_to_array(mean).alias("means"))
+        .selectExpr("exposed", "posexplode(means) AS (feature_no, mean)")
+        .where(F.col("feature_no") >= len(_ALWAYS_ADJUSTED))
+        .groupBy("feature_no")
+        .agg(F.abs(difference).alias("difference"))
+        .agg(F.max("difference"))
+        .scalar()
     )
-    chosen = literal_table(weighted.sparkSession, zip(terms), "term string")
-    held = settings_join(weighted.withColumn("term", F.explode("terms")), chosen, "term")
-    return held.groupBy("term").agg(*map(F.expr, sums)).agg(F.max(F.abs(difference))).first()[0]
 
 
 def _rate_ratios(rows: DataFrame, confidence: float) -> DataFrame:
     """Crude and weighted rate ratios by outcome, with a sandwich interval for the weighted one."""
 
-    def arm(name: str, condition: str):
+    def arm(name: str, condition: str) -> Column:
         def total(value: str) -> str:
             return f"coalesce(sum({value}) FILTER (WHERE {condition}), 0)"
 
@@ -187,22 +184,25 @@ def adjusted_drug_effect(
     """Rate ratios of each outcome and of death, exposed against unexposed, crude and adjusted.
 
     Time runs from the end of the follow-up window, among the patients who are free of the outcome
-    by then. ``covariates`` says how many were adjusted for, and ``worst_imbalance`` how far the
+    by then. ``covariates`` says how many were chosen, and ``worst_imbalance`` how far the
     weighted arms still differ in any of them. The interval takes the weights as known, which
     makes it somewhat wide; it is null if an arm has no event.
     """
     tables = open_tables(spark, data)
     subjects = materialize(_subjects(tables, study))
-    at_risk = materialize(_time_at_risk(subjects, tables, outcomes))
-    terms = _choose_terms(subjects, at_risk, covariates)
-    model = fit_logistic_on_terms(subjects, terms, "exposed")
-    weighted = materialize(_overlap_weights(subjects, model))
+    histories, at_risk = run_together(
+        spark,
+        materialize,
+        [_histories(subjects, tables, study), _time_at_risk(subjects, tables, outcomes)],
+    )
+    terms = _choose_terms(histories, at_risk, covariates)
+    patients = materialize(_with_features(subjects, histories, terms))
+    score = fit_logistic(patients, [*_ALWAYS_ADJUSTED, *terms], "exposed").probability()
+    # The overlap weight is a patient's probability of being in the arm that they are not in.
+    weighted = patients.withColumn("weight", F.when(F.col("exposed"), 1 - score).otherwise(score))
 
+    followed = join_patients(at_risk, weighted.select("patient_id", "weight"))
     names = literal_table(spark, zip([*outcomes, DEATH]), "outcome string")
-    ratios = _rate_ratios(union_all([at_risk.join(weighted, "patient_id"), names]), confidence)
-    return ratios.withColumns(
-        {
-            "covariates": F.lit(len(terms)),
-            "worst_imbalance": F.lit(_worst_imbalance(weighted, terms)).cast("double"),
-        }
+    return _rate_ratios(union_all([followed, names]), confidence).withColumns(
+        {"covariates": F.lit(len(terms)), "worst_imbalance": _worst_imbalance(weighted)}
     )

@@ -7,85 +7,66 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.functions.vectors import constant_vector, dot_product
 from cohortkit.sources.literals import literal_table
 from cohortkit.sources.store import StoredTable
 
-_SCHEMA = "term string, coefficient double"
-
-
-def sigmoid(log_odds: Column) -> Column:
-    """The probability that has the given log odds."""
-    return 1 / (1 + F.exp(-log_odds))
+_SCHEMA = "intercept double, names array<string>, slopes array<double>"
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """An intercept, and a slope for each named feature."""
+    """An intercept, and the name and slope of each element of an array column ``features``."""
 
     intercept: float
-    slopes: dict[str, float]
+    names: list[str]
+    slopes: list[float]
 
-    def log_odds(self) -> Column:
-        """The linear predictor, for rows with one numeric column per feature."""
-        terms = (F.col(name) * slope for name, slope in sorted(self.slopes.items()))
-        return sum(terms, F.lit(self.intercept))
-
-    def slope_table(self, spark: SparkSession) -> DataFrame:
-        """The slopes as rows of ``term`` and ``coefficient``."""
-        return literal_table(spark, self.slopes.items(), _SCHEMA)
+    def probability(self) -> Column:
+        """The probability that a row's label is true."""
+        log_odds = dot_product("features", constant_vector(self.slopes)) + self.intercept
+        return 1 / (1 + F.exp(-log_odds))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the coefficients as a table, the intercept under a null term."""
-        rows = literal_table(spark, [(None, self.intercept), *self.slopes.items()], _SCHEMA)
-        StoredTable(spark, folder, _SCHEMA).write(rows.coalesce(1))
+        """Store the model as a table of one row."""
+        row = literal_table(spark, [(self.intercept, self.names, self.slopes)], _SCHEMA)
+        StoredTable(spark, folder, _SCHEMA).write(row)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LogisticModel:
         """The model that was last saved to ``folder``."""
-        coefficients = dict(StoredTable(spark, folder, _SCHEMA).read().collect())
-        if not coefficients:
+        row = StoredTable(spark, folder, _SCHEMA).read().first()
+        if row is None:
             raise FileNotFoundError(f"No model has been saved under {folder}")
-        return cls(coefficients.pop(None), coefficients)
-
-
-def _fit(vectors: DataFrame, terms: Sequence[str], label: str, penalty: float) -> LogisticModel:
-    rows, positives = vectors.selectExpr("count(*)", f"count_if({label})").first()
-    flat = dict.fromkeys(terms, 0.0)
-    if rows == 0:
-        return LogisticModel(0.0, flat)
-    if positives in (0, rows):
-        return LogisticModel(math.inf if positives else -math.inf, flat)
-    if not terms:
-        return LogisticModel(math.log(positives / (rows - positives)), flat)
-    # MLlib minimises the mean loss, so the penalty on the summed loss is divided by the rows.
-    estimator = LogisticRegression(
-        regParam=penalty / rows, standardization=False, tol=1e-12, maxIter=500
-    )
-    fitted = estimator.fit(vectors.selectExpr("features", f"double({label}) AS label"))
-    return LogisticModel(fitted.intercept, dict(zip(terms, fitted.coefficients.toArray().tolist())))
+        return cls(*row)
 
 
 def fit_logistic(
-    rows: DataFrame, features: Sequence[str], label: str, penalty: float = 1.0
+    rows: DataFrame, names: Sequence[str], label: str, penalty: float = 1.0, tolerance: float = 1e-6
 ) -> LogisticModel:
     """Maximise the log-likelihood of a boolean ``label`` less ``penalty / 2`` per squared slope.
 
-    Features are numeric columns, used unscaled. If all labels agree, the model is certain of that
-    label; without rows it says one half. ``rows`` is read several times.
+    ``names`` are those of the ``features``, which are used unscaled. If all labels agree, the
+    model is certain of that label; without rows it says one half. ``rows`` is read several times.
     """
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return _fit(assembler.transform(rows), features, label, penalty)
-
-
-def fit_logistic_on_terms(
-    rows: DataFrame, terms: Sequence[str], label: str, penalty: float = 1.0
-) -> LogisticModel:
-    """As :func:`fit_logistic`, for many yes-or-no features that rows list in an array ``terms``."""
-    if not terms:
-        return _fit(rows, terms, label, penalty)
-    encoder = CountVectorizerModel.from_vocabulary(list(terms), "terms", "features", binary=True)
-    return _fit(encoder.transform(rows), terms, label, penalty)
+    names = list(names)
+    size, positives = rows.selectExpr("count(*)", f"count_if({label})").first()
+    if size == 0:
+        return LogisticModel(0.0, names, [0.0] * len(names))
+    if positives in (0, size):
+        return LogisticModel(math.inf if positives else -math.inf, names, [0.0] * len(names))
+    # MLlib minimises the mean loss, so the penalty on the summed loss is divided by the size.
+    estimator = LogisticRegression(
+        regParam=penalty / size, standardization=False, tol=tolerance, maxIter=500
+    )
+    fitted = estimator.fit(
+        rows.select(
+            array_to_vector(F.col("features")).alias("features"),
+            F.col(label).cast("double").alias("label"),
+        )
+    )
+    return LogisticModel(fitted.intercept, names, fitted.coefficients.toArray().tolist())

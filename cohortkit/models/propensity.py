@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.models.covariates import DEMOGRAPHIC_TERMS, arms_with_demographics
-from cohortkit.models.logistic import fit_logistic, sigmoid
+from cohortkit.models.logistic import fit_logistic
 from cohortkit.operators.code_lists import named, with_prefix_matches
 from cohortkit.operators.events import claim_events, slot_events, union_all
+from cohortkit.operators.joins import join_patients
 from cohortkit.operators.matching import match_within_caliper
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.sources.layouts import DIAGNOSIS_LISTS
@@ -18,31 +19,27 @@ FEATURES = (*DEMOGRAPHIC_TERMS, "log_claim_days", "has_indication")
 
 def propensity_features(tables: Tables, study: Study, indication: str) -> DataFrame:
     """The cohort with ``exposed`` and the :data:`FEATURES`, all from before the index date."""
-    indicated = with_prefix_matches(slot_events(tables), named(tables[DIAGNOSIS_LISTS], [indication]))
-    claims = union_all([claim_events(tables), indicated])
+    prefixes = named(tables[DIAGNOSIS_LISTS], [indication])
+    claims = union_all([claim_events(tables), with_prefix_matches(slot_events(tables), prefixes)])
     calendars = (
         study.near_period(claims, -study.baseline_days, -1)
         .groupBy("patient_id")
         .agg(
             F.expr("collect_set(event_date) AS claim_days"),
-            F.expr("collect_set(event_date) FILTER (WHERE list_name IS NOT NULL) AS indicated_days"),
+            F.expr("collect_set(event_date) FILTER (WHERE list_name IS NOT NULL) AS indicated"),
         )
     )
 
-    def in_baseline(days: str) -> str:
+    def count_in_baseline(days: str) -> str:
         test = f"datediff(index_date, day) BETWEEN 1 AND {study.baseline_days:d}"
         return f"coalesce(array_size(filter({days}, day -> {test})), 0)"
 
-    return (
-        arms_with_demographics(tables, study)
-        .join(calendars, "patient_id", "left")
-        .selectExpr(
-            "patient_id",
-            "exposed",
-            *DEMOGRAPHIC_TERMS,
-            f"log1p({in_baseline('claim_days')}) AS log_claim_days",
-            f"double({in_baseline('indicated_days')} > 0) AS has_indication",
-        )
+    return join_patients(arms_with_demographics(tables, study), calendars, "left").selectExpr(
+        "patient_id",
+        "exposed",
+        *DEMOGRAPHIC_TERMS,
+        f"log1p({count_in_baseline('claim_days')}) AS log_claim_days",
+        f"double({count_in_baseline('indicated')} > 0) AS has_indication",
     )
 
 
@@ -57,13 +54,19 @@ def propensity_scores(
     The model sees age, sex, renal disease, how many baseline days had a claim, and whether any
     of those claims is on the diagnosis list of the drug's ``indication``.
     """
-    patients = materialize(propensity_features(open_tables(spark, data), study, indication))
-    model = fit_logistic(patients, FEATURES, "exposed")
-    return patients.select("patient_id", "exposed", sigmoid(model.log_odds()).alias("score"))
+    described = propensity_features(open_tables(spark, data), study, indication)
+    features = F.array(*FEATURES).alias("features")
+    patients = materialize(described.select("patient_id", "exposed", features))
+    model = fit_logistic(patients, FEATURES, "exposed", tolerance=1e-12)
+    return patients.select("patient_id", "exposed", model.probability().alias("score"))
 
 
 def propensity_matching(
-    spark: SparkSession, data: Data, study: Study = DIABETES_STUDY, caliper: float = 0.01
+    spark: SparkSession,
+    data: Data,
+    study: Study = DIABETES_STUDY,
+    indication: str = "lipid_disorder",
+    caliper: float = 0.01,
 ) -> DataFrame:
-    """The propensity scores, with each patient's partner from the other arm if one is close enough."""
-    return match_within_caliper(propensity_scores(spark, data, study), caliper)
+    """The propensity scores, with a partner from the other arm wherever one is close enough."""
+    return match_within_caliper(propensity_scores(spark, data, study, indication), caliper)

@@ -1,50 +1,51 @@
 """Risk scores: who will be admitted, and who has the condition without a claim that says so."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.codes import any_starts_with
 from cohortkit.functions.quoting import literal
-from cohortkit.models.logistic import LogisticModel, fit_logistic, sigmoid
-from cohortkit.operators.code_lists import list_names
+from cohortkit.models.logistic import LogisticModel, fit_logistic
+from cohortkit.operators.code_lists import list_names, with_drug_lists
 from cohortkit.operators.cohorts import patients
 from cohortkit.operators.events import all_events, fill_events, in_period
-from cohortkit.operators.lookup import settings_join
+from cohortkit.operators.joins import join_patients
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.session import run_together
-from cohortkit.sources.layouts import CLAIM_TABLES, DRUG_LISTS, EVENT_TABLES
+from cohortkit.sources.layouts import DRUG_LISTS, EVENT_TABLES, INPATIENT, PRESCRIPTION
 from cohortkit.sources.tables import Data, Tables, open_tables
 from cohortkit.sources.workspace import materialize, new_folder
 
-_USE_FEATURES = [f"log_{layout.name}_days" for layout in EVENT_TABLES]
+_SOURCES = [layout.name for layout in EVENT_TABLES]
+
+
+def _log_days(conditions: Iterable[str]) -> str:
+    """SQL for an aggregate array: per condition, the log of one plus its distinct event days."""
+    days = (f"size(collect_set(event_date) FILTER (WHERE {condition}))" for condition in conditions)
+    return f"array({', '.join(f'log1p({count})' for count in days)})"
 
 
 def _patient_years(tables: Tables, years: Sequence[int]) -> DataFrame:
     """Per patient and year with a claim: days of care by source, and admission the year after."""
-    events = (
-        all_events(tables).where("patient_id IS NOT NULL").withColumn("year", F.year("event_date"))
-    )
-    days = {
-        (year, layout.name): f"size(collect_set(event_date)"
-        f" FILTER (WHERE year = {year} AND source = '{layout.name}'))"
-        for year in years
-        for layout in EVENT_TABLES
-    }
-    rows = ", ".join(
-        f"""struct(
+    is_stay = f"source = '{INPATIENT.name}'"
+
+    def summary(year: int) -> str:
+        features = _log_days(f"year = {year} AND source = '{source}'" for source in _SOURCES)
+        return f"""struct(
             {year} AS year,
-            {" + ".join(days[year, layout.name] for layout in CLAIM_TABLES)} > 0 AS has_claim,
-            count_if(year = {year + 1} AND source = 'inpatient') > 0 AS admitted,
-            {", ".join(f"log1p({days[year, t.name]}) AS log_{t.name}_days" for t in EVENT_TABLES)})"""
-        for year in years
-    )
-    in_years = any_starts_with(["raw_date"], list(map(str, years)))
+            {features} AS features,
+            count_if(year = {year} AND source != '{PRESCRIPTION.name}') > 0 AS has_claim,
+            count_if(year = {year + 1} AND {is_stay}) > 0 AS admitted)"""
+
+    in_years = any_starts_with(["raw_date"], [str(year) for year in years])
     return (
-        events.where(in_years | F.expr("source = 'inpatient'"))
+        all_events(tables)
+        .where(F.isnotnull("patient_id") & (in_years | F.expr(is_stay)))
+        .withColumn("year", F.year("event_date"))
         .groupBy("patient_id")
-        .agg(F.expr(f"array({rows}) AS years"))
+        .agg(F.expr(f"array({', '.join(map(summary, years))}) AS years"))
         .select("patient_id", F.inline("years"))
         .where("has_claim")
     )
@@ -60,47 +61,43 @@ def admission_risk(
     """
     patient_years = materialize(_patient_years(open_tables(spark, data), [year - 1, year]))
     training = patient_years.where(F.col("year") == year - 1)
+    names = [f"log_{source}_days" for source in _SOURCES]
     folder = folder or new_folder(spark, "admission-model")
-    fit_logistic(training, _USE_FEATURES, "admitted").save(spark, folder)
-    risk = sigmoid(LogisticModel.load(spark, folder).log_odds())
+    fit_logistic(training, names, "admitted").save(spark, folder)
+
+    risk = LogisticModel.load(spark, folder).probability()
     scored = patient_years.where(F.col("year") == year)
     return scored.select("patient_id", risk.alias("risk"), "admitted")
 
 
-def _fill_features(tables: Tables, study: Study) -> DataFrame:
-    """Per patient with a fill in the period: their fill days in all, and on each drug list."""
-    lists = tables[DRUG_LISTS].distinct()
-    fills = in_period(fill_events(tables), study.period).where("patient_id IS NOT NULL")
-    conditions = ["true", *(f"list_name = {literal(name)}" for name in list_names(lists))]
-    features = [
-        F.expr(f"log1p(size(collect_set(event_date) FILTER (WHERE {condition}))) AS log_days_{i}")
-        for i, condition in enumerate(conditions)
-    ]
-    listed = settings_join(fills, lists, "code", "left")
-    return listed.groupBy("patient_id").agg(*features).where("log_days_0 > 0")
-
-
 def case_finding_scores(
     spark: SparkSession, data: Data, study: Study = DIABETES_STUDY, folds: int = 3
 ) -> DataFrame:
     """How likely each patient is to have the study's diagnosis, judged by their fills alone.
 
-    A high score without the diagnosis points to a patient whom the claims miss. Patients are
-    split into folds, and each fold is scored by a model fitted on the others.
+    A high score without the diagnosis points to a patient whom the claims miss. The features are
+    the period's fill days in all and on each drug list. Patients are split into folds, and each
+    fold is scored by a model fitted on the others.
     """
     tables = open_tables(spark, data)
-    usage = _fill_features(tables, study)
-    features = usage.columns[1:]
+    lists = tables[DRUG_LISTS]
+    kinds = ["true", *(f"list_name = {literal(name)}" for name in list_names(lists))]
+    usage = (
+        with_drug_lists(in_period(fill_events(tables), study.period), lists, "left")
+        .groupBy("patient_id")
+        .agg(F.expr(f"{_log_days(kinds)} AS features"))
+        .where("patient_id IS NOT NULL AND features[0] > 0")
+    )
     cases = patients(study.qualifying_claims(tables)).withColumn("diagnosed", F.lit(True))
     labelled = materialize(
-        usage.join(cases, "patient_id", "left")
+        join_patients(usage, cases, "left")
         .fillna({"diagnosed": False})
-        .withColumn("fold", F.pmod(F.hash("patient_id"), F.lit(folds)))
+        .withColumn("fold", F.pmod(F.xxhash64("patient_id"), F.lit(folds)).cast("int"))
     )
 
     def fit_without(fold: int) -> LogisticModel:
-        return fit_logistic(labelled.where(F.col("fold") != fold), features, "diagnosed")
+        return fit_logistic(labelled.where(F.col("fold") != fold), kinds, "diagnosed")
 
     models = run_together(spark, fit_without, range(folds))
-    log_odds = F.get(F.array([model.log_odds() for model in models]), "fold")
-    return labelled.select("patient_id", "diagnosed", sigmoid(log_odds).alias("score"))
+    score = F.get(F.array([model.probability() for model in models]), "fold")
+    return labelled.select("patient_id", "diagnosed", score.alias("score"))

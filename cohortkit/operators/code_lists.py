@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.operators.lookup import settings_join
+from cohortkit.operators.joins import small_table_join
 
-MAX_LISTS = 1000
+_MAX_LISTS = 1000
 
 
 def list_names(lists: DataFrame) -> list[str]:
     """The sorted names of the lists, for models that give each list a feature of its own."""
-    names = lists.select("list_name").distinct().limit(MAX_LISTS + 1).collect()
-    if len(names) > MAX_LISTS:
-        raise ValueError(f"More than {MAX_LISTS} lists are too many to be features")
+    names = lists.select("list_name").distinct().limit(_MAX_LISTS + 1).collect()
+    if len(names) > _MAX_LISTS:
+        raise ValueError(f"More than {_MAX_LISTS} lists are too many to be features")
     return sorted(name for (name,) in names)
 
 
@@ -25,24 +25,33 @@ def named(lists: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def in_code_set(events: DataFrame, codes: DataFrame) -> DataFrame:
     """Events whose ``code`` is one of ``codes``. A code listed twice multiplies nothing."""
-    return settings_join(events, codes.select("code"), "code", "left_semi")
+    return small_table_join(events, codes.select("code"), "code", "left_semi")
 
 
-def with_drug_lists(events: DataFrame, lists: DataFrame) -> DataFrame:
+def with_drug_lists(events: DataFrame, lists: DataFrame, how: str = "inner") -> DataFrame:
     """One row per event and list that holds its ``code``, with the ``list_name``."""
-    return settings_join(events, lists.select("list_name", "code").distinct(), "code")
+    return small_table_join(events, lists.select("list_name", "code").distinct(), "code", how)
 
 
-def with_prefix_matches(events: DataFrame, prefixes: DataFrame) -> DataFrame:
+def with_prefix_matches(events: DataFrame, prefixes: DataFrame, how: str = "inner") -> DataFrame:
     """One row per event and row of ``prefixes`` whose ``code_prefix`` starts the event's ``code``.
 
     A join on ``startswith`` alone would compare every event with every prefix. A match implies
     agreement on as many characters as the shortest prefix has, which makes this a hash join.
+
+    With ``how="left"`` no event is lost: it also comes, at least once, with nulls if nothing
+    matches.
     """
     shortest = prefixes.agg(F.min(F.length("code_prefix"))).first()[0] or 0
-    candidates = settings_join(
+    candidates = small_table_join(
         events.withColumn("_stem", F.substring("code", 1, shortest)),
         prefixes.withColumn("_stem", F.substring("code_prefix", 1, shortest)),
         "_stem",
+        how,
     )
-    return candidates.where("startswith(code, code_prefix)").drop("_stem", "code_prefix")
+    matches = F.expr("startswith(code, code_prefix)")
+    if how == "left":
+        matched = candidates.withColumns({c: F.when(matches, F.col(c)) for c in prefixes.columns})
+    else:
+        matched = candidates.where(matches)
+    return matched.drop("_stem", "code_prefix")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import add_months_rolling_over
-from cohortkit.operators.lookup import lookup_join
+from cohortkit.operators.joins import join_patients, lookup_join
 
 
 @dataclass(frozen=True)
@@ -64,13 +64,13 @@ def index_dates(events: DataFrame, *by: Column | str) -> DataFrame:
 
 
 def fill_days(fills: DataFrame, *by: Column | str) -> DataFrame:
-    """Each patient's distinct fill dates as the array ``fill_days``, optionally per further keys."""
+    """Each patient's distinct fill dates as an array ``fill_days``, optionally per further keys."""
     return fills.groupBy("patient_id", *by).agg(F.expr("collect_set(event_date) AS fill_days"))
 
 
 def with_fill_days(cohort: DataFrame, fills: DataFrame) -> DataFrame:
     """Add ``fill_days``: null for a patient without fills, empty if none has a readable date."""
-    return cohort.join(fill_days(fills), "patient_id", "left")
+    return join_patients(cohort, fill_days(fills), "left")
 
 
 def with_exposure(cohort: DataFrame, fills: DataFrame, followup: Followup) -> DataFrame:
@@ -82,7 +82,7 @@ def require_exposure(cohort: DataFrame, fills: DataFrame, followup: Followup) ->
     """The rows of ``cohort`` whose patient has at least one fill in the window."""
     days = fill_days(fills).withColumnRenamed("patient_id", "_filled_by")
     qualifies = F.expr("patient_id = _filled_by") & followup.contains_any("fill_days")
-    return cohort.join(days, qualifies, "left_semi")
+    return cohort.join(days.hint("merge"), qualifies, "left_semi")
 
 
 def cohort_events(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import completed_years, years_of_365_days
 from cohortkit.functions.parsing import parse_date
-from cohortkit.operators.lookup import lookup_join
+from cohortkit.operators.joins import join_patients, lookup_join
 from cohortkit.sources.layouts import PATIENT
 
 _AGE_METHODS = {"calendar": completed_years, "days365": years_of_365_days}
@@ -41,7 +41,7 @@ def with_demographics(cohort: DataFrame, people: DataFrame) -> DataFrame:
 
 def with_latest_demographics(cohort: DataFrame, people: DataFrame, how: str = "inner") -> DataFrame:
     """The cohort with each patient's latest beneficiary row."""
-    return cohort.join(latest_rows(people), "patient_id", how)
+    return join_patients(cohort, latest_rows(people), how)
 
 
 @dataclass(frozen=True)
@@ -88,4 +88,4 @@ class AgeRule:
 
 def require_age(cohort: DataFrame, people: DataFrame, rule: AgeRule) -> DataFrame:
     """The rows of ``cohort`` whose patient meets the rule, with the deciding ``birth_date``."""
-    return cohort.join(rule.birth_dates(people), "patient_id").where(rule.is_met())
+    return join_patients(cohort, rule.birth_dates(people)).where(rule.is_met())

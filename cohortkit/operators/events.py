@@ -36,6 +36,8 @@ class DiagnosisRule:
     def __post_init__(self):
         if isinstance(self.prefixes, str) or isinstance(self.skipped_slots, str):
             raise TypeError("Give prefixes and skipped slots as tuples of text")
+        if not self.prefixes or "" in self.prefixes:
+            raise ValueError("Give one or more prefixes; an empty one would match every diagnosis")
 
     def slots(self, layout: EventLayout) -> list[str]:
         """The slots of a claim table that the rule reads."""
@@ -60,9 +62,9 @@ def with_parsed_dates(table: DataFrame, **raw_columns: str) -> DataFrame:
     return table.withColumns({name: parse_date(raw) for name, raw in raw_columns.items()})
 
 
-def in_period(events: DataFrame, prefix: str) -> DataFrame:
-    """Events whose date is written with the given prefix, whether or not it is readable."""
-    return events.where(any_starts_with(["raw_date"], [prefix]))
+def in_period(events: DataFrame, *prefixes: str) -> DataFrame:
+    """Events whose date is written with one of the prefixes, whether or not it is readable."""
+    return events.where(any_starts_with(["raw_date"], prefixes))
 
 
 def written_between(events: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
@@ -130,6 +132,19 @@ def diagnosis_claims(tables: Tables, rule: DiagnosisRule) -> DataFrame:
     return claim_events(tables, rule).where("has_diagnosis")
 
 
+def coded_records(tables: Tables) -> DataFrame:
+    """One event per claim and per fill, with its diagnosis slots or its drug as ``codes``."""
+    return union_all(
+        to_events(tables[layout], layout, values_of(layout.slots).alias("codes"))
+        for layout in EVENT_TABLES
+    )
+
+
+def explode_codes(events: DataFrame) -> DataFrame:
+    """One row per event and filled element of its ``codes``, as ``code``."""
+    return events.withColumn("code", F.explode("codes")).where("code IS NOT NULL").drop("codes")
+
+
 def unpivot_slots(table: DataFrame, layout: EventLayout, slots: Sequence[str]) -> DataFrame:
     """One event per row and filled slot, with ``slot_no`` (from 0), ``slot`` and ``code``."""
     events = to_events(table, layout, values_of(slots).alias("codes"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.events import union_all
-from cohortkit.operators.lookup import lookup_join
+from cohortkit.operators.joins import shuffle_partitions, small_table_join
 from cohortkit.sources.workspace import materialize
 
 
@@ -13,39 +13,48 @@ def _frequent(occurrences: DataFrame, members: list[str], min_count: int) -> Dat
     return counts.where(F.col("count") >= min_count)
 
 
+def _distinct_baskets(baskets: DataFrame, frequent_items: DataFrame) -> DataFrame:
+    """The baskets cut down to their sorted frequent ``items``, equal ones counted as ``copies``."""
+    # No more items than the mean basket length over the minimum support can be frequent.
+    keep = frequent_items.agg(F.collect_list("item_1")).scalar()
+    return (
+        baskets.select(F.sort_array(F.array_intersect(keep, "items")).alias("items"))
+        .groupBy("items")
+        .agg(F.count("*").alias("copies"))
+        .repartition(shuffle_partitions(baskets), "items")
+    )
+
+
 def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
     """The sets of up to ``max_size`` items that at least ``min_count`` baskets hold.
 
-    ``baskets`` has an array ``items`` of distinct values. The result has each set's sorted
-    ``items`` and its ``count``.
+    ``baskets`` has an array ``items`` of distinct values, and is read twice. The result has each
+    set's sorted ``items`` and its ``count``.
 
     This is the level-wise method of Agrawal and Srikant (1994): inside each basket, a set is
-    extended by one later item only if it is itself frequent. Counts are summed per partition
-    before they are shuffled. MLlib's FP-growth has no size limit, so a long basket that is itself
-    frequent would make it list every one of that basket's subsets.
+    extended by one later item only if it is itself frequent. The frequent sets depend on the
+    support, not on the number of baskets, and counts are summed per partition before they are
+    shuffled. MLlib's FP-growth has no size limit, so one long basket that is itself frequent
+    would make it list all of that basket's subsets.
     """
     members = ["item_1"]
     singles = baskets.selectExpr("explode(items) AS item_1", "1 AS copies")
     levels = [materialize(_frequent(singles, members, min_count))]
-
-    # At most (mean basket length / minimum support) items can be frequent, whatever the scale.
-    frequent_items = levels[0].agg(F.collect_list("item_1")).scalar()
-    trimmed = F.sort_array(F.array_intersect(frequent_items, "items")).alias("items")
-    occurrences = materialize(baskets.select(trimmed).groupBy("items").agg(F.count("*").alias("copies")))
-    occurrences = occurrences.selectExpr("*", "posexplode(items) AS (at, item_1)")
+    occurrences = materialize(_distinct_baskets(baskets, levels[0])).selectExpr(
+        "*", "posexplode(items) AS (at_1, item_1)"
+    )
 
     for size in range(2, max_size + 1):
+        frequent = levels[-1].drop("count")
         occurrences = (
-            lookup_join(occurrences, levels[-1].select(*members), members, "left_semi")
-            .selectExpr("*", f"posexplode(slice(items, at + 2, size(items))) AS (skip, item_{size})")
-            .withColumn("at", F.expr("at + skip + 1"))
-            .drop("skip")
+            small_table_join(occurrences, frequent, members, "left_semi")
+            .selectExpr("*", f"posexplode(items) AS (at_{size}, item_{size})")
+            .where(f"at_{size} > at_{size - 1}")
         )
         members = [*members, f"item_{size}"]
-        if size > 2:
-            # The set without its first item must be frequent too.
-            tails = levels[-1].drop("count").toDF(*members[1:])
-            occurrences = lookup_join(occurrences, tails, members[1:], "left_semi")
+        # The set without its first item must be frequent too.
+        rest = members[1:]
+        occurrences = small_table_join(occurrences, frequent.toDF(*rest), rest, "left_semi")
         level = _frequent(occurrences, members, min_count)
         levels.append(materialize(level) if size < max_size else level)
 

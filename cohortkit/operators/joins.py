@@ -1,4 +1,4 @@
-"""Joining many rows to a lookup table when a few keys hold a large share of the rows.
+"""The three joins that the jobs use, none of which a hot key can stall.
 
 Claims data has such keys: catch-all patient ids, the null id, the commonest drug.
 """
@@ -8,14 +8,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SETTINGS_BYTES = 8 << 20
-"""Code lists and study settings are broadcast up to this size."""
-
+_SMALL_TABLE_BYTES = 8 << 20
 _MAX_HOT_KEYS = 1000
 _SAMPLE_FRACTION = 0.02
 _SALTS_PER_PARTITION = 4
 
 
+def join_patients(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two tables that are already reduced to a bounded number of rows per patient.
+
+    The aggregations that reduced them also partitioned them by patient, so merging them needs no
+    further shuffle. Both grow with the data, and neither is ever broadcast.
+    """
+    return left.join(right.hint("merge"), "patient_id", how)
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of partitions that the frame's session shuffles into."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(frame: DataFrame, limit: int | None = None) -> bool:
     """Whether Spark sizes ``frame`` within ``limit`` bytes, by default its broadcast threshold."""
     if limit is None:
@@ -60,20 +72,23 @@ def lookup_join(
     if rows.isStreaming:
         return rows.join(lookup, keys, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     hot = _hot_key_hashes(rows if keys_like is None else keys_like, keys, 0.5 / partitions)
     if not hot:
-        return rows.join(lookup, keys, how)
+        return rows.join(lookup.hint("merge"), keys, how)
 
     salts = _SALTS_PER_PARTITION * partitions
     spread = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % spread)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def settings_join(
-    rows: DataFrame, settings: DataFrame, on: str | Sequence[str], how: str = "inner"
+def small_table_join(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A :func:`lookup_join` to a table that does not grow with the data, such as a code list."""
-    return lookup_join(rows, settings, on, how, broadcast_limit=SETTINGS_BYTES)
+    """A :func:`lookup_join` to a table that does not grow with the data, such as a code list.
+
+    Its size is still checked, but against a fixed limit rather than the session's threshold.
+    """
+    return lookup_join(rows, table, on, how, broadcast_limit=_SMALL_TABLE_BYTES)

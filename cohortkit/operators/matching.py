@@ -6,13 +6,15 @@ stays linear even if most patients share one stratum or one score.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators.ranking import number_rows
 
+_MIN_CALIPER = 1e-6
 
-def _by_lot() -> list:
+
+def _by_lot() -> list[Column | str]:
     """A repeatable order that is unrelated to anything an id might encode."""
     return [F.xxhash64("patient_id"), "patient_id"]
 
@@ -58,16 +60,20 @@ def match_within_caliper(patients: DataFrame, caliper: float) -> DataFrame:
     leftovers are paired nearest first, which stops exactly when no closer pair remains. Even and
     odd borders take turns, so nobody is offered to both sides at once.
     """
+    if not _MIN_CALIPER <= caliper <= 1:
+        raise ValueError(f"The caliper must lie between {_MIN_CALIPER} and 1")
     score = F.col("score")
     # The remainder is exact where the quotient is not, so no score slips into the wrong cell.
     cell = F.round((score - F.pmod(score, F.lit(caliper))) / caliper).cast("bigint")
-    numbered = number_rows(patients.withColumn("cell", cell), ["cell", "exposed"], ["score", *_by_lot()])
+    placed = patients.withColumn("cell", cell)
+    numbered = number_rows(placed, ["cell", "exposed"], ["score", *_by_lot()])
+    # Scores are probabilities, so there are at most 1 / caliper + 1 cells to broadcast.
     pairs = numbered.groupBy("cell").agg(
         F.expr("least(count_if(exposed), count_if(NOT exposed)) AS pairs")
     )
     # ``taken`` counts the patients of an arm, up to this one, who get a partner inside the cell.
     taken = "(({rows}) * pairs + group_size DIV 2) DIV group_size"
-    matched = numbered.join(pairs, "cell").selectExpr(
+    matched = numbered.join(F.broadcast(pairs), "cell").selectExpr(
         "*",
         f"{taken.format(rows='row_no')} AS taken",
         f"{taken.format(rows='row_no - 1')} AS taken_before",

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.operators.lookup import lookup_join
+from cohortkit.operators.joins import lookup_join, shuffle_partitions
 from cohortkit.sources.workspace import materialize
 
 _ORDERS_PER_PASS = (48, 96, 192)
@@ -25,7 +25,7 @@ _DEPTHS = 4
 
 def _spread(sets: DataFrame, key: str) -> DataFrame:
     """Use all partitions, since each row is about to become hundreds."""
-    return sets.repartition(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return sets.repartition(shuffle_partitions(sets), key)
 
 
 def _buckets(sets: DataFrame, key: str, orders: range, depths: range) -> DataFrame:
@@ -71,7 +71,14 @@ def _bucket_matches(
         .groupBy("bucket")
         .agg(F.min("handle").alias("handle"))
     )
-    met = lookup_join(_buckets(seekers, "id", orders, depths), smallest, "bucket", broadcast_limit=0)
+    # Spark's size estimate does not see that each set became hundreds of rows, so never broadcast.
+    met = lookup_join(
+        _buckets(seekers, "id", orders, depths),
+        smallest,
+        "bucket",
+        broadcast_limit=0,
+        keys_like=_buckets(seekers.sample(0.1, seed=0), "id", orders, depths),
+    )
     return _scored(
         met.select("id", "handle")
         .distinct()
@@ -109,7 +116,7 @@ def nearest_neighbours(
     tolerated_misses: float = 0.06,
     audit_size: int = 1000,
 ) -> DataFrame:
-    """For each seeker, a similar candidate: ``id``, ``neighbour_id`` and their exact ``similarity``.
+    """A similar candidate for each seeker: ``id``, ``neighbour_id`` and exact ``similarity``.
 
     Both inputs have a unique ``id`` and an array of distinct ``items``, and are read several
     times. A miss is a seeker whose neighbour is less than ``quality`` times as similar as their

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.operators.lookup import lookup_join
+from cohortkit.operators.joins import lookup_join
 from cohortkit.sources.literals import literal_table
 from cohortkit.sources.workspace import materialize
 

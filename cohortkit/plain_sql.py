@@ -10,9 +10,9 @@ from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _SHARED_DEFINITIONS = (
-    "sources/sql/typed_inputs.sql",
-    "plans/sql/study_steps.sql",
-    "plans/sql/batch_steps.sql",
+    _PACKAGE / "sources/sql/typed_inputs.sql",
+    _PACKAGE / "plans/sql/study_steps.sql",
+    _PACKAGE / "plans/sql/batch_steps.sql",
 )
 
 
@@ -27,7 +27,7 @@ def has_plain_sql(job: Callable) -> bool:
 
 def with_shared_definitions(statement: str) -> str:
     """A statement over the shared definitions, made to stand on the input tables alone."""
-    shared = ",\n".join((_PACKAGE / name).read_text("utf-8").strip() for name in _SHARED_DEFINITIONS)
+    shared = ",\n".join(path.read_text("utf-8").strip() for path in _SHARED_DEFINITIONS)
     return f"WITH\n{shared}\nSELECT * FROM (\n{statement}\n)"
 
 

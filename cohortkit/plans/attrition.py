@@ -9,6 +9,7 @@ from cohortkit.operators.cohorts import with_exposure, with_fill_days
 from cohortkit.operators.demographics import to_people
 from cohortkit.operators.events import union_all
 from cohortkit.operators.funnel import STEPS, count_steps, count_steps_by, step_counts
+from cohortkit.operators.joins import join_patients
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.plans.text_rules import progress_by_text_rules
 from cohortkit.sources.layouts import BENEFICIARY
@@ -36,9 +37,8 @@ def patient_disposition(
     """How far each diagnosed patient got, and the first reason that stopped them."""
     tables = open_tables(spark, data)
     births = study.age.birth_dates(to_people(tables[BENEFICIARY]))
-    patients = with_exposure(study.diagnosed(tables), study.fills(tables), study.followup).join(
-        births.withColumn("enrolled", F.lit(True)), "patient_id", "left"
-    )
+    treated = with_exposure(study.diagnosed(tables), study.fills(tables), study.followup)
+    patients = join_patients(treated, births.withColumn("enrolled", F.lit(True)), "left")
     reason = (
         F.when(F.isnull("patient_id"), "no_id")
         .when(F.isnull("index_date"), "no_index_date")
@@ -59,7 +59,7 @@ def rule_disagreements(spark: SparkSession, data: Data, study: Study = DIABETES_
     tables = open_tables(spark, data)
     main = study.progress(tables).selectExpr("patient_id", "last_step AS main_step")
     text = progress_by_text_rules(study, tables).withColumnRenamed("last_step", "alternate_step")
-    return main.join(text, "patient_id").where("patient_id != '' AND main_step != alternate_step")
+    return join_patients(main, text).where("patient_id != '' AND main_step != alternate_step")
 
 
 def funnel_by_strata(spark: SparkSession, data: Data, study: Study = DIABETES_STUDY) -> DataFrame:
@@ -78,7 +78,7 @@ def funnel_by_strata(spark: SparkSession, data: Data, study: Study = DIABETES_ST
     )
     cells = (
         with_fill_days(study.diagnosed(tables), study.reachable_fills(tables))
-        .join(people, "patient_id", "left")
+        .transform(join_patients, people, "left")
         .withColumn("last_step", study.last_step())
         .fillna("unknown", _STRATA)
         .groupBy(*_STRATA)

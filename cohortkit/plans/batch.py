@@ -12,7 +12,7 @@ from cohortkit.operators.cohorts import Followup, fill_days, index_dates
 from cohortkit.operators.demographics import AgeRule, to_people
 from cohortkit.operators.events import fill_events, slot_events, union_all
 from cohortkit.operators.funnel import STEPS, count_steps_by, last_step
-from cohortkit.operators.lookup import settings_join
+from cohortkit.operators.joins import join_patients, small_table_join
 from cohortkit.plans.study import DIABETES_STUDY
 from cohortkit.sources.layouts import BENEFICIARY, DIAGNOSIS_LISTS, DRUG_LISTS, STUDIES
 from cohortkit.sources.tables import Data, Tables, open_tables
@@ -24,26 +24,21 @@ def batch_progress(tables: Tables, skipped_slots: tuple[str, ...] = SKIPPED_SLOT
     """One row per study and diagnosed patient, with the ``last_step`` they reach in it."""
     studies = tables[STUDIES]
     prefixes = tables[DIAGNOSIS_LISTS].withColumnRenamed("list_name", "diagnosis_list")
-    rules = prefixes.join(studies, "diagnosis_list")
-    claims = with_prefix_matches(slot_events(tables, skipped_slots), rules)
-    diagnosed = index_dates(
-        claims.where("startswith(raw_date, period_prefix)"),
+    matches = with_prefix_matches(slot_events(tables, skipped_slots), prefixes)
+    claims = small_table_join(matches, studies, "diagnosis_list")
+    diagnosed = small_table_join(
+        index_dates(claims.where("startswith(raw_date, period_prefix)"), "study_id"),
+        studies.withColumnRenamed("drug_list", "list_name"),
         "study_id",
-        F.col("drug_list").alias("list_name"),
-        "window_months",
-        "min_age",
     )
-
-    used = studies.selectExpr("drug_list AS list_name")
-    drug_lists = settings_join(tables[DRUG_LISTS], used, "list_name", "left_semi")
-    fills = fill_days(with_drug_lists(fill_events(tables), drug_lists), "list_name")
+    fills = fill_days(with_drug_lists(fill_events(tables), tables[DRUG_LISTS]), "list_name")
 
     age_rule = AgeRule(F.col("min_age"))
-    exposed = Followup(F.col("window_months")).contains_any("fill_days")
+    births = age_rule.birth_dates(to_people(tables[BENEFICIARY]))
     return (
-        diagnosed.join(fills, ["patient_id", "list_name"], "left")
-        .withColumn("exposed", exposed)
-        .join(age_rule.birth_dates(to_people(tables[BENEFICIARY])), "patient_id", "left")
+        diagnosed.join(fills.hint("merge"), ["patient_id", "list_name"], "left")
+        .withColumn("exposed", Followup(F.col("window_months")).contains_any("fill_days"))
+        .transform(join_patients, births, "left")
         .withColumn("last_step", last_step(F.col("exposed"), age_rule.is_met()))
         .select("study_id", "patient_id", "index_date", "last_step")
     )

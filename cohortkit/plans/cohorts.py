@@ -21,6 +21,7 @@ from cohortkit.operators.demographics import (
     with_latest_demographics,
 )
 from cohortkit.operators.events import diagnosis_claims, first_events, in_period, slot_hits
+from cohortkit.operators.joins import join_patients
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.sources.layouts import BENEFICIARY, CLAIM_TABLES
 from cohortkit.sources.tables import Data, Tables, open_tables
@@ -146,7 +147,7 @@ def followup_end(spark: SparkSession, data: Data, study: Study = DIABETES_STUDY)
         none = F.lit(0).cast("bigint")
         return F.coalesce(F.aggregate(counts, none, lambda total, count: total + count), none)
 
-    entries = yearly_index_dates(tables, study).join(daily_fills, "patient_id", "left")
+    entries = join_patients(yearly_index_dates(tables, study), daily_fills, "left")
     return entries.select(
         "patient_id",
         "study_year",

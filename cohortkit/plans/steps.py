@@ -9,12 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import completed_years, years_of_365_days
-from cohortkit.operators.cohorts import (
-    fill_days,
-    index_dates,
-    patients,
-    require_exposure,
-)
+from cohortkit.operators.cohorts import fill_days, index_dates, patients, require_exposure
 from cohortkit.operators.demographics import require_age, to_people
 from cohortkit.operators.events import (
     all_events,
@@ -25,6 +20,7 @@ from cohortkit.operators.events import (
     union_all,
     with_parsed_dates,
 )
+from cohortkit.operators.joins import join_patients
 from cohortkit.plans.cohorts import yearly_index_dates
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.sources.layouts import BENEFICIARY, CLAIM_TABLES
@@ -109,7 +105,7 @@ def filter_followup_window(
 ) -> DataFrame:
     """The distinct fill days that pass each patient's follow-up window, beside its two ends."""
     tables = open_tables(spark, data)
-    patient_days = study.cohort(tables).join(fill_days(study.reachable_fills(tables)), "patient_id")
+    patient_days = join_patients(study.cohort(tables), fill_days(study.reachable_fills(tables)))
     return patient_days.select(
         "patient_id",
         "index_date",

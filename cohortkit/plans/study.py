@@ -27,6 +27,7 @@ from cohortkit.operators.events import (
     written_between,
 )
 from cohortkit.operators.funnel import last_step
+from cohortkit.operators.joins import join_patients
 from cohortkit.sources.layouts import BENEFICIARY, DRUG_LISTS, PATIENT, TableLayout
 from cohortkit.sources.tables import Tables
 
@@ -107,14 +108,14 @@ class Study:
     def with_birth_dates(self, patients: DataFrame, tables: Tables) -> DataFrame:
         """Add the ``birth_date`` that decides the age step; null if there is none."""
         births = self.age.birth_dates(to_people(tables[BENEFICIARY]))
-        return patients.join(births, "patient_id", "left")
+        return join_patients(patients, births, "left")
 
     def with_last_step(self, patients: DataFrame, tables: Tables) -> DataFrame:
         """Add ``birth_date`` and ``last_step`` to diagnosed patients with their ``fill_days``."""
         return self.with_birth_dates(patients, tables).withColumn("last_step", self.last_step())
 
     def progress(self, tables: Tables) -> DataFrame:
-        """Every diagnosed patient with the ``last_step`` they reach, from one scan of each table."""
+        """Every diagnosed patient with the ``last_step`` they reach, in one scan of each table."""
         patients = with_fill_days(self.diagnosed(tables), self.reachable_fills(tables))
         return self.with_last_step(patients, tables)
 

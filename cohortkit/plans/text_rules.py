@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.parsing import parse_date
 from cohortkit.operators.demographics import to_people
 from cohortkit.operators.funnel import last_step
+from cohortkit.operators.joins import join_patients
 from cohortkit.plans.study import Study
 from cohortkit.sources.layouts import BENEFICIARY
 from cohortkit.sources.tables import Tables
@@ -45,8 +46,8 @@ def progress_by_text_rules(study: Study, tables: Tables) -> DataFrame:
 
     births = age_rule.birth_dates(to_people(tables[BENEFICIARY]).fillna(_BLANK_ID))
     return (
-        diagnosed.join(nearest_fills, "patient_id", "left")
-        .join(births, "patient_id", "left")
+        join_patients(diagnosed, nearest_fills, "left")
+        .transform(join_patients, births, "left")
         .withColumn("index_date", parse_date("raw_index"))
         .select("patient_id", last_step(exposed, age_rule.is_met()).alias("last_step"))
     )

@@ -17,6 +17,7 @@ from cohortkit.operators.cohorts import with_fill_days
 from cohortkit.operators.demographics import AgeRule, to_people
 from cohortkit.operators.events import in_period, slot_hits, union_all
 from cohortkit.operators.funnel import STEPS, count_steps_by
+from cohortkit.operators.joins import join_patients
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.sources.layouts import BENEFICIARY, CLAIM_TABLES
 from cohortkit.sources.literals import literal_table
@@ -39,10 +40,6 @@ def _index_variants(claims: DataFrame, variants: Sequence[tuple[str, str]]) -> D
     return claims.groupBy("patient_id").agg(F.expr(f"array_compact(array({entries})) AS variants"))
 
 
-def _step_per_variant(patients: DataFrame, study: Study) -> DataFrame:
-    return patients.select("*", F.inline("variants")).withColumn("last_step", study.last_step())
-
-
 def union_empty_source(spark: SparkSession, data: Data, study: Study = DIABETES_STUDY) -> DataFrame:
     """The funnel for each subset of the claim tables, to show what each source adds.
 
@@ -59,9 +56,13 @@ def union_empty_source(spark: SparkSession, data: Data, study: Study = DIABETES_
         for subset in subsets
         if any(subset)
     ]
-    patients = _index_variants(study.qualifying_claims(tables), variants)
-    patients = with_fill_days(patients, study.reachable_fills(tables))
-    progress = _step_per_variant(study.with_birth_dates(patients, tables), study)
+    progress = (
+        _index_variants(study.qualifying_claims(tables), variants)
+        .transform(with_fill_days, study.reachable_fills(tables))
+        .transform(study.with_birth_dates, tables)
+        .select("*", F.inline("variants"))
+        .withColumn("last_step", study.last_step())
+    )
     groups = literal_table(spark, subsets, ", ".join(f"has_{name} boolean" for name in sources))
     return count_steps_by(progress, groups)
 
@@ -103,7 +104,7 @@ def funnel_as_of(
     study: Study = DIABETES_STUDY,
     cutoffs: Sequence[datetime.date] | None = None,
 ) -> DataFrame:
-    """The funnel as it stood on each cut-off day, to judge when late deliveries stop mattering.
+    """The funnel as it stood on each cut-off day, to show when late deliveries stop mattering.
 
     The default cut-offs are the quarter ends of three years from the start of the study period.
     """
@@ -121,9 +122,10 @@ def funnel_as_of(
         .groupBy("patient_id")
         .agg(F.collect_list(F.struct("event_date", "known_since")).alias("arrivals"))
     )
-    patients = _index_variants(study.qualifying_claims(tables), variants)
     progress = (
-        study.with_birth_dates(patients.join(arrivals, "patient_id", "left"), tables)
+        _index_variants(study.qualifying_claims(tables), variants)
+        .transform(join_patients, arrivals, "left")
+        .transform(study.with_birth_dates, tables)
         .select("*", F.inline("variants"))
         .withColumn("fill_days", F.expr("filter(arrivals, a -> a.known_since <= as_of).event_date"))
         .withColumn("last_step", study.last_step())
@@ -160,7 +162,7 @@ def funnel_sensitivity(
     passes = (
         with_fill_days(study.cohort(tables), study.fills(tables))
         .where("fill_days IS NOT NULL")
-        .join(people, "patient_id", "left")
+        .transform(join_patients, people, "left")
         .groupBy(F.array(in_window).alias("in_window"), F.array(old_enough).alias("old_enough"))
         .agg(F.count("*").alias("patients"))
         .selectExpr("*", "posexplode(in_window) AS (window_no, is_exposed)")

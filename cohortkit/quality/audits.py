@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.demographics import to_people
 from cohortkit.operators.events import all_events, union_all
-from cohortkit.operators.lookup import lookup_join
+from cohortkit.operators.joins import lookup_join
 from cohortkit.sources.layouts import BENEFICIARY, DEMOGRAPHIC_COLUMNS, EVENT_TABLES, PATIENT
 from cohortkit.sources.tables import Data, open_tables
 
@@ -58,10 +58,14 @@ def event_audit(
 
 
 def beneficiary_conflicts(spark: SparkSession, data: Data) -> DataFrame:
-    """The columns in which a patient's beneficiary rows disagree; null is a value of its own."""
+    """The columns in which a patient's beneficiary rows disagree; null is a value of its own.
+
+    Most patients have a single row, and are dropped before rows are split into their columns.
+    """
     rows = open_tables(spark, data)[BENEFICIARY].withColumnRenamed(PATIENT, "patient_id")
+    repeated = rows.groupBy("patient_id").count().where("count > 1").drop("count")
     return (
-        rows.where("patient_id IS NOT NULL")
+        lookup_join(rows, repeated, "patient_id", "left_semi")
         .unpivot(["patient_id", "row_seq"], DEMOGRAPHIC_COLUMNS, "column_name", "value")
         .groupBy("patient_id", "column_name", "value")
         .agg(F.min("row_seq").alias("first_row"), F.max("row_seq").alias("last_row"))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.codes import alphanumeric
 from cohortkit.functions.parsing import PRODUCT_CODE_LENGTH
+from cohortkit.functions.quoting import literal
 from cohortkit.operators.code_lists import in_code_set, named
 from cohortkit.operators.events import fill_events, in_period, slot_events, slot_hits, union_all
-from cohortkit.operators.lookup import settings_join
+from cohortkit.operators.joins import small_table_join
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.sources.layouts import CLAIM_TABLES, DRUG_LISTS
 from cohortkit.sources.literals import literal_table
@@ -16,8 +17,13 @@ from cohortkit.sources.tables import Data, Tables, open_tables
 
 def _missed_diagnoses(tables: Tables, study: Study) -> DataFrame:
     rule = study.diagnosis
-    slots = slot_events(tables).withColumn("cleaned", alphanumeric("code"))
-    return slots.where(~rule.matches_code("code") & rule.matches_code("cleaned"))
+    # Cleaning only removes characters, so this cheap test spares most codes the regular expression.
+    has_characters = " OR ".join(
+        " AND ".join(f"contains(code, {literal(character)})" for character in prefix)
+        for prefix in rule.prefixes
+    )
+    slots = slot_events(tables).where(~rule.matches_code("code")).where(has_characters)
+    return slots.withColumn("cleaned", alphanumeric("code")).where(rule.matches_code("cleaned"))
 
 
 def _missed_drugs(tables: Tables, study: Study) -> DataFrame:
@@ -26,8 +32,8 @@ def _missed_drugs(tables: Tables, study: Study) -> DataFrame:
     padding = F.repeat(F.lit("0"), PRODUCT_CODE_LENGTH - F.length(stripped))
     altered = fill_events(tables).withColumn("cleaned", F.concat(padding, stripped))
     candidates = altered.where(~F.col("code").rlike(rf"^[A-Za-z0-9]{{{PRODUCT_CODE_LENGTH},}}\z"))
-    near = settings_join(candidates, listed.toDF("cleaned"), "cleaned", "left_semi")
-    return settings_join(near, listed, "code", "left_anti")
+    near = small_table_join(candidates, listed.toDF("cleaned"), "cleaned", "left_semi")
+    return small_table_join(near, listed, "code", "left_anti")
 
 
 def code_near_misses(spark: SparkSession, data: Data, study: Study = DIABETES_STUDY) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.sources.files import Files
-from cohortkit.sources.layouts import BENEFICIARY, DRUG_LISTS, EVENT_TABLES, TableLayout
+from cohortkit.sources.layouts import DRUG_LISTS, EVENT_TABLES, TableLayout
 from cohortkit.sources.literals import empty_table
 from cohortkit.sources.tables import Tables
 
@@ -54,9 +54,8 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
 
 def _absent_column(name: str, data_type: str) -> str:
     """What stands for a column that the files lack: a row's place in them for ``row_seq``."""
-    if name == "row_seq":
-        return "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
-    return f"CAST(NULL AS {data_type})"
+    position = "_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()"
+    return f"struct({position})" if name == "row_seq" else f"CAST(NULL AS {data_type})"
 
 
 def read_raw_table(
@@ -100,9 +99,14 @@ def read_raw_table(
 
 def write_raw_table(table: DataFrame, path: str, layout: TableLayout) -> None:
     """Export a table as CSV files that :func:`read_raw_table` reads back unchanged."""
-    columns = [*layout.text_columns, *(["row_seq"] if layout is BENEFICIARY else [])]
-    renamed = table.selectExpr(*(f"{name} AS {name.upper()}" for name in columns))
-    renamed.write.options(**_CSV_OPTIONS).csv(path)
+    columns = (f"{name} AS {name.upper()}" for name in layout.types if name != "load_date")
+    table.selectExpr(*columns).write.options(**_CSV_OPTIONS).csv(path)
+
+
+def has_line_breaks(table: DataFrame, layout: TableLayout) -> bool:
+    """Whether any value holds a line break, so that an export must be read as ``multiline``."""
+    text = F.expr(f"concat_ws('', {', '.join(layout.text_columns)})")
+    return table.where(text.contains("\n") | text.contains("\r")).count() > 0
 
 
 def _percent_decode(text: Column) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,25 +116,23 @@ class KeyedTable(StoredTable):
         self.key = list(key)
         self.max_changes = max_changes
 
-    def _by_key(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        others = keys.selectExpr(*(f"{name} AS _other_{name}" for name in self.key))
-        same_key = " AND ".join(f"{name} <=> _other_{name}" for name in self.key)
-        return rows.join(others, F.expr(same_key), how)
-
-    def _newest_rows(self, changes: Sequence[str]) -> DataFrame:
-        if len(changes) == 1:
-            return self._scan(changes)
-        rows = self.spark.read.schema(self.schema).parquet(*changes)
-        newest = F.max_by(F.struct(*self.schema.names), "_metadata.file_path").alias("newest")
-        return rows.select("*", "_metadata").groupBy(*self.key).agg(newest).select("newest.*")
+    def _join_on_key(self, rows: DataFrame, others: DataFrame, how: str, *tests: str) -> DataFrame:
+        """Join to ``others``, whose columns the further ``tests`` see as ``other_<name>``."""
+        others = others.toDF(*(f"other_{name}" for name in others.columns))
+        ours, theirs = ", ".join(self.key), ", ".join(f"other_{name}" for name in self.key)
+        # The hash goes first because it sorts much faster than text with a common start.
+        same_key = [f"hash({ours}) = hash({theirs})", *(f"{k} <=> other_{k}" for k in self.key)]
+        return rows.join(others, F.expr(" AND ".join([*same_key, *tests])), how)
 
     def read(self) -> DataFrame:
         live = self.versions.live()
-        base, changes = self._scan(live[:1]), live[1:]
-        if not changes:
-            return base
-        unchanged = self._by_key(base, self._scan(changes), "left_anti")
-        return unchanged.unionByName(self._newest_rows(changes))
+        if len(live) <= 1:
+            return self._scan(live)
+        layers = [self._scan([path]).withColumn("_layer", F.lit(n)) for n, path in enumerate(live)]
+        older = reduce(DataFrame.unionByName, layers[:-1])
+        changed = reduce(DataFrame.unionByName, layers[1:]).select(*self.key, "_layer")
+        unchanged = self._join_on_key(older, changed, "left_anti", "other__layer > _layer")
+        return unchanged.unionByName(layers[-1]).drop("_layer")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key. Doing so twice equals doing so once."""
@@ -146,9 +145,11 @@ class KeyedTable(StoredTable):
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``resolve`` makes of ``rows`` and the stored rows that share their keys.
 
-        ``resolve`` must reduce any rows of the table's schema to one per key.
+        ``resolve`` must reduce any rows of the table's schema to one per key. It also gets rows
+        that it has already absorbed into a newer one, and they must make no difference to it.
         """
         rows = rows.select(*self.schema.names)
-        if self.exists():
-            rows = rows.unionByName(self._by_key(self.read(), rows, "left_semi"))
+        if live := self.versions.live():
+            touched = rows.select(*self.key).distinct()
+            rows = rows.unionByName(self._join_on_key(self._scan(live), touched, "left_semi"))
         self.upsert(resolve(rows))

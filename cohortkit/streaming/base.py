@@ -1,21 +1,22 @@
 """Opening the arriving tables as streams, and running a job on them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cohortkit.session import session_settings
 from cohortkit.sources.layouts import EVENT_TABLES, TableLayout
 from cohortkit.sources.tables import Data, Tables, open_tables
 
 # State outgrows the heap, so it lives in RocksDB and each batch checkpoints only its changes.
+# Whatever the session sets itself takes precedence.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -39,19 +40,6 @@ def open_streams(
     return Tables(spark, open_table)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 class StreamJob(ABC):
     """A streaming job that keeps its progress and its result under one shared ``folder``.
 
@@ -70,12 +58,22 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def start(self, tables: Tables, **trigger) -> StreamingQuery:
-        """Run in the background, with a trigger such as ``processingTime="1 hour"``."""
+    def start(
+        self, tables: Tables, state_partitions: int | None = None, **trigger
+    ) -> StreamingQuery:
+        """Run in the background, with a trigger such as ``processingTime="1 hour"``.
+
+        The first start fixes the number of ``state_partitions`` for good, and every batch commits
+        each of them. The default is one per core of the cluster as it is then, so a cluster that
+        grows on demand should name a number.
+        """
         writer = self._writer(tables).option("checkpointLocation", f"{self.folder}/progress")
-        with _state_defaults(self.spark):
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        partitions = state_partitions or self.spark.sparkContext.defaultParallelism
+        # A query copies the session's settings as it starts.
+        with session_settings(self.spark, {**settings, "spark.sql.shuffle.partitions": partitions}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, tables: Tables) -> None:
+    def catch_up(self, tables: Tables, state_partitions: int | None = None) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self.start(tables, availableNow=True).awaitTermination()
+        self.start(tables, state_partitions, availableNow=True).awaitTermination()

@@ -87,7 +87,7 @@ def write_delivery_folder(folder: Path, rows: list[Row]) -> str:
 
 
 # Deliberately corrupted values, made up for the tests.
-ODD_IDS = [None, "", " ", "p1", "P1 ", "é", "é", "\U0001f600", "￮", "a'b\\c"]
+ODD_IDS = [None, "", " ", "p1", "P1 ", "\xe9", "e\U00000301", "\U0001f600", "\U0000ffee", "a'b\\c"]
 ODD_DATES = [
     *(None, "", "2009", "200911", "2009111", "20090230", "20091301", "20090100", "2009-03-15"),
     *(" 20090315", "20090315 0930", "20090315000000", "03152009", "2009031x", "２００９０３１５"),
@@ -143,7 +143,7 @@ _DELIVERIES = [
         "DESYNPUF_ID,CLM_FROM_DT,ICD9_DGNS_CD_1,LINE_ICD9_DGNS_CD_12",
         'a,2009,"250' + '"",x' * 5000 + '",',
     ),
-    *delivered_file("reordered", 'x,"admtng_icd9_dgns_cd",,clm_from_dt,Desynpuf_Id', ",250,,2009,b"),
+    *delivered_file("turned", 'x,"admtng_icd9_dgns_cd",,clm_from_dt,Desynpuf_Id', ",250,,2009,b"),
     *delivered_file("no_slots", "CLM_FROM_DT,DESYNPUF_ID", "2009,c"),
     *delivered_file("lacking", "DESYNPUF_ID,ICD9_DGNS_CD_1", "a,250", '"a'),
     *delivered_file("doubled", "DESYNPUF_ID,desynpuf_id,CLM_FROM_DT", "a,a,2009"),

@@ -1,11 +1,11 @@
 import os
-from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 
 import pytest
 
 from cohortkit import build_session
+from cohortkit.session import session_settings
 from tests.building import awkward_rows, write_tables
 
 
@@ -58,19 +58,8 @@ def tables_of(tmp_path):
     return lambda *rows: write_tables(tmp_path / f"tables-{next(numbers)}", list(rows))
 
 
-@contextmanager
-def setting(spark, name: str, value: str):
-    """Change a session setting for the length of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 @pytest.fixture
 def no_broadcast(spark):
     """Plan as for large data, where nothing that grows with the patients can be broadcast."""
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

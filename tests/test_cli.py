@@ -29,7 +29,8 @@ def test_run_writes_a_jobs_result(spark, tables_of, tmp_path):
 def test_stream_catches_up_and_shows_the_result(spark, tmp_path, capsys):
     site = Site(spark, tmp_path)
     site.deliver(claim("A", "20090102"))
-    main(["stream", "cohort_indexed", site.static, f"--landing={site.landing}", "--folder", site.folder])
+    options = ["--landing", str(site.landing), "--folder", site.folder]
+    main(["stream", "cohort_indexed", site.static, *options])
     assert "2009-01-02" in capsys.readouterr().out
 
 

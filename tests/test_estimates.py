@@ -56,7 +56,8 @@ def test_list_overlaps_are_close_for_every_pair(spark, data):
 def test_list_overlaps_stay_close_when_the_sets_outgrow_their_sketches(spark, tables_of):
     claims = (claim(str(number), "20090101") for number in range(120_000))
     fills = (fill(str(number), "20090101") for number in range(70_000, 170_000))
-    assert_overlaps_are_close(spark, tables_of(drug(), condition("diabetes", "250"), *claims, *fills))
+    data = tables_of(drug(), condition("diabetes", "250"), *claims, *fills)
+    assert_overlaps_are_close(spark, data)
 
 
 @on_both
@@ -68,7 +69,8 @@ def test_cost_quantiles_are_amounts_of_nearly_the_right_rank(spark, data):
     )
     groups = {row[:2]: row[2] for row in rows}
     found = rows_of(estimates.approx_cost_quantiles(spark, data))
-    assert [row[:3] for row in found] == [(*g, p) for g in sorted(groups) for p in (25, 50, 75, 90, 99)]
+    keys = [(*group, percentile) for group in sorted(groups) for percentile in (25, 50, 75, 90, 99)]
+    assert [row[:3] for row in found] == keys
     for source, in_cohort, percentile, size, amount in found:
         amounts = groups[source, in_cohort]
         smaller, not_larger = bisect_left(amounts, amount), bisect_right(amounts, amount)

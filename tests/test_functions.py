@@ -14,9 +14,9 @@ from cohortkit.functions.codes import any_starts_with
 from cohortkit.functions.dates import add_months_rolling_over, completed_years
 from cohortkit.functions.delimited import is_well_quoted, split_fields
 from cohortkit.functions.parsing import is_product_code, parse_amount, parse_date, parse_supply
+from cohortkit.session import session_settings
 from cohortkit.sources.literals import literal_table
 from tests.building import AMOUNTS, EDGE_DATES, ODD_DATES, SUPPLIES, day
-from tests.conftest import setting
 
 few_batches = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
@@ -55,9 +55,9 @@ def test_dates_are_read_only_when_eight_digits_form_a_real_day(spark):
 def test_dates_do_not_depend_on_the_session(spark):
     # Samoa skipped 30 December 2011.
     values = [*ODD_DATES, "20111230"]
-    with setting(spark, "spark.sql.session.timeZone", "Pacific/Apia"):
-        with setting(spark, "spark.sql.ansi.enabled", "false"):
-            assert evaluate(spark, parse_date("raw"), values) == list(map(read_date, values))
+    unusual = {"spark.sql.session.timeZone": "Pacific/Apia", "spark.sql.ansi.enabled": "false"}
+    with session_settings(spark, unusual):
+        assert evaluate(spark, parse_date("raw"), values) == list(map(read_date, values))
 
 
 @few_batches
@@ -68,9 +68,11 @@ def test_numbers_are_read_only_when_written_exactly_right(spark, values):
         return [convert(text) if re.fullmatch(pattern, text) else None for text in values]
 
     amounts = read(r"-?[0-9]{1,9}(\.[0-9]{1,2})?", Decimal)
+    supplies = read("[0-9]{1,3}", lambda text: int(text) or None)
+    products = [code is not None for code in read("[0-9]{11}", str)]
     assert evaluate(spark, parse_amount("raw"), values) == amounts
-    assert evaluate(spark, parse_supply("raw"), values) == read("[0-9]{1,3}", lambda t: int(t) or None)
-    assert evaluate(spark, is_product_code("raw"), values) == list(map(bool, read("[0-9]{11}", str)))
+    assert evaluate(spark, parse_supply("raw"), values) == supplies
+    assert evaluate(spark, is_product_code("raw"), values) == products
 
 
 @few_batches

@@ -35,7 +35,11 @@ EDGE_ROWS = [
     *case("line_12", [("20090315", "25000", "carrier", LINE_12)]),
     *case("other_years", [("20081231",), ("20100101",)]),
     *case("not_a_prefix", [("20090315", "V2501"), ("20090315", " 250")]),
-    *case("three_claims", [("20081101",), ("20090201",), ("20090901",)], [("20090115",), ("20100301",)]),
+    *case(
+        "three_claims",
+        claims=[("20081101",), ("20090201",), ("20090901",)],
+        fills=[("20090115",), ("20100301",)],
+    ),
     *case("three_fills", fills=[("20090401",), ("20090401",), ("20090501",)]),
     *case("lost_zeros", fills=[("20090601", "42")]),
     *case("not_enrolled", births=[]),
@@ -101,7 +105,8 @@ def test_leap_day_rules_differ_on_the_last_day_of_february(spark, tables_of):
     data = tables_of(drug(), *case("leap", [("20080229",)], [("20090228",)]))
     clamped = replace(DIABETES_STUDY, period="2008")
     assert steps(spark, data, clamped) == {"leap": 1}
-    assert steps(spark, data, replace(clamped, followup=Followup(leap_day="rollover"))) == {"leap": 3}
+    rolled_over = replace(clamped, followup=Followup(leap_day="rollover"))
+    assert steps(spark, data, rolled_over) == {"leap": 3}
 
 
 def test_text_rules_disagree_on_age_last_rows_and_unreadable_dates(spark, edges):

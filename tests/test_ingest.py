@@ -77,7 +77,8 @@ def test_current_claims_do_not_depend_on_how_deliveries_come(spark, awkward_data
     at_once = CurrentClaims(spark, f"{tmp_path}/at-once")
 
     piecemeal = CurrentClaims(spark, f"{tmp_path}/piecemeal")
-    late, early = tables.delivered(after=day("2009-06-30")), tables.delivered(None, day("2010-06-30"))
+    late = tables.delivered(after=day("2009-06-30"))
+    early = tables.delivered(through=day("2010-06-30"))
     for delivery in (late, early, late):
         piecemeal.merge(delivery)
     assert rows_of(piecemeal.read()) == rows_of(at_once.read())
@@ -99,8 +100,9 @@ def test_a_correction_replaces_the_whole_claim(spark, tables_of, tmp_path):
 
 
 def test_unusable_delivery_lines_keep_their_text(spark, tables_of, tmp_path):
+    header = "clm_from_dt,icd9_dgns_cd_1,desynpuf_id"
     data = tables_of(
-        *delivered_file("a", "clm_from_dt,icd9_dgns_cd_1,desynpuf_id", '2009,250,"A,""1"""', '"x', "1"),
+        *delivered_file("a", header, '2009,250,"A,""1"""', '"x', "1"),
         *delivered_file("b", "desynpuf_id", "B"),
     )
     parse_deliveries(spark, data, folder=f"{tmp_path}/lines")

@@ -10,9 +10,9 @@ from cohortkit.analyses.controls import matched_controls, raking_weights, simila
 from cohortkit.models.propensity import propensity_matching
 from cohortkit.operators.matching import match_within_caliper
 from cohortkit.operators.neighbours import nearest_neighbours
+from cohortkit.session import session_settings
 from cohortkit.sources.literals import literal_table
 from tests.comparing import fetch, rows_of
-from tests.conftest import setting
 
 on_both = pytest.mark.parametrize("data", ["sample", "awkward"], indirect=True)
 PROFILES = """SELECT patient_id, exposed, list(DISTINCT left(code, 3))
@@ -40,7 +40,7 @@ def test_each_stratum_is_paired_until_one_arm_runs_out(spark, data):
     for sex, year, _, exposed_id, control_id in pairs:
         assert (kind[exposed_id], kind[control_id]) == ((sex, year, True), (sex, year, False))
     assert len({patient for pair in pairs for patient in pair[3:]}) == 2 * len(pairs) > 0
-    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert rows_of(matched_controls(spark, data)) == pairs
 
 
@@ -83,7 +83,7 @@ def test_caliper_matching_is_mutual_close_maximal_and_repeatable(spark, scores):
     rows = matched(patients)
     assert sorted(row[:3] for row in rows) == sorted(patients)
     assert_maximal_matching(rows, 0.01)
-    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert matched(patients[::-1]) == rows
 
 
@@ -110,7 +110,7 @@ def share_of_good_neighbours(matches, seekers, candidates, quality=0.75):
 
 def profiles_by_arm(data):
     rows = fetch(data, PROFILES)
-    return [{p: set(items) for p, exposed, items in rows if exposed == arm} for arm in (True, False)]
+    return [{p: set(items) for p, arm, items in rows if arm == side} for side in (True, False)]
 
 
 def as_sets(spark, profiles):

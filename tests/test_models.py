@@ -84,25 +84,29 @@ def test_admission_risk_is_calibrated_and_ranks_next_years_admissions(spark, dat
     def patient_years(year):
         rows = fetch(
             data,
-            f"""SELECT patient_id, count(DISTINCT event_date) FILTER (year(event_date) = {year}) AS n,
+            f"""SELECT patient_id,
+                count(DISTINCT event_date) FILTER (year(event_date) = {year}) AS n,
                 count(*) FILTER (source = 'inpatient' AND year(event_date) = {year + 1}) > 0
             FROM claims WHERE patient_id IS NOT NULL GROUP BY patient_id HAVING n > 0""",
         )
         return zip(*sorted(rows))
 
     ids, days, admitted = patient_years(2009)
-    found_ids, risks, found_admitted = zip(*rows_of(admission_risk(spark, data, folder=str(tmp_path))))
+    scored = admission_risk(spark, data, folder=str(tmp_path))
+    found_ids, risks, found_admitted = zip(*rows_of(scored))
     assert (found_ids, found_admitted) == (ids, admitted)
     assert 0 <= min(risks) and max(risks) <= 1
     assert np.mean(risks) == pytest.approx(np.mean(list(patient_years(2008))[2]), abs=0.05)
     assert area_under_curve(risks, admitted) >= area_under_curve(days, admitted) - 0.04
-    assert any(LogisticModel.load(spark, str(tmp_path)).slopes.values())
+    assert any(LogisticModel.load(spark, str(tmp_path)).slopes)
 
 
 def test_admission_risk_does_not_see_the_future(spark, awkward_data):
     tables = Tables.from_parquet(spark, awkward_data)
     past = tables.replace(**{t.name: tables[t].where(f"{t.date} < '2010'") for t in EVENT_TABLES})
-    full, blind = (dict(admission_risk(spark, t).drop("admitted").collect()) for t in (tables, past))
+    full, blind = (
+        dict(admission_risk(spark, data).drop("admitted").collect()) for data in (tables, past)
+    )
     assert blind == pytest.approx(full, rel=1e-9)
 
 
@@ -112,7 +116,8 @@ def test_case_finding_beats_counting_fill_days(spark, data):
         data,
         """SELECT patient_id, EXISTS (FROM progress p WHERE p.patient_id = f.patient_id),
             count(DISTINCT event_date)
-        FROM fills f WHERE patient_id IS NOT NULL AND year(event_date) = 2009 GROUP BY patient_id""",
+        FROM fills f WHERE patient_id IS NOT NULL AND year(event_date) = 2009
+        GROUP BY patient_id""",
     )
     ids, diagnosed, days = zip(*sorted(rows))
     found_ids, found_diagnosed, scores = zip(*rows_of(case_finding_scores(spark, data)))
@@ -141,7 +146,7 @@ def test_clusters_are_a_good_local_optimum(spark, data):
         WHERE year(event_date) = 2009 GROUP BY patient_id""",
     )
     names = sorted({name for _, lists in rows for name in lists})
-    vectors = np.array([[name in lists for name in names] for _, lists in sorted(rows)], dtype=float)
+    vectors = np.array([[name in lists for name in names] for _, lists in sorted(rows)], float)
     ids, clusters, distances = map(np.array, zip(*rows_of(patient_clusters(spark, data))))
     assert list(ids) == sorted(patient for patient, _ in rows)
     assert set(clusters) == set(range(5))
@@ -167,7 +172,8 @@ def confounded_cohort(size=6000):
         frail = rng.random() < 0.4
         exposed = rng.random() < (0.75 if frail else 0.2)
         history = [str(code) for code in rng.sample(range(500, 600), 3)] + ["777"] * frail
-        rows += [person(name), claim(name, "20090101"), *(claim(name, "20081001", c) for c in history)]
+        rows += [person(name), claim(name, "20090101")]
+        rows += [claim(name, "20081001", code) for code in history]
         rows += [fill(name, "20090601")] * exposed
         risk = 0.3 if frail else 0.05
         rows += [claim(name, "20100701", "410")] * (rng.random() < risk)

@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.code_lists import with_prefix_matches
 from cohortkit.operators.itemsets import frequent_itemsets
-from cohortkit.operators.lookup import lookup_join
+from cohortkit.operators.joins import lookup_join
 from cohortkit.operators.raking import rake
 from cohortkit.operators.ranking import number_rows
+from cohortkit.session import session_settings
 from cohortkit.sources.literals import literal_table
 from tests.comparing import rows_of
-from tests.conftest import setting
 
 
 @pytest.fixture
 def uncoalesced(spark):
     """Keep small shuffles in all their partitions, as large ones would be."""
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -80,7 +80,8 @@ def test_frequent_itemsets_equal_counting_every_subset(spark, max_size):
         for size in range(1, max_size + 1)
         for subset in combinations(sorted(basket), size)
     )
-    found = frequent_itemsets(literal_table(spark, zip(baskets), "items array<string>"), 6, max_size)
+    table = literal_table(spark, zip(baskets), "items array<string>")
+    found = frequent_itemsets(table, 6, max_size)
     assert sorted((tuple(row["items"]), row["count"]) for row in found.collect()) == sorted(
         (subset, count) for subset, count in counts.items() if count >= 6
     )

@@ -6,9 +6,11 @@ import pytest
 
 from cohortkit import Tables, raw_tables
 from cohortkit.plans.report import run_report
+from cohortkit.session import session_settings
 from cohortkit.sources.layouts import BENEFICIARY, CARRIER, DRUG_LISTS, PRESCRIPTION
 from cohortkit.sources.raw_files import (
     HeaderError,
+    has_line_breaks,
     read_code_lists,
     read_raw_table,
     write_code_lists,
@@ -16,7 +18,6 @@ from cohortkit.sources.raw_files import (
 )
 from tests.building import day, fill, write_delivery_folder
 from tests.comparing import rows_of
-from tests.conftest import setting
 from tests.test_funnel import EDGE_ROWS
 
 HEADER = "DESYNPUF_ID,PDE_ID,SRVC_DT,PROD_SRVC_ID,DAYS_SUPLY_NUM,TOT_RX_CST_AMT"
@@ -30,6 +31,7 @@ def read_fills(spark, path, **options):
 @pytest.mark.parametrize("layout", [CARRIER, PRESCRIPTION, BENEFICIARY], ids=lambda t: t.name)
 def test_tables_come_back_unchanged(spark, awkward_data, tmp_path, layout, multiline):
     table = Tables.from_parquet(spark, awkward_data)[layout]
+    assert not has_line_breaks(table, layout)
     write_raw_table(table, f"{tmp_path}/files", layout)
     read = read_raw_table(spark, f"{tmp_path}/files", layout, multiline=multiline)
     assert read.dtypes == table.dtypes
@@ -39,16 +41,19 @@ def test_tables_come_back_unchanged(spark, awkward_data, tmp_path, layout, multi
 def test_line_breaks_and_special_characters_survive(spark, tables_of, tmp_path):
     values = ["a\nb", "a\r\nb", "a\rb", "\n", '"', '""', "\\", '\\"', "#x", "\t", "\\N", "null"]
     table = Tables.from_parquet(spark, tables_of(*(fill(v, v, v) for v in values)))[PRESCRIPTION]
+    assert has_line_breaks(table, PRESCRIPTION)
     write_raw_table(table, f"{tmp_path}/files", PRESCRIPTION)
     assert read_fills(spark, tmp_path / "files", multiline=True) == rows_of(table.drop("load_date"))
 
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "week 2").mkdir()
-    (tmp_path / "plain[1].txt").write_text(f"{HEADER}\nA,01,20090101,0042,030,1\nB,02\nC,,,,,,x,y\n")
+    lines = [HEADER, "A,01,20090101,0042,030,1", "B,02", "C,,,,,,x,y"]
+    (tmp_path / "plain[1].txt").write_text("\n".join(lines))
     (tmp_path / "week 2" / "turned%20.txt.gz").write_bytes(
         gzip.compress(
-            "\N{BOM}srvc_dt,NOTE,NOTE,desynpuf_id,tot_rx_cst_amt,days_suply_num,prod_srvc_id,pde_id\r\n"
+            "\N{BOM}srvc_dt,NOTE,NOTE,desynpuf_id,"
+            "tot_rx_cst_amt,days_suply_num,prod_srvc_id,pde_id\r\n"
             '20090202,"a, b",c, D ,2,10,0043,03\r\n'.encode()
         )
     )
@@ -92,7 +97,7 @@ def test_code_lists_come_back_unchanged(spark, awkward_data, tmp_path):
 
 
 @pytest.mark.parametrize(("rules", "counts"), [("dates", (14, 8, 4)), ("text", (14, 10, 6))])
-def test_report_from_files_that_hold_only_what_the_study_reads(spark, tmp_path, capsys, rules, counts):
+def test_report_from_files_with_only_the_needed_columns(spark, tmp_path, capsys, rules, counts):
     lines = run_report(spark, write_delivery_folder(tmp_path, EDGE_ROWS), rules=rules)
     expected = [
         "Section              Count",
@@ -107,7 +112,7 @@ def test_report_from_files_that_hold_only_what_the_study_reads(spark, tmp_path,
 def test_file_order_stands_in_for_row_numbers_across_splits(spark, tmp_path):
     lines = ["DESYNPUF_ID,BENE_BIRTH_DT", *(f"A,{number}" for number in range(3000))]
     (tmp_path / "people.txt").write_text("\n".join(lines))
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "1500"):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         people = read_raw_table(spark, str(tmp_path), BENEFICIARY, needed=[])
         assert people.rdd.getNumPartitions() > 5
         births = [row["bene_birth_dt"] for row in people.orderBy("row_seq").collect()]

@@ -50,7 +50,8 @@ def test_a_study_that_failed_in_its_last_step_resumes_there(spark, awkward_data,
         ResumableStudy(spark, str(tmp_path)).run(tables.replace(beneficiary=unreadable))
 
     # Without claims and fills, the first two steps can only come from what was saved.
-    resumed = ResumableStudy(spark, str(tmp_path)).run(Tables.from_frames(spark, beneficiary=people))
+    only_people = Tables.from_frames(spark, beneficiary=people)
+    resumed = ResumableStudy(spark, str(tmp_path)).run(only_people)
     expected = """SELECT step, patient_id, index_date, step < 3
         FROM range(1, 4) steps(step) JOIN progress ON last_step >= step"""
     assert rows_of(resumed) == in_order(fetch(awkward_data, expected))
@@ -93,8 +94,8 @@ def test_a_sample_holds_every_record_of_about_a_twentieth_of_the_patients(
     assert abs(len(sampled) - 0.05 * len(everyone)) <= 5 * math.sqrt(0.0475 * len(everyone))
     current = Versions(spark, str(tmp_path)).current()
     for name in (f"{layout.name}.parquet" for layout in PATIENT_TABLES):
-        written, given = (spark.read.parquet(f"{root}/{name}") for root in (current, large_sample_data))
-        assert written.dtypes == given.dtypes
+        given = spark.read.parquet(f"{large_sample_data}/{name}")
+        assert spark.read.parquet(f"{current}/{name}").dtypes == given.dtypes
 
 
 def test_who_is_sampled_depends_on_the_id_alone(spark, tables_of):
