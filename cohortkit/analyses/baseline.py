@@ -20,7 +20,7 @@ def baseline_features(spark: SparkSession, data: Data, study: Study = DIABETES_S
     and by the number of lists.
     """
     tables = open_tables(spark, data)
-    cohort = study.cohort(tables)
+    cohort = materialize(study.cohort(tables))
     is_fill = f"source = '{PRESCRIPTION.name}'"
     # The first slot stands for its record, so it is kept even if it is empty.
     slots = (

@@ -34,9 +34,10 @@ def similar_patients(spark: SparkSession, data: Data, study: Study = DIABETES_ST
     """
     tables = open_tables(spark, data)
     cohort = diagnosis_profiles(tables, study)
+    # Sets of numbers intersect several times faster than sets of text.
     profiles = materialize(
         with_exposure(cohort, study.reachable_fills(tables), study.followup).selectExpr(
-            "patient_id AS id", "categories AS items", "exposed"
+            "patient_id AS id", "transform(categories, name -> xxhash64(name)) AS items", "exposed"
         )
     )
     neighbours = nearest_neighbours(profiles.where("exposed"), profiles.where("NOT exposed"))

@@ -11,6 +11,7 @@ from cohortkit.operators.timelines import merge_spans
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.sources.layouts import INPATIENT, PRESCRIPTION
 from cohortkit.sources.tables import Data, open_tables
+from cohortkit.sources.workspace import materialize
 
 
 def current_payments(events: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def cost_before_after(
 ) -> DataFrame:
     """What was paid for each cohort patient's claims and fills before and from the index date."""
     tables = open_tables(spark, data)
-    cohort, events = study.cohort(tables), all_events(tables)
+    cohort, events = materialize(study.cohort(tables)), all_events(tables)
     payments = cohort_events(cohort, current_payments(events), keys_like=events)
     is_fill, offset = F.col("source") == PRESCRIPTION.name, F.col("day_offset")
     kinds = {"claims": ~is_fill, "fills": is_fill}

@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 
 from cohortkit.catalog import JOBS, STREAM_JOBS
 from cohortkit.plans.report import RULES, run_report
@@ -53,7 +54,9 @@ def _parser() -> argparse.ArgumentParser:
     add("job", choices=JOBS, metavar="job", help="one of the names that 'jobs' lists")
     add("data", help="folder of <table>.parquet, or of raw files with --raw")
     add("--raw", action="store_true", help="read CSV files and code files")
+    add("--partial", action="store_true", help="raw files need only the study's own columns")
     add("--multiline", action="store_true", help="raw values may hold line breaks")
+    add("--load-date", type=date.fromisoformat, default=date.today(), help="when raw files came")
     add("--folder", help="where a job that stores tables or a model keeps them")
     add("--output", help="new folder to write the result to as Parquet, instead of showing it")
 
@@ -109,7 +112,8 @@ def _run(options: argparse.Namespace) -> None:
     spark = build_session()
     data = options.data
     if options.raw:
-        data = raw_tables(spark, data, multiline=options.multiline)
+        needed = _study(options).needed_columns if options.partial else None
+        data = raw_tables(spark, data, needed, options.multiline, options.load_date)
     result = job(spark, data, **arguments)
     if options.output:
         result.write.parquet(options.output)

@@ -1,20 +1,25 @@
-"""Ridge logistic regression, fitted by MLlib and applied as a plain column expression."""
+"""Ridge logistic regression, fitted on Spark and applied as a plain column expression."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.vectors import constant_vector, dot_product
+from cohortkit.models.newton import Likelihood, maximise, symmetric
 from cohortkit.sources.literals import literal_table
 from cohortkit.sources.store import StoredTable
 
+_MAX_NEWTON_FEATURES = 8
 _SCHEMA = "intercept double, names array<string>, slopes array<double>"
 
 
@@ -45,28 +50,49 @@ class LogisticModel:
         return cls(*row)
 
 
+def _likelihood(rows: DataFrame, beta: np.ndarray) -> Likelihood:
+    """The log-likelihood at ``beta``, whose first entry is the intercept, in one pass."""
+    factors = ["1", *(f"features[{i}]" for i in range(len(beta) - 1))]
+    pairs = combinations_with_replacement(factors, 2)
+    value, gradient, information = (
+        rows.withColumn("z", dot_product(F.array_prepend("features", 1.0), constant_vector(beta)))
+        .withColumn("p", F.expr("1 / (1 + exp(-z))"))
+        .selectExpr(
+            "sum(label * z - greatest(z, 0) - log1p(exp(-abs(z))))",
+            f"array({', '.join(f'sum((label - p) * {x})' for x in factors)})",
+            f"array({', '.join(f'sum(p * (1 - p) * {x} * {y})' for x, y in pairs)})",
+        )
+        .first()
+    )
+    return Likelihood(value, np.array(gradient), symmetric(information, len(beta)))
+
+
 def fit_logistic(
-    rows: DataFrame, names: Sequence[str], label: str, penalty: float = 1.0, tolerance: float = 1e-6
+    rows: DataFrame, names: Sequence[str], label: str, penalty: float = 1.0
 ) -> LogisticModel:
     """Maximise the log-likelihood of a boolean ``label`` less ``penalty / 2`` per squared slope.
 
     ``names`` are those of the ``features``, which are used unscaled. If all labels agree, the
     model is certain of that label; without rows it says one half. ``rows`` is read several times.
+
+    Newton's method reaches full precision in about five passes, but a pass grows with the square
+    of the number of features. Wider models are left to MLlib's L-BFGS.
     """
-    names = list(names)
-    size, positives = rows.selectExpr("count(*)", f"count_if({label})").first()
+    names, flat = list(names), [0.0] * len(names)
+    rows = rows.selectExpr("features", f"double({label}) AS label")
+    size, positives = rows.selectExpr("count(*)", "count_if(label = 1)").first()
     if size == 0:
-        return LogisticModel(0.0, names, [0.0] * len(names))
+        return LogisticModel(0.0, names, flat)
     if positives in (0, size):
-        return LogisticModel(math.inf if positives else -math.inf, names, [0.0] * len(names))
+        return LogisticModel(math.inf if positives else -math.inf, names, flat)
+
+    if len(names) <= _MAX_NEWTON_FEATURES:
+        start = np.array([math.log(positives / (size - positives)), *flat])
+        penalties = np.array([0.0] + [penalty] * len(names))
+        intercept, *slopes = maximise(partial(_likelihood, rows), start, penalties).tolist()
+        return LogisticModel(intercept, names, slopes)
+
     # MLlib minimises the mean loss, so the penalty on the summed loss is divided by the size.
-    estimator = LogisticRegression(
-        regParam=penalty / size, standardization=False, tol=tolerance, maxIter=500
-    )
-    fitted = estimator.fit(
-        rows.select(
-            array_to_vector(F.col("features")).alias("features"),
-            F.col(label).cast("double").alias("label"),
-        )
-    )
+    estimator = LogisticRegression(regParam=penalty / size, standardization=False, maxIter=500)
+    fitted = estimator.fit(rows.withColumn("features", array_to_vector(F.col("features"))))
     return LogisticModel(fitted.intercept, names, fitted.coefficients.toArray().tolist())

@@ -1,62 +1,50 @@
 """Cox proportional hazards regression."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from functools import partial
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.functions.vectors import constant_vector, dot_product
 from cohortkit.models.covariates import DEMOGRAPHIC_TERMS, arms_with_demographics
+from cohortkit.models.newton import Likelihood, maximise, symmetric
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.sources.literals import literal_table
 from cohortkit.sources.tables import Data, open_tables
 from cohortkit.sources.workspace import materialize
 
-_MAX_PASSES = 100
-# Newton's method doubles its correct digits each step, so after a step this small it is done.
-_LAST_STEP = 1e-5
 
-
-class _Likelihood(NamedTuple):
-    value: float
-    gradient: np.ndarray
-    information: np.ndarray
-
-
-def _likelihood(
-    patterns: DataFrame, terms: Sequence[str], beta: np.ndarray, penalty: float
-) -> _Likelihood:
-    """The penalised partial log-likelihood at ``beta`` and its derivatives, in one pass.
+def _partial_likelihood(patterns: DataFrame, terms: Sequence[str], beta: np.ndarray) -> Likelihood:
+    """The partial log-likelihood at ``beta`` and its derivatives, in one pass.
 
     Spark sums the risk-weighted moments of the covariates for each day. Those at risk on a day
     are those of that day and all later ones, so a running sum over the days does the rest.
     """
     factors = ["1", *terms]
-    upper = np.triu_indices(len(factors))
-    predictor = " + ".join(f"{value!r}D * {term}" for term, value in zip(terms, beta.tolist()))
-    moments = ", ".join(f"sum(risk * {factors[i]} * {factors[j]})" for i, j in zip(*upper))
+    pairs = combinations_with_replacement(factors, 2)
+    moments = ", ".join(f"sum(risk * {left} * {right})" for left, right in pairs)
     of_events = ", ".join(f"double(sum(events * {factor}))" for factor in factors)
+    risk = F.col("subjects") * F.exp(dot_product(F.array(*terms), constant_vector(beta)))
     days = (
-        patterns.selectExpr("*", f"subjects * exp({predictor}) AS risk")
+        patterns.withColumn("risk", risk)
         .groupBy("days")
         .agg(F.expr(f"array({moments}) AS moments"), F.expr(f"array({of_events}) AS of_events"))
         .collect()
     )
 
-    value, gradient = -penalty * beta @ beta / 2, -penalty * beta
-    information = penalty * np.eye(len(terms))
+    value, gradient, information = 0.0, np.zeros(len(terms)), np.zeros((len(terms), len(terms)))
     at_risk = np.zeros((len(factors), len(factors)))
     for day in sorted(days, reverse=True):
-        at_risk[upper] += day["moments"]
+        at_risk += symmetric(day["moments"], len(factors))
         events, *covariates = day["of_events"]
-        if events:
-            expected = (at_risk + np.triu(at_risk, 1).T) / at_risk[0, 0]
-            mean = expected[0, 1:]
-            value += beta @ covariates - events * np.log(at_risk[0, 0])
-            gradient += covariates - events * mean
-            information += events * (expected[1:, 1:] - np.outer(mean, mean))
-    return _Likelihood(value, gradient, information)
+        mean, mean_products = at_risk[0, 1:] / at_risk[0, 0], at_risk[1:, 1:] / at_risk[0, 0]
+        value += beta @ covariates - events * np.log(at_risk[0, 0])
+        gradient += covariates - events * mean
+        information += events * (mean_products - np.outer(mean, mean))
+    return Likelihood(value, gradient, information)
 
 
 def fit_cox(subjects: DataFrame, terms: Sequence[str], penalty: float = 1.0) -> dict[str, float]:
@@ -70,19 +58,9 @@ def fit_cox(subjects: DataFrame, terms: Sequence[str], penalty: float = 1.0) ->
             F.count("*").alias("subjects"), F.count_if("event").alias("events")
         )
     )
-    beta = np.zeros(len(terms))
-    best = _likelihood(patterns, terms, beta, penalty)
-    step = np.linalg.solve(best.information, best.gradient)
-    for _ in range(_MAX_PASSES):
-        if np.abs(step).max() < _LAST_STEP:
-            return dict(zip(terms, (beta + step).tolist()))
-        trial = _likelihood(patterns, terms, beta + step, penalty)
-        if trial.value >= best.value:
-            beta, best = beta + step, trial
-            step = np.linalg.solve(best.information, best.gradient)
-        else:
-            step = step / 2
-    raise ArithmeticError(f"The Cox model did not converge in {_MAX_PASSES} passes")
+    likelihood = partial(_partial_likelihood, patterns, terms)
+    beta = maximise(likelihood, np.zeros(len(terms)), np.full(len(terms), penalty))
+    return dict(zip(terms, beta.tolist()))
 
 
 def mortality_hazard_ratios(

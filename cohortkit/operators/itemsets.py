@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.events import union_all
-from cohortkit.operators.joins import shuffle_partitions, small_table_join
+from cohortkit.operators.joins import small_table_join
+from cohortkit.session import shuffle_partitions
 from cohortkit.sources.workspace import materialize
 
 
@@ -21,7 +22,7 @@ def _distinct_baskets(baskets: DataFrame, frequent_items: DataFrame) -> DataFram
         baskets.select(F.sort_array(F.array_intersect(keep, "items")).alias("items"))
         .groupBy("items")
         .agg(F.count("*").alias("copies"))
-        .repartition(shuffle_partitions(baskets), "items")
+        .repartition(shuffle_partitions(baskets.sparkSession), F.xxhash64("items"))
     )
 
 

@@ -8,6 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.session import broadcast_threshold, shuffle_partitions
+from cohortkit.sources.sizes import input_bytes, is_plain_table
+from cohortkit.sources.workspace import materialize
+
 _SMALL_TABLE_BYTES = 8 << 20
 _MAX_HOT_KEYS = 1000
 _SAMPLE_FRACTION = 0.02
@@ -23,20 +27,8 @@ def join_patients(left: DataFrame, right: DataFrame, how: str = "inner") -> Data
     return left.join(right.hint("merge"), "patient_id", how)
 
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    """The number of partitions that the frame's session shuffles into."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def fits_broadcast(frame: DataFrame, limit: int | None = None) -> bool:
-    """Whether Spark sizes ``frame`` within ``limit`` bytes, by default its broadcast threshold."""
-    if limit is None:
-        limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], min_share: float) -> list[int]:
-    """Hashes of the keys with at least ``min_share`` of the rows, from a sketch of a sample.
+    """Hashes of the keys with over ``min_share`` of the rows, from a sketch of a sample.
 
     The answer only steers how work is spread: a wrong one costs time, never rows.
     """
@@ -45,6 +37,24 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], min_share: float) -> l
     return [key for key, count in top if count > max(1, min_share * total)]
 
 
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, keys_like: DataFrame
+) -> DataFrame:
+    """A shuffled join in which no key gets much more than half an average task's rows.
+
+    A hot key's rows are spread by the input partition that they come from. That splits even exact
+    copies, and a retried task reproduces it. The key's lookup rows are copied to every salt.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    hot = _hot_key_hashes(keys_like, keys, min_share=0.5 / partitions)
+    if not hot:
+        return rows.join(lookup, keys, how)
+    salts = F.when(F.xxhash64(*keys).isin(hot), _SALTS_PER_PARTITION * partitions).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -54,12 +64,12 @@ def lookup_join(
     broadcast_limit: int | None = None,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows.join(lookup, on, how)``, without sending all rows of a hot key to one task.
+    """``rows.join(lookup, on, how)`` for any number of rows per key, and few lookup rows per key.
 
-    ``lookup`` must have few rows per key. If it passes the size check it is broadcast. Otherwise
-    both sides are shuffled with hot keys salted: their rows are spread by the input partition
-    they come from, which a retried task reproduces, and their lookup rows are copied to every
-    salt. Other keys are joined as usual.
+    The lookup is broadcast if the files behind it are within ``broadcast_limit`` bytes, by default
+    the session's threshold, so it must not be larger than what it is made from. If those files
+    are too large, it is written out and measured itself, which is cheap beside shuffling
+    ``rows``. If it is still too large, both sides are shuffled with the hot keys salted.
 
     Hot keys are looked for in ``keys_like`` if given. Pass a plain scan there when ``rows`` is
     expensive to compute.
@@ -67,21 +77,14 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be of type {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup, broadcast_limit):
+    limit = broadcast_threshold(rows.sparkSession) if broadcast_limit is None else broadcast_limit
+    if 0 < limit < input_bytes(lookup) and not is_plain_table(lookup):
+        lookup = materialize(lookup)
+    if input_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
         return rows.join(lookup, keys, how)
-
-    partitions = shuffle_partitions(rows)
-    hot = _hot_key_hashes(rows if keys_like is None else keys_like, keys, 0.5 / partitions)
-    if not hot:
-        return rows.join(lookup.hint("merge"), keys, how)
-
-    salts = _SALTS_PER_PARTITION * partitions
-    spread = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % spread)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return _salted_join(rows, lookup, keys, how, rows if keys_like is None else keys_like)
 
 
 def small_table_join(

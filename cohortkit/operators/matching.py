@@ -72,7 +72,8 @@ def match_within_caliper(patients: DataFrame, caliper: float) -> DataFrame:
         F.expr("least(count_if(exposed), count_if(NOT exposed)) AS pairs")
     )
     # ``taken`` counts the patients of an arm, up to this one, who get a partner inside the cell.
-    taken = "(({rows}) * pairs + group_size DIV 2) DIV group_size"
+    # The product of two counts can exceed 64 bits.
+    taken = "(CAST({rows} AS DECIMAL(18)) * pairs + group_size DIV 2) DIV group_size"
     matched = numbered.join(F.broadcast(pairs), "cell").selectExpr(
         "*",
         f"{taken.format(rows='row_no')} AS taken",

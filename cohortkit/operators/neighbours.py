@@ -6,8 +6,8 @@ bucket is aggregated to its smallest candidate, for whom the shared items weigh
 formed inside a bucket, so the work is linear in the number of sets, however they cluster.
 
 How good the result is gets measured, not assumed. An exact search audits some of the seekers.
-While too many of them have a clearly better neighbour, more orders are tried, and if that does
-not help the exact search finishes the job for everyone.
+While too many of them have a clearly better neighbour, the number of orders is doubled, until it
+would be cheaper to let the exact search finish the job for everyone.
 """
 
 import math
@@ -15,17 +15,20 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.operators.joins import lookup_join, shuffle_partitions
+from cohortkit.operators.joins import lookup_join, small_table_join
+from cohortkit.session import shuffle_partitions
 from cohortkit.sources.workspace import materialize
 
-_ORDERS_PER_PASS = (48, 96, 192)
-_ORDERS_BEFORE_EXACT_SEARCH = 4
 _DEPTHS = 4
+_FIRST_ORDERS = 48
+_FIRST_ORDERS_IF_ALL_ARE_AUDITED = 12
+# Trying one more order costs about as much as searching exactly for this many seekers.
+_SEEKERS_PER_ORDER = 80
 
 
 def _spread(sets: DataFrame, key: str) -> DataFrame:
     """Use all partitions, since each row is about to become hundreds."""
-    return sets.repartition(shuffle_partitions(sets), key)
+    return sets.repartition(shuffle_partitions(sets.sparkSession), key)
 
 
 def _buckets(sets: DataFrame, key: str, orders: range, depths: range) -> DataFrame:
@@ -71,40 +74,45 @@ def _bucket_matches(
         .groupBy("bucket")
         .agg(F.min("handle").alias("handle"))
     )
-    # Spark's size estimate does not see that each set became hundreds of rows, so never broadcast.
+    # The buckets are hundreds of times larger than the sets that they are made from.
     met = lookup_join(
         _buckets(seekers, "id", orders, depths),
-        smallest,
+        smallest.hint("merge"),
         "bucket",
         broadcast_limit=0,
         keys_like=_buckets(seekers.sample(0.1, seed=0), "id", orders, depths),
     )
+    partners = candidates.selectExpr("handle", "id AS neighbour_id", "items AS theirs")
     return _scored(
         met.select("id", "handle")
         .distinct()
-        .join(candidates.selectExpr("handle", "id AS neighbour_id", "items AS theirs"), "handle")
-        .join(seekers, "id")
+        .join(partners.hint("merge"), "handle")
+        .join(seekers.hint("merge"), "id")
     )
 
 
 def _matches_above(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
     """Exactly the best candidate of each seeker who has one more similar than their ``bar``.
 
-    A seeker's items are taken rarest first. A candidate that lacks the first few can share only
-    the rest, which soon cannot clear the bar, so common items are seldom looked up at all.
+    Two sets meet on the rarest item that they share, and beyond it can share only commoner ones.
+    If either has too few of those to clear the bar, they need not meet (Xiao et al., 2008). So
+    common items, which would pair nearly everyone, are seldom looked up at all.
     """
-    holders = _spread(candidates, "id").selectExpr(
-        "id AS neighbour_id", "items AS theirs", "explode(items) AS item"
+    held = candidates.selectExpr("explode(items) AS item")
+    frequencies = materialize(held.groupBy("item").count())
+
+    def by_item(sets: DataFrame) -> DataFrame:
+        """One row per set and item, with ``left``: how many of its items are at least as common."""
+        commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "item")
+        items = small_table_join(sets.withColumn("item", F.explode("items")), frequencies, "item")
+        return items.withColumn("left", F.row_number().over(commonest_first)).drop("count")
+
+    probes = by_item(seekers).where("left / size(items) > bar")
+    holders = by_item(_spread(candidates, "id")).selectExpr(
+        "item", "id AS neighbour_id", "items AS theirs", "left AS theirs_left"
     )
-    frequencies = candidates.select(F.explode("items").alias("item")).groupBy("item").count()
-    commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "item")
-    probes = (
-        lookup_join(seekers.withColumn("item", F.explode("items")), frequencies, "item")
-        .withColumn("items_left", F.row_number().over(commonest_first))
-        .where("items_left / size(items) > bar")
-    )
-    pairs = lookup_join(holders, materialize(probes), "item")
-    promising = pairs.where(_jaccard(F.least("items_left", F.size("theirs"))) > F.col("bar"))
+    pairs = small_table_join(holders, materialize(probes), "item")
+    promising = pairs.where(_jaccard(F.least("left", "theirs_left")) > F.col("bar"))
     best = _best(_scored(promising)).join(seekers.select("id", "bar"), "id")
     return best.where("similarity > bar").drop("bar")
 
@@ -123,26 +131,25 @@ def nearest_neighbours(
     best one. With no more than ``audit_size`` seekers there are no misses.
     """
     seeker_count = seekers.count()
+    all_audited = seeker_count <= audit_size
+    orders = range(_FIRST_ORDERS_IF_ALL_ARE_AUDITED if all_audited else _FIRST_ORDERS)
+    # Each further shared item leaves about a tenth of a bucket's candidates.
     deepest = max(_DEPTHS, math.ceil(math.log10(candidates.count() + 1)))
+    depths = range(deepest - _DEPTHS + 1, deepest + 1)
 
-    def depths(extra: int) -> range:
-        return range(max(1, deepest - _DEPTHS + 1 - extra), deepest + 1 + extra)
-
-    def misses(found: DataFrame) -> DataFrame:
+    def better_matches(found: DataFrame) -> DataFrame:
         bars = found.select("id", (F.col("similarity") / quality).alias("bar"))
-        return _matches_above(seekers.join(bars, "id"), candidates)
-
-    if seeker_count <= audit_size:
-        orders = range(_ORDERS_BEFORE_EXACT_SEARCH)
-        found = materialize(_best(_bucket_matches(seekers, candidates, orders, depths(0))))
-        return _best(found.unionByName(misses(found)))
-
-    found, tried = None, 0
-    for extra, count in enumerate(_ORDERS_PER_PASS):
-        matches = _bucket_matches(seekers, candidates, range(tried, tried + count), depths(extra))
-        found = materialize(_best(matches if found is None else matches.unionByName(found)))
-        tried += count
+        return _matches_above(materialize(seekers.join(bars, "id")), candidates)
+
+    found = materialize(_best(_bucket_matches(seekers, candidates, orders, depths)))
+    while not all_audited:
         audited = found.orderBy(F.xxhash64("id"), "id").limit(audit_size)
-        if misses(audited).count() <= tolerated_misses * audit_size:
+        if better_matches(audited).count() <= tolerated_misses * audit_size:
             return found
-    return _best(found.unionByName(misses(found)))
+        if seeker_count <= _SEEKERS_PER_ORDER * orders.stop:
+            break
+        orders = range(orders.stop, 2 * orders.stop)
+        depths = range(max(1, depths.start - 1), depths.stop + 1)
+        more = _bucket_matches(seekers, candidates, orders, depths)
+        found = materialize(_best(found.unionByName(more)))
+    return _best(found.unionByName(better_matches(found)))

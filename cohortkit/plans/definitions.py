@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators.code_lists import named, with_drug_lists
 from cohortkit.operators.cohorts import with_fill_days
 from cohortkit.operators.events import claim_events, dated, diagnosis_claims, fill_events, union_all
+from cohortkit.operators.joins import join_patients
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.sources.layouts import DRUG_LISTS, INPATIENT
 from cohortkit.sources.tables import Data, open_tables
@@ -94,8 +95,7 @@ def cohort_new_users(
     )
     arm = F.when(F.expr("own = start_date"), study.drug_list).otherwise(comparator)
     return (
-        study.cohort(tables)
-        .join(starts, "patient_id")
+        join_patients(study.cohort(tables), starts)
         .where(study.followup.contains(F.col("start_date")))
         .select("patient_id", "index_date", "start_date", arm.alias("arm"))
     )

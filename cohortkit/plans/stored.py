@@ -68,7 +68,7 @@ def cohort_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     old = before.selectExpr(
         "patient_id AS old_id", "index_date AS old_index_date", "last_step AS old_step"
     )
-    return after.join(old, F.expr("patient_id <=> old_id"), "left").selectExpr(
+    return after.join(old.hint("merge"), F.expr("patient_id <=> old_id"), "left").selectExpr(
         "patient_id",
         "old_index_date",
         "coalesce(old_step, 0) AS old_step",

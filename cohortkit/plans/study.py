@@ -28,7 +28,7 @@ from cohortkit.operators.events import (
 )
 from cohortkit.operators.funnel import last_step
 from cohortkit.operators.joins import join_patients
-from cohortkit.sources.layouts import BENEFICIARY, DRUG_LISTS, PATIENT, TableLayout
+from cohortkit.sources.layouts import BENEFICIARY, DRUG_LISTS, PATIENT, EventLayout, TableLayout
 from cohortkit.sources.tables import Tables
 
 
@@ -71,10 +71,10 @@ class Study:
         return range(first, last + 1)
 
     def needed_columns(self, layout: TableLayout) -> list[str]:
-        """The raw columns of a claim, fill or beneficiary table that the three steps read."""
-        if layout is BENEFICIARY:
-            return [PATIENT, "bene_birth_dt"]
-        return [PATIENT, layout.date, *self.diagnosis.slots(layout)]
+        """The raw columns that a table must have for the three steps to run."""
+        if isinstance(layout, EventLayout):
+            return [PATIENT, layout.date, *self.diagnosis.slots(layout)]
+        return [PATIENT, "bene_birth_dt"] if layout is BENEFICIARY else layout.text_columns
 
     def with_all_slots(self) -> Study:
         """This study reading every diagnosis slot."""

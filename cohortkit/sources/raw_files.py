@@ -28,6 +28,8 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 _HEADER_READERS = 32
+# What Spark calls the partition folder of an empty value.
+_EMPTY_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 class HeaderError(ValueError):
@@ -123,7 +125,8 @@ def read_code_lists(spark: SparkSession, path: str) -> DataFrame:
     file_name = F.regexp_extract(file, r"([^/]+?)(\.[^./]*)?$", 1)
     name = F.when(folder_name != "", _percent_decode(folder_name)).otherwise(file_name)
     lines = spark.read.text(path, recursiveFileLookup=True)
-    return lines.select(name.alias("list_name"), F.col("value").alias("code"))
+    lists = lines.select(name.alias("list_name"), F.col("value").alias("code"))
+    return lists.replace(_EMPTY_FOLDER_NAME, "", "list_name")
 
 
 def write_code_lists(lists: DataFrame, path: str) -> None:

@@ -124,6 +124,7 @@ _DRUGS = {
     "insulin": ["10000000002", ""],
     "a+b %20/c's": ["10000000003"],
     "withdrawn": ["99999999999"],
+    "": ["99999999999"],
 }
 _STUDIES = [
     ("2009", "diabetes", "lovastatin", 12, 65),

@@ -130,7 +130,8 @@ def test_buckets_alone_find_good_neighbours_for_nine_in_ten(spark, large_sample_
     assert share_of_good_neighbours(rows_of(found), *arms) >= 0.9
 
 
-def test_the_exact_search_takes_over_when_audits_keep_failing(spark):
+def test_the_exact_search_takes_over_when_audits_keep_failing(spark, monkeypatch):
+    monkeypatch.setattr("cohortkit.operators.neighbours._SEEKERS_PER_ORDER", 1)
     rng = random.Random(0)
     items = list(map(str, range(40)))
     arms = [{f"{arm}{n}": set(rng.sample(items, n % 20)) for n in range(90)} for arm in "sc"]

@@ -9,11 +9,12 @@ import pytest
 from cohortkit import Tables
 from cohortkit.models.clusters import patient_clusters
 from cohortkit.models.effects import adjusted_drug_effect
-from cohortkit.models.logistic import LogisticModel
+from cohortkit.models.logistic import LogisticModel, fit_logistic
 from cohortkit.models.propensity import propensity_scores
 from cohortkit.models.risk import admission_risk, case_finding_scores
 from cohortkit.models.survival import mortality_hazard_ratios
 from cohortkit.sources.layouts import EVENT_TABLES
+from cohortkit.sources.literals import literal_table
 from tests.building import awkward_rows, claim, condition, drug, fill, person
 from tests.comparing import fetch, rows_of
 
@@ -28,7 +29,7 @@ def area_under_curve(scores, labels):
     return (ranks[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-@on_both
+@pytest.mark.parametrize("data", ["sample", "large_sample", "awkward"], indirect=True)
 def test_propensity_scores_equal_those_of_newtons_method(spark, data):
     in_baseline = "e.patient_id = c.patient_id AND index_date - event_date BETWEEN 1 AND 365"
     rows = fetch(
@@ -45,7 +46,20 @@ def test_propensity_scores_equal_those_of_newtons_method(spark, data):
         beta += np.linalg.solve((x.T * p * (1 - p)) @ x + ridge, x.T @ (y - p) - ridge @ beta)
 
     found = {row[:2]: row[2] for row in rows_of(propensity_scores(spark, data))}
-    assert found == pytest.approx({row[:2]: score for row, score in zip(rows, p)}, rel=1e-8)
+    assert found == pytest.approx({row[:2]: score for row, score in zip(rows, p)}, rel=1e-10)
+
+
+def test_both_solvers_fit_the_same_model_even_if_the_labels_can_be_separated(spark):
+    rng = random.Random(0)
+    points = [[rng.gauss(0, 5), float(rng.random() < 0.1), 1.0] for _ in range(200)]
+
+    def fit(padding):
+        rows = [(point + [0.0] * padding, point[0] > 3) for point in points]
+        table = literal_table(spark, rows, "features array<double>, high boolean")
+        model = fit_logistic(table, [f"x{i}" for i in range(3 + padding)], "high")
+        return [model.intercept, *model.slopes[:3]]
+
+    assert fit(padding=20) == pytest.approx(fit(padding=0), abs=1e-3)
 
 
 @pytest.mark.parametrize(("fills", "score"), [([], 0.0), ([fill("A", "20090601")], 1.0)])
@@ -204,8 +218,9 @@ def test_effects_count_deaths_from_the_end_of_the_exposure_window(spark, data):
     found = adjusted_drug_effect(spark, data).where("outcome = 'death'").first()
     assert (found["exposed"], found["unexposed"]) == patients
     assert (found["exposed_events"], found["unexposed_events"]) == deaths
-    if deaths[1] == 0:
-        assert found["crude_rate_ratio"] is found["rate_ratio"] is found["ci_low"] is None
-    else:
-        assert found["crude_rate_ratio"] == pytest.approx(deaths[0] * days[1] / deaths[1] / days[0])
+    crude = deaths[0] * days[1] / deaths[1] / days[0] if deaths[1] else None
+    assert found["crude_rate_ratio"] == pytest.approx(crude)
+    if all(deaths):
         assert found["ci_low"] < found["rate_ratio"] < found["ci_high"]
+    else:
+        assert found["ci_low"] is found["ci_high"] is None
