@@ -6,16 +6,20 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+
 from cohortkit.catalog import JOBS, STREAM_JOBS
-from cohortkit.plans.report import RULES, run_report
+from cohortkit.operators.code_lists import list_names, named
+from cohortkit.plans.report import RULES, print_report
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.session import build_session
-from cohortkit.sources.raw_files import HeaderError, raw_tables
+from cohortkit.sources.layouts import DRUG_LISTS, TableLayout
+from cohortkit.sources.raw_files import raw_tables
+from cohortkit.sources.tables import Tables
 from cohortkit.streaming.base import open_streams
 
-
-class UsageError(ValueError):
-    """The options make no sense, together or for the chosen job."""
+_PATH_ERRORS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
 
 
 def _summary(job: Callable) -> str:
@@ -74,19 +78,31 @@ def _parser() -> argparse.ArgumentParser:
 
 def _study(options: argparse.Namespace) -> Study:
     base = DIABETES_STUDY.with_all_slots() if options.all_slots else DIABETES_STUDY
-    prefixes = tuple(options.codes.split(","))
-    try:
-        return replace(
-            base,
-            condition=options.condition,
-            diagnosis=replace(base.diagnosis, prefixes=prefixes),
-            period=options.period,
-            drug_list=options.drug_list,
-            followup=replace(base.followup, months=options.months),
-            age=replace(base.age, minimum=options.min_age),
-        )
-    except ValueError as error:
-        raise UsageError(error) from error
+    return replace(
+        base,
+        condition=options.condition,
+        diagnosis=replace(base.diagnosis, prefixes=tuple(options.codes.split(","))),
+        period=options.period,
+        drug_list=options.drug_list,
+        followup=replace(base.followup, months=options.months),
+        age=replace(base.age, minimum=options.min_age),
+    )
+
+
+def _insisting_on_list(tables: Tables, name: str) -> Tables:
+    """The same tables, but a job that opens the drug lists fails unless ``name`` is among them.
+
+    The library takes an unknown list as empty. From a command line it is more likely a typing
+    mistake, which would show as nobody being exposed.
+    """
+
+    def open_table(layout: TableLayout) -> DataFrame:
+        if layout is DRUG_LISTS and named(tables[layout], [name]).isEmpty():
+            known = ", ".join(list_names(tables[layout])) or "none"
+            raise ValueError(f"There is no drug list {name!r}. The lists are: {known}")
+        return tables[layout]
+
+    return Tables(tables.spark, open_table)
 
 
 def _arguments(job: Callable, options: argparse.Namespace) -> dict:
@@ -95,14 +111,15 @@ def _arguments(job: Callable, options: argparse.Namespace) -> dict:
     chosen = {"study": _study(options), "folder": options.folder}
     given = {name: value for name, value in chosen.items() if value != defaults[name]}
     if unusable := sorted(given.keys() - inspect.signature(job).parameters.keys()):
-        raise UsageError(f"{options.job} takes no {' and no '.join(unusable)}")
+        raise ValueError(f"{options.job} takes no {' and no '.join(unusable)}")
     return given
 
 
 def _report(options: argparse.Namespace) -> None:
     """Print a study's attrition report from raw files."""
     study = _study(options)
-    run_report(build_session(), options.data, study, options.rules, options.multiline)
+    tables = raw_tables(build_session(), options.data, study.needed_columns, options.multiline)
+    print_report(_insisting_on_list(tables, study.drug_list), study, options.rules)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -110,11 +127,14 @@ def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     arguments = _arguments(job, options)
     spark = build_session()
-    data = options.data
     if options.raw:
         needed = _study(options).needed_columns if options.partial else None
-        data = raw_tables(spark, data, needed, options.multiline, options.load_date)
-    result = job(spark, data, **arguments)
+        tables = raw_tables(spark, options.data, needed, options.multiline, options.load_date)
+    else:
+        tables = Tables.from_parquet(spark, options.data)
+    if "study" in inspect.signature(job).parameters:
+        tables = _insisting_on_list(tables, options.drug_list)
+    result = job(spark, tables, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -127,7 +147,8 @@ def _stream(options: argparse.Namespace) -> None:
     arguments = _arguments(job_type, options)
     spark = build_session()
     job = job_type(spark, **arguments)
-    streams = open_streams(spark, options.landing, options.data)
+    static = _insisting_on_list(Tables.from_parquet(spark, options.data), options.drug_list)
+    streams = open_streams(spark, options.landing, static)
     if options.every:
         query = job.start(streams, options.state_partitions, processingTime=options.every)
         query.awaitTermination()
@@ -149,5 +170,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.action(options)
-    except (UsageError, HeaderError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() not in _PATH_ERRORS:
+            raise
         parser.exit(2, f"{parser.prog}: {error}\n")

@@ -10,11 +10,13 @@ from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.plans.text_rules import progress_by_text_rules
 from cohortkit.sources.literals import literal_table
 from cohortkit.sources.raw_files import raw_tables
+from cohortkit.sources.tables import Tables
 
+Rules = Literal["dates", "text"]
 RULES = {"dates": Study.progress, "text": progress_by_text_rules}
 
-# A line of the report: its label padded to 21 characters, then its value.
-_LINE = "%-21s%s"
+# A line of the report: its label, then its value from column 22 on.
+_LINE = "%-20s %s"
 
 
 def report_lines(progress: DataFrame, study: Study) -> DataFrame:
@@ -34,20 +36,23 @@ def report_lines(progress: DataFrame, study: Study) -> DataFrame:
     return progress.agg(*step_counts()).select(F.posexplode(lines).alias("line_no", "line"))
 
 
+def print_report(tables: Tables, study: Study, rules: Rules = "dates") -> DataFrame:
+    """Run a study, print the four lines of its report, and return them.
+
+    See :mod:`cohortkit.plans.text_rules` for ``rules="text"``.
+    """
+    lines = sorted(report_lines(RULES[rules](study, tables), study).collect())
+    for _, line in lines:
+        print(line)
+    return literal_table(tables.spark, lines, "line_no int, line string")
+
+
 def run_report(
     spark: SparkSession,
     folder: str,
     study: Study = DIABETES_STUDY,
-    rules: Literal["dates", "text"] = "dates",
+    rules: Rules = "dates",
     multiline: bool = False,
 ) -> DataFrame:
-    """Run a study on a delivery folder, print its report and return the printed lines.
-
-    The files need only the columns that the study reads. See :mod:`cohortkit.plans.text_rules`
-    for ``rules="text"``.
-    """
-    tables = raw_tables(spark, folder, study.needed_columns, multiline)
-    lines = sorted(report_lines(RULES[rules](study, tables), study).collect())
-    for _, line in lines:
-        print(line)
-    return literal_table(spark, lines, "line_no int, line string")
+    """Print the report of a delivery folder, whose files need only the study's own columns."""
+    return print_report(raw_tables(spark, folder, study.needed_columns, multiline), study, rules)

@@ -1,7 +1,6 @@
 """Cohorts that outlive a run: refreshed with late deliveries, or saved step by step."""
 
 import datetime
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +16,6 @@ from cohortkit.sources.tables import Data, Tables, open_tables
 from cohortkit.sources.workspace import new_folder
 
 
-def _study_folder(folder: str, study: Study) -> str:
-    """A folder of the study's own, so that changed settings never meet stale results."""
-    return f"{folder}/study-{hashlib.sha256(repr(study).encode()).hexdigest()[:16]}"
-
-
 class StoredCohort:
     """A study's cohort, kept current from new claims and fills alone.
 
@@ -34,7 +28,7 @@ class StoredCohort:
         self.study = study
         self._table = KeyedTable(
             spark,
-            _study_folder(folder, study),
+            study.folder_in(folder),
             "patient_id string, diagnosed boolean, index_date date, fill_days array<date>,"
             " last_step int",
             key=["patient_id"],
@@ -104,7 +98,7 @@ class ResumableStudy:
 
     def __init__(self, spark: SparkSession, folder: str, study: Study = DIABETES_STUDY):
         self.study = study
-        root = _study_folder(folder, study)
+        root = study.folder_in(folder)
         self.cohorts = {
             step: StoredTable(spark, f"{root}/{name}", "patient_id string, index_date date")
             for step, name in enumerate(STEPS, 1)

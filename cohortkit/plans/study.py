@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import hashlib
 import re
 from dataclasses import dataclass, replace
 
@@ -70,6 +71,10 @@ class Study:
         first, last = (int(self.period[:4].ljust(4, digit)) for digit in "09")
         return range(first, last + 1)
 
+    def folder_in(self, root: str) -> str:
+        """A folder of the study's own, so that changed settings never meet stale results."""
+        return f"{root}/study-{hashlib.sha256(repr(self).encode()).hexdigest()[:16]}"
+
     def needed_columns(self, layout: TableLayout) -> list[str]:
         """The raw columns that a table must have for the three steps to run."""
         if isinstance(layout, EventLayout):

@@ -45,7 +45,7 @@ def union_empty_source(spark: SparkSession, data: Data, study: Study = DIABETES_
 
     A claim table that is missing from the folder counts as empty.
     """
-    tables = open_tables(spark, data, claims_optional=True)
+    tables = open_tables(spark, data).with_optional_claims()
     sources = [layout.name for layout in CLAIM_TABLES]
     subsets = list(product((False, True), repeat=len(sources)))
     variants = [

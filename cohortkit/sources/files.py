@@ -27,6 +27,11 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def make_folder(self, folder: str) -> None:
+        """Create a folder, unless it is there."""
+        system, location = self._resolve(folder)
+        system.mkdirs(location)
+
     def create_marker(self, path: str) -> None:
         """Create an empty file; fails if it exists."""
         system, location = self._resolve(path)

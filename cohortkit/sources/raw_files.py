@@ -43,10 +43,13 @@ def table_path(folder: str, layout: TableLayout) -> str:
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """The non-empty files under ``path``, grouped by their column names in lower case."""
+    files = Files(spark)
+    if not files.exists(path):
+        raise FileNotFoundError(f"There are no raw files at {path}")
     listed = spark.read.text(path, recursiveFileLookup=True).inputFiles()
     paths = sorted(map(unquote, listed))
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        lines = list(pool.map(Files(spark).first_line, paths))
+        lines = list(pool.map(files.first_line, paths))
     groups = defaultdict(list)
     for file, line in zip(paths, lines):
         if line is not None:

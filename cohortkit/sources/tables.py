@@ -6,10 +6,10 @@ import datetime
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.sources.files import Files
 from cohortkit.sources.layouts import ALL_TABLES, CLAIM_TABLES, EVENT_TABLES, TableLayout
 from cohortkit.sources.literals import empty_table
 
@@ -28,20 +28,11 @@ class Tables:
         return self._opened[layout.name]
 
     @classmethod
-    def from_parquet(
-        cls, spark: SparkSession, folder: str | os.PathLike, claims_optional: bool = False
-    ) -> Tables:
-        """The tables stored as ``<folder>/<name>.parquet``.
-
-        A missing table is an error, except that with ``claims_optional`` a missing claim table
-        stands for an empty one.
-        """
+    def from_parquet(cls, spark: SparkSession, folder: str | os.PathLike) -> Tables:
+        """The tables stored as ``<folder>/<name>.parquet``."""
 
         def open_table(layout: TableLayout) -> DataFrame:
-            path = f"{folder}/{layout.name}.parquet"
-            if claims_optional and layout in CLAIM_TABLES and not Files(spark).exists(path):
-                return empty_table(spark, layout.schema)
-            return spark.read.schema(layout.schema).parquet(path)
+            return spark.read.schema(layout.schema).parquet(f"{folder}/{layout.name}.parquet")
 
         return cls(spark, open_table)
 
@@ -61,6 +52,20 @@ class Tables:
 
         return Tables(self.spark, open_table)
 
+    def with_optional_claims(self) -> Tables:
+        """These tables with an empty one standing in for any claim table that is not there."""
+
+        def open_table(layout: TableLayout) -> DataFrame:
+            try:
+                return self[layout]
+            except (FileNotFoundError, AnalysisException) as error:
+                absent = isinstance(error, OSError) or error.getCondition() == "PATH_NOT_FOUND"
+                if absent and layout in CLAIM_TABLES:
+                    return empty_table(self.spark, layout.schema)
+                raise
+
+        return Tables(self.spark, open_table)
+
     def delivered(
         self, after: datetime.date | None = None, through: datetime.date | None = None
     ) -> Tables:
@@ -81,6 +86,6 @@ Data = Tables | str | os.PathLike
 """What a job accepts as its input: a folder of Parquet tables, or tables that are already open."""
 
 
-def open_tables(spark: SparkSession, data: Data, claims_optional: bool = False) -> Tables:
+def open_tables(spark: SparkSession, data: Data) -> Tables:
     """The tables that a job's ``data`` argument stands for."""
-    return data if isinstance(data, Tables) else Tables.from_parquet(spark, data, claims_optional)
+    return data if isinstance(data, Tables) else Tables.from_parquet(spark, data)

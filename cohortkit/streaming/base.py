@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cohortkit.session import session_settings
+from cohortkit.sources.files import Files
 from cohortkit.sources.layouts import EVENT_TABLES, TableLayout
 from cohortkit.sources.tables import Data, Tables, open_tables
 
@@ -25,13 +26,18 @@ def open_streams(
 ) -> Tables:
     """Tables whose claims and fills are streams of the Parquet files under ``<landing>/<table>/``.
 
+    ``landing`` must exist; a table's folder in it is made if nothing has arrived for it yet.
     Beneficiaries and code lists come from ``static``.
     """
     fixed = open_tables(spark, static)
+    files = Files(spark)
+    if not files.exists(landing):
+        raise FileNotFoundError(f"There is no landing folder {landing}")
 
     def open_table(layout: TableLayout) -> DataFrame:
         if layout not in EVENT_TABLES:
             return fixed[layout]
+        files.make_folder(f"{landing}/{layout.name}")
         reader = spark.readStream.schema(layout.schema).option("recursiveFileLookup", True)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -13,6 +13,7 @@ from cohortkit.sources.layouts import CLAIM_TABLES
 from cohortkit.sources.store import KeyedTable
 from cohortkit.sources.tables import Tables
 from cohortkit.streaming.base import StreamJob
+from cohortkit.streaming.dedupe import first_occurrences
 
 
 class ClaimsIngest(StreamJob):
@@ -41,7 +42,7 @@ class ClaimsIngest(StreamJob):
             for layout in CLAIM_TABLES
         )
         rows = claims.drop("load_date").withColumnRenamed("record_id", "claim_id")
-        new_rows = rows.dropDuplicates(["source", "digest"]).drop("digest")
+        new_rows = first_occurrences(rows, ["source", "digest"]).drop("digest")
         return new_rows.writeStream.format("parquet").option("path", f"{self.folder}/claims")
 
     def read(self) -> DataFrame:
@@ -62,12 +63,12 @@ class MonthlyDiagnoses(StreamJob):
         study: Study = DIABETES_STUDY,
         late_after_days: int = LATE_AFTER_DAYS,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, study.folder_in(folder))
         self.study = study
         self.late_after_days = late_after_days
         self._months = KeyedTable(
             spark,
-            f"{folder}/months",
+            f"{self.folder}/months",
             "source string, service_month date, timely_claims bigint, late_claims bigint,"
             " patients bigint",
             key=["source", "service_month"],
@@ -84,7 +85,8 @@ class MonthlyDiagnoses(StreamJob):
                 (F.datediff("load_date", "event_date") > self.late_after_days).alias("late"),
             )
         )
-        first_sightings = claims.where("patient_id IS NOT NULL").drop("late").dropDuplicates()
+        sightings = claims.where("patient_id IS NOT NULL").drop("late")
+        first_sightings = first_occurrences(sightings, sightings.columns)
         counts = (
             union_all([claims.drop("patient_id"), first_sightings])
             .groupBy("source", "service_month")

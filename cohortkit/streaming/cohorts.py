@@ -24,10 +24,10 @@ class PatientMonitor(StreamJob):
     """The stored columns after ``patient_id``, in DDL."""
 
     def __init__(self, spark: SparkSession, folder: str, study: Study = DIABETES_STUDY):
-        super().__init__(spark, folder)
+        super().__init__(spark, study.folder_in(folder))
         self.study = study
         schema = f"patient_id string, {self.patient_columns}"
-        self._patients = KeyedTable(spark, f"{folder}/patients", schema, key=["patient_id"])
+        self._patients = KeyedTable(spark, f"{self.folder}/patients", schema, key=["patient_id"])
 
     def _upserting(self, patients: DataFrame) -> DataStreamWriter:
         writer = patients.writeStream.outputMode("update")

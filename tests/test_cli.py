@@ -34,6 +34,13 @@ def test_stream_catches_up_and_shows_the_result(spark, tmp_path, capsys):
     assert "2009-01-02" in capsys.readouterr().out
 
 
+def test_a_mistyped_drug_list_is_refused_rather_than_taken_as_empty(spark, tmp_path, capsys):
+    folder = write_delivery_folder(tmp_path, EDGE_ROWS)
+    with pytest.raises(SystemExit):
+        main(["run", "cohort_exposed", folder, "--raw", "--partial", "--drug-list", "lovastatine"])
+    assert "The lists are: lovastatin" in capsys.readouterr().err
+
+
 def test_every_job_is_listed(capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
@@ -46,9 +53,13 @@ def test_every_job_is_listed(capsys):
         (["run", "attrition_funnel", "data", "--folder", "out"], "takes no folder"),
         (["report", "data", "--period", "soon"], "yyyyMMdd"),
         (["report", "data", "--codes", "250,"], "every diagnosis"),
+        (["report", "data", "--rules", "text", "--months", "6"], "one-year window"),
+        (["report", "nowhere"], "no raw files"),
+        (["run", "count_patients", "nowhere"], "PATH_NOT_FOUND"),
+        (["stream", "refill_gaps", "data", "--landing=nowhere", "--folder=out"], "no landing"),
     ],
 )
-def test_options_that_would_mislead_are_refused(capsys, arguments, complaint):
+def test_options_that_would_mislead_are_refused(spark, capsys, arguments, complaint):
     with pytest.raises(SystemExit):
         main(arguments)
     assert complaint in capsys.readouterr().err

@@ -27,7 +27,8 @@ class Site:
     def deliver(self, *rows):
         name = f"{next(self._numbers)}.parquet"
         for layout in EVENT_TABLES:
-            write_table(self.landing / layout.name / name, layout, list(rows))
+            if any(table == layout.name for table, _ in rows):
+                write_table(self.landing / layout.name / name, layout, list(rows))
 
     def streams(self, **options):
         return open_streams(self.spark, str(self.landing), self.static, **options)
