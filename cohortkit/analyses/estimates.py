@@ -112,7 +112,7 @@ def approx_cost_quantiles(
     members = study.cohort(tables).selectExpr("patient_id", "true AS member")
     amounts = F.percentile_approx("paid", [p / 100 for p in percentiles], _QUANTILE_ACCURACY)
     return (
-        lookup_join(all_events(tables), members, "patient_id", "left")
+        lookup_join(all_events(tables), members, "patient_id", "left", spread_by=["paid"])
         .groupBy("source", F.isnotnull("member").alias("in_cohort"))
         .agg(F.count("paid").alias("row_count"), amounts.alias("amounts"))
         .selectExpr("*", "posexplode(amounts) AS (position, amount)")

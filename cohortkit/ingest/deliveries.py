@@ -57,7 +57,7 @@ def parse_lines(lines: DataFrame, study: Study) -> DataFrame:
     text = F.col("line_text")
     headers = file_headers(lines, study.diagnosis.skipped_slots)
     split = (
-        lookup_join(lines.where(text != ""), headers, "file_name")
+        lookup_join(lines.where(text != ""), headers, "file_name", spread_by=["line_no"])
         .where("line_text != header")
         .withColumn("fields", F.when(F.col("usable") & is_well_quoted(text), split_fields(text)))
     )

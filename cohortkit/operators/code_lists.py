@@ -1,6 +1,7 @@
 """Matching events to code lists: drugs by equality, diagnoses by prefix."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators.joins import small_table_join
 
 _MAX_LISTS = 1000
+_MAX_INLINED_PREFIXES = 1000
 
 
 def list_names(lists: DataFrame) -> list[str]:
@@ -33,7 +35,9 @@ def with_drug_lists(events: DataFrame, lists: DataFrame, how: str = "inner") ->
     return small_table_join(events, lists.select("list_name", "code").distinct(), "code", how)
 
 
-def with_prefix_matches(events: DataFrame, prefixes: DataFrame, how: str = "inner") -> DataFrame:
+def with_prefix_matches(
+    events: DataFrame, prefixes: DataFrame, how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
     """One row per event and row of ``prefixes`` whose ``code_prefix`` starts the event's ``code``.
 
     A join on ``startswith`` alone would compare every event with every prefix. A match implies
@@ -42,16 +46,23 @@ def with_prefix_matches(events: DataFrame, prefixes: DataFrame, how: str = "inne
     With ``how="left"`` no event is lost: it also comes, at least once, with nulls if nothing
     matches.
     """
-    shortest = prefixes.agg(F.min(F.length("code_prefix"))).first()[0] or 0
-    candidates = small_table_join(
-        events.withColumn("_stem", F.substring("code", 1, shortest)),
-        prefixes.withColumn("_stem", F.substring("code_prefix", 1, shortest)),
-        "_stem",
-        how,
-    )
-    matches = F.expr("startswith(code, code_prefix)")
-    if how == "left":
-        matched = candidates.withColumns({c: F.when(matches, F.col(c)) for c in prefixes.columns})
+    head = [prefix for (prefix,) in prefixes.select("code_prefix").take(_MAX_INLINED_PREFIXES + 1)]
+    is_short_list = len(head) <= _MAX_INLINED_PREFIXES
+    if is_short_list:
+        shortest = min(map(len, head), default=0)
     else:
+        shortest = prefixes.agg(F.min(F.length("code_prefix"))).first()[0]
+
+    stemmed = events.withColumn("_stem", F.substring("code", 1, shortest))
+    if is_short_list and how == "inner":
+        # Unlike the join, a filter is pushed down to where each table's slots are split.
+        stemmed = stemmed.where(F.col("_stem").isin(sorted({prefix[:shortest] for prefix in head})))
+    stems = prefixes.withColumn("_stem", F.substring("code_prefix", 1, shortest))
+    candidates = small_table_join(stemmed, stems, "_stem", how)
+
+    matches = F.expr("startswith(code, code_prefix)")
+    if how == "inner":
         matched = candidates.where(matches)
+    else:
+        matched = candidates.withColumns({c: F.when(matches, F.col(c)) for c in prefixes.columns})
     return matched.drop("_stem", "code_prefix")

@@ -92,8 +92,8 @@ def cohort_events(
 
     Events keep their grain here, so the join spreads hot patients over tasks.
     """
-    joined = lookup_join(events, cohort, "patient_id", keys_like=keys_like)
-    return joined.withColumn("day_offset", F.datediff("event_date", "index_date"))
+    rows = lookup_join(events, cohort, "patient_id", spread_by=["event_date"], keys_like=keys_like)
+    return rows.withColumn("day_offset", F.datediff("event_date", "index_date"))
 
 
 def events_in_followup(cohort: DataFrame, events: DataFrame, followup: Followup) -> DataFrame:

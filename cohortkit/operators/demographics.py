@@ -36,7 +36,7 @@ def latest_rows(people: DataFrame) -> DataFrame:
 
 def with_demographics(cohort: DataFrame, people: DataFrame) -> DataFrame:
     """One row per beneficiary row of a cohort patient."""
-    return lookup_join(people, cohort, "patient_id")
+    return lookup_join(people, cohort, "patient_id", spread_by=["row_seq"])
 
 
 def with_latest_demographics(cohort: DataFrame, people: DataFrame, how: str = "inner") -> DataFrame:

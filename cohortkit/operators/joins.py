@@ -5,7 +5,7 @@ Claims data has such keys: catch-all patient ids, the null id, the commonest dru
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.session import broadcast_threshold, shuffle_partitions
@@ -27,32 +27,18 @@ def join_patients(left: DataFrame, right: DataFrame, how: str = "inner") -> Data
     return left.join(right.hint("merge"), "patient_id", how)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], min_share: float) -> list[int]:
-    """Hashes of the keys with over ``min_share`` of the rows, from a sketch of a sample.
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """How many salts a row's key gets: many if it is hot, else one. ``None`` if no key is hot.
 
+    A key is hot if it has more than half an average task's rows, going by a sketch of a sample.
     The answer only steers how work is spread: a wrong one costs time, never rows.
     """
-    hashes = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-    total, top = hashes.selectExpr("count(*)", f"approx_top_k(key, {_MAX_HOT_KEYS})").first()
-    return [key for key, count in top if count > max(1, min_share * total)]
-
-
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, keys_like: DataFrame
-) -> DataFrame:
-    """A shuffled join in which no key gets much more than half an average task's rows.
-
-    A hot key's rows are spread by the input partition that they come from. That splits even exact
-    copies, and a retried task reproduces it. The key's lookup rows are copied to every salt.
-    """
     partitions = shuffle_partitions(rows.sparkSession)
-    hot = _hot_key_hashes(keys_like, keys, min_share=0.5 / partitions)
-    if not hot:
-        return rows.join(lookup, keys, how)
-    salts = F.when(F.xxhash64(*keys).isin(hot), _SALTS_PER_PARTITION * partitions).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    key = F.xxhash64(*keys)
+    sample = rows.select(key.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
+    total, top = sample.selectExpr("count(*)", f"approx_top_k(key, {_MAX_HOT_KEYS})").first()
+    hot = [value for value, count in top if count > max(1, total / partitions / 2)]
+    return F.when(key.isin(hot), _SALTS_PER_PARTITION * partitions).otherwise(1) if hot else None
 
 
 def lookup_join(
@@ -62,6 +48,7 @@ def lookup_join(
     how: str = "inner",
     *,
     broadcast_limit: int | None = None,
+    spread_by: Sequence[str] = (),
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for any number of rows per key, and few lookup rows per key.
@@ -71,8 +58,10 @@ def lookup_join(
     are too large, it is written out and measured itself, which is cheap beside shuffling
     ``rows``. If it is still too large, both sides are shuffled with the hot keys salted.
 
-    Hot keys are looked for in ``keys_like`` if given. Pass a plain scan there when ``rows`` is
-    expensive to compute.
+    A hot row's salt comes from its ``spread_by`` columns and its input partition, which splits even
+    exact copies, and which a retried task reproduces. The key's lookup rows are copied to every
+    salt. Hot keys are looked for in ``keys_like`` if given: pass a plain scan there when ``rows``
+    is expensive to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be of type {how!r}")
@@ -82,9 +71,13 @@ def lookup_join(
         lookup = materialize(lookup)
     if input_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
-    if rows.isStreaming:
+
+    salts = None if rows.isStreaming else _salts_per_key(keys_like or rows, keys)
+    if salts is None:
         return rows.join(lookup, keys, how)
-    return _salted_join(rows, lookup, keys, how, rows if keys_like is None else keys_like)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def small_table_join(

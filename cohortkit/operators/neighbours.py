@@ -80,6 +80,7 @@ def _bucket_matches(
         smallest.hint("merge"),
         "bucket",
         broadcast_limit=0,
+        spread_by=["id"],
         keys_like=_buckets(seekers.sample(0.1, seed=0), "id", orders, depths),
     )
     partners = candidates.selectExpr("handle", "id AS neighbour_id", "items AS theirs")

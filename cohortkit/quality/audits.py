@@ -37,7 +37,7 @@ def event_audit(
         "late": f"datediff(load_date, event_date) > {late_after_days:d}",
     }
     counts = (
-        lookup_join(all_events(tables), deaths, "patient_id", "left")
+        lookup_join(all_events(tables), deaths, "patient_id", "left", spread_by=["load_date"])
         .groupBy("source", month)
         .agg(
             F.expr("count(*) AS row_count"),
@@ -65,7 +65,7 @@ def beneficiary_conflicts(spark: SparkSession, data: Data) -> DataFrame:
     rows = open_tables(spark, data)[BENEFICIARY].withColumnRenamed(PATIENT, "patient_id")
     repeated = rows.groupBy("patient_id").count().where("count > 1").drop("count")
     return (
-        lookup_join(rows, repeated, "patient_id", "left_semi")
+        lookup_join(rows, repeated, "patient_id", "left_semi", spread_by=["row_seq"])
         .unpivot(["patient_id", "row_seq"], DEMOGRAPHIC_COLUMNS, "column_name", "value")
         .groupBy("patient_id", "column_name", "value")
         .agg(F.min("row_seq").alias("first_row"), F.max("row_seq").alias("last_row"))

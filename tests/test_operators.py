@@ -42,15 +42,29 @@ def test_a_salted_join_equals_a_plain_one(spark, no_broadcast, how):
     assert salted.toArrow().sort_by("id").equals(plain.toArrow().sort_by("id"))
 
 
-def test_a_salted_join_spreads_hot_keys_over_tasks(spark, no_broadcast, uncoalesced):
-    joined = lookup_join(skewed_rows(spark), lookup_table(spark), "key", "left")
+@pytest.mark.parametrize(("partitions", "spread_by"), [(32, []), (1, ["id"])])
+def test_a_salted_join_spreads_hot_keys(spark, no_broadcast, uncoalesced, partitions, spread_by):
+    rows = skewed_rows(spark).coalesce(partitions)
+    joined = lookup_join(rows, lookup_table(spark), "key", "left", spread_by=spread_by)
     tasks = joined.select("key", "value", F.spark_partition_id().alias("task")).toPandas()
     assert tasks["task"].value_counts(normalize=True).max() < 0.25
     assert tasks[tasks["key"] == "hot"]["task"].nunique() >= 6
     assert tasks[tasks["key"].isna()]["task"].nunique() >= 6
 
 
-@pytest.mark.parametrize("prefixes", [["25", "2504", "V", "é%"], ["", "250"], []])
+@pytest.mark.parametrize(("kept_rows", "salted"), [(10, False), (50_000, True)])
+def test_a_lookup_from_large_input_is_measured_before_it_is_broadcast(
+    spark, no_broadcast, capsys, kept_rows, salted
+):
+    lookup = spark.range(100_000).where(f"id < {kept_rows}").selectExpr("string(id) AS key")
+    lookup_join(skewed_rows(spark), lookup, "key", broadcast_limit=20_000).explain()
+    plan = capsys.readouterr().out
+    assert ("_salt" in plan, "Broadcast" in plan) == (salted, not salted)
+
+
+@pytest.mark.parametrize(
+    "prefixes", [["25", "2504", "V", "é%"], ["", "250"], [], [*map(str, range(1000, 3000)), "V"]]
+)
 def test_prefix_matching_finds_every_pair(spark, prefixes):
     codes = ["", "2", "25", "25040", "2505", "V45", "é%1", "éa", None]
     events = literal_table(spark, zip(codes), "code string")
