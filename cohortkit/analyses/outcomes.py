@@ -1,5 +1,6 @@
 """Time to treatment, and rates of outcomes over the time that patients are observed."""
 
+import datetime
 from collections.abc import Sequence
 from itertools import product
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import first_day_after
 from cohortkit.operators.code_lists import named, with_prefix_matches
-from cohortkit.operators.cohorts import with_fill_days
+from cohortkit.operators.cohorts import index_dates, with_fill_days
 from cohortkit.operators.demographics import to_people, with_latest_demographics
 from cohortkit.operators.events import slot_events, union_all
 from cohortkit.operators.joins import join_patients
@@ -112,3 +113,37 @@ def outcome_rates(
         )
         .withColumn("rate", F.try_divide(F.col("events") * 1000 * 365.25, "person_days"))
     )
+
+
+def sequence_symmetry(
+    spark: SparkSession, data: Data, study: Study = DIABETES_STUDY, days: int = 180
+) -> DataFrame:
+    """A screen for side effects: does each listed condition tend to follow starting the drug?
+
+    Among patients whose first fill and first diagnosis lie within ``days`` of each other, an
+    unrelated condition comes as often before as after (Hallas, 1996). A ``sequence_ratio`` well
+    above 1 is a signal, and one well below 1 marks a reason for prescribing. Each patient is their
+    own control. The first fill must leave room in the data for both orders, and for ``days`` of
+    run-in that show a diagnosis to be new.
+    """
+    tables = open_tables(spark, data)
+    lists = tables[DIAGNOSIS_LISTS]
+    span = datetime.timedelta(days)
+    starts = index_dates(study.fills(tables)).where(
+        F.col("index_date").between(study.data_start + 2 * span, study.data_end - span)
+    )
+    onsets = (
+        with_prefix_matches(slot_events(tables), lists)
+        .groupBy("patient_id", "list_name")
+        .agg(F.min("event_date").alias("onset"))
+    )
+    gaps = join_patients(onsets, starts).withColumn("gap", F.datediff("onset", "index_date"))
+    return (
+        union_all([gaps, lists.select("list_name")])
+        .groupBy("list_name")
+        .agg(
+            F.count_if(F.col("gap").between(1, days)).alias("drug_first"),
+            F.count_if(F.col("gap").between(-days, -1)).alias("condition_first"),
+        )
+        .withColumn("sequence_ratio", F.try_divide("drug_first", "condition_first"))
+    )

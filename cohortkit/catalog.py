@@ -85,6 +85,7 @@ _BATCH_JOBS = (
     profiles.count_patients,
     profiles.column_profile,
     audits.event_audit,
+    audits.delivery_lag,
     audits.beneficiary_conflicts,
     coding.code_near_misses,
     coding.code_list_usage,
@@ -102,6 +103,7 @@ _BATCH_JOBS = (
     treatment.fill_prior_diagnosis,
     outcomes.time_to_first_fill,
     outcomes.outcome_rates,
+    outcomes.sequence_symmetry,
     controls.matched_controls,
     controls.similar_patients,
     controls.raking_weights,
@@ -111,6 +113,7 @@ _BATCH_JOBS = (
     estimates.approx_heavy_keys,
     propensity.propensity_scores,
     propensity.propensity_matching,
+    propensity.matched_balance,
     survival.mortality_hazard_ratios,
     risk.admission_risk,
     risk.case_finding_scores,

@@ -130,41 +130,45 @@ def _worst_imbalance(weighted: DataFrame) -> Column:
     )
 
 
-def _rate_ratios(rows: DataFrame, confidence: float) -> DataFrame:
-    """Crude and weighted rate ratios by outcome, with a sandwich interval for the weighted one."""
-
-    def arm(name: str, condition: str) -> Column:
-        def total(value: str) -> str:
-            return f"coalesce(sum({value}) FILTER (WHERE {condition}), 0)"
-
-        rate = f"try_divide({total('weight * event')}, {total('weight * days')})"
-        squared_residuals = (
-            f"{total('pow(weight, 2) * event')}"
-            f" - 2 * {rate} * {total('pow(weight, 2) * event * days')}"
-            f" + pow({rate}, 2) * {total('pow(weight * days, 2)')}"
-        )
-        return F.expr(
-            f"""struct(
-                {total("1")} AS patients,
-                {total("event")} AS events,
-                try_divide({total("event")}, {total("days")}) AS crude_rate,
-                {rate} AS rate,
-                try_divide({squared_residuals}, pow({total("weight * event")}, 2)) AS log_variance
-            ) AS {name}"""
-        )
+def _rates(followed: DataFrame) -> DataFrame:
+    """Per outcome and arm: the crude and weighted rates, and the variance of the latter's log.
 
+    The variance is the sandwich estimate, from each patient's weighted residual
+    ``event - rate * days``. Its square is expanded, so that one pass gives both it and the rate.
+    """
+    sums = followed.groupBy("outcome", "exposed").agg(
+        F.expr("count(*) AS patients"),
+        F.expr("sum(event) AS events"),
+        F.expr("sum(event) / sum(days) AS crude_rate"),
+        F.expr("sum(weight * event) AS weighted_events"),
+        F.expr("try_divide(sum(weight * event), sum(weight * days)) AS rate"),
+        F.expr("sum(weight * weight * event) AS event_squares"),
+        F.expr("sum(weight * weight * event * days) AS products"),
+        F.expr("sum(weight * weight * days * days) AS day_squares"),
+    )
+    squared_residuals = F.expr("event_squares - 2 * rate * products + rate * rate * day_squares")
+    variance = F.try_divide(F.greatest(squared_residuals, F.lit(0)), F.pow("weighted_events", 2))
+    return sums.withColumn("log_variance", variance)
+
+
+def _rate_ratios(rates: DataFrame, confidence: float) -> DataFrame:
+    """The two arms' rates side by side, as ratios with an interval for the weighted one."""
+    arm = "struct(patients, events, crude_rate, rate, log_variance)"
     z = NormalDist().inv_cdf((1 + confidence) / 2)
-    margin = f"exp({z} * sqrt(abs(treated.log_variance + controls.log_variance)))"
+    margin = f"exp({z} * sqrt(treated.log_variance + controls.log_variance))"
     ratio = "try_divide(treated.rate, controls.rate)"
     return (
-        rows.groupBy("outcome")
-        .agg(arm("treated", "exposed"), arm("controls", "NOT exposed"))
+        rates.groupBy("outcome")
+        .agg(
+            F.expr(f"max({arm}) FILTER (WHERE exposed) AS treated"),
+            F.expr(f"max({arm}) FILTER (WHERE NOT exposed) AS controls"),
+        )
         .selectExpr(
             "outcome",
-            "treated.patients AS exposed",
-            "controls.patients AS unexposed",
-            "treated.events AS exposed_events",
-            "controls.events AS unexposed_events",
+            "coalesce(treated.patients, 0) AS exposed",
+            "coalesce(controls.patients, 0) AS unexposed",
+            "coalesce(treated.events, 0) AS exposed_events",
+            "coalesce(controls.events, 0) AS unexposed_events",
             "try_divide(treated.crude_rate, controls.crude_rate) AS crude_rate_ratio",
             f"{ratio} AS rate_ratio",
             f"{ratio} / {margin} AS ci_low",
@@ -201,8 +205,8 @@ def adjusted_drug_effect(
     # The overlap weight is a patient's probability of being in the arm that they are not in.
     weighted = patients.withColumn("weight", F.when(F.col("exposed"), 1 - score).otherwise(score))
 
-    followed = join_patients(at_risk, weighted.select("patient_id", "weight"))
+    rates = _rates(join_patients(at_risk, weighted.select("patient_id", "weight")))
     names = literal_table(spark, zip([*outcomes, DEATH]), "outcome string")
-    return _rate_ratios(union_all([followed, names]), confidence).withColumns(
+    return _rate_ratios(union_all([rates, names]), confidence).withColumns(
         {"covariates": F.lit(len(terms)), "worst_imbalance": _worst_imbalance(weighted)}
     )

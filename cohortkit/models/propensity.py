@@ -1,8 +1,9 @@
 """Each patient's probability of exposure, and matching on it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.functions.codes import names_of
 from cohortkit.models.covariates import DEMOGRAPHIC_TERMS, arms_with_demographics
 from cohortkit.models.logistic import fit_logistic
 from cohortkit.operators.code_lists import named, with_prefix_matches
@@ -43,6 +44,14 @@ def propensity_features(tables: Tables, study: Study, indication: str) -> DataFr
     )
 
 
+def _scored(tables: Tables, study: Study, indication: str) -> DataFrame:
+    """The cohort with ``exposed``, its ``features`` as an array, and the fitted ``score``."""
+    features = F.array(*FEATURES).alias("features")
+    described = propensity_features(tables, study, indication)
+    patients = materialize(described.select("patient_id", "exposed", features))
+    return patients.withColumn("score", fit_logistic(patients, FEATURES, "exposed").probability())
+
+
 def propensity_scores(
     spark: SparkSession,
     data: Data,
@@ -54,11 +63,7 @@ def propensity_scores(
     The model sees age, sex, renal disease, how many baseline days had a claim, and whether any
     of those claims is on the diagnosis list of the drug's ``indication``.
     """
-    described = propensity_features(open_tables(spark, data), study, indication)
-    features = F.array(*FEATURES).alias("features")
-    patients = materialize(described.select("patient_id", "exposed", features))
-    model = fit_logistic(patients, FEATURES, "exposed")
-    return patients.select("patient_id", "exposed", model.probability().alias("score"))
+    return _scored(open_tables(spark, data), study, indication).drop("features")
 
 
 def propensity_matching(
@@ -70,3 +75,33 @@ def propensity_matching(
 ) -> DataFrame:
     """The propensity scores, with a partner from the other arm wherever one is close enough."""
     return match_within_caliper(propensity_scores(spark, data, study, indication), caliper)
+
+
+def matched_balance(
+    spark: SparkSession,
+    data: Data,
+    study: Study = DIABETES_STUDY,
+    indication: str = "lipid_disorder",
+    caliper: float = 0.01,
+) -> DataFrame:
+    """How far the arms differ in each of the model's features, before and after matching.
+
+    Differences are in pooled standard deviations of the whole cohort, so that the two compare.
+    Matching has done its job if none is left beyond about 0.1 either way.
+    """
+    matched = match_within_caliper(_scored(open_tables(spark, data), study, indication), caliper)
+    value, exposed = F.col("value"), F.col("exposed")
+    variances = [F.var_pop(F.when(arm, value)) for arm in (exposed, ~exposed)]
+
+    def difference(among: Column) -> Column:
+        gap = F.avg(F.when(among & exposed, value)) - F.avg(F.when(among & ~exposed, value))
+        return F.try_divide(gap, F.sqrt(sum(variances) / 2))
+
+    return (
+        matched.selectExpr("*", "posexplode(features) AS (feature_no, value)")
+        .groupBy(F.get(names_of(FEATURES), "feature_no").alias("feature"))
+        .agg(
+            difference(F.lit(True)).alias("difference_before"),
+            difference(F.isnotnull("partner_id")).alias("difference_after"),
+        )
+    )

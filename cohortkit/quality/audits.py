@@ -1,11 +1,12 @@
 """Faults in claims, fills and beneficiary rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators.demographics import to_people
-from cohortkit.operators.events import all_events, union_all
+from cohortkit.operators.events import all_events, union_all, written_between
 from cohortkit.operators.joins import lookup_join
+from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.sources.layouts import BENEFICIARY, DEMOGRAPHIC_COLUMNS, EVENT_TABLES, PATIENT
 from cohortkit.sources.tables import Data, open_tables
 
@@ -57,6 +58,26 @@ def event_audit(
     )
 
 
+def delivery_lag(spark: SparkSession, data: Data, study: Study = DIABETES_STUDY) -> DataFrame:
+    """How complete each source is by the months from service to delivery.
+
+    ``share_so_far`` says how long to wait after a period before its counts can be trusted.
+    Records dated outside the days that the data covers, or after their delivery, are faults
+    rather than delays, and are left to :func:`event_audit`.
+    """
+    day = F.col("event_date")
+    lag = F.months_between(F.trunc("load_date", "month"), F.trunc(day, "month")).cast("int")
+    by_source = Window.partitionBy("source")
+    so_far = F.sum("records").over(by_source.orderBy("lag_months"))
+    return (
+        written_between(all_events(open_tables(spark, data)), study.data_start, study.data_end)
+        .where(day <= F.col("load_date"))
+        .groupBy("source", lag.alias("lag_months"))
+        .agg(F.count("*").alias("records"))
+        .withColumn("share_so_far", so_far / F.sum("records").over(by_source))
+    )
+
+
 def beneficiary_conflicts(spark: SparkSession, data: Data) -> DataFrame:
     """The columns in which a patient's beneficiary rows disagree; null is a value of its own.
 

@@ -31,6 +31,7 @@ def _missed_drugs(tables: Tables, study: Study) -> DataFrame:
     stripped = alphanumeric("code")
     padding = F.repeat(F.lit("0"), PRODUCT_CODE_LENGTH - F.length(stripped))
     altered = fill_events(tables).withColumn("cleaned", F.concat(padding, stripped))
+    # A code that cleaning leaves as it is cannot be a near miss.
     candidates = altered.where(~F.col("code").rlike(rf"^[A-Za-z0-9]{{{PRODUCT_CODE_LENGTH},}}\z"))
     near = small_table_join(candidates, listed.toDF("cleaned"), "cleaned", "left_semi")
     return small_table_join(near, listed, "code", "left_anti")

@@ -20,10 +20,11 @@ from cohortkit.sources.layouts import DRUG_LISTS, EVENT_TABLES, TableLayout
 from cohortkit.sources.literals import empty_table
 from cohortkit.sources.tables import Tables
 
-# Quotes are doubled, backslashes are ordinary characters, and spaces belong to the value.
+# Quotes are doubled, backslash and NUL are ordinary characters, and spaces belong to the value.
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

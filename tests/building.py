@@ -135,6 +135,7 @@ _STUDIES = [
     ("2009", "no_such_list", "lovastatin", 6, 65),
     ("2009", "any_v", "no_such_list", 6, 65),
 ]
+# Deliberately broken claim files, made up for the tests.
 _DELIVERIES = [
     *delivered_file(
         "plain",

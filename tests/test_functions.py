@@ -41,6 +41,7 @@ def read_date(text):
 
 def test_dates_are_read_only_when_eight_digits_form_a_real_day(spark):
     every_day = [f"{year}{n:04d}" for year in ("0000", "1900", "2008", "9999") for n in range(1400)]
+    # Deliberately corrupted dates, made up for the test.
     damaged = [
         text[:at] + intruder + text[at + skip :]
         for text in ("20091111", "01010101")
@@ -113,5 +114,6 @@ def test_lines_written_by_a_csv_writer_split_back_into_their_fields(spark, recor
 
 
 def test_broken_quoting_is_recognised(spark):
+    # Deliberately broken lines, made up for the test.
     lines = ['"a', 'a"', '"a"b', 'a,"b"" ', ' "a"', '"a" ,b', '"""']
     assert not any(evaluate(spark, is_well_quoted(F.col("raw")), lines))

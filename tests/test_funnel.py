@@ -1,4 +1,4 @@
-"""The three steps on hand-written patients, each of whom sits on one edge of the definition."""
+"""The three steps on made-up patients, each of whom sits on one edge of the definition."""
 
 import random
 from dataclasses import replace

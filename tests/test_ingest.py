@@ -1,4 +1,4 @@
-"""Loads, merges and their quarantines."""
+"""Loads, merges and their quarantines. The faulty records are made up for the tests."""
 
 import json
 from decimal import Decimal

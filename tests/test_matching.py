@@ -6,8 +6,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from cohortkit import DIABETES_STUDY, Tables
 from cohortkit.analyses.controls import matched_controls, raking_weights, similar_patients
-from cohortkit.models.propensity import propensity_matching
+from cohortkit.models.propensity import (
+    FEATURES,
+    matched_balance,
+    propensity_features,
+    propensity_matching,
+)
 from cohortkit.operators.matching import match_within_caliper
 from cohortkit.operators.neighbours import nearest_neighbours
 from cohortkit.session import session_settings
@@ -94,6 +100,23 @@ def test_propensity_matching_leaves_no_possible_pair(spark, data):
     assert_maximal_matching(rows, 0.01)
 
 
+def test_balance_is_measured_on_the_matched_patients_and_improves(spark, large_sample_data):
+    tables = Tables.from_parquet(spark, large_sample_data)
+    cohort = propensity_features(tables, DIABETES_STUDY, "lipid_disorder").toPandas()
+    partners = propensity_matching(spark, tables).toPandas()["partner_id"]
+    spread = cohort.groupby("exposed")[list(FEATURES)].var(ddof=0).mean() ** 0.5
+
+    def differences(patients):
+        means = patients.groupby("exposed")[list(FEATURES)].mean()
+        return pytest.approx(((means.loc[True] - means.loc[False]) / spread).to_dict())
+
+    found = matched_balance(spark, tables).toPandas().set_index("feature")
+    before, after = found["difference_before"], found["difference_after"]
+    assert before.to_dict() == differences(cohort)
+    assert after.to_dict() == differences(cohort[cohort["patient_id"].isin(partners)])
+    assert after.abs().max() < 0.1 < before.abs().max()
+
+
 def share_of_good_neighbours(matches, seekers, candidates, quality=0.75):
     def jaccard(ours, theirs):
         shared = len(ours & theirs)

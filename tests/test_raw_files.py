@@ -1,6 +1,7 @@
-"""Reading and writing raw CSV tables and code files."""
+"""Reading and writing raw CSV tables and code files. All files are made up for the tests."""
 
 import gzip
+import random
 
 import pytest
 
@@ -8,6 +9,7 @@ from cohortkit import Tables, raw_tables
 from cohortkit.plans.report import run_report
 from cohortkit.session import session_settings
 from cohortkit.sources.layouts import BENEFICIARY, CARRIER, DRUG_LISTS, PRESCRIPTION
+from cohortkit.sources.literals import literal_table
 from cohortkit.sources.raw_files import (
     HeaderError,
     has_line_breaks,
@@ -17,7 +19,7 @@ from cohortkit.sources.raw_files import (
     write_raw_table,
 )
 from tests.building import day, fill, write_delivery_folder
-from tests.comparing import rows_of
+from tests.comparing import in_order, rows_of
 from tests.test_funnel import EDGE_ROWS
 
 HEADER = "DESYNPUF_ID,PDE_ID,SRVC_DT,PROD_SRVC_ID,DAYS_SUPLY_NUM,TOT_RX_CST_AMT"
@@ -46,6 +48,20 @@ def test_line_breaks_and_special_characters_survive(spark, tables_of, tmp_path):
     assert read_fills(spark, tmp_path / "files", multiline=True) == rows_of(table.drop("load_date"))
 
 
+@pytest.mark.parametrize("line_breaks", ["", "\r\n"])
+def test_random_hostile_text_comes_back_unchanged(spark, tmp_path, line_breaks):
+    # Deliberately garbled values, made up for the test.
+    rng = random.Random(0)
+    characters = "a,\"'\\ #\t\x00\x1a\x85\N{BOM}\N{LINE SEPARATOR}\U0001f600" + line_breaks
+    rows = [
+        ["".join(rng.choices(characters, k=rng.randrange(5))) or None for _ in range(6)] + [None]
+        for _ in range(5000)
+    ]
+    write_raw_table(literal_table(spark, rows, PRESCRIPTION.schema), f"{tmp_path}/f", PRESCRIPTION)
+    read = read_fills(spark, tmp_path / "f", multiline=bool(line_breaks))
+    assert read == in_order(tuple(row[:6]) for row in rows)
+
+
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "week 2").mkdir()
     lines = [HEADER, "A,01,20090101,0042,030,1", "B,02", "C,,,,,,x,y"]
