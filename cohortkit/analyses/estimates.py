@@ -26,10 +26,10 @@ from cohortkit.sources.store import StoredTable
 from cohortkit.sources.tables import Data, open_tables
 from cohortkit.sources.workspace import new_folder
 
-# Sketch sizes. Distinct counts have standard errors of 0.8% (HyperLogLog) and 0.6% (theta),
+# Sketch sizes. Distinct counts have standard errors of 1.2% (HyperLogLog) and 0.8% (theta),
 # quantiles are within 0.01 points of their rank, and frequencies within 0.1% of the total.
-_HLL_LOG_SIZE = 14
-_THETA_LOG_SIZE = 15
+_HLL_LOG_SIZE = 13
+_THETA_LOG_SIZE = 14
 _QUANTILE_ACCURACY = 10_000
 _TRACKED_KEYS = 5_000
 

@@ -72,7 +72,8 @@ def lookup_join(
     if input_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
 
-    salts = None if rows.isStreaming else _salts_per_key(keys_like or rows, keys)
+    sampled = rows if keys_like is None else keys_like
+    salts = None if sampled.isStreaming else _salts_per_key(sampled, keys)
     if salts is None:
         return rows.join(lookup, keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts))
