@@ -8,9 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.session import broadcast_threshold, shuffle_partitions
-from cohortkit.sources.sizes import input_bytes, is_plain_table
-from cohortkit.sources.workspace import materialize
+from cohortkit.session import shuffle_partitions
+from cohortkit.sources.sizes import is_small, measured
 
 _SMALL_TABLE_BYTES = 8 << 20
 _MAX_HOT_KEYS = 1000
@@ -53,10 +52,8 @@ def lookup_join(
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for any number of rows per key, and few lookup rows per key.
 
-    The lookup is broadcast if the files behind it are within ``broadcast_limit`` bytes, by default
-    the session's threshold, so it must not be larger than what it is made from. If those files
-    are too large, it is written out and measured itself, which is cheap beside shuffling
-    ``rows``. If it is still too large, both sides are shuffled with the hot keys salted.
+    The lookup is broadcast if its measured size is within ``broadcast_limit`` bytes, by default the
+    session's threshold. Otherwise both sides are shuffled, with the hot keys salted.
 
     A hot row's salt comes from its ``spread_by`` columns and its input partition, which splits even
     exact copies, and which a retried task reproduces. The key's lookup rows are copied to every
@@ -66,10 +63,8 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be of type {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    limit = broadcast_threshold(rows.sparkSession) if broadcast_limit is None else broadcast_limit
-    if 0 < limit < input_bytes(lookup) and not is_plain_table(lookup):
-        lookup = materialize(lookup)
-    if input_bytes(lookup) <= limit:
+    lookup = measured(lookup, broadcast_limit)
+    if is_small(lookup, broadcast_limit):
         return rows.join(F.broadcast(lookup), keys, how)
 
     sampled = rows if keys_like is None else keys_like

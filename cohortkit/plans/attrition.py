@@ -11,7 +11,7 @@ from cohortkit.operators.events import union_all
 from cohortkit.operators.funnel import STEPS, count_steps, count_steps_by, step_counts
 from cohortkit.operators.joins import join_patients
 from cohortkit.plans.study import DIABETES_STUDY, Study
-from cohortkit.plans.text_rules import progress_by_text_rules
+from cohortkit.plans.text_rules import steps_by_both_rules
 from cohortkit.sources.layouts import BENEFICIARY
 from cohortkit.sources.literals import literal_table
 from cohortkit.sources.tables import Data, open_tables
@@ -56,10 +56,8 @@ def patient_disposition(
 
 def rule_disagreements(spark: SparkSession, data: Data, study: Study = DIABETES_STUDY) -> DataFrame:
     """The identified patients whom the study's rules and the text rules put at different steps."""
-    tables = open_tables(spark, data)
-    main = study.progress(tables).selectExpr("patient_id", "last_step AS main_step")
-    text = progress_by_text_rules(study, tables).withColumnRenamed("last_step", "alternate_step")
-    return join_patients(main, text).where("patient_id != '' AND main_step != alternate_step")
+    steps = steps_by_both_rules(study, open_tables(spark, data))
+    return steps.where("main_step != text_step").withColumnRenamed("text_step", "alternate_step")
 
 
 def funnel_by_strata(spark: SparkSession, data: Data, study: Study = DIABETES_STUDY) -> DataFrame:

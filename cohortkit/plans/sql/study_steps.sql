@@ -61,8 +61,9 @@ yearly_entries AS (
 text_progress AS (
     SELECT patient_id,
            CASE WHEN NOT EXISTS (
-                    SELECT 1 FROM study_fills f
-                    WHERE coalesce(f.patient_id, '') = d.patient_id AND f.raw_date > d.raw_index
+                    SELECT 1 FROM fills f JOIN drug_lists l ON l.code = coalesce(f.code, '')
+                    WHERE l.list_name = 'lovastatin'
+                      AND coalesce(f.patient_id, '') = d.patient_id AND f.raw_date > d.raw_index
                       AND f.raw_date < '2010' || substr(d.raw_index, 5)) THEN 1
                 WHEN i.value - (
                     SELECT birth_date FROM people p WHERE coalesce(p.patient_id, '') = d.patient_id

@@ -13,7 +13,7 @@ from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.sources.layouts import BENEFICIARY
 from cohortkit.sources.store import KeyedTable, StoredTable
 from cohortkit.sources.tables import Data, Tables, open_tables
-from cohortkit.sources.workspace import new_folder
+from cohortkit.sources.workspace import materialize, new_folder
 
 
 class StoredCohort:
@@ -54,7 +54,9 @@ class StoredCohort:
             step = F.when(F.col("diagnosed"), self.study.last_step()).otherwise(0)
             return self.study.with_birth_dates(evidence, delivery).withColumn("last_step", step)
 
-        self._table.merge(self.study.evidence(delivery).withColumn("last_step", F.lit(0)), resolve)
+        arrived = self.study.evidence(delivery).withColumn("last_step", F.lit(0))
+        # Merging into an existing table reads the new rows twice.
+        self._table.merge(materialize(arrived) if self._table.exists() else arrived, resolve)
 
 
 def cohort_changes(before: DataFrame, after: DataFrame) -> DataFrame:

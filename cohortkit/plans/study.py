@@ -89,9 +89,13 @@ class Study:
         """The claim events that put their patient into the study."""
         return in_period(diagnosis_claims(tables, self.diagnosis), self.period)
 
+    def drug_codes(self, tables: Tables) -> DataFrame:
+        """The ``code`` lines of the study drug's list."""
+        return named(tables[DRUG_LISTS], [self.drug_list]).select("code")
+
     def fills(self, tables: Tables) -> DataFrame:
         """The fill events of the study drug, in any year."""
-        return in_code_set(fill_events(tables), named(tables[DRUG_LISTS], [self.drug_list]))
+        return in_code_set(fill_events(tables), self.drug_codes(tables))
 
     def diagnosed(self, tables: Tables) -> DataFrame:
         """Step 1: ``patient_id`` and ``index_date``, either of which may be null."""

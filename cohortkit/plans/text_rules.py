@@ -1,53 +1,76 @@
 """A study under the *text rules*, which mimic a plain script that never parses claim dates.
 
-Blank fields are empty text, so the blank id is an ordinary patient. The index is the smallest raw
-claim date. The window ends at the same text with the next year, and raw fill dates are compared
-with both as text. Age comes from the last beneficiary row, in years of 365 days.
+Blank fields are empty text, so the blank id is an ordinary patient, and a blank drug code matches
+an empty line of the list. The index is the smallest raw claim date. The window ends at the same
+text with the next year, and raw fill dates are compared with both as text. Age comes from the last
+beneficiary row, in years of 365 days.
 
 Running a study both ways shows how far its counts hang on the handling of dirty dates.
 """
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.parsing import parse_date
+from cohortkit.operators.code_lists import in_code_set
 from cohortkit.operators.demographics import to_people
+from cohortkit.operators.events import fill_events
 from cohortkit.operators.funnel import last_step
 from cohortkit.operators.joins import join_patients
 from cohortkit.plans.study import Study
 from cohortkit.sources.layouts import BENEFICIARY
 from cohortkit.sources.tables import Tables
 
-_BLANK_ID = {"patient_id": ""}
 
+def _per_patient(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    columns = [value.alias(name) for name, value in aggregates.items()]
+    return rows.fillna({"patient_id": ""}).groupBy("patient_id").agg(*columns)
 
-def progress_by_text_rules(study: Study, tables: Tables) -> DataFrame:
-    """Every diagnosed patient with the ``last_step`` they reach under the text rules."""
+
+def steps_by_both_rules(study: Study, tables: Tables) -> DataFrame:
+    """Each diagnosed patient's ``text_step`` under the text rules, and their ``main_step``.
+
+    Both come from one scan of each table. The blank id has no ``main_step``, because the study's
+    own rules do not take it for one patient.
+    """
     if len(study.period) < 4 or study.followup.months != 12 or study.followup.closed_ends:
         raise ValueError("The text rules need a period within one year and an open one-year window")
     next_year = str(int(study.period[:4]) + 1)
     raw_date = F.col("raw_date")
-    age_rule = replace(study.age, method="days365", birth_row="last")
+    text_age = replace(study.age, method="days365", birth_row="last")
 
-    claims = study.qualifying_claims(tables).fillna(_BLANK_ID)
-    diagnosed = claims.groupBy("patient_id").agg(F.min(raw_date).alias("raw_index"))
-
-    # Every window spans the turn of the year, so it holds one of a patient's fills exactly if it
-    # holds the nearest one on either side. Two values per patient stand for all their fills.
-    fills = study.fills(tables).fillna(_BLANK_ID)
-    nearest_fills = fills.groupBy("patient_id").agg(
-        F.max(F.when(raw_date < next_year, raw_date)).alias("last_before"),
-        F.min(F.when(raw_date >= next_year, raw_date)).alias("first_after"),
+    diagnosed = _per_patient(
+        study.qualifying_claims(tables), index_date=F.min("event_date"), raw_index=F.min(raw_date)
+    )
+    coded = fill_events(tables).withColumn("has_code", F.isnotnull("code")).fillna({"code": ""})
+    # Every window spans the turn of the year, so it holds one of a patient's raw fill dates exactly
+    # if it holds the nearest one on either side. Two values stand for any number of them.
+    fills = _per_patient(
+        in_code_set(coded, study.drug_codes(tables)),
+        fill_days=F.expr("collect_set(event_date) FILTER (WHERE has_code)"),
+        last_before=F.max(F.when(raw_date < next_year, raw_date)),
+        first_after=F.min(F.when(raw_date >= next_year, raw_date)),
+    )
+    births = _per_patient(
+        to_people(tables[BENEFICIARY]),
+        birth_date=study.age.deciding_birth_date(),
+        last_birth_date=text_age.deciding_birth_date(),
     )
+
     raw_end = F.overlay("raw_index", F.lit(next_year), 1)
     exposed = F.expr("last_before > raw_index") | (F.col("first_after") < raw_end)
-
-    births = age_rule.birth_dates(to_people(tables[BENEFICIARY]).fillna(_BLANK_ID))
     return (
-        join_patients(diagnosed, nearest_fills, "left")
+        join_patients(diagnosed, fills, "left")
         .transform(join_patients, births, "left")
+        .withColumn("main_step", F.when(F.col("patient_id") != "", study.last_step()))
         .withColumn("index_date", parse_date("raw_index"))
-        .select("patient_id", last_step(exposed, age_rule.is_met()).alias("last_step"))
+        .withColumn("text_step", last_step(exposed, text_age.is_met("last_birth_date")))
+        .select("patient_id", "main_step", "text_step")
     )
+
+
+def progress_by_text_rules(study: Study, tables: Tables) -> DataFrame:
+    """Every diagnosed patient with the ``last_step`` they reach under the text rules."""
+    return steps_by_both_rules(study, tables).selectExpr("patient_id", "text_step AS last_step")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.codes import alphanumeric
 from cohortkit.functions.parsing import PRODUCT_CODE_LENGTH
 from cohortkit.functions.quoting import literal
-from cohortkit.operators.code_lists import in_code_set, named
+from cohortkit.operators.code_lists import in_code_set
 from cohortkit.operators.events import fill_events, in_period, slot_events, slot_hits, union_all
 from cohortkit.operators.joins import small_table_join
 from cohortkit.plans.study import DIABETES_STUDY, Study
@@ -27,7 +27,7 @@ def _missed_diagnoses(tables: Tables, study: Study) -> DataFrame:
 
 
 def _missed_drugs(tables: Tables, study: Study) -> DataFrame:
-    listed = named(tables[DRUG_LISTS], [study.drug_list]).select("code")
+    listed = study.drug_codes(tables)
     stripped = alphanumeric("code")
     padding = F.repeat(F.lit("0"), PRODUCT_CODE_LENGTH - F.length(stripped))
     altered = fill_events(tables).withColumn("cleaned", F.concat(padding, stripped))

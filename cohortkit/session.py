@@ -40,11 +40,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_threshold(spark: SparkSession) -> int:
-    """The size in bytes up to which the session broadcasts a table; negative if it never does."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply settings for the length of a block, then leave the session as it was."""

@@ -1,17 +1,34 @@
-"""How much data lies behind a DataFrame, from file listings alone."""
+"""Whether a table is small enough to broadcast, by the size of files rather than by estimate."""
 
 from pyspark.sql import DataFrame
 
+from cohortkit.sources.workspace import materialize
 
-def input_bytes(frame: DataFrame) -> int:
-    """The total size of the tables that ``frame`` reads; huge if any size is unknown.
 
-    Unlike Spark's estimate of the result, this does not guess at what filters and pruning leave.
-    """
+def _input_bytes(frame: DataFrame) -> int:
+    """The total size of the tables that ``frame`` reads; huge if any size is unknown."""
     tables = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
 
 
-def is_plain_table(frame: DataFrame) -> bool:
-    """Whether ``frame`` is a table as it is stored, so that :func:`input_bytes` is its own size."""
-    return frame._jdf.queryExecution().analyzed().children().isEmpty()
+def _limit_or_default(frame: DataFrame, limit: int | None) -> int:
+    if limit is not None:
+        return limit
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def is_small(frame: DataFrame, limit: int | None = None) -> bool:
+    """Whether the files behind ``frame`` are within ``limit``, by default the broadcast threshold.
+
+    That bounds any frame that is no larger than what it is made from. Spark's own estimate does
+    not: it guesses at what pruning leaves, and can be many times too low.
+    """
+    return _input_bytes(frame) <= _limit_or_default(frame, limit)
+
+
+def measured(frame: DataFrame, limit: int | None = None) -> DataFrame:
+    """``frame``, written out first if it is made from large files but may itself be small."""
+    is_stored = frame._jdf.queryExecution().analyzed().children().isEmpty()
+    if not is_stored and 0 < _limit_or_default(frame, limit) < _input_bytes(frame):
+        return materialize(frame)
+    return frame

@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortkit.session import broadcast_threshold
 from cohortkit.sources.files import Files
 from cohortkit.sources.literals import empty_table
-from cohortkit.sources.sizes import input_bytes
+from cohortkit.sources.sizes import is_small, measured
 
 _MARKER = "_FINISHED"
 _VERSION = re.compile(r"v(\d{8})-(full|changes)")
@@ -120,13 +119,13 @@ class KeyedTable(StoredTable):
 
     def _join_on_key(self, rows: DataFrame, others: DataFrame, how: str, *tests: str) -> DataFrame:
         """Join to ``others``, whose columns the further ``tests`` see as ``other_<name>``."""
-        is_small = input_bytes(others) <= broadcast_threshold(self.spark)
+        strategy = "broadcast" if is_small(others) else "merge"
         others = others.toDF(*(f"other_{name}" for name in others.columns))
         ours, theirs = ", ".join(self.key), ", ".join(f"other_{name}" for name in self.key)
         # The hash goes first because it sorts much faster than text with a common start.
         same_key = [f"hash({ours}) = hash({theirs})", *(f"{k} <=> other_{k}" for k in self.key)]
         condition = F.expr(" AND ".join([*same_key, *tests]))
-        return rows.join(others.hint("broadcast" if is_small else "merge"), condition, how)
+        return rows.join(others.hint(strategy), condition, how)
 
     def read(self) -> DataFrame:
         live = self.versions.live()
@@ -154,6 +153,6 @@ class KeyedTable(StoredTable):
         """
         rows = rows.select(*self.schema.names)
         if live := self.versions.live():
-            touched = rows.select(*self.key).distinct()
+            touched = measured(rows.select(*self.key).distinct())
             rows = rows.unionByName(self._join_on_key(self._scan(live), touched, "left_semi"))
         self.upsert(resolve(rows))

@@ -118,7 +118,7 @@ _CONDITIONS = {
     "unused": ["X99"],
 }
 _DRUGS = {
-    "lovastatin": [DRUG, DRUG, "00000000043", "COMPOUND"],
+    "lovastatin": [DRUG, DRUG, "00000000043", "COMPOUND", ""],
     "other_statin": ["00000000044", "00000000043"],
     "metformin": ["10000000001"],
     "insulin": ["10000000002", ""],

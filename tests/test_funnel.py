@@ -118,6 +118,11 @@ def test_text_rules_disagree_on_age_last_rows_and_unreadable_dates(spark, edges)
     ]
 
 
+def test_only_the_text_rules_match_a_blank_code_to_an_empty_line(spark, tables_of):
+    data = tables_of(drug(""), *case("blank", fills=[("20090601", None)]))
+    assert rows_of(rule_disagreements(spark, data)) == [("blank", 1, 3)]
+
+
 def test_reading_the_skipped_slot_can_lose_a_patient(spark, tables_of):
     claims = [("20090105", "250", "carrier", LINE_12), ("20091201",)]
     data = tables_of(drug(), *case("moved", claims, [("20100601",)]))

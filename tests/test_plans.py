@@ -12,6 +12,7 @@ ONE_PASS_JOBS = [
     "attrition_funnel",
     "cohort_age_eligible",
     "patient_disposition",
+    "rule_disagreements",
     "union_empty_source",
     "funnel_all_slots",
     "funnel_as_of",
