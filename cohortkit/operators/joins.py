@@ -67,6 +67,7 @@ def lookup_join(
     if is_small(lookup, broadcast_limit):
         return rows.join(F.broadcast(lookup), keys, how)
 
+    lookup = lookup.hint("merge")
     sampled = rows if keys_like is None else keys_like
     salts = None if sampled.isStreaming else _salts_per_key(sampled, keys)
     if salts is None:

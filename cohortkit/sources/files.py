@@ -15,6 +15,11 @@ class Files:
         location = self._path_class(path)
         return location.getFileSystem(self._conf), location
 
+    def qualified(self, path: str) -> str:
+        """The path as a full URI, as Spark resolves it."""
+        system, location = self._resolve(path)
+        return system.makeQualified(location).toUri().toString()
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         system, location = self._resolve(path)

@@ -1,9 +1,13 @@
-"""Whether a table is small enough to broadcast, by the size of files rather than by estimate."""
+"""Whether a table is small enough to broadcast, by measurement rather than by estimate."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from cohortkit.sources.workspace import materialize
 
+_FIELD_BYTES = 8
+
 
 def _input_bytes(frame: DataFrame) -> int:
     """The total size of the tables that ``frame`` reads; huge if any size is unknown."""
@@ -17,13 +21,42 @@ def _limit_or_default(frame: DataFrame, limit: int | None) -> int:
     return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _width(value: Column, kind: DataType) -> Column:
+    """The bytes that a value takes in one of Spark's rows."""
+    nothing = F.lit(0).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((_width(value[field.name], field.dataType) for field in kind), nothing)
+        case ArrayType():
+            content = F.aggregate(value, nothing, lambda n, item: n + _width(item, kind.elementType))
+        case MapType():
+            content = _width(F.map_keys(value), ArrayType(kind.keyType))
+            content += _width(F.map_values(value), ArrayType(kind.valueType))
+        case _:
+            content = nothing
+    return F.coalesce(content, nothing) + _FIELD_BYTES
+
+
+def _decoded_bytes(frame: DataFrame) -> int:
+    widths = frame.select(_width(F.struct("*"), frame.schema).alias("bytes"))
+    return widths.coalesce(1).agg(F.sum("bytes")).collect()[0][0] or 0
+
+
 def is_small(frame: DataFrame, limit: int | None = None) -> bool:
-    """Whether the files behind ``frame`` are within ``limit``, by default the broadcast threshold.
+    """Whether the rows of ``frame`` take at most ``limit`` bytes, by default the broadcast limit.
 
-    That bounds any frame that is no larger than what it is made from. Spark's own estimate does
-    not: it guesses at what pruning leaves, and can be many times too low.
+    Large files settle the matter without being read. Small files do not, because repeated values
+    compress to almost nothing, so their rows are then measured as they would lie in memory.
     """
-    return _input_bytes(frame) <= _limit_or_default(frame, limit)
+    limit = _limit_or_default(frame, limit)
+    return _input_bytes(frame) <= limit and _decoded_bytes(frame) <= limit
+
+
+def join_side(frame: DataFrame, limit: int | None = None) -> DataFrame:
+    """``frame``, marked to be broadcast if it :func:`is_small` and to be shuffled if not."""
+    return frame.hint("broadcast" if is_small(frame, limit) else "merge")
 
 
 def measured(frame: DataFrame, limit: int | None = None) -> DataFrame:
