@@ -182,7 +182,7 @@ def _write_wave(fragments: DataFrame, folder: str, layout: ShardLayout, shards:
         .where(F.col("shard").between(shards[0], shards[-1]))
         .repartitionById(tasks, task)
         .sortWithinPartitions("slot", "start")
-        .mapInArrow(partial(_write_partition, folder, layout), _INDEX)
+        .mapInArrow(partial(_write_partition, Files(spark).qualified(folder), layout), _INDEX)
     )
     with lean_writes(spark):
         index.write.mode("append").parquet(f"{folder}/index")
@@ -222,13 +222,12 @@ def write_shards(
 
     layout = ShardLayout(sequence_tokens, shard_sequences, key, end_of_text, token_bytes, total)
     files.make_folder(f"{folder}/index")
-    folder = files.qualified(folder)
     per_wave = max(1, math.ceil(layout.shards / waves))
     for first in range(0, layout.shards, per_wave):
         shards = range(first, min(first + per_wave, layout.shards))
         _write_wave(_fragments(placed, layout), folder, layout, shards)
 
-    system, root = FileSystem.from_uri(folder)
+    system, root = FileSystem.from_uri(files.qualified(folder))
     with system.open_output_stream(f"{root}/{_LAYOUT_FILE}") as file:
         file.write(json.dumps(asdict(layout), indent=2).encode())
     return layout
