@@ -33,13 +33,15 @@ _ADDRESSING = "u ur you your yours yourself".split()
 _QUOTE_MARKS = '"“”„«»'
 
 _TOKEN = rf"[@$]?[\p{{L}}\p{{M}}\p{{N}}]++(?:[@$*!]{{1,2}}[\p{{L}}\p{{N}}]++)*+|[{_QUOTE_MARKS}]"
-_CUE_WORDS, _QUOTATION_WORDS, _PASSAGE_WORDS = 4, 40, 100
+# How far a cue and a quotation mark reach, the passage that is judged alone, and the stretch of text
+# that hits are counted per.
+_CUE_WORDS, _QUOTATION_WORDS, _PASSAGE_WORDS, _DENSITY_WORDS = 4, 40, 100, 200
 _BATCH_BYTES = 6 << 20
 _STEM_LETTERS = range(4, 13)
 _LABEL_ROW_BYTES = 32
 
 # The model without labels. Fitting starts here, and few labels move it little.
-_PRIOR = {"bias": -3.5, "abuse": 3.0, "misspelled": 2.0, "peak": 2.5, "quoted": 0.3, "length": -1.0}
+_PRIOR = {"bias": -4.0, "abuse": 2.0, "misspelled": 1.5, "peak": 3.0, "quoted": 0.3, "brevity": 0.5}
 _FEATURES = list(_PRIOR)[1:]
 
 
@@ -106,15 +108,18 @@ def _measure(model: ToxicityModel, token_lists: pa.ListArray) -> pa.StructArray:
     peak = np.zeros(len(token_lists))
     np.maximum.at(peak, doc[hits], abuse_before[passage_end] - abuse_before[:-1])
 
-    def total(values: np.ndarray) -> np.ndarray:
-        return np.log1p(np.bincount(doc[hits], values, len(token_lists)))
+    lengths = token_lists.value_lengths().to_numpy()
+
+    def density(values: np.ndarray) -> np.ndarray:
+        totals = np.bincount(doc[hits], values, len(token_lists))
+        return np.log1p(totals / (1 + lengths / _DENSITY_WORDS))
 
     return struct_array(
-        abuse=total(abuse * is_exact),
-        misspelled=total(abuse * ~is_exact),
+        abuse=density(abuse * is_exact),
+        misspelled=density(abuse * ~is_exact),
         peak=np.log1p(peak.round(6)),
-        quoted=total(weight * mention),
-        length=np.log1p(token_lists.value_lengths().to_numpy() / (_PASSAGE_WORDS / 2)),
+        quoted=density(weight * mention),
+        brevity=1 / (1 + lengths / _PASSAGE_WORDS),
     )
 
 
