@@ -49,7 +49,9 @@ class _Element:
     tag: str = "page"
     parent: "_Element | None" = None
     marks: frozenset[str] = frozenset()
+    furniture_depth: int = 0
     is_hidden: bool = False
+    is_embedded: bool = False
     is_link: bool = False
     first_block: int = 0
     end_block: float = float("inf")
@@ -101,7 +103,7 @@ class _BlockParser(HTMLParser):
         if tag == "br" and not self._after_break:
             self._pieces.append(" ")
             self._after_break = True
-        elif tag not in _INLINE and tag not in _UNSEEN:
+        elif not (tag in _INLINE or tag in _UNSEEN or self._open[-1].is_embedded):
             if not self._open[-1].is_hidden:
                 self._end_block()
             while tag != "br" and self._block_element().tag in ("p", *_ENDED_BY.get(tag, ())):
@@ -110,10 +112,13 @@ class _BlockParser(HTMLParser):
             return
         outer, values = self._open[-1], {name: value or "" for name, value in attrs}
         hides = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+        marks = set() if tag in _INLINE else _marks(tag, values)
         element = _Element(
             tag,
             self._block_element(),
-            outer.marks if tag in _INLINE else outer.marks | _marks(tag, values),
+            outer.marks if marks <= outer.marks else outer.marks | marks,
+            furniture_depth=outer.furniture_depth + ("furniture" in marks),
+            is_embedded=outer.is_embedded or tag in _UNSEEN,
             is_hidden=outer.is_hidden or hides or tag in _UNSEEN,
             is_link=outer.is_link or (tag == "a" and "href" in values),
             first_block=len(self.blocks),
@@ -172,8 +177,7 @@ def _core(blocks: list[Block], title: int) -> _Element:
     """The container that most looks like the article's: much unlinked text, near the title."""
     scores = Counter()
     for block in blocks:
-        marks = block.element.marks
-        worth = 0.01 if "furniture" in marks else 4 if "content" in marks else 1
+        worth = 0.01**block.element.furniture_depth * (4 if "content" in block.element.marks else 1)
         scores[block.container] += worth * (len(block.text) - block.link_chars)
     for container in {block.container for block in blocks[title : title + 2]}:
         scores[container] *= 4
@@ -189,7 +193,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     if not blocks:
         return []
     titles = [n for n, block in enumerate(blocks) if block.element.tag == "h1"]
-    title = min(titles, key=lambda n: "furniture" in blocks[n].element.marks, default=len(blocks))
+    title = min(titles, key=lambda n: blocks[n].element.furniture_depth, default=len(blocks))
     lineage = [core := _core(blocks, title)]
     while lineage[-1].parent and len(lineage) < _MAX_KINSHIP:
         lineage.append(lineage[-1].parent)
@@ -197,7 +201,9 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     def features(number: int, block: Block) -> list[str]:
         holders = [up for up in lineage if up.first_block <= number < up.end_block]
         kin = f"kin{len(lineage) - len(holders)}"
-        own = block.element.marks - core.marks
+        own = block.element.marks - core.marks - {"furniture"}
+        if block.element.furniture_depth > (holders[0].furniture_depth if holders else 0):
+            own |= {"furniture"}
         place = f"{kin}:{'furniture' in own}:{'content' in block.element.marks}"
         of_text = (
             f"tag={block.element.tag}",
@@ -212,6 +218,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
             f"{kin}:shared={holders[0].tag if holders else None}",
             f"{kin}:shared_content={bool(holders) and 'content' in holders[0].marks}",
             *(f"own={mark}" for mark in sorted(own)),
+            *(f"furniture:{feature}" for feature in of_text if "furniture" in own),
             *(f"lacks={mark}" for mark in sorted(core.marks - block.element.marks)),
             *of_text,
             *(f"{kin}:{feature}" for feature in of_text),

@@ -123,7 +123,7 @@ class _Page:
             (0.5, lambda: f"<dl>{short('dt')}{short('dd')}</dl>"),
         ]
         weights, kinds = zip(*weighted)
-        interruption = self._maybe(0.03, self._advert, self._related, self._form)
+        interruption = self._maybe(0.03, self._advert, self._advert, self._related, self._form)
         return self._random.choices(kinds, weights)[0]() + interruption
 
     def _article(self) -> str:
@@ -145,9 +145,13 @@ class _Page:
             ]
         )()
         ending = self._maybe(0.15, self._related, self._footer, self._comments)
+        if self._random.random() < 0.1:
+            return title + body + ending
         return self._region("article", " ".join(sorted(CONTENT_WORDS)), title + body + ending)
 
     def _compose(self) -> str:
+        if self._random.random() < 0.06:
+            return self._random.choice([self._article, lambda: self._kept("span", self._prose())])()
         middle = self._article() + self._maybe(0.3, self._related, self._form, self._comments)
         if self._random.random() < 0.4:
             middle = self._region("main", "main content", middle)
