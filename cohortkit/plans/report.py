@@ -1,5 +1,6 @@
 """From a folder of raw files to the printed attrition report."""
 
+from collections.abc import Collection
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators.funnel import STEPS, step_counts
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.plans.text_rules import progress_by_text_rules
+from cohortkit.sources.layouts import TableLayout
 from cohortkit.sources.literals import literal_table
 from cohortkit.sources.raw_files import raw_tables
 from cohortkit.sources.tables import Tables
@@ -52,7 +54,7 @@ def run_report(
     folder: str,
     study: Study = DIABETES_STUDY,
     rules: Rules = "dates",
-    multiline: bool = False,
+    multiline: bool | Collection[TableLayout] = False,
 ) -> DataFrame:
     """Print the report of a delivery folder, whose files need only the study's own columns."""
     return print_report(raw_tables(spark, folder, study.needed_columns, multiline), study, rules)

@@ -1,6 +1,20 @@
 """File metadata through Hadoop's file system layer, so any path Spark can read works here too."""
 
-from pyspark.sql import SparkSession
+import re
+from collections.abc import Iterable
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_paths(frame: DataFrame) -> list[str]:
+    """The sorted paths of the files that a frame reads."""
+    return sorted(map(unquote, frame.inputFiles()))
+
+
+def without_patterns(paths: Iterable[str]) -> list[str]:
+    """The paths, escaped so that Spark's readers do not take any part of them for a pattern."""
+    return [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths]
 
 
 class Files:
@@ -32,6 +46,22 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        system, location = self._resolve(folder)
+        return system.getContentSummary(location).getLength()
+
+    def parquet_columns(self, path: str) -> set[str]:
+        """The names, in lower case, of the columns in a Parquet file's footer."""
+        opener = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = readers.open(opener.fromPath(self._path_class(path), self._conf))
+        try:
+            schema = reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+        return set(re.findall(r"^  \w+ \S+ (\w+)", schema.lower(), re.MULTILINE))
+
     def make_folder(self, folder: str) -> None:
         """Create a folder, unless it is there."""
         system, location = self._resolve(folder)

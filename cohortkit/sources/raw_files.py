@@ -5,17 +5,15 @@ A delivery folder holds each table under ``raw/<table>/`` and each list as ``loo
 
 import csv
 import datetime
-import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.sources.files import Files
+from cohortkit.sources.files import Files, input_paths, without_patterns
+from cohortkit.sources.first_lines import files_by_first_line
 from cohortkit.sources.layouts import DRUG_LISTS, EVENT_TABLES, TableLayout
 from cohortkit.sources.literals import empty_table
 from cohortkit.sources.tables import Tables
@@ -28,7 +26,6 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_HEADER_READERS = 32
 # What Spark calls the partition folder of an empty value.
 _EMPTY_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
 
@@ -44,17 +41,12 @@ def table_path(folder: str, layout: TableLayout) -> str:
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """The non-empty files under ``path``, grouped by their column names in lower case."""
-    files = Files(spark)
-    if not files.exists(path):
+    if not Files(spark).exists(path):
         raise FileNotFoundError(f"There are no raw files at {path}")
-    listed = spark.read.text(path, recursiveFileLookup=True).inputFiles()
-    paths = sorted(map(unquote, listed))
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        lines = list(pool.map(files.first_line, paths))
+    paths = input_paths(spark.read.text(path, recursiveFileLookup=True))
     groups = defaultdict(list)
-    for file, line in zip(paths, lines):
-        if line is not None:
-            groups[tuple(next(csv.reader([line.lower()])))].append(file)
+    for line, files in files_by_first_line(spark, paths).items():
+        groups[tuple(next(csv.reader([line.lower()])))] += files
     return groups
 
 
@@ -78,8 +70,8 @@ def read_raw_table(
     header line is looked at first and files are read in groups of equal headers. Names ignore
     case, and extra columns are dropped.
 
-    A file that lacks one of the ``needed`` columns (by default all text columns) is refused;
-    other missing columns are null. Set ``multiline`` if values may hold line breaks. Spark
+    A file that lacks or repeats one of the ``needed`` columns (by default all text columns) is
+    refused; other such columns are null. Set ``multiline`` if values may hold line breaks. Spark
     cannot split such files, so they should come in parts.
     """
     types = layout.types
@@ -88,15 +80,16 @@ def read_raw_table(
     for header, paths in _files_by_header(spark, path).items():
         if missing := [name for name in needed if name not in header]:
             raise HeaderError(f"{paths[0]} lacks {', '.join(missing).upper()}")
-        if repeated := [name for name in types if header.count(name) > 1]:
+        if repeated := [name for name in needed if header.count(name) > 1]:
             raise HeaderError(f"{paths[0]} repeats {', '.join(repeated).upper()}")
-        fields = [name if name in types else f"_extra_{i}" for i, name in enumerate(header)]
+        bound = {name for name in types if header.count(name) == 1}
+        fields = [name if name in bound else f"_extra_{i}" for i, name in enumerate(header)]
         text = spark.read.options(**_CSV_OPTIONS, multiLine=multiline).csv(
-            [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", file) for file in paths],
+            without_patterns(paths),
             schema=", ".join(f"{name} string" for name in fields),
         )
         values = {
-            name: f"CAST({name} AS {kind})" if name in header else _absent_column(name, kind)
+            name: f"CAST({name} AS {kind})" if name in bound else _absent_column(name, kind)
             for name, kind in types.items()
         }
         parts.append(text.selectExpr(*(f"{value} AS {name}" for name, value in values.items())))
@@ -142,20 +135,22 @@ def raw_tables(
     spark: SparkSession,
     folder: str,
     needed: Callable[[TableLayout], Sequence[str]] | None = None,
-    multiline: bool = False,
+    multiline: bool | Collection[TableLayout] = False,
     load_date: datetime.date | None = None,
 ) -> Tables:
     """The tables of a delivery folder, on which any job can run.
 
     ``needed`` gives the columns that a table's files must have. Claims and fills are stamped
-    with ``load_date``, which the files themselves do not hold.
+    with ``load_date``, which the files themselves do not hold. ``multiline`` may name the tables
+    whose values hold line breaks, so that the others' files can still be split.
     """
 
     def open_table(layout: TableLayout) -> DataFrame:
         path = table_path(folder, layout)
         if layout is DRUG_LISTS:
             return read_code_lists(spark, path)
-        table = read_raw_table(spark, path, layout, needed and needed(layout), multiline)
+        has_breaks = multiline if isinstance(multiline, bool) else layout in multiline
+        table = read_raw_table(spark, path, layout, needed and needed(layout), has_breaks)
         if layout in EVENT_TABLES and load_date is not None:
             return table.withColumn("load_date", F.lit(load_date))
         return table

@@ -10,9 +10,31 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.sources.files import Files, input_paths
 from cohortkit.sources.layouts import ALL_TABLES, CLAIM_TABLES, EVENT_TABLES, TableLayout
 from cohortkit.sources.literals import empty_table
 
+_CHECKED_FILES = 16
+
+
+class MissingColumnError(ValueError):
+    """A Parquet table lacks a column of its layout."""
+
+
+def read_parquet_table(spark: SparkSession, path: str, layout: TableLayout, **options) -> DataFrame:
+    """The Parquet files under ``path`` in the columns of ``layout``.
+
+    Spark would read a missing column as null, and a study would silently find nobody. So the
+    footers of some files, spread evenly from the first to the last, must have every column.
+    """
+    table = spark.read.schema(layout.schema).options(**options).parquet(path)
+    paths, files = input_paths(table), Files(spark)
+    for file in dict.fromkeys([*paths[:: 1 + len(paths) // _CHECKED_FILES], *paths[-1:]]):
+        present = files.parquet_columns(file)
+        if missing := [name for name in layout.types if name not in present and f"/{name}=" not in file]:
+            raise MissingColumnError(f"Table {layout.name} lacks {', '.join(missing)} in {file}")
+    return table
+
 
 class Tables:
     """Input tables by layout, as in ``tables[CARRIER]``. Each is opened on first use."""
@@ -32,7 +54,7 @@ class Tables:
         """The tables stored as ``<folder>/<name>.parquet``."""
 
         def open_table(layout: TableLayout) -> DataFrame:
-            return spark.read.schema(layout.schema).parquet(f"{folder}/{layout.name}.parquet")
+            return read_parquet_table(spark, f"{folder}/{layout.name}.parquet", layout)
 
         return cls(spark, open_table)
 

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cohortkit.session import session_settings
 from cohortkit.sources.files import Files
 from cohortkit.sources.layouts import EVENT_TABLES, TableLayout
-from cohortkit.sources.tables import Data, Tables, open_tables
+from cohortkit.sources.tables import Data, Tables, open_tables, read_parquet_table
 
 # State outgrows the heap, so it lives in RocksDB and each batch checkpoints only its changes.
 # Whatever the session sets itself takes precedence.
-_STATE_DEFAULTS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -27,7 +27,8 @@ def open_streams(
     """Tables whose claims and fills are streams of the Parquet files under ``<landing>/<table>/``.
 
     ``landing`` must exist; a table's folder in it is made if nothing has arrived for it yet.
-    Beneficiaries and code lists come from ``static``.
+    Beneficiaries and code lists come from ``static``. A table is refused if the files that have
+    arrived so far lack one of its columns.
     """
     fixed = open_tables(spark, static)
     files = Files(spark)
@@ -38,6 +39,7 @@ def open_streams(
         if layout not in EVENT_TABLES:
             return fixed[layout]
         files.make_folder(f"{landing}/{layout.name}")
+        read_parquet_table(spark, f"{landing}/{layout.name}", layout, recursiveFileLookup=True)
         reader = spark.readStream.schema(layout.schema).option("recursiveFileLookup", True)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -74,7 +76,7 @@ class StreamJob(ABC):
         grows on demand should name a number.
         """
         writer = self._writer(tables).option("checkpointLocation", f"{self.folder}/progress")
-        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
         partitions = state_partitions or self.spark.sparkContext.defaultParallelism
         # A query copies the session's settings as it starts.
         with session_settings(self.spark, {**settings, "spark.sql.shuffle.partitions": partitions}):

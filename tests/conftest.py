@@ -23,16 +23,28 @@ def spark():
     return session
 
 
+def _given_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the tables {name}/", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+@pytest.fixture(scope="session")
+def tiny_sample_data() -> str:
+    """A folder of realistic tables with about 120 patients."""
+    return _given_tables("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A folder of realistic tables with about 1,200 patients."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_data() -> str:
     """A folder of realistic tables with about 12,000 patients."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

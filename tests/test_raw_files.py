@@ -3,11 +3,15 @@
 import gzip
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from cohortkit import Tables, raw_tables
+from cohortkit.plans.attrition import attrition_funnel
 from cohortkit.plans.report import run_report
 from cohortkit.session import session_settings
+from cohortkit.sources import first_lines
+from cohortkit.sources.files import Files
 from cohortkit.sources.layouts import BENEFICIARY, CARRIER, DRUG_LISTS, PRESCRIPTION
 from cohortkit.sources.literals import literal_table
 from cohortkit.sources.raw_files import (
@@ -18,6 +22,7 @@ from cohortkit.sources.raw_files import (
     write_code_lists,
     write_raw_table,
 )
+from cohortkit.sources.tables import MissingColumnError
 from tests.building import day, fill, write_delivery_folder
 from tests.comparing import in_order, rows_of
 from tests.test_funnel import EDGE_ROWS
@@ -100,6 +105,33 @@ def test_columns_that_are_not_needed_may_be_missing(spark, tmp_path):
     assert found == [("A", None, "20090101", None, None, None)]
 
 
+def test_columns_that_are_not_needed_may_be_repeated(spark, tmp_path):
+    (tmp_path / "fills.txt").write_text("PDE_ID,SRVC_DT,pde_id\n1,20090101,2\n")
+    assert read_fills(spark, tmp_path, needed=["srvc_dt"]) == [(None, None, "20090101", *[None] * 3)]
+
+
+def test_executors_find_the_same_first_lines_as_a_single_reader(spark, tmp_path, monkeypatch):
+    contents = {"a b%.txt": "\ufeffX,Y\r\n1", "c.txt": "\n \nX,Y", "d.txt": "é\n", "e.txt": "\n"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    (tmp_path / "f.txt.gz").write_bytes(gzip.compress(b"X,Y\n2"))
+    paths = sorted(map(str, tmp_path.iterdir()))
+    expected = {"X,Y": [paths[0], paths[1], paths[4]], "é": [paths[2]]}
+    assert first_lines.files_by_first_line(spark, paths) == expected
+    monkeypatch.setattr(first_lines, "FILES_PER_TASK", 2)
+    monkeypatch.delattr(Files, "first_line")
+    found = first_lines.files_by_first_line(spark, [f"file://{path}" for path in paths])
+    assert found == {line: [f"file://{path}" for path in some] for line, some in expected.items()}
+
+
+def test_a_parquet_table_that_lacks_a_column_is_refused_by_name(spark, tables_of):
+    data = tables_of(*EDGE_ROWS)
+    fills = pq.read_table(f"{data}/prescription.parquet")
+    pq.write_table(fills.rename_columns({"prod_srvc_id": "ndc"}), f"{data}/prescription.parquet")
+    with pytest.raises(MissingColumnError, match="prescription lacks prod_srvc_id"):
+        attrition_funnel(spark, data)
+
+
 def test_code_files_are_read_line_by_line_without_trimming(spark, tmp_path):
     (tmp_path / "statins v1.2.txt").write_text("0042\r\n0042 \n\n0042")
     codes = ["", "0042", "0042", "0042 "]
