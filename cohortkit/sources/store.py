@@ -11,24 +11,36 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from itertools import groupby
+from posixpath import dirname
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortkit.sources.files import Files
+from cohortkit.functions.ordering import hash_first
+from cohortkit.sources.files import Files, without_patterns
+from cohortkit.sources.key_sets import KeySet
 from cohortkit.sources.literals import empty_table
-from cohortkit.sources.sizes import is_small, measured
+from cohortkit.sources.workspace import materialize
 
 _MARKER = "_FINISHED"
-_VERSION = re.compile(r"v(\d{8})-(full|changes)")
+_VERSION = re.compile(r"v(\d{8})-(?:full|changes|since(\d{8}))")
+
+
+def _numbers(folder: str) -> range:
+    """The numbers of the versions that a version's folder stands for, ending with its own."""
+    own, since = _VERSION.findall(folder)[-1]
+    return range(0 if folder.endswith("-full") else int(since or own), int(own) + 1)
 
 
 class Versions:
     """The numbered folders under one root.
 
-    A ``full`` version replaces all before it; a ``changes`` version amends them. There must be
-    one writer at a time.
+    A ``full`` version replaces all before it; a ``changes`` version amends them, and a
+    ``since<number>`` version replaces the changes from that number on. There must be one writer at
+    a time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -43,10 +55,9 @@ class Versions:
         """The newest finished full version, then the finished changes since; or nothing."""
         found = []
         for folder in reversed(self._folders()):
-            if self._files.exists(f"{folder}/{_MARKER}"):
+            is_replaced = bool(found) and _numbers(folder)[-1] in _numbers(found[0])
+            if not is_replaced and self._files.exists(f"{folder}/{_MARKER}"):
                 found.insert(0, folder)
-                if folder.endswith("-full"):
-                    break
         return found
 
     def current(self) -> str:
@@ -57,15 +68,15 @@ class Versions:
         return live[0]
 
     def superseded(self) -> list[str]:
-        """The folders older than the current version, which a retention policy may remove."""
+        """The folders that later versions have replaced, which a retention policy may remove."""
         live = self.live()
-        return [folder for folder in self._folders() if live and folder < live[0]]
+        return [old for old in self._folders() if live and old < live[-1] and old not in live]
 
     @contextmanager
     def publish(self, kind: str = "full") -> Iterator[str]:
         """Yield a new folder, and mark it finished if the block ends without an error."""
         folders = self._folders()
-        number = int(_VERSION.findall(folders[-1])[-1][0]) + 1 if folders else 1
+        number = _numbers(folders[-1]).stop if folders else 1
         folder = f"{self.root}/v{number:08d}-{kind}"
         yield folder
         self._files.create_marker(f"{folder}/{_MARKER}")
@@ -82,7 +93,8 @@ class StoredTable:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self.schema.toDDL())
-        return self.spark.read.schema(self.schema).parquet(*folders).select(*self.schema.names)
+        rows = self.spark.read.schema(self.schema).parquet(*without_patterns(folders))
+        return rows.select(*self.schema.names)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -101,8 +113,11 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A stored table of one row per key that takes updates. Null is a key like any other.
 
-    An update writes only the rows it changes, and reading lays them over the last full version.
-    Once ``max_changes`` updates have gathered, they are folded into a new full version.
+    An update writes only the rows it changes, as a layer over the earlier ones. To find stored
+    rows, only the key columns are scanned; whole rows are read from just the files that hold such
+    a key, and no other row is shuffled. Beyond ``max_changes`` layers, the newest are folded into
+    one that is laid out by key. An older layer joins the fold only when the newer ones have grown
+    to half its size, so a small update never rewrites a large history.
     """
 
     def __init__(
@@ -117,42 +132,90 @@ class KeyedTable(StoredTable):
         self.key = list(key)
         self.max_changes = max_changes
 
-    def _join_on_key(self, rows: DataFrame, others: DataFrame, how: str, *tests: str) -> DataFrame:
-        """Join to ``others``, whose columns the further ``tests`` see as ``other_<name>``."""
-        strategy = "broadcast" if is_small(others) else "merge"
-        others = others.toDF(*(f"other_{name}" for name in others.columns))
-        ours, theirs = ", ".join(self.key), ", ".join(f"other_{name}" for name in self.key)
-        # The hash goes first because it sorts much faster than text with a common start.
-        same_key = [f"hash({ours}) = hash({theirs})", *(f"{k} <=> other_{k}" for k in self.key)]
-        condition = F.expr(" AND ".join([*same_key, *tests]))
-        return rows.join(others.hint(strategy), condition, how)
+    def _newest(self, layers: Sequence[Sequence[str]], keys: KeySet | None = None) -> DataFrame:
+        """Each key's row from the last of the layers, given as lists of paths, that has one."""
+        scans = [self._scan(paths).withColumn("_layer", F.lit(n)) for n, paths in enumerate(layers)]
+        rows = reduce(DataFrame.unionByName, scans) if scans else self._scan([])
+        rows = keys.matching(rows) if keys else rows
+        if len(layers) <= 1:
+            return rows.drop("_layer")
+        newest = F.max_by(F.struct(*self.schema.names), "_layer").alias("row")
+        return rows.groupBy(hash_first(*self.key)).agg(newest).select("row.*")
+
+    def _overlay(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of consecutive layers. The first and largest passes without a shuffle."""
+        if len(folders) <= 1:
+            return self._scan(folders)
+        base, *changes = folders
+        unchanged = KeySet(self._scan(changes).select(self.key)).other(self._scan([base]))
+        return unchanged.unionByName(self._newest([[folder] for folder in changes]))
 
     def read(self) -> DataFrame:
+        return self._overlay(self.versions.live())
+
+    def lookup(self, keys: KeySet) -> DataFrame:
+        """The stored rows that match ``keys``, which may name only some of the key columns."""
+        if not (live := self.versions.live()):
+            return self._scan([])
+        index = self._scan(live).select(*keys.columns, "_metadata.file_path")
+        holders = keys.matching(index).select("file_path").distinct().collect()
+        files = sorted(unquote(path) for (path,) in holders)
+        return self._newest([list(layer) for _, layer in groupby(files, dirname)], keys)
+
+    def _fold(self) -> None:
         live = self.versions.live()
-        if len(live) <= 1:
-            return self._scan(live)
-        layers = [self._scan([path]).withColumn("_layer", F.lit(n)) for n, path in enumerate(live)]
-        older = reduce(DataFrame.unionByName, layers[:-1])
-        changed = reduce(DataFrame.unionByName, layers[1:]).select(*self.key, "_layer")
-        unchanged = self._join_on_key(older, changed, "left_anti", "other__layer > _layer")
-        return unchanged.unionByName(layers[-1]).drop("_layer")
+        sizes = list(map(Files(self.spark).size, live))
+        first = len(live) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        folded = self._overlay(live[first:]).repartitionByRange(*self.key)
+        kind = f"since{_numbers(live[first]).start:08d}" if first else "full"
+        with self.versions.publish(kind) as folder:
+            folded.sortWithinPartitions(*self.key).write.parquet(folder)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key. Doing so twice equals doing so once."""
         live = self.versions.live()
         with self.versions.publish("changes" if live else "full") as folder:
             rows.select(*self.schema.names).write.parquet(folder)
-        if len(live) >= self.max_changes:
-            self.write(self.read())
+        if live and len(live) >= self.max_changes:
+            self._fold()
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``resolve`` makes of ``rows`` and the stored rows that share their keys.
 
-        ``resolve`` must reduce any rows of the table's schema to one per key. It also gets rows
-        that it has already absorbed into a newer one, and they must make no difference to it.
+        ``resolve`` must reduce any rows of the table's schema to one per key.
         """
         rows = rows.select(*self.schema.names)
-        if live := self.versions.live():
-            touched = measured(rows.select(*self.key).distinct())
-            rows = rows.unionByName(self._join_on_key(self._scan(live), touched, "left_semi"))
+        if self.exists():
+            rows = rows.unionByName(self.lookup(KeySet.of(rows, self.key)))
         self.upsert(resolve(rows))
+
+    def revise(
+        self, rows: DataFrame, group: list[str], resolve: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Like :meth:`merge`, where a row bears on all that share its ``group`` of key columns.
+
+        ``rows`` may lack columns. Of what ``resolve`` returns, only rows that differ are written.
+        """
+        rows = materialize(rows)
+        stored = materialize(self.lookup(KeySet(rows.select(group))))
+        revised = resolve(stored.unionByName(rows, allowMissingColumns=True))
+        self.upsert(revised.select(*self.schema.names).subtract(stored))
+
+
+class AppendOnlyTable(KeyedTable):
+    """A keyed table in which each key's first row stays for good, so its layers never overlap."""
+
+    def _overlay(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Append one of the ``rows`` for each key that is not stored yet.
+
+        Repeats are dropped inside each input partition first, so a much-copied row is no hot key.
+        """
+        if self.exists():
+            known = KeySet.of(rows, self.key).matching(self.read().select(self.key))
+            rows = KeySet(materialize(known)).other(rows)
+        super().upsert(rows.dropDuplicates(self.key))

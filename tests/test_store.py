@@ -6,8 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from cohortkit.session import session_settings
+from cohortkit.sources.key_sets import KeySet
 from cohortkit.sources.literals import literal_table
-from cohortkit.sources.store import KeyedTable, StoredTable, Versions
+from cohortkit.sources.store import AppendOnlyTable, KeyedTable, StoredTable, Versions
 from cohortkit.sources.workspace import materialize, shared_folder
 from tests.comparing import in_order, rows_of
 
@@ -80,6 +82,50 @@ def test_a_merge_writes_only_the_keys_it_touches(spark, tmp_path):
     assert spark.read.parquet(table.versions.live()[-1]).count() == 3
 
 
+def numbered(spark, start, stop, value=0):
+    return spark.range(start, stop).selectExpr("lpad(id, 6, '0') AS key", f"{value} AS value")
+
+
+def shuffled_rows(plan) -> int:
+    """The rows that all the shuffles of an executed plan have written."""
+    written = plan.metrics().get("shuffleRecordsWritten")
+    children = (plan.children().apply(n) for n in range(plan.children().size()))
+    return (written.get().value() if written.isDefined() else 0) + sum(map(shuffled_rows, children))
+
+
+def test_a_small_delivery_neither_reads_nor_shuffles_the_history(spark, tmp_path, no_broadcast):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.write(numbered(spark, 0, 80_000).repartitionByRange(8, "key"))
+    table.upsert(numbered(spark, 5, 10, value=1))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.lookup(KeySet.of(numbered(spark, 0, 10), ["key"]))
+        assert [value for _, value in sorted(found.collect())] == [0] * 5 + [1] * 5
+        assert shuffled_rows(found._jdf.queryExecution().executedPlan()) < 100
+        assert sum("-full/" in file for file in found.inputFiles()) == 1
+
+        whole = table.read()
+        assert sum(value + 1 for _, value in whole.collect()) == 80_005
+        assert shuffled_rows(whole._jdf.queryExecution().executedPlan()) < 100
+
+
+def test_small_updates_are_folded_without_rewriting_a_large_history(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=2)
+    table.write(numbered(spark, 0, 80_000))
+    for number in range(3):
+        table.upsert(numbered(spark, number, 4, value=number + 1))
+    live = [Path(folder).name for folder in table.versions.live()]
+    assert live == ["v00000001-full", "v00000006-since00000002"]
+    assert len(table.versions.superseded()) == 4
+    assert [value for _, value in rows_of(table.read().where("value > 0"))] == [1, 2, 3, 3]
+
+
+def test_an_append_only_table_keeps_each_keys_first_row(spark, tmp_path, no_broadcast):
+    table = AppendOnlyTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(literal_table(spark, [("a", 1), ("a", 1), (None, 1)], SCHEMA))
+    table.upsert(literal_table(spark, [("a", 2), ("b", 2), ("b", 2), (None, 2)], SCHEMA))
+    assert rows_of(table.read()) == [(None, 1), ("a", 1), ("b", 2)]
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     saved = materialize(spark.range(3))
     assert rows_of(saved) == [(0,), (1,), (2,)]
