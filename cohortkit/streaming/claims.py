@@ -10,7 +10,7 @@ from cohortkit.operators.events import diagnosis_claims, to_events, union_all
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.quality.audits import LATE_AFTER_DAYS
 from cohortkit.sources.layouts import CLAIM_TABLES
-from cohortkit.sources.store import KeyedTable
+from cohortkit.sources.store import AppendOnlyTable, KeyedTable
 from cohortkit.sources.tables import Tables
 from cohortkit.streaming.base import StreamJob
 from cohortkit.streaming.dedupe import first_occurrences
@@ -20,14 +20,20 @@ class ClaimsIngest(StreamJob):
     """Appends each distinct claim row, with its slots, to one table exactly once.
 
     Rows are the same if all their text columns are, so a resent row is dropped and a correction
-    is not. The state holds a SHA-256 digest per row rather than the row, and Spark's file sink
-    keeps a replayed batch from showing twice.
+    is not. Each row is stored with its SHA-256 digest, and that column is all the memory the job
+    needs: it keeps no streaming state, and a replayed batch finds its rows already there.
     """
 
-    _SCHEMA = (
-        "source string, patient_id string, claim_id string, event_date date, paid decimal(18,2),"
-        " raw_date string, raw_thru_date string, provider string, codes array<string>"
-    )
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._claims = AppendOnlyTable(
+            spark,
+            f"{folder}/claims",
+            "source string, patient_id string, claim_id string, event_date date,"
+            " paid decimal(18,2), raw_date string, raw_thru_date string, provider string,"
+            " codes array<string>, digest binary",
+            key=["digest", "source"],
+        )
 
     def _writer(self, tables: Tables) -> DataStreamWriter:
         claims = union_all(
@@ -42,11 +48,10 @@ class ClaimsIngest(StreamJob):
             for layout in CLAIM_TABLES
         )
         rows = claims.drop("load_date").withColumnRenamed("record_id", "claim_id")
-        new_rows = first_occurrences(rows, ["source", "digest"]).drop("digest")
-        return new_rows.writeStream.format("parquet").option("path", f"{self.folder}/claims")
+        return rows.writeStream.foreachBatch(lambda batch, _: self._claims.upsert(batch))
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/claims")
+        return self._claims.read().drop("digest")
 
 
 class MonthlyDiagnoses(StreamJob):

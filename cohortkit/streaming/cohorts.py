@@ -1,97 +1,126 @@
 """A study's cohort, exposures and funnel, kept current.
 
-Each job aggregates its streams by patient. A batch hands over the whole state of just the
-patients that it touched, and their stored rows are replaced. So a late claim withdraws whatever
-followed from the earlier index date, and a replayed batch writes the same rows again.
+Each job aggregates its streams, and a batch hands over just the state that it touched. The stored
+rows of those patients are then revised, so a late claim withdraws whatever followed from the
+earlier index date, and a replayed batch changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortkit.operators.events import union_all
+from cohortkit.operators.demographics import to_people
+from cohortkit.operators.events import dated, union_all
 from cohortkit.operators.funnel import count_steps
+from cohortkit.operators.joins import join_patients, lookup_join
 from cohortkit.plans.study import DIABETES_STUDY, Study
+from cohortkit.sources.key_sets import KeySet
+from cohortkit.sources.layouts import BENEFICIARY
 from cohortkit.sources.store import KeyedTable, StoredTable
 from cohortkit.sources.tables import Tables
+from cohortkit.sources.workspace import materialize
 from cohortkit.streaming.base import StreamJob
 
 
 class PatientMonitor(StreamJob):
-    """A streaming job for one study that stores one row per patient."""
+    """A streaming job for one study that keeps a table of rows about patients."""
 
-    patient_columns: str
+    columns: str
     """The stored columns after ``patient_id``, in DDL."""
 
+    key: tuple[str, ...] = ("patient_id",)
+
     def __init__(self, spark: SparkSession, folder: str, study: Study = DIABETES_STUDY):
         super().__init__(spark, study.folder_in(folder))
         self.study = study
-        schema = f"patient_id string, {self.patient_columns}"
-        self._patients = KeyedTable(spark, f"{self.folder}/patients", schema, key=["patient_id"])
-
-    def _upserting(self, patients: DataFrame) -> DataStreamWriter:
-        writer = patients.writeStream.outputMode("update")
-        return writer.foreachBatch(lambda changed, _: self._patients.upsert(changed))
+        schema = f"patient_id string, {self.columns}"
+        self._table = KeyedTable(spark, f"{self.folder}/patients", schema, self.key)
 
 
 class IndexDateMonitor(PatientMonitor):
     """Keeps each diagnosed patient's index date, and the day since which they have been known."""
 
-    patient_columns = "index_date date, known_since date"
+    columns = "index_date date, known_since date"
 
     def _writer(self, tables: Tables) -> DataStreamWriter:
-        return self._upserting(
+        return (
             self.study.qualifying_claims(tables)
             .groupBy("patient_id")
             .agg(F.min("event_date").alias("index_date"), F.min("load_date").alias("known_since"))
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda changed, _: self._table.upsert(changed))
         )
 
     def read(self) -> DataFrame:
-        return self._patients.read()
+        return self._table.read()
 
 
 class ExposureMonitor(PatientMonitor):
     """Keeps the distinct fills of the study drug inside each patient's follow-up window.
 
-    A patient's state is bounded by the days that a window can reach times the listed codes.
+    State and table have one entry per patient, fill day and code, and one with neither day nor
+    code for the patient's claims. No entry grows, however many fills an id gathers.
     """
 
-    patient_columns = "index_date date, fills array<struct<event_date: date, code: string>>"
+    columns = "event_date date, code string, index_date date, is_match boolean"
+    key = ("patient_id", "event_date", "code")
+
+    def _rematch(self, rows: DataFrame) -> DataFrame:
+        earliest = rows.groupBy("patient_id").agg(F.min("index_date").alias("index_date"))
+        entries = rows.select(*self.key).distinct()
+        indexed = lookup_join(entries, earliest, "patient_id", spread_by=self.key, keys_like=rows)
+        return indexed.withColumn("is_match", self.study.followup.contains(F.col("event_date")))
 
     def _writer(self, tables: Tables) -> DataStreamWriter:
-        study = self.study
-        claims = study.qualifying_claims(tables).selectExpr("patient_id", "event_date AS claim_day")
-        fills = study.reachable_fills(tables).selectExpr(
-            "patient_id", "struct(event_date, code) AS fill"
-        )
-        in_window = F.filter("fills", lambda fill: study.followup.contains(fill["event_date"]))
-        return self._upserting(
-            union_all([claims, fills])
-            .groupBy("patient_id")
-            .agg(F.min("claim_day").alias("index_date"), F.collect_set("fill").alias("fills"))
-            .where("index_date IS NOT NULL AND size(fills) > 0")
-            .withColumn("fills", in_window)
+        def publish(changed: DataFrame, _batch_id: int) -> None:
+            self._table.revise(changed, ["patient_id"], self._rematch)
+
+        claims = dated(self.study.qualifying_claims(tables))
+        fills = dated(self.study.reachable_fills(tables)).select(*self.key)
+        return (
+            union_all([claims.selectExpr("patient_id", "event_date AS index_date"), fills])
+            .groupBy(*self.key)
+            .agg(F.min("index_date").alias("index_date"))
+            .writeStream.outputMode("update")
+            .foreachBatch(publish)
         )
 
     def read(self) -> DataFrame:
-        return self._patients.read().select("patient_id", F.inline("fills"), "index_date")
+        return self._table.read().where("is_match").drop("is_match")
 
 
 class FunnelMonitor(PatientMonitor):
-    """Keeps each diagnosed patient's step, and publishes the three counts after every batch."""
+    """Keeps each diagnosed patient's step, and publishes the three counts after every batch.
+
+    Birth dates are reduced once per start. A batch moves the counts by the difference between its
+    patients' new and stored steps, and stamps them with its id so that a replay cannot do so again.
+    """
 
-    patient_columns = "index_date date, last_step int"
+    columns = "index_date date, last_step int"
 
     def _counts(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/counts", "step int, patients bigint")
+        schema = "step int, patients bigint, batch_id bigint"
+        return StoredTable(self.spark, f"{self.folder}/counts", schema)
+
+    def _publish(self, births: DataFrame, changed: DataFrame, batch_id: int) -> None:
+        changed = materialize(changed)
+        touched = KeySet(changed.select("patient_id"))
+        placed = join_patients(changed, touched.matching(births), "left")
+        placed = placed.withColumn("last_step", self.study.last_step())
+
+        # The counts go first, because they need the steps that are about to be replaced.
+        counts = self._counts()
+        if counts.read().where(F.col("batch_id") >= batch_id).isEmpty():
+            undone = count_steps(self._table.lookup(touched)).selectExpr("step", "-patients patients")
+            terms = union_all([counts.read(), count_steps(placed), undone])
+            totals = terms.groupBy("step").agg(F.sum("patients").alias("patients"))
+            counts.write(totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        self._table.upsert(placed)
 
     def _writer(self, tables: Tables) -> DataStreamWriter:
-        def publish(changed: DataFrame, _batch_id: int) -> None:
-            self._patients.upsert(self.study.with_last_step(changed, tables))
-            self._counts().write(count_steps(self._patients.read()))
-
-        diagnosed = self.study.evidence(tables).where("diagnosed")
-        return diagnosed.writeStream.outputMode("update").foreachBatch(publish)
+        births = materialize(self.study.age.birth_dates(to_people(tables[BENEFICIARY])))
+        writer = self.study.evidence(tables).where("diagnosed").writeStream.outputMode("update")
+        return writer.foreachBatch(lambda changed, number: self._publish(births, changed, number))
 
     def read(self) -> DataFrame:
-        return self._counts().read()
+        return self._counts().read().drop("batch_id")

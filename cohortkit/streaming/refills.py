@@ -1,6 +1,6 @@
 """Watching for patients who do not refill the study drug."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,10 +14,12 @@ class RefillGapMonitor(PatientMonitor):
     """Flags each fill that no other follows within its supply plus ``grace_days``.
 
     Only refills that fall due by the end of the data are flagged. A fill that arrives late clears
-    the flag that it answers, or sets its ``resumed_date``.
+    the flag that it answers, or sets its ``resumed_date``. The state is one number per patient and
+    fill day: that day's largest supply.
     """
 
-    patient_columns = "gaps array<struct<fill_date: date, due_date: date, resumed_date: date>>"
+    columns = "fill_date date, due_date date, resumed_date date, is_flagged boolean"
+    key = ("patient_id", "fill_date")
 
     def __init__(
         self, spark: SparkSession, folder: str, study: Study = DIABETES_STUDY, grace_days: int = 30
@@ -25,24 +27,30 @@ class RefillGapMonitor(PatientMonitor):
         super().__init__(spark, folder, study)
         self.grace_days = grace_days
 
+    def _reflag(self, days: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("patient_id").orderBy("fill_date")
+        is_missed = F.expr("coalesce(resumed_date > due_date, true)")
+        return (
+            days.groupBy(*self.key)
+            .agg(F.max("due_date").alias("due_date"))
+            .withColumn("resumed_date", F.lead("fill_date").over(in_order))
+            .withColumn("is_flagged", is_missed & (F.col("due_date") <= self.study.data_end))
+        )
+
     def _writer(self, tables: Tables) -> DataStreamWriter:
-        # Fills sort by day, then supply. A day's smaller supplies are thus followed on that same
-        # day and raise no flag, which leaves its largest to decide.
-        fills = F.sort_array(F.collect_set(F.struct("event_date", "supply_days")))
-        refills = f"""transform(fills, (fill, i) -> struct(
-            fill.event_date AS fill_date,
-            date_add(fill.event_date, fill.supply_days + {self.grace_days:d}) AS due_date,
-            get(fills, i + 1).event_date AS resumed_date))"""
-        gaps = f"""filter({refills}, refill ->
-            refill.due_date <= DATE '{self.study.data_end}'
-            AND coalesce(refill.resumed_date > refill.due_date, true))"""
-        return self._upserting(
+        def publish(changed: DataFrame, _batch_id: int) -> None:
+            self._table.revise(changed, ["patient_id"], self._reflag)
+
+        due_date = F.date_add("fill_date", F.max("supply_days") + self.grace_days)
+        return (
             dated(self.study.fills(tables))
             .where("supply_days IS NOT NULL")
-            .groupBy("patient_id")
-            .agg(fills.alias("fills"))
-            .withColumn("gaps", F.expr(gaps))
+            .withColumnRenamed("event_date", "fill_date")
+            .groupBy(*self.key)
+            .agg(due_date.alias("due_date"))
+            .writeStream.outputMode("update")
+            .foreachBatch(publish)
         )
 
     def read(self) -> DataFrame:
-        return self._patients.read().select("patient_id", F.inline("gaps"))
+        return self._table.read().where("is_flagged").drop("is_flagged")

@@ -1,12 +1,16 @@
 """Streaming jobs on a few deliveries, checked after every batch and across restarts."""
 
+import re
 from itertools import count
+from pathlib import Path
 
 import pytest
 
+from cohortkit.session import session_settings
 from cohortkit.sources.layouts import EVENT_TABLES
 from cohortkit.sources.store import KeyedTable
-from cohortkit.streaming.base import open_streams
+from cohortkit.sources.tables import MissingColumnError
+from cohortkit.streaming.base import STATE_DEFAULTS, open_streams
 from cohortkit.streaming.claims import ClaimsIngest, MonthlyDiagnoses
 from cohortkit.streaming.cohorts import ExposureMonitor, FunnelMonitor, IndexDateMonitor
 from cohortkit.streaming.refills import RefillGapMonitor
@@ -129,3 +133,51 @@ def test_a_running_job_takes_files_in_batches_and_leaves_the_session_as_it_was(s
     assert [progress.batchId for progress in query.recentProgress][:3] == [0, 1, 2]
     assert rows_of(job.read()) == [("A", day("2009-01-01"), LOADED)]
     assert spark.conf.getAll == settings
+
+
+def test_a_funnel_batch_that_stopped_between_its_two_writes_is_counted_once(site, monkeypatch):
+    def crash(table, rows):
+        raise RuntimeError("power cut")
+
+    site.run(FunnelMonitor, claim("A", "20090101"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(KeyedTable, "upsert", crash)
+        site.run(FunnelMonitor, claim("B", "20090101"), fill("A", "20090601"))
+    assert site.run(FunnelMonitor, claim("A", "20090102")) == [(1, 2), (2, 1), (3, 1)]
+
+
+def test_funnel_batches_do_not_read_the_beneficiaries_again(spark, site):
+    site.deliver(claim("A", "20090201"), fill("A", "20090601"))
+    site.deliver(claim("A", "20090101"))
+    job = FunnelMonitor(spark, site.folder)
+    query = job.start(site.streams(files_per_batch=1))
+    try:
+        Path(site.static, "beneficiary.parquet").write_bytes(b"no longer a table")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.read()) == [(1, 1), (2, 1), (3, 1)]
+
+
+@pytest.mark.parametrize("job_type", [ExposureMonitor, RefillGapMonitor])
+def test_no_state_value_grows_with_a_patients_history(spark, site, job_type):
+    site.run(job_type, *(fill("A", f"200906{number:02d}") for number in range(1, 31)))
+    progress = f"{job_type(spark, site.folder).folder}/progress"
+    with session_settings(spark, STATE_DEFAULTS):
+        values = spark.read.format("statestore").load(progress).select("value.*")
+        assert values.count() == 30 and {kind for _, kind in values.dtypes} <= {"date", "int"}
+
+
+def test_claims_are_taken_in_without_python_workers_or_state(spark, site, capsys):
+    site.deliver(claim("A", "20090101"))
+    query = ClaimsIngest(spark, site.folder).start(site.streams(), availableNow=True)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and not re.search("Python|Arrow|Pandas|Deduplicate", plan)
+
+
+def test_arrived_files_that_lack_a_column_are_refused(spark, site):
+    spark.range(1).selectExpr("'A' AS desynpuf_id").write.parquet(f"{site.landing}/prescription/1")
+    with pytest.raises(MissingColumnError, match="prescription lacks .*prod_srvc_id"):
+        site.run(RefillGapMonitor)
