@@ -1,6 +1,7 @@
 """Cohorts that outlive a run: refreshed with late deliveries, or saved step by step."""
 
 import datetime
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,11 @@ from cohortkit.operators.cohorts import require_exposure
 from cohortkit.operators.demographics import require_age, to_people
 from cohortkit.operators.events import union_all
 from cohortkit.operators.funnel import STEPS
+from cohortkit.operators.joins import join_patients
 from cohortkit.plans.study import DIABETES_STUDY, Study
-from cohortkit.sources.layouts import BENEFICIARY
+from cohortkit.sources.fingerprints import content_fingerprint, source_fingerprint
+from cohortkit.sources.key_sets import KeySet
+from cohortkit.sources.layouts import BENEFICIARY, CLAIM_TABLES, PRESCRIPTION
 from cohortkit.sources.store import KeyedTable, StoredTable
 from cohortkit.sources.tables import Data, Tables, open_tables
 from cohortkit.sources.workspace import materialize, new_folder
@@ -38,25 +42,33 @@ class StoredCohort:
         """The diagnosed patients with their ``index_date`` and ``last_step``."""
         return self._table.read().where("diagnosed").select("patient_id", "index_date", "last_step")
 
+    def _absorb(self, evidence: DataFrame, beneficiary: DataFrame) -> None:
+        people = to_people(beneficiary)
+        if self._table.exists():
+            evidence = materialize(evidence)
+            touched = KeySet(evidence.select("patient_id"))
+            people = touched.matching(people)
+            # A patient has at most two rows here: the stored one and the new one.
+            evidence = union_all([evidence, self._table.lookup(touched)])
+            evidence = evidence.groupBy("patient_id").agg(
+                F.expr("bool_or(diagnosed) AS diagnosed"),
+                F.expr("min(index_date) AS index_date"),
+                F.expr("sort_array(array_distinct(flatten(collect_list(fill_days)))) AS fill_days"),
+            )
+        step = F.when(F.col("diagnosed"), self.study.last_step()).otherwise(0)
+        born = join_patients(evidence, self.study.age.birth_dates(people), "left")
+        self._table.upsert(born.withColumn("last_step", step))
+
     def refresh(self, delivery: Tables) -> None:
         """Merge claims and fills, in any order and any number of times.
 
         Only the patients they concern are placed again, by the delivery's beneficiary table.
         """
+        self._absorb(self.study.evidence(delivery), delivery[BENEFICIARY])
 
-        def resolve(rows: DataFrame) -> DataFrame:
-            # A patient has at most two rows here: the stored one and the delivery's.
-            evidence = rows.groupBy("patient_id").agg(
-                F.expr("bool_or(diagnosed) AS diagnosed"),
-                F.expr("min(index_date) AS index_date"),
-                F.expr("sort_array(array_distinct(flatten(collect_list(fill_days)))) AS fill_days"),
-            )
-            step = F.when(F.col("diagnosed"), self.study.last_step()).otherwise(0)
-            return self.study.with_birth_dates(evidence, delivery).withColumn("last_step", step)
-
-        arrived = self.study.evidence(delivery).withColumn("last_step", F.lit(0))
-        # Merging into an existing table reads the new rows twice.
-        self._table.merge(materialize(arrived) if self._table.exists() else arrived, resolve)
+    def include(self, other: "StoredCohort", beneficiary: DataFrame) -> None:
+        """Merge all that another cohort of the same study has been told."""
+        self._absorb(other._table.read(), beneficiary)
 
 
 def cohort_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -83,34 +95,52 @@ def cohort_refresh(
     cutoff: datetime.date = datetime.date(2010, 6, 30),
     folder: str | None = None,
 ) -> DataFrame:
-    """Store the cohort as of ``cutoff``, merge all later deliveries, and show what they changed."""
+    """Store the cohort as of ``cutoff``, merge all later deliveries, and show what they changed.
+
+    The cohort as of the cut-off is kept apart, so running again in one folder repeats the report.
+    """
     tables = open_tables(spark, data)
-    cohort = StoredCohort(spark, folder or new_folder(spark, "cohort"), study)
-    cohort.refresh(tables.delivered(through=cutoff))
-    before = cohort.read()
+    folder = folder or new_folder(spark, "cohort")
+    before = StoredCohort(spark, f"{folder}/as-of-{cutoff}", study)
+    before.refresh(tables.delivered(through=cutoff))
+    cohort = StoredCohort(spark, folder, study)
+    cohort.include(before, tables[BENEFICIARY])
     cohort.refresh(tables.delivered(after=cutoff))
-    return cohort_changes(before, cohort.read())
+    return cohort_changes(before.read(), cohort.read())
 
 
 class ResumableStudy:
     """A study that saves each step's cohort, and after a stop goes on from the last finished one.
 
-    A folder belongs to one set of input tables: take a new folder for new data.
+    A step is saved under a fingerprint of all that it and the steps before it read, so it is never
+    reused once a table's files or the drug list's codes have changed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, study: Study = DIABETES_STUDY):
+        self.spark = spark
         self.study = study
-        root = study.folder_in(folder)
-        self.cohorts = {
-            step: StoredTable(spark, f"{root}/{name}", "patient_id string, index_date date")
-            for step, name in enumerate(STEPS, 1)
-        }
+        self._root = study.folder_in(folder)
+
+    def cohorts(self, tables: Tables) -> dict[int, StoredTable]:
+        """Where each step's cohort is saved for these inputs."""
+        inputs = (
+            "/".join(source_fingerprint(tables[layout]) for layout in CLAIM_TABLES),
+            source_fingerprint(tables[PRESCRIPTION])
+            + content_fingerprint(self.study.drug_codes(tables)),
+            source_fingerprint(tables[BENEFICIARY]),
+        )
+
+        def saved(step: int) -> StoredTable:
+            digest = hashlib.sha256(repr(inputs[:step]).encode()).hexdigest()[:16]
+            folder = f"{self._root}/{STEPS[step - 1]}-{digest}"
+            return StoredTable(self.spark, folder, "patient_id string, index_date date")
+
+        return {step: saved(step) for step in range(1, len(STEPS) + 1)}
 
-    def _compute(self, step: int, tables: Tables) -> DataFrame:
+    def _compute(self, step: int, previous: DataFrame | None, tables: Tables) -> DataFrame:
         study = self.study
         if step == 1:
             return study.diagnosed(tables)
-        previous = self.cohorts[step - 1].read()
         if step == 2:
             return require_exposure(previous, study.reachable_fills(tables), study.followup)
         return require_age(previous, to_people(tables[BENEFICIARY]), study.age)
@@ -120,12 +150,10 @@ class ResumableStudy:
 
         ``reused`` is true for the steps that this run found finished.
         """
-        results = []
-        reused = True
+        cohorts, results, patients = self.cohorts(tables), [], None
         for step in range(1, through_step + 1):
-            cohort = self.cohorts[step]
-            reused = reused and cohort.exists()
-            if not reused:
-                cohort.write(self._compute(step, tables))
-            results.append(cohort.read().selectExpr(f"{step} AS step", "*", f"{reused} AS reused"))
+            if not (reused := cohorts[step].exists()):
+                cohorts[step].write(self._compute(step, patients, tables))
+            patients = cohorts[step].read()
+            results.append(patients.selectExpr(f"{step} AS step", "*", f"{reused} AS reused"))
         return union_all(results)

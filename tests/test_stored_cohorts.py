@@ -2,20 +2,28 @@
 
 import math
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from cohortkit import DIABETES_STUDY, AgeRule, Tables
+from cohortkit import DIABETES_STUDY, AgeRule, Study, Tables
 from cohortkit.plans.extracts import cohort_extract, patient_sample
 from cohortkit.plans.stored import ResumableStudy, StoredCohort, cohort_refresh
-from cohortkit.sources.layouts import BENEFICIARY, EVENT_TABLES, PATIENT, PATIENT_TABLES
+from cohortkit.sources.layouts import (
+    BENEFICIARY,
+    CARRIER,
+    DRUG_LISTS,
+    EVENT_TABLES,
+    PATIENT,
+    PATIENT_TABLES,
+)
 from cohortkit.sources.store import Versions
-from tests.building import claim, day, drug, fill, person
+from tests.building import claim, day, drug, fill, person, write_table
 from tests.comparing import fetch, in_order, rows_of
 
 
-def test_a_late_claim_can_take_a_patient_out_of_the_final_cohort(spark, tables_of):
+def test_a_late_claim_can_take_a_patient_out_of_the_final_cohort(spark, tables_of, tmp_path):
     early = day("2010-06-30")
     data = tables_of(
         drug(),
@@ -26,10 +34,11 @@ def test_a_late_claim_can_take_a_patient_out_of_the_final_cohort(spark, tables_o
         fill("B", "20090601", load_date=early),
         claim("B", "20090105"),
     )
-    assert rows_of(cohort_refresh(spark, data)) == [
-        ("A", day("2009-12-01"), 3, day("2009-01-05"), 1, "changed"),
-        ("B", None, 0, day("2009-01-05"), 2, "new"),
-    ]
+    for _ in ("first run", "retry"):
+        assert rows_of(cohort_refresh(spark, data, folder=f"{tmp_path}/cohort")) == [
+            ("A", day("2009-12-01"), 3, day("2009-01-05"), 1, "changed"),
+            ("B", None, 0, day("2009-01-05"), 2, "new"),
+        ]
 
 
 def test_refreshing_in_any_order_and_twice_equals_a_full_run(spark, awkward_data, tmp_path):
@@ -42,16 +51,21 @@ def test_refreshing_in_any_order_and_twice_equals_a_full_run(spark, awkward_data
     assert rows_of(stored) == in_order(fetch(awkward_data, "FROM progress"))
 
 
-def test_a_study_that_failed_in_its_last_step_resumes_there(spark, awkward_data, tmp_path):
+def test_a_study_that_failed_in_its_last_step_resumes_there(
+    spark, awkward_data, tmp_path, monkeypatch
+):
     tables = Tables.from_parquet(spark, awkward_data)
     people = tables[BENEFICIARY]
     unreadable = people.withColumn("bene_birth_dt", F.raise_error("disk lost").cast("string"))
     with pytest.raises(Exception, match="disk lost"):
         ResumableStudy(spark, str(tmp_path)).run(tables.replace(beneficiary=unreadable))
 
-    # Without claims and fills, the first two steps can only come from what was saved.
-    only_people = Tables.from_frames(spark, beneficiary=people)
-    resumed = ResumableStudy(spark, str(tmp_path)).run(only_people)
+    # With no way to compute them, the first two steps can only come from what was saved.
+    with monkeypatch.context() as patch:
+        patch.delattr(Study, "diagnosed")
+        patch.delattr(Study, "reachable_fills")
+        reopened = Tables.from_parquet(spark, awkward_data)
+        resumed = ResumableStudy(spark, str(tmp_path)).run(reopened)
     expected = """SELECT step, patient_id, index_date, step < 3
         FROM range(1, 4) steps(step) JOIN progress ON last_step >= step"""
     assert rows_of(resumed) == in_order(fetch(awkward_data, expected))
@@ -61,6 +75,20 @@ def test_a_study_that_failed_in_its_last_step_resumes_there(spark, awkward_data,
     assert rows_of(rerun.select("reused").distinct()) == [(False,)]
 
 
+def test_a_step_is_not_reused_once_its_inputs_have_changed(spark, tables_of, tmp_path):
+    data = tables_of(drug(), person("A"), claim("A", "20090301"), fill("A", "20090401"))
+
+    def run():
+        saved = ResumableStudy(spark, f"{tmp_path}/study").run(Tables.from_parquet(spark, data))
+        return rows_of(saved.select("step", "patient_id", "reused"))
+
+    assert run() == [(1, "A", False), (2, "A", False), (3, "A", False)]
+    write_table(Path(data, "drug_lists.parquet"), DRUG_LISTS, [drug("another code")])
+    assert run() == [(1, "A", True)]
+    write_table(Path(data, "carrier.parquet"), CARRIER, [claim("B", "20090301")])
+    assert run() == [(1, "B", False)]
+
+
 def test_an_extract_has_all_raw_columns_and_a_rerun_replaces_it(spark, tables_of, tmp_path):
     def patient(name):
         return [drug(), person(name), claim(name, "20090301"), fill(name, "20090401")]
