@@ -2,44 +2,32 @@
 
 Items are put in many random orders. Under each, a set falls into one bucket per depth, named by
 its first few items: the more two sets share, the likelier they meet, and in deeper buckets. Each
-bucket is aggregated to its smallest candidate, for whom the shared items weigh most. No pairs are
-formed inside a bucket, so the work is linear in the number of sets, however they cluster.
-
-How good the result is gets measured, not assumed. An exact search audits some of the seekers.
-While too many of them have a clearly better neighbour, the number of orders is doubled, until it
-would be cheaper to let the exact search finish the job for everyone.
+bucket is aggregated to two candidates: its smallest, for whom the shared items weigh most, and one
+drawn by lot. No pairs are formed inside a bucket, so every seeker is compared with a bounded number
+of candidates, and the work is linear in the number of sets however they cluster.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.operators.joins import lookup_join, small_table_join
+from cohortkit.operators.joins import lookup_join
 from cohortkit.session import shuffle_partitions
-from cohortkit.sources.workspace import materialize
-
-_DEPTHS = 4
-_FIRST_ORDERS = 48
-_FIRST_ORDERS_IF_ALL_ARE_AUDITED = 12
-# Trying one more order costs about as much as searching exactly for this many seekers.
-_SEEKERS_PER_ORDER = 80
-
 
-def _spread(sets: DataFrame, key: str) -> DataFrame:
-    """Use all partitions, since each row is about to become hundreds."""
-    return sets.repartition(shuffle_partitions(sets.sparkSession), key)
+ORDERS = 48
+# Each further shared item leaves about a tenth of a bucket's candidates. Shallow buckets so serve
+# small populations, and deep ones a hundred million sets.
+_DEPTHS = (1, 2, 3, 4, 6, 8)
 
 
-def _buckets(sets: DataFrame, key: str, orders: range, depths: range) -> DataFrame:
+def _buckets(sets: DataFrame, key: str, orders: int) -> DataFrame:
     """``key`` and ``bucket`` for every order and depth, and for two more buckets.
 
     One holds all sets, so that every seeker finds somebody. The other holds equal sets.
     """
-    heads = ", ".join(f"xxhash64(slice(ranks, 1, {depth}))" for depth in depths)
+    heads = ", ".join(f"xxhash64(slice(ranks, 1, {depth}))" for depth in _DEPTHS)
     return (
-        _spread(sets, key)
-        .selectExpr(key, "items", f"explode(sequence({orders[0]}, {orders[-1]})) AS seed")
+        sets.repartition(shuffle_partitions(sets.sparkSession), key)
+        .selectExpr(key, "items", f"explode(sequence(0, {orders - 1})) AS seed")
         .selectExpr(key, "seed", "sort_array(transform(items, i -> xxhash64(seed, i))) AS ranks")
         .selectExpr(
             key,
@@ -48,109 +36,45 @@ def _buckets(sets: DataFrame, key: str, orders: range, depths: range) -> DataFra
     )
 
 
-def _jaccard(shared: Column) -> Column:
-    return F.coalesce(F.try_divide(shared, F.size("items") + F.size("theirs") - shared), F.lit(0.0))
-
-
-def _scored(pairs: DataFrame) -> DataFrame:
-    similarity = _jaccard(F.size(F.array_intersect("items", "theirs")))
-    return pairs.select("id", "neighbour_id", similarity.alias("similarity"))
-
-
-def _best(matches: DataFrame) -> DataFrame:
-    best = matches.groupBy("id").agg(F.max(F.struct("similarity", "neighbour_id")).alias("best"))
-    return best.select("id", "best.neighbour_id", "best.similarity")
+def _with_handles(candidates: DataFrame) -> DataFrame:
+    """Size and id in one number, so that the smallest candidate is a plain minimum."""
+    handle = F.expr("shiftleft(bigint(least(size(items), 32767)), 48) | (xxhash64(id) >>> 16)")
+    return candidates.withColumn("handle", handle)
 
 
-def _bucket_matches(
-    seekers: DataFrame, candidates: DataFrame, orders: range, depths: range
-) -> DataFrame:
-    """Each seeker scored against the smallest candidate of each of their buckets."""
-    # Size and id in one number, so that the smallest candidate is a plain minimum.
-    handle = F.expr("shiftleft(bigint(least(size(items), 32767)), 48) | (xxhash64(id) >>> 16)")
-    candidates = candidates.withColumn("handle", handle)
-    smallest = (
-        _buckets(candidates, "handle", orders, depths)
+def candidate_pairs(seekers: DataFrame, candidates: DataFrame, orders: int = ORDERS) -> DataFrame:
+    """Each seeker's ``id`` with the ``handle`` of every candidate that their buckets offer."""
+    # XOR with the bucket's random name shuffles the handles, and can be undone after the minimum.
+    offers = (
+        _buckets(_with_handles(candidates), "handle", orders)
         .groupBy("bucket")
-        .agg(F.min("handle").alias("handle"))
+        .agg(F.expr("array(min(handle), min(handle ^ bucket) ^ bucket) AS handles"))
     )
-    # The buckets are hundreds of times larger than the sets that they are made from.
     met = lookup_join(
-        _buckets(seekers, "id", orders, depths),
-        smallest.hint("merge"),
+        _buckets(seekers, "id", orders),
+        offers,
         "bucket",
         broadcast_limit=0,
         spread_by=["id"],
-        keys_like=_buckets(seekers.sample(0.1, seed=0), "id", orders, depths),
-    )
-    partners = candidates.selectExpr("handle", "id AS neighbour_id", "items AS theirs")
-    return _scored(
-        met.select("id", "handle")
-        .distinct()
-        .join(partners.hint("merge"), "handle")
-        .join(seekers.hint("merge"), "id")
+        keys_like=_buckets(seekers.sample(0.1, seed=0), "id", orders),
     )
+    return met.select("id", F.explode("handles").alias("handle")).distinct()
 
 
-def _matches_above(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Exactly the best candidate of each seeker who has one more similar than their ``bar``.
-
-    Two sets meet on the rarest item that they share, and beyond it can share only commoner ones.
-    If either has too few of those to clear the bar, they need not meet (Xiao et al., 2008). So
-    common items, which would pair nearly everyone, are seldom looked up at all.
-    """
-    held = candidates.selectExpr("explode(items) AS item")
-    frequencies = materialize(held.groupBy("item").count())
-
-    def by_item(sets: DataFrame) -> DataFrame:
-        """One row per set and item, with ``left``: how many of its items are at least as common."""
-        commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "item")
-        items = small_table_join(sets.withColumn("item", F.explode("items")), frequencies, "item")
-        return items.withColumn("left", F.row_number().over(commonest_first)).drop("count")
-
-    probes = by_item(seekers).where("left / size(items) > bar")
-    holders = by_item(_spread(candidates, "id")).selectExpr(
-        "item", "id AS neighbour_id", "items AS theirs", "left AS theirs_left"
-    )
-    pairs = small_table_join(holders, materialize(probes), "item")
-    promising = pairs.where(_jaccard(F.least("left", "theirs_left")) > F.col("bar"))
-    best = _best(_scored(promising)).join(seekers.select("id", "bar"), "id")
-    return best.where("similarity > bar").drop("bar")
-
-
-def nearest_neighbours(
-    seekers: DataFrame,
-    candidates: DataFrame,
-    quality: float = 0.75,
-    tolerated_misses: float = 0.06,
-    audit_size: int = 1000,
-) -> DataFrame:
+def nearest_neighbours(seekers: DataFrame, candidates: DataFrame, orders: int = ORDERS) -> DataFrame:
     """A similar candidate for each seeker: ``id``, ``neighbour_id`` and exact ``similarity``.
 
     Both inputs have a unique ``id`` and an array of distinct ``items``, and are read several
-    times. A miss is a seeker whose neighbour is less than ``quality`` times as similar as their
-    best one. With no more than ``audit_size`` seekers there are no misses.
+    times. More ``orders`` find better neighbours, at a cost in proportion.
     """
-    seeker_count = seekers.count()
-    all_audited = seeker_count <= audit_size
-    orders = range(_FIRST_ORDERS_IF_ALL_ARE_AUDITED if all_audited else _FIRST_ORDERS)
-    # Each further shared item leaves about a tenth of a bucket's candidates.
-    deepest = max(_DEPTHS, math.ceil(math.log10(candidates.count() + 1)))
-    depths = range(deepest - _DEPTHS + 1, deepest + 1)
-
-    def better_matches(found: DataFrame) -> DataFrame:
-        bars = found.select("id", (F.col("similarity") / quality).alias("bar"))
-        return _matches_above(materialize(seekers.join(bars, "id")), candidates)
-
-    found = materialize(_best(_bucket_matches(seekers, candidates, orders, depths)))
-    while not all_audited:
-        audited = found.orderBy(F.xxhash64("id"), "id").limit(audit_size)
-        if better_matches(audited).count() <= tolerated_misses * audit_size:
-            return found
-        if seeker_count <= _SEEKERS_PER_ORDER * orders.stop:
-            break
-        orders = range(orders.stop, 2 * orders.stop)
-        depths = range(max(1, depths.start - 1), depths.stop + 1)
-        more = _bucket_matches(seekers, candidates, orders, depths)
-        found = materialize(_best(found.unionByName(more)))
-    return _best(found.unionByName(better_matches(found)))
+    partners = _with_handles(candidates).selectExpr("handle", "id neighbour_id", "items theirs")
+    shared = F.size(F.array_intersect("items", "theirs"))
+    similarity = F.zeroifnull(F.try_divide(shared, F.size("items") + F.size("theirs") - shared))
+    return (
+        candidate_pairs(seekers, candidates, orders)
+        .join(partners.hint("merge"), "handle")
+        .join(seekers.hint("merge"), "id")
+        .groupBy("id")
+        .agg(F.max(F.struct(similarity.alias("similarity"), "neighbour_id")).alias("best"))
+        .select("id", "best.neighbour_id", "best.similarity")
+    )

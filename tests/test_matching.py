@@ -15,7 +15,7 @@ from cohortkit.models.propensity import (
     propensity_matching,
 )
 from cohortkit.operators.matching import match_within_caliper
-from cohortkit.operators.neighbours import nearest_neighbours
+from cohortkit.operators.neighbours import candidate_pairs, nearest_neighbours
 from cohortkit.session import session_settings
 from cohortkit.sources.literals import literal_table
 from tests.comparing import fetch, rows_of
@@ -141,26 +141,21 @@ def as_sets(spark, profiles):
     return literal_table(spark, rows, "id string, items array<string>")
 
 
-@on_both
-def test_every_patient_of_a_small_cohort_gets_a_good_neighbour(spark, data):
+@pytest.mark.parametrize("data", ["tiny_sample", "sample", "large_sample", "awkward"], indirect=True)
+def test_nine_patients_in_ten_get_a_good_neighbour_at_every_size(spark, data):
     matches = rows_of(similar_patients(spark, data))
-    assert share_of_good_neighbours(matches, *profiles_by_arm(data)) == 1
+    assert share_of_good_neighbours(matches, *profiles_by_arm(data)) >= 0.9
 
 
-def test_buckets_alone_find_good_neighbours_for_nine_in_ten(spark, large_sample_data):
-    arms = profiles_by_arm(large_sample_data)
-    found = nearest_neighbours(*(as_sets(spark, arm) for arm in arms), audit_size=200)
-    assert share_of_good_neighbours(rows_of(found), *arms) >= 0.9
+def test_candidate_pairs_grow_about_as_fast_as_the_sets(spark):
+    rng = random.Random(0)
+    items, weights = list(map(str, range(200))), [1 / rank for rank in range(1, 201)]
 
+    def pairs(size):
+        arms = ({f"{a}{n}": set(rng.choices(items, weights, k=12)) for n in range(size)} for a in "sc")
+        return candidate_pairs(*(as_sets(spark, arm) for arm in arms), orders=8).count()
 
-def test_the_exact_search_takes_over_when_audits_keep_failing(spark, monkeypatch):
-    monkeypatch.setattr("cohortkit.operators.neighbours._SEEKERS_PER_ORDER", 1)
-    rng = random.Random(0)
-    items = list(map(str, range(40)))
-    arms = [{f"{arm}{n}": set(rng.sample(items, n % 20)) for n in range(90)} for arm in "sc"]
-    seekers, candidates = (as_sets(spark, arm) for arm in arms)
-    found = nearest_neighbours(seekers, candidates, quality=1, tolerated_misses=-1, audit_size=10)
-    assert share_of_good_neighbours(rows_of(found), *arms, quality=1) == 1
+    assert pairs(5000) < 25 * pairs(500)
 
 
 def test_there_are_no_neighbours_without_candidates(spark):
