@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.codes import category
 from cohortkit.operators.code_lists import with_prefix_matches
-from cohortkit.operators.events import claim_events, dated, in_period, slot_events, union_all
+from cohortkit.operators.events import dated, in_period, slot_events, union_all
 from cohortkit.operators.itemsets import frequent_itemsets
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.sources.layouts import DIAGNOSIS_LISTS
@@ -28,10 +28,11 @@ def condition_prevalence(
     tables = open_tables(spark, data)
     years = sorted(set(years))
     lists = tables[DIAGNOSIS_LISTS]
-    claims = union_all([with_prefix_matches(slot_events(tables), lists), claim_events(tables)])
+    slots = in_period(slot_events(tables, every_claim=True), *map(str, years))
     seen = (
-        in_period(claims, *map(str, years))
-        .where("patient_id IS NOT NULL")
+        with_prefix_matches(slots.where("patient_id IS NOT NULL"), lists, "left")
+        .withColumn("list_name", F.expr("explode(array(list_name, NULL))"))
+        .where("list_name IS NOT NULL OR slot_no = 0")
         .withColumn("service_year", F.year("event_date"))
         .groupBy("patient_id", "list_name")
         .agg(
@@ -62,17 +63,8 @@ def diagnosis_profiles(tables: Tables, study: Study) -> DataFrame:
 
     One scan finds both. A profile is bounded by the code system, not by the number of claims.
     """
-    rule = study.diagnosis
-    qualifies = rule.matches_code("code") & ~F.col("slot").isin(list(rule.skipped_slots))
-    return (
-        dated(in_period(slot_events(tables), study.period))
-        .groupBy("patient_id")
-        .agg(
-            F.min(F.when(qualifies, F.col("event_date"))).alias("index_date"),
-            F.collect_set(category("code")).alias("categories"),
-        )
-        .where("index_date IS NOT NULL")
-    )
+    slots = dated(in_period(slot_events(tables), study.period))
+    return study.cohort_with(slots, F.collect_set(category("code")).alias("categories"))
 
 
 def comorbidity_sets(

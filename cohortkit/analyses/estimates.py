@@ -13,6 +13,7 @@ from cohortkit.functions.codes import category
 from cohortkit.operators.code_lists import with_drug_lists, with_prefix_matches
 from cohortkit.operators.events import (
     all_events,
+    coded_records,
     dated,
     fill_events,
     in_period,
@@ -127,14 +128,10 @@ def approx_heavy_keys(spark: SparkSession, data: Data, share: float = 0.01) -> D
     Every value with at least ``share`` of a table's ids or codes is reported, and none with less
     than half of that: the cut lies midway, further from both than the sketch can err.
     """
-    tables = open_tables(spark, data)
-    values = union_all(
-        events.selectExpr("source", f"'{kind}' AS kind", f"{column} AS value")
-        for events, kind, column in (
-            (all_events(tables), "patient", "patient_id"),
-            (slot_events(tables), "code", "code"),
-            (fill_events(tables), "code", "code"),
-        )
+    values = (
+        coded_records(open_tables(spark, data))
+        .selectExpr("source", "posexplode(array(patient_id) || codes) AS (position, value)")
+        .withColumn("kind", F.expr("IF(position = 0, 'patient', 'code')"))
     )
     most_reported = int(2 / share)
     tracked = max(_TRACKED_KEYS, 10 * most_reported)

@@ -3,6 +3,7 @@
 import datetime
 from collections.abc import Sequence
 from itertools import product
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,41 +13,40 @@ from cohortkit.operators.code_lists import named, with_prefix_matches
 from cohortkit.operators.cohorts import index_dates, with_fill_days
 from cohortkit.operators.demographics import to_people, with_latest_demographics
 from cohortkit.operators.events import slot_events, union_all
-from cohortkit.operators.joins import join_patients
+from cohortkit.operators.joins import join_patients, small_table_join
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.sources.layouts import BENEFICIARY, DIAGNOSIS_LISTS
 from cohortkit.sources.literals import literal_table
 from cohortkit.sources.tables import Data, Tables, open_tables
+from cohortkit.sources.workspace import materialize
 
 CARDIOVASCULAR_OUTCOMES = ("infarction", "stroke", "heart_failure")
 
 
-def _observed_cohort(tables: Tables, study: Study) -> DataFrame:
+def _observed(cohort: DataFrame, tables: Tables, study: Study) -> DataFrame:
     """The cohort with its ``first_fill`` after the index date and its last observed day."""
-    cohort = with_fill_days(study.cohort(tables), study.fills(tables))
-    return with_latest_demographics(cohort, to_people(tables[BENEFICIARY]), "left").select(
-        "patient_id",
-        "index_date",
+    treated = with_fill_days(cohort, study.fills(tables))
+    return with_latest_demographics(treated, to_people(tables[BENEFICIARY]), "left").select(
+        *cohort.columns,
         first_day_after("fill_days", F.col("index_date")).alias("first_fill"),
         F.least("death_date", F.lit(study.data_end)).alias("observed_until"),
     )
 
 
-def with_outcomes(cohort: DataFrame, tables: Tables, outcomes: Sequence[str]) -> DataFrame:
-    """One row per patient and ``outcome``, a diagnosis list, with its first ``outcome_date``."""
-    outcomes = list(dict.fromkeys(outcomes))
-    firsts = [F.min(F.when(F.col("list_name") == name, F.col("event_date"))) for name in outcomes]
-    onsets = (
-        with_prefix_matches(slot_events(tables), named(tables[DIAGNOSIS_LISTS], outcomes))
-        .groupBy("patient_id")
-        .agg(F.array(firsts).alias("onsets"))
-    )
-    return (
-        join_patients(cohort, onsets, "left")
-        .select("*", F.posexplode(F.lit(outcomes)).alias("outcome_no", "outcome"))
-        .withColumn("outcome_date", F.get("onsets", "outcome_no"))
-        .drop("onsets", "outcome_no")
+def cohort_with_onsets(tables: Tables, study: Study, outcomes: Sequence[str]) -> DataFrame:
+    """The cohort with ``onsets``: each ``outcome``, a diagnosis list, and its first date."""
+    prefixes = named(tables[DIAGNOSIS_LISTS], outcomes)
+    slots = with_prefix_matches(slot_events(tables), prefixes, "left").where(
+        F.isnotnull("list_name") | study.diagnosis.matches_slot()
     )
+    onsets = [
+        F.struct(
+            F.lit(name).alias("outcome"),
+            F.min(F.when(F.col("list_name") == name, F.col("event_date"))).alias("outcome_date"),
+        )
+        for name in dict.fromkeys(outcomes)
+    ]
+    return study.cohort_with(slots, F.array(onsets).alias("onsets"))
 
 
 def kaplan_meier(durations: DataFrame) -> DataFrame:
@@ -68,8 +68,9 @@ def time_to_first_fill(spark: SparkSession, data: Data, study: Study = DIABETES_
 
     Patients are censored at death or at the end of the data.
     """
+    tables = open_tables(spark, data)
     durations = (
-        _observed_cohort(open_tables(spark, data), study)
+        _observed(study.cohort(tables), tables, study)
         .where("observed_until > index_date")
         .selectExpr(
             "datediff(least(first_fill, observed_until), index_date) AS follow_day",
@@ -92,7 +93,8 @@ def outcome_rates(
     """
     tables = open_tables(spark, data)
     stretches = (
-        with_outcomes(_observed_cohort(tables, study), tables, outcomes)
+        _observed(cohort_with_onsets(tables, study, outcomes), tables, study)
+        .select("*", F.inline("onsets"))
         .withColumn("exit_date", F.least("outcome_date", "observed_until"))
         .selectExpr(
             "outcome",
@@ -115,35 +117,72 @@ def outcome_rates(
     )
 
 
+def _starts_around(starts: DataFrame, days: int) -> DataFrame:
+    """For each possible ``onset``, how many patients started within ``days`` before and after it."""
+    return (
+        starts.groupBy("index_date")
+        .count()
+        .withColumn("gap", F.explode(F.sequence(F.lit(-days), F.lit(days))))
+        .groupBy(F.date_add("index_date", "gap").alias("onset"))
+        .agg(
+            F.expr("sum(IF(gap > 0, count, 0D)) AS started_before"),
+            F.expr("sum(IF(gap < 0, count, 0D)) AS started_after"),
+        )
+    )
+
+
 def sequence_symmetry(
-    spark: SparkSession, data: Data, study: Study = DIABETES_STUDY, days: int = 180
+    spark: SparkSession,
+    data: Data,
+    study: Study = DIABETES_STUDY,
+    days: int = 180,
+    confidence: float = 0.95,
 ) -> DataFrame:
     """A screen for side effects: does each listed condition tend to follow starting the drug?
 
-    Among patients whose first fill and first diagnosis lie within ``days`` of each other, an
-    unrelated condition comes as often before as after (Hallas, 1996). A ``sequence_ratio`` well
-    above 1 is a signal, and one well below 1 marks a reason for prescribing. Each patient is their
-    own control. The first fill must leave room in the data for both orders, and for ``days`` of
-    run-in that show a diagnosis to be new.
+    Among patients whose first fill and first diagnosis lie within ``days`` of each other,
+    ``crude_ratio`` compares the two orders (Hallas, 1996). Trends in prescribing or diagnosing tilt
+    it by themselves, so it is divided by ``null_ratio``: what pairing every start with everybody's
+    onsets would give (Tsiropoulos et al., 2009). The resulting ``sequence_ratio`` is 1 for an
+    unrelated condition. A Wilson interval above 1 is a signal, and one below 1 marks a reason for
+    prescribing.
+
+    Each patient is their own control. The first fill must leave room in the data for both orders,
+    and for ``days`` of run-in that show a diagnosis to be new.
     """
     tables = open_tables(spark, data)
     lists = tables[DIAGNOSIS_LISTS]
     span = datetime.timedelta(days)
-    starts = index_dates(study.fills(tables)).where(
-        F.col("index_date").between(study.data_start + 2 * span, study.data_end - span)
-    )
+    has_room = F.col("index_date").between(study.data_start + 2 * span, study.data_end - span)
+    starts = materialize(index_dates(study.fills(tables)).dropna().where(has_room))
     onsets = (
-        with_prefix_matches(slot_events(tables), lists)
+        with_prefix_matches(slot_events(tables).where("patient_id IS NOT NULL"), lists)
         .groupBy("patient_id", "list_name")
         .agg(F.min("event_date").alias("onset"))
     )
-    gaps = join_patients(onsets, starts).withColumn("gap", F.datediff("onset", "index_date"))
+    gaps = small_table_join(
+        join_patients(onsets, starts, "left"), materialize(_starts_around(starts, days)), "onset"
+    ).withColumn("gap", F.datediff("onset", "index_date"))
+
+    z = NormalDist().inv_cdf((1 + confidence) / 2)
+    after, before = F.col("drug_first"), F.col("condition_first")
+    spread = z * F.sqrt(F.try_divide(after * before, after + before) + z * z / 4)
+    less, more = z * z / 2 - spread, z * z / 2 + spread
+    unadjusted = {
+        "sequence_ratio": F.col("crude_ratio"),
+        "ci_low": (after + less) / (before + more),
+        "ci_high": (after + more) / (F.nullifzero(before) + less),
+    }
+    drug_first = F.count_if(F.col("gap").between(1, days))
+    condition_first = F.count_if(F.col("gap").between(-days, -1))
     return (
         union_all([gaps, lists.select("list_name")])
         .groupBy("list_name")
         .agg(
-            F.count_if(F.col("gap").between(1, days)).alias("drug_first"),
-            F.count_if(F.col("gap").between(-days, -1)).alias("condition_first"),
+            drug_first.alias("drug_first"),
+            condition_first.alias("condition_first"),
+            F.try_divide(drug_first, condition_first).alias("crude_ratio"),
+            F.try_divide(F.sum("started_before"), F.sum("started_after")).alias("null_ratio"),
         )
-        .withColumn("sequence_ratio", F.try_divide("drug_first", "condition_first"))
+        .withColumns({name: F.try_divide(odds, "null_ratio") for name, odds in unadjusted.items()})
     )

@@ -8,15 +8,23 @@ from pyspark.sql import functions as F
 from cohortkit.functions.dates import first_day_after
 from cohortkit.operators.code_lists import named, with_drug_lists
 from cohortkit.operators.events import diagnosis_claims, fill_events
-from cohortkit.operators.joins import join_patients
-from cohortkit.operators.timelines import merge_spans, nearest_days
+from cohortkit.operators.joins import join_patients, lookup_join, small_table_join
+from cohortkit.operators.timelines import merge_spans, nearest_days, overlaps, span_list
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.sources.layouts import DRUG_LISTS
 from cohortkit.sources.tables import Data, open_tables
+from cohortkit.sources.workspace import materialize
 
 PATHWAY_LISTS = ("insulin", "lovastatin", "metformin", "other_statin", "sulfonylurea")
 
 
+def supply_spans(fills: DataFrame) -> DataFrame:
+    """Identified patients' fills with the ``first_day`` and ``last_day`` that their supply covers."""
+    return fills.where("patient_id IS NOT NULL").selectExpr(
+        "*", "event_date AS first_day", "date_add(event_date, supply_days - 1) AS last_day"
+    )
+
+
 def drug_eras(spark: SparkSession, data: Data, max_gap_days: int = 30) -> DataFrame:
     """Each patient's periods of continuous treatment with each drug list.
 
@@ -24,13 +32,7 @@ def drug_eras(spark: SparkSession, data: Data, max_gap_days: int = 30) -> DataFr
     ``max_gap_days`` uncovered days follow.
     """
     tables = open_tables(spark, data)
-    fills = with_drug_lists(fill_events(tables).where("patient_id IS NOT NULL"), tables[DRUG_LISTS])
-    spans = fills.selectExpr(
-        "patient_id",
-        "list_name",
-        "event_date AS first_day",
-        "date_add(event_date, supply_days - 1) AS last_day",
-    )
+    spans = supply_spans(with_drug_lists(fill_events(tables), tables[DRUG_LISTS]))
     return merge_spans(spans, ["patient_id", "list_name"], max_gap_days).selectExpr(
         "patient_id",
         "list_name",
@@ -71,6 +73,36 @@ def drug_adherence(spark: SparkSession, data: Data, study: Study = DIABETES_STUD
     )
 
 
+def concurrent_drug_use(
+    spark: SparkSession, data: Data, study: Study = DIABETES_STUDY
+) -> DataFrame:
+    """The other products that patients hold together with the study drug, and for how long.
+
+    An episode is an unbroken run of days that both a product's fills and the study drug's cover;
+    supply is not carried over. Spans are merged first, so each overlap of two is one episode, and
+    no days are listed. ``user_share`` is the share of the study drug's users with an episode.
+    """
+    tables = open_tables(spark, data)
+    covers = merge_spans(supply_spans(study.fills(tables)), ["patient_id"])
+    users = materialize(covers.groupBy("patient_id").agg(span_list().alias("covers")))
+    fills = supply_spans(fill_events(tables)).where("code IS NOT NULL")
+    others = small_table_join(fills, study.drug_codes(tables), "code", "left_anti")
+    theirs = lookup_join(others, users.select("patient_id"), "patient_id", spread_by=["code"])
+    held = materialize(merge_spans(theirs, ["patient_id", "code"]))
+    return (
+        lookup_join(held, users, "patient_id", spread_by=["code"])
+        .withColumn("days", F.explode(overlaps("covers", "first_day", "last_day")))
+        .groupBy("code")
+        .agg(
+            F.count_distinct("patient_id").alias("patients"),
+            F.count("*").alias("episodes"),
+            F.sum("days").alias("shared_days"),
+            F.max("days").alias("longest_days"),
+        )
+        .withColumn("user_share", F.try_divide("patients", F.lit(users.count())))
+    )
+
+
 def treatment_pathways(
     spark: SparkSession,
     data: Data,

@@ -10,10 +10,12 @@ from cohortkit.analyses import (
     controls,
     estimates,
     outcomes,
+    panel,
+    safety,
     treatment,
     utilization,
 )
-from cohortkit.ingest import current_claims, deliveries, diagnoses, loads
+from cohortkit.ingest import current_claims, deliveries, diagnoses, loads, patient_ids
 from cohortkit.models import clusters, effects, propensity, risk, survival
 from cohortkit.plans import (
     attrition,
@@ -82,6 +84,7 @@ _BATCH_JOBS = (
     deliveries.parse_deliveries,
     diagnoses.diagnosis_events,
     current_claims.claims_upsert,
+    patient_ids.repair_patient_ids,
     profiles.count_patients,
     profiles.column_profile,
     audits.event_audit,
@@ -99,11 +102,14 @@ _BATCH_JOBS = (
     utilization.hospital_stays,
     treatment.drug_eras,
     treatment.drug_adherence,
+    treatment.concurrent_drug_use,
     treatment.treatment_pathways,
     treatment.fill_prior_diagnosis,
     outcomes.time_to_first_fill,
     outcomes.outcome_rates,
     outcomes.sequence_symmetry,
+    safety.case_series_screen,
+    panel.patient_month_panel,
     controls.matched_controls,
     controls.similar_patients,
     controls.raking_weights,

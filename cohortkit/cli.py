@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from cohortkit.catalog import JOBS, STREAM_JOBS
-from cohortkit.operators.code_lists import list_names, named
+from cohortkit.operators.code_lists import named
 from cohortkit.plans.report import RULES, print_report
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.session import build_session
@@ -98,7 +98,8 @@ def _insisting_on_list(tables: Tables, name: str) -> Tables:
 
     def open_table(layout: TableLayout) -> DataFrame:
         if layout is DRUG_LISTS and named(tables[layout], [name]).isEmpty():
-            known = ", ".join(list_names(tables[layout])) or "none"
+            names = tables[layout].select("list_name").distinct().orderBy("list_name").take(50)
+            known = ", ".join(name for (name,) in names) or "none"
             raise ValueError(f"There is no drug list {name!r}. The lists are: {known}")
         return tables[layout]
 

@@ -2,8 +2,10 @@
 
 from collections.abc import Iterable
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def constant_vector(values: Iterable[float]) -> Column:
@@ -21,6 +23,21 @@ def dot_product(left: Column | str, right: Column | str) -> Column:
     return _total(F.zip_with(left, right, lambda x, y: x * y))
 
 
-def squared_distance(left: Column | str, right: Column | str) -> Column:
-    """The squared Euclidean distance between two arrays."""
-    return _total(F.zip_with(left, right, lambda x, y: (x - y) * (x - y)))
+def sparse_dot_product(entries: Column | str, dense: Column) -> Column:
+    """The dot product of an array with a vector given as ``index`` and ``value`` entries."""
+    return _total(F.transform(entries, lambda entry: entry["value"] * dense[entry["index"]]))
+
+
+def sparse_vector(entries: Column, size: int) -> Column:
+    """Entries of ``index`` and ``value``, sorted by index, as an MLlib vector.
+
+    No SQL function makes such a vector, but the JSON reader builds one from its stored form.
+    """
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        entries["index"].alias("indices"),
+        entries["value"].alias("values"),
+    )
+    text = F.to_json(F.struct(stored.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]

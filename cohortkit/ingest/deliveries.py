@@ -10,15 +10,21 @@ from cohortkit.operators.joins import lookup_join
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.sources.layouts import DELIVERY_LINES, PATIENT
 from cohortkit.sources.tables import Data, open_tables
-from cohortkit.sources.workspace import new_folder
+from cohortkit.sources.workspace import materialize, new_folder
 
 _DATE_COLUMN = "clm_from_dt"
 _SLOT_STEM = "icd9_dgns_cd"
 _UNUSABLE = ["bad_header", "bad_quotes"]
 
 
-def file_headers(lines: DataFrame, skipped_slots: tuple[str, ...] = ()) -> DataFrame:
-    """Per file, its ``header`` line, whether that is usable, and where it puts the columns.
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Per file, its ``header`` line and that line's digest as ``header_id``."""
+    first = lines.groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("header"))
+    return first.withColumn("header_id", F.unhex(F.sha2("header", 256)))
+
+
+def header_layouts(headers: DataFrame, skipped_slots: tuple[str, ...] = ()) -> DataFrame:
+    """Per distinct ``header``, whether it is usable and where it puts the columns.
 
     Positions count from 0. ``slots_at`` holds all diagnosis columns, and ``read_slots_at`` those
     that are not skipped.
@@ -32,11 +38,11 @@ def file_headers(lines: DataFrame, skipped_slots: tuple[str, ...] = ()) -> DataF
         return name.contains(_SLOT_STEM) & ~name.isin(list(skipped_slots))
 
     return (
-        lines.groupBy("file_name")
-        .agg(F.min_by("line_text", "line_no").alias("header"))
+        headers.select("header_id", "header")
+        .distinct()
         .withColumn("names", F.when(is_well_quoted(header), split_fields(F.lower(header))))
         .select(
-            "file_name",
+            "header_id",
             "header",
             F.array_size("names").alias("width"),
             positions(lambda name: name == PATIENT).alias("patient_at"),
@@ -51,13 +57,17 @@ def file_headers(lines: DataFrame, skipped_slots: tuple[str, ...] = ()) -> DataF
 def parse_lines(lines: DataFrame, study: Study) -> DataFrame:
     """Bind each data line's fields by its file's header, and give the line a ``status``.
 
-    Headers are worked out once per file and joined to the lines, so no file, however long, has
-    to pass through one task. Empty lines and repeats of the header are not data.
+    Each line is joined to its file's header digest, and by that to the layout, which is worked out
+    once for all files that share it. No file, however long, has to pass through one task. Empty
+    lines and repeats of the header are not data.
     """
     text = F.col("line_text")
-    headers = file_headers(lines, study.diagnosis.skipped_slots)
+    headers = materialize(file_headers(lines))
+    layouts = header_layouts(headers, study.diagnosis.skipped_slots)
+    filled = lines.where(text != "")
+    tagged = lookup_join(filled, headers.drop("header"), "file_name", spread_by=["line_no"])
     split = (
-        lookup_join(lines.where(text != ""), headers, "file_name", spread_by=["line_no"])
+        lookup_join(tagged, layouts, "header_id", spread_by=["line_no"], keys_like=headers)
         .where("line_text != header")
         .withColumn("fields", F.when(F.col("usable") & is_well_quoted(text), split_fields(text)))
     )

@@ -1,15 +1,15 @@
 """Types of patients by the conditions that they have."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.codes import names_of
-from cohortkit.functions.vectors import constant_vector, squared_distance
-from cohortkit.operators.code_lists import list_names, with_prefix_matches
-from cohortkit.operators.events import in_period, slot_events
-from cohortkit.operators.joins import join_patients
+from cohortkit.functions.vectors import constant_vector, sparse_dot_product, sparse_vector
+from cohortkit.operators.code_lists import with_prefix_matches
+from cohortkit.operators.events import dated, in_period, slot_events
+from cohortkit.operators.joins import small_table_join
+from cohortkit.operators.ranking import number_values
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.session import run_together
 from cohortkit.sources.layouts import DIAGNOSIS_LISTS
@@ -19,24 +19,15 @@ from cohortkit.sources.workspace import materialize
 _STARTS = 3
 
 
-def _condition_vectors(tables: Tables, study: Study) -> DataFrame:
-    """The cohort with a ``vector`` of 1 or 0 for each diagnosis list, in the order of its name."""
-    lists = tables[DIAGNOSIS_LISTS]
-    conditions = (
-        with_prefix_matches(in_period(slot_events(tables), study.period), lists)
-        .groupBy("patient_id")
-        .agg(F.expr("collect_set(list_name) FILTER (WHERE event_date IS NOT NULL) AS conditions"))
-    )
-    vector = F.transform(
-        names_of(list_names(lists)),
-        lambda name: F.when(F.array_contains("conditions", name), 1.0).otherwise(0.0),
-    )
-    cohort = join_patients(study.cohort(tables), conditions, "left")
-    return cohort.select("patient_id", vector.alias("vector"))
+def _conditions(tables: Tables, study: Study, numbers: DataFrame) -> DataFrame:
+    """The cohort with the sorted numbers of the lists that each patient matches, in one scan."""
+    lists = small_table_join(tables[DIAGNOSIS_LISTS], numbers, "list_name").drop("list_name")
+    slots = with_prefix_matches(dated(in_period(slot_events(tables), study.period)), lists, "left")
+    return study.cohort_with(slots, F.sort_array(F.collect_set("list_no")).alias("conditions"))
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.col("vector")))
+def _entries() -> Column:
+    return F.expr("transform(conditions, list_no -> struct(list_no AS index, 1D AS value))")
 
 
 def _best_k_means(points: DataFrame, clusters: int) -> KMeansModel:
@@ -44,30 +35,37 @@ def _best_k_means(points: DataFrame, clusters: int) -> KMeansModel:
 
     def fit(seed: int) -> KMeansModel:
         estimator = KMeans(k=clusters, weightCol="count", seed=seed, tol=1e-12, maxIter=300)
-        return estimator.setPredictionCol("cluster_id").fit(_with_features(points))
+        return estimator.setPredictionCol("cluster_id").fit(points)
 
     models = run_together(points.sparkSession, fit, range(_STARTS))
     return min(models, key=lambda model: model.summary.trainingCost)
 
 
+def _squared_distance(centre: np.ndarray) -> Column:
+    """From the centre's distance to the origin, corrected for each condition that is present."""
+    corrections = sparse_dot_product(_entries(), constant_vector(1 - 2 * centre))
+    return F.greatest(corrections + float(centre @ centre), F.lit(0.0))
+
+
 def patient_clusters(
     spark: SparkSession, data: Data, study: Study = DIABETES_STUDY, clusters: int = 5
 ) -> DataFrame:
     """Each cohort patient's k-means cluster, and their squared distance from its mean.
 
-    Many patients share one vector of conditions, so the distinct vectors are clustered, weighted
-    by their patients. If there are no more of them than clusters, each is its own.
+    A patient is a sparse vector of 1 or 0 per diagnosis list. Many share one, so the distinct
+    vectors are clustered, weighted by their patients. If there are no more of them than clusters,
+    each is its own.
     """
-    cohort = materialize(_condition_vectors(open_tables(spark, data), study))
-    points = materialize(cohort.groupBy("vector").count())
-    few = sorted(point["vector"] for point in points.limit(clusters + 1).collect())
-    if len(few) <= clusters:
-        centres = F.array([constant_vector(vector) for vector in few or [[]]])
-        number = F.array_position(centres, F.col("vector")) - 1
-        assigned = cohort.withColumn("cluster_id", number.cast("int"))
+    tables = open_tables(spark, data)
+    numbers = number_values(tables[DIAGNOSIS_LISTS], "list_name", "list_no")
+    cohort = materialize(_conditions(tables, study, numbers))
+    points = materialize(cohort.groupBy("conditions").count())
+    if points.count() <= clusters:
+        own = number_values(points, "conditions", "cluster_id")
+        assigned, distance = small_table_join(cohort, own, "conditions"), F.lit(0.0)
     else:
-        model = _best_k_means(points, clusters)
-        centres = F.array([constant_vector(centre) for centre in model.clusterCenters()])
-        assigned = model.transform(_with_features(cohort))
-    distance = squared_distance("vector", F.get(centres, "cluster_id"))
+        features = sparse_vector(_entries(), numbers.count())
+        model = _best_k_means(points.withColumn("features", features), clusters)
+        assigned = model.transform(cohort.withColumn("features", features))
+        distance = F.get(F.array(*map(_squared_distance, model.clusterCenters())), "cluster_id")
     return assigned.select("patient_id", "cluster_id", distance.alias("distance"))

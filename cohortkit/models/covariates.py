@@ -12,19 +12,20 @@ from cohortkit.sources.tables import Tables
 DEMOGRAPHIC_TERMS = ("age", "female", "esrd")
 
 
-def arms_with_demographics(tables: Tables, study: Study) -> DataFrame:
+def arms_with_demographics(
+    tables: Tables, study: Study, cohort: DataFrame | None = None
+) -> DataFrame:
     """The cohort patients whose latest beneficiary row has a possible birth date.
 
     ``age`` is in decades above 75 on the index date. ``female`` and ``esrd`` are 1 or 0, and 0
-    when unknown.
+    when unknown. The columns of a given ``cohort`` are kept.
     """
+    arms = study.arms(tables, cohort)
     return (
-        with_latest_demographics(study.arms(tables), to_people(tables[BENEFICIARY]))
+        with_latest_demographics(arms, to_people(tables[BENEFICIARY]))
         .where("birth_date <= index_date")
         .select(
-            "patient_id",
-            "index_date",
-            "exposed",
+            *arms.columns,
             "death_date",
             ((completed_years("birth_date", "index_date") - 75) / 10).alias("age"),
             F.expr("double(sex <=> '2') AS female"),

@@ -5,21 +5,22 @@ every drug product and drug list, seen in the baseline is a candidate covariate.
 ranked by the bias that they could cause, and the top ones enter a propensity model along with
 demographics and the intensity of care. Patients are then compared under overlap weights (Li,
 Morgan and Zaslavsky, 2018), which stay between 0 and 1 however extreme the scores are.
+
+Each outcome is studied among the patients still free of it, and so has covariates, weights and a
+balance check of its own.
 """
 
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.analyses.baseline import standardized_difference
-from cohortkit.analyses.outcomes import CARDIOVASCULAR_OUTCOMES, with_outcomes
+from cohortkit.analyses.outcomes import CARDIOVASCULAR_OUTCOMES, cohort_with_onsets
 from cohortkit.functions.codes import category
 from cohortkit.models.covariates import DEMOGRAPHIC_TERMS, arms_with_demographics
-from cohortkit.models.logistic import fit_logistic
+from cohortkit.models.logistic import fit_sparse_logistic
 from cohortkit.operators.code_lists import with_drug_lists
 from cohortkit.operators.events import coded_records, explode_codes, union_all
 from cohortkit.operators.joins import join_patients, lookup_join, small_table_join
@@ -32,13 +33,12 @@ from cohortkit.sources.workspace import materialize
 
 DEATH = "death"
 _ALWAYS_ADJUSTED = (*DEMOGRAPHIC_TERMS, "age * age", "log1p(coalesce(distinct_terms, 0))")
-_MIN_PATIENTS_PER_TERM = 10
 
 
-def _subjects(tables: Tables, study: Study) -> DataFrame:
+def _subjects(tables: Tables, study: Study, outcomes: Sequence[str]) -> DataFrame:
     """The patients who are still observed at the ``landmark``, the end of their window."""
     return (
-        arms_with_demographics(tables, study)
+        arms_with_demographics(tables, study, cohort_with_onsets(tables, study, outcomes))
         .withColumn("landmark", study.followup.end())
         .withColumn("observed_until", F.least("death_date", F.lit(study.data_end)))
         .where("observed_until > landmark")
@@ -56,15 +56,17 @@ def _histories(subjects: DataFrame, tables: Tables, study: Study) -> DataFrame:
     return codes.select("patient_id", F.explode(terms).alias("term")).dropna().distinct()
 
 
-def _time_at_risk(subjects: DataFrame, tables: Tables, outcomes: Sequence[str]) -> DataFrame:
-    """Per patient and outcome that they are free of at the landmark: ``days`` and ``event``."""
-    deaths = subjects.selectExpr("*", f"'{DEATH}' AS outcome", "death_date AS outcome_date")
+def _time_at_risk(subjects: DataFrame, outcome: str) -> DataFrame:
+    """The patients who are free of the outcome at the landmark, with ``days`` and ``event``."""
+    death = f"struct('{DEATH}' AS outcome, death_date AS outcome_date)"
     return (
-        union_all([with_outcomes(subjects, tables, outcomes), deaths])
+        subjects.selectExpr("*", f"inline(onsets || array({death}))")
+        .where(F.col("outcome") == outcome)
         .selectExpr(
             "patient_id",
             "exposed",
             "outcome",
+            *DEMOGRAPHIC_TERMS,
             "datediff(least(outcome_date, observed_until), landmark) AS days",
             "int(coalesce(outcome_date <= observed_until, false)) AS event",
         )
@@ -72,12 +74,14 @@ def _time_at_risk(subjects: DataFrame, tables: Tables, outcomes: Sequence[str])
     )
 
 
-def _choose_terms(histories: DataFrame, at_risk: DataFrame, limit: int) -> list[str]:
-    """The candidates that could most bias the risk of having any outcome.
+def _choose_terms(
+    histories: DataFrame, at_risk: DataFrame, limit: int, min_patients: int
+) -> list[str]:
+    """The candidates that could most bias the risk of the outcome.
 
     The bias is by Bross's formula; half a patient added to each count keeps it finite.
     """
-    patients = at_risk.groupBy("patient_id", "exposed").agg(F.expr("max(event) = 1 AS ill"))
+    patients = at_risk.selectExpr("patient_id", "exposed", "event = 1 AS ill")
     counts = ("count(*) AS n", "count_if(exposed) AS n_exposed", "count_if(ill) AS n_ill")
     total, total_exposed, total_ill = patients.selectExpr(*counts).first()
     n, n_exposed, n_ill = F.col("n"), F.col("n_exposed"), F.col("n_ill")
@@ -90,43 +94,82 @@ def _choose_terms(histories: DataFrame, at_risk: DataFrame, limit: int) -> list[
         lookup_join(histories, patients, "patient_id")
         .groupBy("term")
         .agg(*map(F.expr, counts))
-        .where(F.least(n, total - n) >= _MIN_PATIENTS_PER_TERM)
+        .where(F.least(n, total - n) >= min_patients)
         .orderBy(F.abs(F.log(bias)).desc(), "term")
     )
     return [row["term"] for row in ranked.limit(limit).collect()]
 
 
-def _with_features(subjects: DataFrame, histories: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """Each patient's ``features``: those always adjusted for, then 1 or 0 for each term."""
-    numbers = literal_table(subjects.sparkSession, enumerate(terms), "term_no int, term string")
+def _weigh(at_risk: DataFrame, histories: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Add the chosen ``terms`` that each patient has, and the overlap ``weight`` they lead to."""
+    fixed = len(_ALWAYS_ADJUSTED)
+    numbers = literal_table(at_risk.sparkSession, enumerate(terms, fixed), "index int, term string")
     held = (
         small_table_join(histories, numbers, "term", "left")
         .groupBy("patient_id")
-        .agg(F.collect_list("term_no").alias("held"), F.count("*").alias("distinct_terms"))
+        .agg(
+            F.expr("collect_list(term) FILTER (WHERE index IS NOT NULL) AS terms"),
+            F.expr("sort_array(collect_list(index)) AS indices"),
+            F.expr("count(*) AS distinct_terms"),
+        )
     )
-    flag = "(_, term_no) -> IF(array_contains(held, term_no), 1D, 0D)"
-    flags = f"transform(array_repeat(0, {len(terms)}), {flag})"
-    return join_patients(subjects, held, "left").selectExpr(
-        "patient_id", "exposed", f"array({', '.join(_ALWAYS_ADJUSTED)}) || {flags} AS features"
+    always = (f"struct({n} AS index, double({x}) AS value)" for n, x in enumerate(_ALWAYS_ADJUSTED))
+    flags = "transform(coalesce(indices, array()), n -> struct(n AS index, 1D AS value))"
+    patients = materialize(
+        join_patients(at_risk, held, "left").selectExpr(
+            *at_risk.columns,
+            "coalesce(terms, array()) AS terms",
+            f"array({', '.join(always)}) || {flags} AS features",
+        )
     )
+    score = fit_sparse_logistic(patients, fixed + len(terms), "exposed").probability()
+    # The overlap weight is a patient's probability of being in the arm that they are not in.
+    weight = F.when(F.col("exposed"), 1 - score).otherwise(score)
+    return patients.withColumns({"weight": weight, "covariates": F.lit(len(terms))}).drop("features")
 
 
-def _worst_imbalance(weighted: DataFrame) -> Column:
-    """The largest standardized difference between the weighted arms in any chosen term."""
-    mean = Summarizer.mean(array_to_vector(F.col("features")), F.col("weight"))
+def weighted_patients(
+    tables: Tables,
+    study: Study = DIABETES_STUDY,
+    outcomes: Sequence[str] = CARDIOVASCULAR_OUTCOMES,
+    covariates: int = 300,
+    min_patients: int = 10,
+) -> DataFrame:
+    """Per outcome and patient free of it: ``exposed, days, event, terms`` and ``weight``.
+
+    Up to ``covariates`` terms are chosen for each outcome, among those that ``min_patients`` of
+    its patients have and as many lack.
+    """
+    subjects = materialize(_subjects(tables, study, outcomes))
+    histories = materialize(_histories(subjects, tables, study))
+
+    def weigh(outcome: str) -> DataFrame:
+        at_risk = _time_at_risk(subjects, outcome)
+        terms = _choose_terms(histories, at_risk, covariates, min_patients)
+        return _weigh(at_risk, histories, terms)
+
+    per_outcome = run_together(tables.spark, weigh, dict.fromkeys([*outcomes, DEATH]))
+    return materialize(union_all(per_outcome))
+
+
+def _balance(weighted: DataFrame) -> DataFrame:
+    """Per outcome, its ``covariates`` and their largest standardized difference between the arms."""
+    treated, controls = (F.expr(f"sum(IF(exposed = {arm}, weight, 0))") for arm in (True, False))
+    totals = weighted.groupBy("outcome", "covariates").agg(
+        treated.alias("all_treated"), controls.alias("all_controls")
+    )
+    holders = (
+        weighted.withColumn("term", F.explode("terms"))
+        .groupBy("outcome", "term")
+        .agg(treated.alias("treated"), controls.alias("controls"))
+    )
     difference = standardized_difference(
-        F.expr("max(mean) FILTER (WHERE exposed)"), F.expr("max(mean) FILTER (WHERE NOT exposed)")
+        F.try_divide("treated", "all_treated"), F.try_divide("controls", "all_controls")
     )
     return (
-        weighted.where("weight > 0")
-        .groupBy("exposed")
-        .agg(vector_to_array(mean).alias("means"))
-        .selectExpr("exposed", "posexplode(means) AS (feature_no, mean)")
-        .where(F.col("feature_no") >= len(_ALWAYS_ADJUSTED))
-        .groupBy("feature_no")
-        .agg(F.abs(difference).alias("difference"))
-        .agg(F.max("difference"))
-        .scalar()
+        totals.join(holders, "outcome", "left")
+        .groupBy("outcome", "covariates")
+        .agg(F.max(F.abs(difference)).alias("worst_imbalance"))
     )
 
 
@@ -184,29 +227,17 @@ def adjusted_drug_effect(
     outcomes: Sequence[str] = CARDIOVASCULAR_OUTCOMES,
     covariates: int = 300,
     confidence: float = 0.95,
+    min_patients: int = 10,
 ) -> DataFrame:
     """Rate ratios of each outcome and of death, exposed against unexposed, crude and adjusted.
 
     Time runs from the end of the follow-up window, among the patients who are free of the outcome
-    by then. ``covariates`` says how many were chosen, and ``worst_imbalance`` how far the
-    weighted arms still differ in any of them. The interval takes the weights as known, which
-    makes it somewhat wide; it is null if an arm has no event.
+    by then; see :func:`weighted_patients`. ``covariates`` says how many were chosen for the
+    outcome, and ``worst_imbalance`` how far its weighted arms still differ in any of them. The
+    interval takes the weights as known, which makes it somewhat wide; it is null if an arm has no
+    event.
     """
-    tables = open_tables(spark, data)
-    subjects = materialize(_subjects(tables, study))
-    histories, at_risk = run_together(
-        spark,
-        materialize,
-        [_histories(subjects, tables, study), _time_at_risk(subjects, tables, outcomes)],
-    )
-    terms = _choose_terms(histories, at_risk, covariates)
-    patients = materialize(_with_features(subjects, histories, terms))
-    score = fit_logistic(patients, [*_ALWAYS_ADJUSTED, *terms], "exposed").probability()
-    # The overlap weight is a patient's probability of being in the arm that they are not in.
-    weighted = patients.withColumn("weight", F.when(F.col("exposed"), 1 - score).otherwise(score))
-
-    rates = _rates(join_patients(at_risk, weighted.select("patient_id", "weight")))
+    weighted = weighted_patients(open_tables(spark, data), study, outcomes, covariates, min_patients)
     names = literal_table(spark, zip([*outcomes, DEATH]), "outcome string")
-    return _rate_ratios(union_all([rates, names]), confidence).withColumns(
-        {"covariates": F.lit(len(terms)), "worst_imbalance": _worst_imbalance(weighted)}
-    )
+    ratios = _rate_ratios(union_all([_rates(weighted), names]), confidence)
+    return ratios.join(_balance(weighted), "outcome", "left").fillna({"covariates": 0})

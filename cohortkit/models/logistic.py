@@ -10,16 +10,19 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.vectors import constant_vector, dot_product
+from cohortkit.functions.vectors import (
+    constant_vector,
+    dot_product,
+    sparse_dot_product,
+    sparse_vector,
+)
 from cohortkit.models.newton import Likelihood, maximise, symmetric
 from cohortkit.sources.literals import literal_table
 from cohortkit.sources.store import StoredTable
 
-_MAX_NEWTON_FEATURES = 8
 _SCHEMA = "intercept double, names array<string>, slopes array<double>"
 
 
@@ -67,6 +70,14 @@ def _likelihood(rows: DataFrame, beta: np.ndarray) -> Likelihood:
     return Likelihood(value, np.array(gradient), symmetric(information, len(beta)))
 
 
+def _log_odds(rows: DataFrame) -> tuple[int, float]:
+    """The number of rows, and the log odds of their ``label``; infinite if all labels agree."""
+    size, positives = rows.selectExpr("count(*)", "count_if(label = 1)").first()
+    if 0 < positives < size:
+        return size, math.log(positives / (size - positives))
+    return size, 0.0 if size == 0 else math.inf if positives else -math.inf
+
+
 def fit_logistic(
     rows: DataFrame, names: Sequence[str], label: str, penalty: float = 1.0
 ) -> LogisticModel:
@@ -75,24 +86,48 @@ def fit_logistic(
     ``names`` are those of the ``features``, which are used unscaled. If all labels agree, the
     model is certain of that label; without rows it says one half. ``rows`` is read several times.
 
-    Newton's method reaches full precision in about five passes, but a pass grows with the square
-    of the number of features. Wider models are left to MLlib's L-BFGS.
+    This is Newton's method. It reaches full precision in about five passes or raises, but a pass
+    grows with the square of the number of features; see :func:`fit_sparse_logistic` for many.
     """
     names, flat = list(names), [0.0] * len(names)
     rows = rows.selectExpr("features", f"double({label}) AS label")
-    size, positives = rows.selectExpr("count(*)", "count_if(label = 1)").first()
-    if size == 0:
-        return LogisticModel(0.0, names, flat)
-    if positives in (0, size):
-        return LogisticModel(math.inf if positives else -math.inf, names, flat)
+    size, log_odds = _log_odds(rows)
+    if size == 0 or math.isinf(log_odds):
+        return LogisticModel(log_odds, names, flat)
+    start, penalties = np.array([log_odds, *flat]), np.array([0.0] + [penalty] * len(names))
+    intercept, *slopes = maximise(partial(_likelihood, rows), start, penalties).tolist()
+    return LogisticModel(intercept, names, slopes)
+
+
+@dataclass(frozen=True)
+class SparseLogisticModel:
+    """An intercept, and a slope for each ``index`` that the entries of ``features`` may have."""
+
+    intercept: float
+    slopes: list[float]
+
+    def probability(self) -> Column:
+        """The probability that a row's label is true."""
+        log_odds = sparse_dot_product("features", constant_vector(self.slopes)) + self.intercept
+        return 1 / (1 + F.exp(-log_odds))
 
-    if len(names) <= _MAX_NEWTON_FEATURES:
-        start = np.array([math.log(positives / (size - positives)), *flat])
-        penalties = np.array([0.0] + [penalty] * len(names))
-        intercept, *slopes = maximise(partial(_likelihood, rows), start, penalties).tolist()
-        return LogisticModel(intercept, names, slopes)
 
+def fit_sparse_logistic(
+    rows: DataFrame, width: int, label: str, penalty: float = 1.0, max_iterations: int = 1000
+) -> SparseLogisticModel:
+    """The model of :func:`fit_logistic` for ``width`` features, by MLlib's L-BFGS.
+
+    ``features`` lists a row's ``index`` and ``value`` entries in order of index, and the others
+    are zero. A fit that has not converged after ``max_iterations`` raises.
+    """
+    vector = sparse_vector(F.col("features"), width).alias("features")
+    rows = rows.select(vector, F.col(label).cast("double").alias("label"))
+    size, log_odds = _log_odds(rows)
+    if size == 0 or math.isinf(log_odds):
+        return SparseLogisticModel(log_odds, [0.0] * width)
     # MLlib minimises the mean loss, so the penalty on the summed loss is divided by the size.
-    estimator = LogisticRegression(regParam=penalty / size, standardization=False, maxIter=500)
-    fitted = estimator.fit(rows.withColumn("features", array_to_vector(F.col("features"))))
-    return LogisticModel(fitted.intercept, names, fitted.coefficients.toArray().tolist())
+    estimator = LogisticRegression(regParam=penalty / size, standardization=False, tol=1e-8)
+    fitted = estimator.setMaxIter(max_iterations).fit(rows)
+    if fitted.summary.totalIterations >= max_iterations:
+        raise ArithmeticError(f"The model did not converge in {max_iterations} iterations")
+    return SparseLogisticModel(fitted.intercept, fitted.coefficients.toArray().tolist())

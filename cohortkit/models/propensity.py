@@ -7,8 +7,7 @@ from cohortkit.functions.codes import names_of
 from cohortkit.models.covariates import DEMOGRAPHIC_TERMS, arms_with_demographics
 from cohortkit.models.logistic import fit_logistic
 from cohortkit.operators.code_lists import named, with_prefix_matches
-from cohortkit.operators.events import claim_events, slot_events, union_all
-from cohortkit.operators.joins import join_patients
+from cohortkit.operators.events import slot_events
 from cohortkit.operators.matching import match_within_caliper
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.sources.layouts import DIAGNOSIS_LISTS
@@ -21,21 +20,20 @@ FEATURES = (*DEMOGRAPHIC_TERMS, "log_claim_days", "has_indication")
 def propensity_features(tables: Tables, study: Study, indication: str) -> DataFrame:
     """The cohort with ``exposed`` and the :data:`FEATURES`, all from before the index date."""
     prefixes = named(tables[DIAGNOSIS_LISTS], [indication])
-    claims = union_all([claim_events(tables), with_prefix_matches(slot_events(tables), prefixes)])
-    calendars = (
-        study.near_period(claims, -study.baseline_days, -1)
-        .groupBy("patient_id")
-        .agg(
-            F.expr("collect_set(event_date) AS claim_days"),
-            F.expr("collect_set(event_date) FILTER (WHERE list_name IS NOT NULL) AS indicated"),
-        )
+    slots = study.near_period(slot_events(tables, every_claim=True), -study.baseline_days, 0)
+    calendars = study.cohort_with(
+        with_prefix_matches(slots, prefixes, "left").where(
+            F.expr("slot_no = 0 OR list_name IS NOT NULL") | study.diagnosis.matches_slot()
+        ),
+        F.expr("collect_set(event_date) AS claim_days"),
+        F.expr("collect_set(event_date) FILTER (WHERE list_name IS NOT NULL) AS indicated"),
     )
 
     def count_in_baseline(days: str) -> str:
         test = f"datediff(index_date, day) BETWEEN 1 AND {study.baseline_days:d}"
         return f"coalesce(array_size(filter({days}, day -> {test})), 0)"
 
-    return join_patients(arms_with_demographics(tables, study), calendars, "left").selectExpr(
+    return arms_with_demographics(tables, study, calendars).selectExpr(
         "patient_id",
         "exposed",
         *DEMOGRAPHIC_TERMS,

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.codes import any_starts_with
-from cohortkit.functions.quoting import literal
-from cohortkit.models.logistic import LogisticModel, fit_logistic
-from cohortkit.operators.code_lists import list_names, with_drug_lists
+from cohortkit.models.logistic import (
+    LogisticModel,
+    SparseLogisticModel,
+    fit_logistic,
+    fit_sparse_logistic,
+)
+from cohortkit.operators.code_lists import with_drug_lists
 from cohortkit.operators.cohorts import patients
 from cohortkit.operators.events import all_events, fill_events, in_period
-from cohortkit.operators.joins import join_patients
+from cohortkit.operators.joins import join_patients, small_table_join
+from cohortkit.operators.ranking import number_values
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.session import run_together
 from cohortkit.sources.layouts import DRUG_LISTS, EVENT_TABLES, INPATIENT, PRESCRIPTION
@@ -81,12 +86,20 @@ def case_finding_scores(
     """
     tables = open_tables(spark, data)
     lists = tables[DRUG_LISTS]
-    kinds = ["true", *(f"list_name = {literal(name)}" for name in list_names(lists))]
-    usage = (
+    numbers = number_values(lists, "list_name", "list_no")
+    all_days = "log1p(size(array_distinct(flatten(collect_list(days)))))"
+    on_list = "IF(list_no IS NULL, NULL, struct(list_no + 1 AS index, log1p(size(days)) AS value))"
+    features = f"array(struct(0 AS index, {all_days} AS value)) || sort_array(collect_list({on_list}))"
+    days = (
         with_drug_lists(in_period(fill_events(tables), study.period), lists, "left")
+        .groupBy("patient_id", "list_name")
+        .agg(F.collect_set("event_date").alias("days"))
+        .where("patient_id IS NOT NULL AND size(days) > 0")
+    )
+    usage = (
+        small_table_join(days, numbers, "list_name", "left")
         .groupBy("patient_id")
-        .agg(F.expr(f"{_log_days(kinds)} AS features"))
-        .where("patient_id IS NOT NULL AND features[0] > 0")
+        .agg(F.expr(features).alias("features"))
     )
     cases = patients(study.qualifying_claims(tables)).withColumn("diagnosed", F.lit(True))
     labelled = materialize(
@@ -95,8 +108,10 @@ def case_finding_scores(
         .withColumn("fold", F.pmod(F.xxhash64("patient_id"), F.lit(folds)).cast("int"))
     )
 
-    def fit_without(fold: int) -> LogisticModel:
-        return fit_logistic(labelled.where(F.col("fold") != fold), kinds, "diagnosed")
+    width = 1 + numbers.count()
+
+    def fit_without(fold: int) -> SparseLogisticModel:
+        return fit_sparse_logistic(labelled.where(F.col("fold") != fold), width, "diagnosed")
 
     models = run_together(spark, fit_without, range(folds))
     score = F.get(F.array([model.probability() for model in models]), "fold")

@@ -8,18 +8,9 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.joins import small_table_join
 
-_MAX_LISTS = 1000
 _MAX_INLINED_PREFIXES = 1000
 
 
-def list_names(lists: DataFrame) -> list[str]:
-    """The sorted names of the lists, for models that give each list a feature of its own."""
-    names = lists.select("list_name").distinct().limit(_MAX_LISTS + 1).collect()
-    if len(names) > _MAX_LISTS:
-        raise ValueError(f"More than {_MAX_LISTS} lists are too many to be features")
-    return sorted(name for (name,) in names)
-
-
 def named(lists: DataFrame, names: Sequence[str]) -> DataFrame:
     """The lines of the lists with the given names. An unknown name is an empty list."""
     return lists.where(F.col("list_name").isin(list(names)))

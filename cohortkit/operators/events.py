@@ -51,6 +51,10 @@ class DiagnosisRule:
         """The rule as a predicate on a single code."""
         return any_starts_with([column], self.prefixes)
 
+    def matches_slot(self) -> Column:
+        """The rule as a predicate on a slot event."""
+        return self.matches_code("code") & ~F.col("slot").isin(list(self.skipped_slots))
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
@@ -145,17 +149,25 @@ def explode_codes(events: DataFrame) -> DataFrame:
     return events.withColumn("code", F.explode("codes")).where("code IS NOT NULL").drop("codes")
 
 
-def unpivot_slots(table: DataFrame, layout: EventLayout, slots: Sequence[str]) -> DataFrame:
-    """One event per row and filled slot, with ``slot_no`` (from 0), ``slot`` and ``code``."""
+def unpivot_slots(
+    table: DataFrame, layout: EventLayout, slots: Sequence[str], every_claim: bool = False
+) -> DataFrame:
+    """One event per row and filled slot, with ``slot_no`` (from 0), ``slot`` and ``code``.
+
+    With ``every_claim`` the first slot comes even if it is empty, so that no claim goes missing.
+    """
     events = to_events(table, layout, values_of(slots).alias("codes"))
-    filled = events.selectExpr("* EXCEPT (codes)", "posexplode(codes) AS (slot_no, code)")
-    return filled.where("code IS NOT NULL").withColumn("slot", F.get(names_of(slots), "slot_no"))
+    split = events.selectExpr("* EXCEPT (codes)", "posexplode(codes) AS (slot_no, code)")
+    filled = split.where("code IS NOT NULL OR slot_no = 0" if every_claim else "code IS NOT NULL")
+    return filled.withColumn("slot", F.get(names_of(slots), "slot_no"))
 
 
-def slot_events(tables: Tables, skipped_slots: Sequence[str] = ()) -> DataFrame:
-    """One event per filled slot of any claim."""
+def slot_events(
+    tables: Tables, skipped_slots: Sequence[str] = (), every_claim: bool = False
+) -> DataFrame:
+    """One event per filled slot of any claim; see :func:`unpivot_slots`."""
     return union_all(
-        unpivot_slots(tables[layout], layout, layout.slots_except(skipped_slots))
+        unpivot_slots(tables[layout], layout, layout.slots_except(skipped_slots), every_claim)
         for layout in CLAIM_TABLES
     )
 

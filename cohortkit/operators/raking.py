@@ -1,54 +1,46 @@
 """Raking: weights that make a sample's margins match a population's (Deming and Stephan, 1940)."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.operators.joins import lookup_join
-from cohortkit.sources.literals import literal_table
+from cohortkit.functions.vectors import constant_vector
+from cohortkit.operators.joins import small_table_join
+from cohortkit.operators.ranking import number_values
 from cohortkit.sources.workspace import materialize
 
+# Once a whole sweep changes no factor by more than rounding does, further sweeps would only repeat it.
+_SETTLED = 1e-13
 
-def _rake_small(cells: list, margins: Sequence[str], sweeps: int) -> list[float]:
-    sampled = np.array([cell["sampled"] for cell in cells], dtype=float)
-    population = np.array([cell["population"] for cell in cells], dtype=float)
-    levels = [
-        np.unique(np.array([cell[margin] for cell in cells], dtype=object), return_inverse=True)[1]
-        for margin in margins
-    ]
-    weight = np.ones(len(cells))
-    for level in levels * sweeps:
-        target = np.bincount(level, population)[level]
-        reached = np.bincount(level, sampled * weight)[level]
-        weight *= np.divide(target, reached, out=np.ones_like(weight), where=reached > 0)
-    return weight.tolist()
-
-
-def _rake_large(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
-    weighted = cells.withColumn("weight", F.lit(1.0))
-    factor = F.expr("coalesce(try_divide(sum(population), sum(sampled * weight)), 1) AS factor")
-    for margin in list(margins) * sweeps:
-        weighted = materialize(weighted)
-        weighted = lookup_join(weighted, weighted.groupBy(margin).agg(factor), margin).select(
-            *cells.columns, F.expr("weight * factor AS weight")
-        )
-    return weighted
-
-
-def rake(
-    cells: DataFrame, margins: Sequence[str], sweeps: int, small_table: int = 100_000
-) -> DataFrame:
+
+def rake(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
     """Add ``weight`` to a contingency table with the counts ``sampled`` and ``population``.
 
     Each sweep scales the weights to fit the ``margins`` in turn, skipping values that nobody in
-    the sample has. A contingency table's size depends on the code sets, not on the number of
-    people. Up to ``small_table`` cells it is solved in memory; beyond that, by Spark.
+    the sample has. A weight is thus a product of one factor per margin. The cells are written
+    once, and each step is one aggregation over them that updates one margin's factors.
     """
-    rows = cells.limit(small_table + 1).collect()
-    if len(rows) > small_table:
-        return _rake_large(cells, margins, sweeps)
-    rows.sort()
-    weighted = [(*row, weight) for row, weight in zip(rows, _rake_small(rows, margins, sweeps))]
-    return literal_table(cells.sparkSession, weighted, f"{cells.schema.toDDL()}, weight double")
+    numbered = table = materialize(cells)
+    factors = {}
+    for margin in margins:
+        levels = number_values(table, margin, f"{margin}_no")
+        factors[f"{margin}_no"] = np.ones(levels.count())
+        numbered = small_table_join(numbered, levels, margin)
+    numbered = materialize(numbered)
+
+    def weight() -> Column:
+        return math.prod(F.get(constant_vector(values), level) for level, values in factors.items())
+
+    for _ in range(sweeps):
+        change = 0.0
+        for level, values in factors.items():
+            scale = F.try_divide(F.sum("population"), F.sum(F.col("sampled") * weight()))
+            for number, by in numbered.groupBy(level).agg(F.coalesce(scale, F.lit(1.0))).collect():
+                values[number] *= by
+                change = max(change, abs(by - 1))
+        if change < _SETTLED:
+            break
+    return numbered.select(*cells.columns, weight().alias("weight"))

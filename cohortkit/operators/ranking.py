@@ -38,3 +38,10 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     return placed.join(stretches, [*group, "_stretch"]).select(
         *rows.columns, F.expr("_at + _shift AS row_no"), "group_size"
     )
+
+
+def number_values(rows: DataFrame, column: str, number: str) -> DataFrame:
+    """A table of a column's distinct values, each with its ``number`` from 0 in sorted order."""
+    values = rows.select(column, F.lit(0).alias("_all")).distinct()
+    numbered = number_rows(values, ["_all"], [column])
+    return materialize(numbered.select(column, F.expr("int(row_no - 1)").alias(number)))

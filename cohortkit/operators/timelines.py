@@ -6,7 +6,7 @@ calendar's worth of rows per patient, however many records the patient has.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators.events import dated, union_all
@@ -44,6 +44,25 @@ def merge_spans(
     )
 
 
+def span_list() -> Column:
+    """The aggregate that gathers merged spans. They do not overlap, so the calendar bounds them."""
+    return F.collect_list(F.struct("first_day", "last_day"))
+
+
+def overlaps(spans: str, since: str, until: str) -> Column:
+    """For each span of a :func:`span_list` that touches a range of days, the days that they share."""
+
+    def shared(span: Column) -> Column:
+        return F.datediff(F.least(span["last_day"], until), F.greatest(span["first_day"], since)) + 1
+
+    return F.filter(F.transform(spans, shared), lambda days: days > 0)
+
+
+def days_within(spans: str, since: str, until: str) -> Column:
+    """How many days of a range, both ends included, a :func:`span_list` covers; 0 if it is null."""
+    return F.zeroifnull(F.aggregate(overlaps(spans, since, until), F.lit(0), lambda a, b: a + b))
+
+
 def nearest_days(events: DataFrame, landmarks: DataFrame) -> DataFrame:
     """An as-of join in both directions between each patient's event days and landmark days.
 

@@ -105,10 +105,23 @@ class Study:
         """The diagnosed patients who can be followed up: those with an id and an index date."""
         return self.diagnosed(tables).where("patient_id IS NOT NULL AND index_date IS NOT NULL")
 
-    def arms(self, tables: Tables) -> DataFrame:
-        """The cohort with whether each patient is ``exposed``."""
-        arms = with_exposure(self.cohort(tables), self.reachable_fills(tables), self.followup)
-        return arms.drop("fill_days")
+    def index_date_of_slots(self) -> Column:
+        """The aggregate that finds the ``index_date`` among slot events of any date."""
+        qualifies = self.diagnosis.matches_slot() & F.col("raw_date").startswith(self.period)
+        return F.min(F.when(qualifies, F.col("event_date"))).alias("index_date")
+
+    def cohort_with(self, slots: DataFrame, *aggregates: Column) -> DataFrame:
+        """The cohort and further aggregates of each patient's slot events, from the same scan."""
+        return (
+            slots.groupBy("patient_id")
+            .agg(self.index_date_of_slots(), *aggregates)
+            .where("patient_id IS NOT NULL AND index_date IS NOT NULL")
+        )
+
+    def arms(self, tables: Tables, cohort: DataFrame | None = None) -> DataFrame:
+        """The cohort, or the given form of it, with whether each patient is ``exposed``."""
+        cohort = self.cohort(tables) if cohort is None else cohort
+        return with_exposure(cohort, self.reachable_fills(tables), self.followup).drop("fill_days")
 
     def last_step(self) -> Column:
         """The step that a row's ``index_date``, ``fill_days`` and ``birth_date`` lead to."""

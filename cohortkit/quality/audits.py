@@ -4,15 +4,38 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators.demographics import to_people
-from cohortkit.operators.events import all_events, union_all, written_between
+from cohortkit.operators.events import all_events, to_events, union_all, written_between
 from cohortkit.operators.joins import lookup_join
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.sources.layouts import BENEFICIARY, DEMOGRAPHIC_COLUMNS, EVENT_TABLES, PATIENT
-from cohortkit.sources.tables import Data, open_tables
+from cohortkit.sources.tables import Data, Tables, open_tables
+from cohortkit.sources.workspace import materialize
 
 LATE_AFTER_DAYS = 90
 
 
+def _arrivals(tables: Tables) -> DataFrame:
+    """Per distinct claim or fill and day of delivery: its ``copies``, and whether it ``is_first``.
+
+    Rows are told apart by patient, date and a 128-bit digest, so their text is never shuffled.
+    """
+
+    def digests(columns: list[str]) -> list:
+        # A hash passes over nulls, so their places go in with the values.
+        values = [F.isnull(name) for name in columns] + columns
+        return [F.xxhash64(F.lit(half), *values).alias(f"digest_{half}") for half in (0, 1)]
+
+    kind = ["digest_0", "digest_1", "source", "patient_id", "event_date"]
+    rows = union_all(to_events(tables[t], t, *digests(t.text_columns)) for t in EVENT_TABLES)
+    first_day = F.min("load_date").over(Window.partitionBy(*kind))
+    return (
+        rows.groupBy(*kind, "load_date")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("is_first", F.col("load_date") == first_day)
+        .drop("digest_0", "digest_1")
+    )
+
+
 def event_audit(
     spark: SparkSession, data: Data, late_after_days: int = LATE_AFTER_DAYS
 ) -> DataFrame:
@@ -37,40 +60,36 @@ def event_audit(
         "future_date": "event_date > load_date",
         "late": f"datediff(load_date, event_date) > {late_after_days:d}",
     }
-    counts = (
-        lookup_join(all_events(tables), deaths, "patient_id", "left", spread_by=["load_date"])
+    arrivals = materialize(_arrivals(tables))
+    return (
+        lookup_join(arrivals, deaths, "patient_id", "left", spread_by=["load_date"])
         .groupBy("source", month)
         .agg(
-            F.expr("count(*) AS row_count"),
-            *(F.expr(f"count_if({test}) AS {name}") for name, test in faults.items()),
+            F.expr("sum(copies) AS row_count"),
+            F.expr("sum(copies) - count_if(is_first) AS repeated"),
+            *(F.expr(f"sum(IF({test}, copies, 0)) AS {name}") for name, test in faults.items()),
         )
     )
-    originals = union_all(
-        tables[layout]
-        .groupBy(*layout.text_columns)
-        .agg(F.min("load_date").alias("load_date"))
-        .select(F.lit(layout.name).alias("source"), month)
-        for layout in EVENT_TABLES
-    )
-    key = ["source", "load_month"]
-    return counts.join(originals.groupBy(*key).count(), key, "left").selectExpr(
-        *key, "row_count", "row_count - coalesce(count, 0) AS repeated", *faults
-    )
 
 
 def delivery_lag(spark: SparkSession, data: Data, study: Study = DIABETES_STUDY) -> DataFrame:
     """How complete each source is by the months from service to delivery.
 
-    ``share_so_far`` says how long to wait after a period before its counts can be trusted.
+    ``share_so_far`` says how long to wait after a period before its counts can be trusted. A
+    record counts once, when it first arrives: resends and corrections add nothing to completeness.
+    It is known by its number and date, or without a number by its patient, amount and date.
     Records dated outside the days that the data covers, or after their delivery, are faults
     rather than delays, and are left to :func:`event_audit`.
     """
     day = F.col("event_date")
     lag = F.months_between(F.trunc("load_date", "month"), F.trunc(day, "month")).cast("int")
+    unnumbered = [F.when(F.isnull("record_id"), F.col(name)) for name in ("patient_id", "paid")]
     by_source = Window.partitionBy("source")
     so_far = F.sum("records").over(by_source.orderBy("lag_months"))
     return (
         written_between(all_events(open_tables(spark, data)), study.data_start, study.data_end)
+        .groupBy("source", "event_date", "record_id", *unnumbered)
+        .agg(F.min("load_date").alias("load_date"))
         .where(day <= F.col("load_date"))
         .groupBy("source", lag.alias("lag_months"))
         .agg(F.count("*").alias("records"))

@@ -1,16 +1,18 @@
 """Loads, merges and their quarantines. The faulty records are made up for the tests."""
 
 import json
+import re
 from decimal import Decimal
 
 import pytest
 
-from cohortkit import Tables
+from cohortkit import DIABETES_STUDY, Tables
 from cohortkit.ingest import loads
 from cohortkit.ingest.current_claims import CurrentClaims, claims_upsert
-from cohortkit.ingest.deliveries import parse_deliveries, parsed_lines_table
+from cohortkit.ingest.deliveries import parse_deliveries, parse_lines, parsed_lines_table
 from cohortkit.ingest.diagnoses import diagnosis_events, search_diagnoses
-from cohortkit.sources.layouts import BENEFICIARY
+from cohortkit.ingest.patient_ids import RepairedTables, repair_patient_ids
+from cohortkit.sources.layouts import BENEFICIARY, CARRIER
 from tests.building import DRUG, claim, day, delivered_file, drug, fill, person
 from tests.comparing import fetch, in_order, rows_of
 
@@ -124,3 +126,37 @@ def test_stored_diagnoses_are_searched_by_year_and_prefix(spark, sample_data, tm
         WHERE year(event_date) = 2009 AND left(code, 3) IN ('410', 'V45')""",
     )
     assert rows_of(found) == in_order(expected) != []
+
+
+def test_a_header_that_many_files_share_is_not_broadcast_once_for_each(spark, capsys):
+    header = "'DESYNPUF_ID,CLM_FROM_DT' || repeat(',ICD9_DGNS_CD_1', 28) AS line_text"
+    lines = spark.range(600_000).selectExpr("string(id) AS file_name", "0L AS line_no", header)
+    parse_lines(lines, DIABETES_STUDY).explain("formatted")
+    moved = re.findall(r"Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert moved and not any("file_name#" in columns and "header#" in columns for columns in moved)
+
+
+def test_ids_are_repaired_only_where_one_patient_fits_and_no_row_is_lost(spark, tables_of, tmp_path):
+    known, twin, other = "0123456789ABCDEF", "0123456789ABCDEE", "AAAABBBBCCCCDDDD"
+    expected = {
+        twin: (twin, "valid"),
+        " 0123-4567-89ab-cdef": (known, "cleaned"),
+        other.lower(): (other, "cleaned"),
+        known[1:]: (known, "near"),
+        other[:-1]: (other, "near"),
+        other + "0": (other, "near"),
+        "O" + known[1:]: (known, "near"),
+        known[:-1]: (None, "ambiguous"),
+        other[:-2]: (None, "unresolved"),
+        "": (None, "unresolved"),
+    }
+    data = tables_of(person(known), *(claim(name, "20090101") for name in [*expected, None]))
+    folder = f"{tmp_path}/repaired"
+    crosswalk = repair_patient_ids(spark, data, folder).where(f"raw_id != '{known}'")
+    assert rows_of(crosswalk) == in_order(
+        (raw, patient, status, 1, patient == known) for raw, (patient, status) in expected.items()
+    )
+    repaired = RepairedTables(spark, folder)
+    linked, quarantined = (rows_of(part(CARRIER)) for part in (repaired.linked, repaired.quarantine))
+    assert [row[0] for row in linked] == sorted(p for p, _ in expected.values() if p)
+    assert [row[0] for row in quarantined] == ["", known[:-1], other[:-2], None]

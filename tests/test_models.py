@@ -8,8 +8,8 @@ import pytest
 
 from cohortkit import Tables
 from cohortkit.models.clusters import patient_clusters
-from cohortkit.models.effects import adjusted_drug_effect
-from cohortkit.models.logistic import LogisticModel, fit_logistic
+from cohortkit.models.effects import adjusted_drug_effect, weighted_patients
+from cohortkit.models.logistic import LogisticModel, fit_logistic, fit_sparse_logistic
 from cohortkit.models.propensity import propensity_scores
 from cohortkit.models.risk import admission_risk, case_finding_scores
 from cohortkit.models.survival import mortality_hazard_ratios
@@ -52,14 +52,29 @@ def test_propensity_scores_equal_those_of_newtons_method(spark, data):
 def test_both_solvers_fit_the_same_model_even_if_the_labels_can_be_separated(spark):
     rng = random.Random(0)
     points = [[rng.gauss(0, 5), float(rng.random() < 0.1), 1.0] for _ in range(200)]
-
-    def fit(padding):
-        rows = [(point + [0.0] * padding, point[0] > 3) for point in points]
-        table = literal_table(spark, rows, "features array<double>, high boolean")
-        model = fit_logistic(table, [f"x{i}" for i in range(3 + padding)], "high")
-        return [model.intercept, *model.slopes[:3]]
-
-    assert fit(padding=20) == pytest.approx(fit(padding=0), abs=1e-3)
+    rows = [(point, point[0] > 3) for point in points]
+    table = literal_table(spark, rows, "features array<double>, high boolean")
+    entries = "transform(features, (value, index) -> struct(index, value)) AS features"
+    dense = fit_logistic(table, ["x", "y", "z"], "high")
+    sparse = fit_sparse_logistic(table.selectExpr(entries, "high"), 23, "high")
+    assert sparse.intercept == pytest.approx(dense.intercept, abs=1e-4)
+    assert sparse.slopes == pytest.approx(dense.slopes + [0.0] * 20, abs=1e-4)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_sparse_logistic(table.selectExpr(entries, "high"), 3, "high", max_iterations=2)
+
+
+def test_scores_and_clusters_take_any_number_of_lists(spark, tables_of):
+    rng = random.Random(0)
+    codes = [f"9{number:04d}" for number in range(1001)]
+    rows = [row for code in codes for row in (drug(code, f"d{code}"), condition(f"c{code}", code))]
+    for number, name in enumerate(map(str, range(120))):
+        rows += [fill(name, "20090601", code) for code in (codes[-1 - number % 2], rng.choice(codes))]
+        if number % 2:
+            rows += [claim(name, "20090101", code) for code in ("250", codes[-1 - number % 7])]
+    data = tables_of(*rows)
+    _, diagnosed, scores = zip(*rows_of(case_finding_scores(spark, data)))
+    assert area_under_curve(scores, diagnosed) == 1
+    assert {cluster for _, cluster, _ in rows_of(patient_clusters(spark, data))} == set(range(5))
 
 
 @pytest.mark.parametrize(("fills", "score"), [([], 0.0), ([fill("A", "20090601")], 1.0)])
@@ -224,3 +239,17 @@ def test_effects_count_deaths_from_the_end_of_the_exposure_window(spark, data):
         assert found["ci_low"] < found["rate_ratio"] < found["ci_high"]
     else:
         assert found["ci_low"] is found["ci_high"] is None
+
+
+def test_each_outcomes_balance_is_that_of_its_own_patients(spark, sample_data):
+    patients = weighted_patients(Tables.from_parquet(spark, sample_data)).toPandas()
+    expected = {}
+    for outcome, own in patients.groupby("outcome"):
+        terms = sorted({term for some in own["terms"] for term in some})
+        has = np.array([[term in set(some) for term in terms] for some in own["terms"]], float)
+        arms = (own["exposed"].to_numpy(), ~own["exposed"].to_numpy())
+        p, q = (np.average(has[arm], axis=0, weights=own["weight"][arm]) for arm in arms)
+        expected[outcome] = np.abs((p - q) / np.sqrt((p * (1 - p) + q * (1 - q)) / 2)).max()
+    found = adjusted_drug_effect(spark, sample_data).select("outcome", "worst_imbalance")
+    assert dict(found.collect()) == pytest.approx(expected, rel=1e-4)
+    assert len(set(expected.values())) == 4

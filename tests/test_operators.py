@@ -1,6 +1,7 @@
 """The operators that replace a costly join or window, against brute force."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, product
 
@@ -101,9 +102,18 @@ def test_frequent_itemsets_equal_counting_every_subset(spark, max_size):
     )
 
 
-def test_raking_gives_the_same_weights_in_memory_and_on_spark(spark):
-    cells = [("m", "x", 3, 10), ("m", "y", 1, 9), ("f", "x", 2, 30), ("f", "z", 0, 4)]
+def test_one_raking_sweep_fits_the_margins_in_turn_and_skips_unsampled_values(spark):
+    cells = [("f", "x", 2, 30), ("f", "z", 0, 4), ("m", "x", 3, 11), ("m", "y", 1, 9)]
     table = literal_table(spark, cells, "a string, b string, sampled bigint, population bigint")
-    small, large = (rows_of(rake(table, ["a", "b"], 2, limit)) for limit in (4, 3))
-    assert [row[:-1] for row in small] == [row[:-1] for row in large] == sorted(cells)
-    assert [row[-1] for row in small] == pytest.approx([row[-1] for row in large])
+    raked = rows_of(rake(table, ["a", "b"], sweeps=1))
+    # Fitting the first margin gives weights of 17 and 5, by which x weighs 49 instead of 41.
+    assert [row[:-1] for row in raked] == cells
+    assert [row[-1] for row in raked] == pytest.approx([17 * 41 / 49, 17, 5 * 41 / 49, 9])
+
+
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, tmp_path, capsys):
+    headers = spark.range(600_000).selectExpr("string(id % 3001) AS key", "repeat('x', 450) AS text")
+    headers.write.parquet(str(tmp_path / "headers"))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 5 << 20
+    lookup_join(skewed_rows(spark), spark.read.parquet(str(tmp_path / "headers")), "key").explain()
+    assert not re.search(r"BroadcastHashJoin.*BuildRight", capsys.readouterr().out)

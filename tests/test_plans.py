@@ -4,9 +4,10 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cohortkit.catalog import JOBS
-from cohortkit.sources.layouts import PATIENT_TABLES
+from cohortkit.sources.layouts import CLAIM_TABLES, PATIENT_TABLES
 
 ONE_PASS_JOBS = [
     "attrition_funnel",
@@ -22,6 +23,7 @@ ONE_PASS_JOBS = [
     "study_overlap",
     "count_patients",
     "time_to_first_fill",
+    "outcome_rates",
 ]
 
 
@@ -46,6 +48,23 @@ def test_each_large_table_is_scanned_once_and_joined_by_key(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|ExistingRDD", plan)
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["event_audit", "propensity_scores", "condition_prevalence", "patient_clusters", "approx_heavy_keys"],
+)
+def test_the_claims_are_scanned_once_over_all_of_a_jobs_passes(plan_of, monkeypatch, name):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    scans = Counter(re.findall(r"Location: .*/(\w+)\.parquet", plan_of(name)))
+    assert [scans[layout.name] for layout in CLAIM_TABLES] == [1] * len(CLAIM_TABLES)
+    assert scans["prescription"] <= 1
+
+
 def test_the_study_filters_and_prunes_at_the_scan(plan_of):
     plan = plan_of("attrition_funnel")
     carrier, prescription = scan_of(plan, "carrier"), scan_of(plan, "prescription")
