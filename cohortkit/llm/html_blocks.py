@@ -49,6 +49,7 @@ class _Element:
     tag: str = "page"
     parent: "_Element | None" = None
     marks: frozenset[str] = frozenset()
+    depth: int = 0
     furniture_depth: int = 0
     is_hidden: bool = False
     is_embedded: bool = False
@@ -56,6 +57,9 @@ class _Element:
     first_block: int = 0
     end_block: float = float("inf")
 
+    def holds(self, block_number: int) -> bool:
+        return self.first_block <= block_number < self.end_block
+
 
 class Block(NamedTuple):
     """A run of text between block-level tags, with its white space collapsed."""
@@ -67,7 +71,8 @@ class Block(NamedTuple):
     @property
     def container(self) -> _Element:
         """The element that holds this block and its siblings."""
-        return self.element.parent or self.element
+        has_more = self.element.end_block - self.element.first_block > 1
+        return self.element if has_more else self.element.parent
 
 
 class _BlockParser(HTMLParser):
@@ -117,6 +122,7 @@ class _BlockParser(HTMLParser):
             tag,
             self._block_element(),
             outer.marks if marks <= outer.marks else outer.marks | marks,
+            depth=self._block_element().depth + 1,
             furniture_depth=outer.furniture_depth + ("furniture" in marks),
             is_embedded=outer.is_embedded or tag in _UNSEEN,
             is_hidden=outer.is_hidden or hides or tag in _UNSEEN,
@@ -152,6 +158,8 @@ class _BlockParser(HTMLParser):
             self.rawdata = ""
         super().close()
         self._end_block()
+        for element in self._open[1:]:
+            element.end_block = len(self.blocks)
 
 
 def _marks(tag: str, attributes: dict[str, str]) -> set[str]:
@@ -168,7 +176,7 @@ def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks in page order. One ``<br>`` is a space, and two in a row end a block."""
     parser = _BlockParser()
     # Python refuses to read a number of thousands of digits; any such reference is out of range.
-    parser.feed(re.sub(r"&#[0-9]{100,};?", "�", html))
+    parser.feed(re.sub(r"&#[0-9]{100,};?", "\ufffd", html))
     parser.close()
     return parser.blocks
 
@@ -197,9 +205,11 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     lineage = [core := _core(blocks, title)]
     while lineage[-1].parent and len(lineage) < _MAX_KINSHIP:
         lineage.append(lineage[-1].parent)
+    # An article seldom reaches beyond the smallest element that holds its core and its title.
+    scope = next((up for up in lineage if up.holds(title)), None)
 
     def features(number: int, block: Block) -> list[str]:
-        holders = [up for up in lineage if up.first_block <= number < up.end_block]
+        holders = [up for up in lineage if up.holds(number)]
         kin = f"kin{len(lineage) - len(holders)}"
         own = block.element.marks - core.marks - {"furniture"}
         if block.element.furniture_depth > (holders[0].furniture_depth if holders else 0):
@@ -215,6 +225,9 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
         )
         return [
             place,
+            f"in_scope={scope and scope.holds(number)}",
+            f"{kin}:in_scope={scope and scope.holds(number)}",
+            f"{kin}:nesting={max(-2, min(block.container.depth - core.depth, 2))}",
             f"{kin}:shared={holders[0].tag if holders else None}",
             f"{kin}:shared_content={bool(holders) and 'content' in holders[0].marks}",
             *(f"own={mark}" for mark in sorted(own)),

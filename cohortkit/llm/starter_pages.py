@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.llm.html_blocks import CONTENT_WORDS
 from cohortkit.sources.literals import literal_table
 
+# Ways to write a paragraph besides a single element.
+_PARAGRAPH_FORMS = {"broken": "%s<br><br>", "wrapped": "<div><p>%s</p></div>"}
+
 
 class _Page:
     """One page, marked up with semantic tags, with telling class names, or with neither."""
@@ -87,8 +90,9 @@ class _Page:
 
     def _comments(self) -> str:
         def comment() -> str:
-            tag = self._random.choice(["div", "li", "article" if self._style == "semantic" else "div"])
-            return f"<{tag}><div>{self._link(2)}</div><p>{self._prose()}</p></{tag}>"
+            tag = "article" if self._style == "semantic" else self._random.choice(["div", "li"])
+            author = self._random.choice([self._link(2), self._words(1, 4), ""])
+            return f"<{tag}>{self._line(author)} {self._line(self._prose())}</{tag}>"
 
         inside = self._maybe(0.7, self._heading) + self._some(1, 6, comment)
         return self._region("div", "comments discussion", inside + self._maybe(0.4, self._form))
@@ -102,7 +106,7 @@ class _Page:
         words = text.split(" ")
         linked = self._random.randint(1, len(words)) * 2 // 3 if self._random.random() < 0.2 else 0
         link = f'<a href="/">{" ".join(words[:linked])}</a>'
-        return f"<{tag}>{link} {' '.join(words[linked:])}</{tag}>"
+        return _PARAGRAPH_FORMS.get(tag, f"<{tag}>%s</{tag}>") % " ".join([link, *words[linked:]])
 
     def _passage(self, paragraph: str) -> str:
         def short(tag: str) -> str:
@@ -130,7 +134,7 @@ class _Page:
         title = self._maybe(0.85, lambda: self._kept("h1", self._words(1, 12)))
         if title and self._random.random() < 0.25:
             title = self._region("header", "entry-header", title)
-        paragraph = self._random.choice(["p", "p", "p", "div"])
+        paragraph = self._random.choices(["p", "div", *_PARAGRAPH_FORMS], [6, 2, 1, 1])[0]
 
         def passages() -> str:
             opening = self._kept(paragraph, self._prose())

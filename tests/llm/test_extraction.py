@@ -21,15 +21,17 @@ BODY = f"<p>{FIRST}<h2>What next</h2><ul><li>Boats<li>Ferry</ul><p>{SECOND}</p><
 ARTICLE = f"Harbour & town\n{FIRST}\nWhat next\nBoats\nFerry\n{SECOND}\nGood."
 TITLE = "<h1>Harbour &amp; town</h1>"
 LAYOUTS = [
-    f"""<header><h1>The Gazette</h1><nav>{MENU}</nav></header><main><article><header>{TITLE}</header>
-    {BODY}<footer>Filed under news</footer></article><section id="comments"><h3>Comments</h3>
+    f"""<header><h1>The Gazette</h1><nav>{MENU}</nav></header>
+    <main><article><header>{TITLE}</header>{BODY}<footer>Filed under news</footer></article>
+    <section id="comments"><h3>Comments</h3>
     {f"<article><p>{CHATTER}</p></article>" * 9}</section></main><aside><p>{CHATTER}</aside>""",
     f"""<form><div class="page with-sidebar"><div id="cookieNotice">We use cookies here.</div>
     <div class="top-menu">{MENU}</div><div class="post">{TITLE}<div class="post-body">
     {BODY.replace("<h2>", f'<div class="ad-slot">{CHATTER}</div><h2>')}</div></div>
     <div class="foot">&copy; The Gazette</div></div></form>""",
-    f"""<div class="a1">{MENU}</div><div class="b2"><div class="c3">{TITLE}{BODY}</div><div class="d4">
-    <h3>More</h3><ul><li><a href="/1">{CHATTER}</a></ul></div></div><div>&copy; 2020 Gazette</div>""",
+    f"""<div class="a1">{MENU}</div><div class="b2"><div class="c3">{TITLE}{BODY}</div>
+    <div class="d4"><h3>More</h3><ul><li><a href="/1">{CHATTER}</a></ul></div></div>
+    <div>&copy; 2020 Gazette</div>""",
     f"<table><tr><td>{MENU}<td>{TITLE}{BODY}<tr><td>&copy; The Gazette</table>",
 ]
 
@@ -40,7 +42,9 @@ def model(spark):
 
 
 def extracted(spark, model, pages):
-    table = literal_table(spark, [(None, html, "old") for html in pages], "url string, html string, text string")
+    table = literal_table(
+        spark, [(None, html, "old") for html in pages], "url string, html string, text string"
+    )
     return [row["text"] for row in extract_main_text(with_clashing_columns(table), model).collect()]
 
 
@@ -50,9 +54,12 @@ def extracted(spark, model, pages):
         ("<p>a <b>b</b>c\n\t&nbsp;d<p>&lt;e&gt; &#233;&eacute", ["a bc d", "<e> éé"]),
         ("<p><b>a<br>b<br> <br>c<p>d</b></i>e", ["a b", "c", "de"]),
         ('<title>t</title><script>"</p><p>x"</script><style>p{}</style><!-- <p>c -->a', ["a"]),
-        ('<div>a<span hidden>b</span><p style="display: none">c</p><p>d</p>e</div>', ["a", "d", "e"]),
+        (
+            '<div>a<span hidden>b</span><p style="display: none">c</p><p>d</p>e</div>',
+            ["a", "d", "e"],
+        ),
         ("<p hidden>a<p>b<svg><text>c</text></svg>d", ["bd"]),
-        (f'<![odd]><p>a &#{"9" * 5000}; <a href="cut', ["a �"]),
+        (f'<![odd]><p>a &#{"9" * 5000}; <a href="cut', ["a \ufffd"]),
         ("<div>" * 20_000 + "<i>" * 20_000 + "deep", ["deep"]),
     ],
     ids=range(7),
@@ -68,7 +75,8 @@ def test_viterbi_finds_the_best_of_all_labellings():
         model = ChainModel(dict(zip("abc", rng.normal(size=3))), rng.normal(size=(2, 2, 2)))
         scores = {
             labels: sum(
-                model.transitions[link][before][label] + label * sum(model.weights.get(n, 0) for n in names)
+                model.transitions[link][before][label]
+                + label * sum(model.weights.get(n, 0) for n in names)
                 for names, link, before, label in zip(*chain, (0, *labels), labels)
             )
             for labels in product((0, 1), repeat=length)
@@ -79,7 +87,9 @@ def test_viterbi_finds_the_best_of_all_labellings():
 def test_training_learns_labels_that_only_the_neighbours_reveal():
     rng = random.Random(0)
     labels = [[number % 2] * rng.randint(1, 6) for number in range(60)]
-    chains = [Chain([[f"cue{some[0]}"]] + [["?"]] * (len(some) - 1), [1] * len(some)) for some in labels]
+    chains = [
+        Chain([[f"cue{some[0]}"]] + [["?"]] * (len(some) - 1), [1] * len(some)) for some in labels
+    ]
     model = fit_chains(chains, labels)
     assert list(map(model.decode, chains)) == labels
 
@@ -97,7 +107,9 @@ def test_held_out_pages_keep_their_main_lines(spark, model):
 def test_odd_and_long_pages_have_defined_results(spark, model):
     long = f"<nav>{MENU}</nav><article>{f'<p>{FIRST}' * 20_000}</article>"
     pages = [None, "", "<html></html>", f"<nav>{MENU}</nav>", FIRST, FIRST, long]
-    assert extracted(spark, model, pages) == ["", "", "", "", FIRST, FIRST, "\n".join([FIRST] * 20_000)]
+    assert extracted(spark, model, pages) == [
+        "", "", "", "", FIRST, FIRST, "\n".join([FIRST] * 20_000)
+    ]
     assert extracted(spark, model, []) == []
 
 
