@@ -51,7 +51,8 @@ def scan_in_blocks(
     """Apply ``scan`` to blocks of the patterns that are each small enough to broadcast.
 
     ``patterns`` has a ``pattern`` key and the ``index_bytes`` that each will take. Few patterns
-    make one block; more cost further passes over the corpus, but never a shuffle of it.
+    make one block; more cost further passes over the corpus, but never a shuffle of it. A single
+    pattern is never split, so the limit is at least twice the largest.
     """
 
     def block_of(blocks: int) -> Column:
@@ -62,8 +63,7 @@ def scan_in_blocks(
         return sizes.agg(F.max("bytes")).first()[0]
 
     total, largest = patterns.agg(F.sum("index_bytes"), F.max("index_bytes")).first()
-    if (largest or 0) > max_bytes:
-        raise ValueError(f"One pattern alone needs {largest} bytes of index, over {max_bytes}")
+    max_bytes = max(max_bytes, 2 * (largest or 0))
     blocks = max(1, math.ceil((total or 0) / max_bytes))
     while blocks > 1 and largest_block(blocks) > max_bytes:
         blocks = math.ceil(1.25 * blocks)

@@ -21,7 +21,9 @@ MIT_TEXT = max((template.text for template in TEMPLATES if template.license == "
 @pytest.mark.parametrize("width", [NARROW_WINDOW, WIDE_WINDOW])
 def test_the_assured_similarity_is_the_worst_over_all_alignments(width):
     def best(shingles, shift):
-        ours = [set(range(n, min(n + width, shingles))) for n in range(max(shingles - width, 0) + 1)]
+        ours = [
+            set(range(n, min(n + width, shingles))) for n in range(max(shingles - width, 0) + 1)
+        ]
         theirs = [set(range(n, n + width)) for n in range(-width - shift, shingles, width // 2)]
         return max(len(a & b) / len(a | b) for a in ours for b in theirs)
 
@@ -42,7 +44,9 @@ def test_every_template_is_found_at_every_alignment_and_no_other(spark, written_
         (number, f"{prose(rng, lead)}\n{template.text.upper()} {prose(rng, lead % 3 * 20)}")
         for number, (template, lead) in enumerate(planted)
     ]
-    expected = [(n, template.license, template.terms, 1.0) for n, (template, _) in enumerate(planted)]
+    expected = [
+        (n, template.license, template.terms, 1.0) for n, (template, _) in enumerate(planted)
+    ]
     assert rows_of(find_licenses(documents(spark, rows))) == in_order(expected)
     assert not re.search("Python|Arrow|Pandas|CartesianProduct|NestedLoop", "".join(written_plans))
 
@@ -73,10 +77,11 @@ def test_each_row_is_labelled_with_its_strictest_terms(spark):
 
 
 def test_templates_beyond_the_broadcast_limit_are_scanned_in_blocks(spark, written_plans):
-    templates = [Template(name, "reserved", f"owned by {name}") for name in ("north", "south")]
-    docs = documents(spark, [(1, "owned by north"), (2, "owned by south")])
-    found = find_licenses(docs, templates, ScanRule(broadcast_bytes=3000))
-    assert rows_of(found.select("doc_id", "license")) == [(1, "north"), (2, "south")]
+    owners = list(enumerate(["north", "south", "east"]))
+    templates = [Template(name, "reserved", f"owned by {name}") for _, name in owners]
+    docs = documents(spark, [(number, f"owned by {name}") for number, name in owners])
+    found = find_licenses(docs, templates, ScanRule(broadcast_bytes=1))
+    assert rows_of(found.select("doc_id", "license")) == owners
     assert len(written_plans) > 1
 
 
@@ -84,7 +89,9 @@ def test_an_empty_table_has_no_licences(spark):
     assert label_licenses(documents(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("template", [Template("x", "reserved", "the end"), Template("x", "?", "b c")])
+@pytest.mark.parametrize(
+    "template", [Template("x", "reserved", "the end"), Template("x", "?", "b c")]
+)
 def test_unusable_templates_are_refused(spark, template):
     with pytest.raises(ValueError):
         find_licenses(documents(spark, []), [template])
