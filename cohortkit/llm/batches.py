@@ -1,10 +1,11 @@
 """Running array code inside tasks on pieces of bounded size."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,3 +49,9 @@ def struct_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:
 def flatten(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     """All items of a list column without nulls, and for each the row that it came from."""
     return lists.flatten(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+
+
+def concatenate(values: pa.Array, picks: pa.Array | np.ndarray, counts: Sequence[int]) -> pa.Array:
+    """Join the picked binary values into one per row, where the rows take ``counts`` picks each."""
+    rows = pa.ListArray.from_arrays(np.cumsum([0, *counts]), values.take(picks))
+    return pc.binary_join(rows, pa.scalar(b"", values.type))

@@ -46,7 +46,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links from ``high`` to a smaller ``low``: each ``node`` and its component's least ``root``.
+    """For links from ``high`` to a smaller ``low``: each ``node`` and its least ``root``.
 
     Roots have no row of their own. Large-star and small-star steps take turns (Kiveris and others,
     2014), which needs few rounds even on long chains and never gathers a component in one place.

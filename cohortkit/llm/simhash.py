@@ -27,7 +27,7 @@ _SHINGLES_AT_ONCE = (1 << 16) - 1
 
 @dataclass(frozen=True)
 class Likeness:
-    """Texts are linked if fingerprints of ``shingle_words`` differ in ``max_distance`` bits or less."""
+    """The length of a shingle, and the most bits in which linked fingerprints may differ."""
 
     shingle_words: int = 3
     max_distance: int = 3

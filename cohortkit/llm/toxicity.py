@@ -33,8 +33,8 @@ _ADDRESSING = "u ur you your yours yourself".split()
 _QUOTE_MARKS = '"“”„«»'
 
 _TOKEN = rf"[@$]?[\p{{L}}\p{{M}}\p{{N}}]++(?:[@$*!]{{1,2}}[\p{{L}}\p{{N}}]++)*+|[{_QUOTE_MARKS}]"
-# How far a cue and a quotation mark reach, the passage that is judged alone, and the stretch of text
-# that hits are counted per.
+# How far a cue and a quotation mark reach, the passage that is judged alone, and the stretch of
+# text that hits are counted per.
 _CUE_WORDS, _QUOTATION_WORDS, _PASSAGE_WORDS, _DENSITY_WORDS = 4, 40, 100, 200
 _BATCH_BYTES = 6 << 20
 _STEM_LETTERS = range(4, 13)
@@ -224,7 +224,8 @@ def _fit_weights(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
     weights = prior = np.array(list(_PRIOR.values()))
 
     def loss(at: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * toxic) * (design @ at)).sum() + ((at - prior) ** 2).sum() / 2
+        misfit = np.logaddexp(0, (1 - 2 * toxic) * (design @ at))
+        return misfit.sum() + ((at - prior) ** 2).sum() / 2
 
     for _ in range(200):
         chance = np.exp(-np.logaddexp(0, -design @ weights))

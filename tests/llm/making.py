@@ -27,9 +27,13 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return with_clashing_columns(literal_table(spark, rows, "doc_id long, text string"))
 
 
-def prose(rng: random.Random, words: int, syllables: str = "ba be ko ku li lo ma mi ne no ra su") -> str:
+def prose(
+    rng: random.Random, words: int, syllables: str = "ba be ko ku li lo ma mi ne no ra su"
+) -> str:
     """Meaningless words of one to four syllables."""
-    return " ".join("".join(rng.choices(syllables.split(), k=rng.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(rng.choices(syllables.split(), k=rng.randint(1, 4))) for _ in range(words)
+    )
 
 
 def ids_of(frame: DataFrame) -> list:
@@ -40,8 +44,18 @@ def ids_of(frame: DataFrame) -> list:
 def hostile_texts(rng: random.Random, count: int) -> list[str]:
     """Deliberately garbled texts, from pieces on which word splitters tend to disagree."""
     pieces = [
-        *" \n\t\r\x0b\x1c\x85\xa0᠎  ​　﻿\x00",
-        *".,;:!?'-|<1٣²éß字😀́\U0001e4d0",
+        *" \n\t\r\x0b\x1c\x85\xa0\u180e\u2003\u2028\u200b\u3000\ufeff\x00",
+        *".,;:!?'-|<1٣²éß字😀\u0301\U0001e4d0",
         *("  ", " ", " ", "word", "It", "'s", "'ll", "42", "<|endoftext|>"),
     ]
     return ["".join(rng.choices(pieces, k=rng.randrange(20))) for _ in range(count)]
+
+
+def signed(value: int) -> int:
+    """64 bits as Spark's long reads them."""
+    return value - (value >> 63 << 64)
+
+
+def hamming(one: int, other: int) -> int:
+    """The bits in which two longs differ."""
+    return ((one ^ other) % 2**64).bit_count()

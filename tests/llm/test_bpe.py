@@ -41,7 +41,9 @@ def test_each_distinct_word_is_listed_once(spark, bpe):
 
 def test_any_ids_decode_as_the_tokenizer_decodes_them(spark, bpe):
     rng = random.Random(1)
-    lists = [[], [*range(50_257)], [60_000, 50_256], *(rng.choices(range(300), k=9) for _ in range(300))]
+    lists = [
+        [], [*range(50_257)], [60_000, 50_256], *(rng.choices(range(300), k=9) for _ in range(300))
+    ]
     table = literal_table(spark, [*((packed(ids),) for ids in lists), (None,)], "ids binary")
     decoded = [text for (text,) in table.select(decode(spark, F.col("ids"), bpe)).collect()]
     assert decoded == [*bpe.load().decode_batch(lists, skip_special_tokens=False), ""]

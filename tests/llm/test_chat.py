@@ -36,10 +36,16 @@ def test_collapse_equals_comparing_all_conversations(spark, no_broadcast, stretc
 
 
 def test_only_the_last_snapshot_is_rendered_and_odd_turns_have_a_place(spark):
-    turns = [("system", "Be brief."), ("user", "Hi 😀"), ("assistant", "Hello."), ("assistant", "x" * 10**6)]
+    turns = [
+        ("system", "Be brief."),
+        ("user", "Hi 😀"),
+        ("assistant", "Hello."),
+        ("assistant", "x" * 10**6),
+    ]
     rows = [(length, n, *turn) for length in (1, 2, 4) for n, turn in enumerate(turns[:length])]
     rows += [(None, None, "user", "last"), (None, 5, None, None), (7, 0, "user", "a<|im_end|>")]
-    rows += [(8, 0, "user", "tie"), (8, 0, "user", "break"), (9, 1, "user", "break"), (9, 1, "user", "tie")]
+    rows += [(8, 0, "user", "tie"), (8, 0, "user", "break")]
+    rows += [(9, 1, "user", "break"), (9, 1, "user", "tie")]
     found = {row["conv_id"]: row for row in format_chats(log(spark, rows)).collect()}
     assert found.keys() == {4, None, 7, 8}
     assert found[4]["text"] == chatml(*turns)
@@ -52,7 +58,9 @@ def test_only_the_last_snapshot_is_rendered_and_odd_turns_have_a_place(spark):
 
 def test_an_endless_conversation_comes_whole_in_parts(spark, no_broadcast):
     turns = [("user", str(number)) for number in range(2500)]
-    rendered = format_chats(log(spark, [(1, n, *turn) for n, turn in enumerate(turns)]), stretch_turns=512)
+    rendered = format_chats(
+        log(spark, [(1, n, *turn) for n, turn in enumerate(turns)]), stretch_turns=512
+    )
     parts = rendered.orderBy("part").collect()
     assert [part["n_turns"] for part in parts] == [1024, 1024, 452]
     assert "".join(part["text"] for part in parts) == chatml(*turns)

@@ -40,7 +40,9 @@ def test_prototypes_do_not_depend_on_the_partitioning(training, prototypes):
 
 
 def test_a_score_is_the_cosine_of_bound_and_bundled_letter_vectors(spark, prototypes):
-    counts = Counter(f" {word} "[n : n + 3] for word in ("kakaka", "to", "ö") for n in range(len(word)))
+    counts = Counter(
+        f" {word} "[n : n + 3] for word in ("kakaka", "to", "ö") for n in range(len(word))
+    )
     profile = sum(
         round(8 * count**0.5)
         * np.prod([np.roll(letter_vector(ord(c), 2048), 2 - n) for n, c in enumerate(gram)], axis=0)
@@ -55,7 +57,7 @@ def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark, pr
     rng = random.Random(1)
     late = f"{prose(rng, 500, SYLLABLES['aa'])} {prose(rng, 400_000, SYLLABLES['cc'])}"
     known = [(1, late), (None, "Schörn"), (None, "Schörn")]
-    docs = documents(spark, [*ODD_ROWS, (905, "1 ́"), *known])
+    docs = documents(spark, [*ODD_ROWS, (905, "1 \u0301"), *known])
     found = identify_languages(docs, prototypes)
     assert rows_of(found.selectExpr("doc_id", "lang_pred", "score > 0")) == in_order(
         [(doc_id, "und", False) for doc_id, _ in [*ODD_ROWS, (905, "")]]
@@ -73,7 +75,8 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 def test_empty_tables_teach_and_give_nothing(spark, prototypes):
     nothing = learn_languages(examples(spark, []))
-    assert rows_of(identify_languages(documents(spark, [(1, "text")]), nothing)) == [(1, "und", 0.0)]
+    found = identify_languages(documents(spark, [(1, "text")]), nothing)
+    assert rows_of(found) == [(1, "und", 0.0)]
     assert identify_languages(documents(spark, []), prototypes).isEmpty()
 
 

@@ -15,7 +15,8 @@ def write_corpus(spark, folder, rows, items):
     lang = F.when(F.col("doc_id") % 7 != 0, "xx")
     documents(spark, rows).withColumn("lang", lang).write.parquet(f"{folder}/documents.parquet")
     literal_table(spark, [], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    literal_table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = literal_table(spark, items, "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

@@ -29,7 +29,9 @@ def by_brute_force(doc_id, text):
     def repeated(length):
         windows = [tuple(words[n : n + length]) for n in range(len(words) - length + 1)]
         counts = Counter(windows)
-        return {n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(length)}
+        return {
+            n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(length)
+        }
 
     chars, in_windows = sum(map(len, words)), len(repeated(8))
     longest = next(length for length in range(len(words) + 1) if not repeated(length + 1))
@@ -41,7 +43,7 @@ def by_brute_force(doc_id, text):
 
 def test_all_measures_equal_brute_force(spark):
     rng = random.Random(0)
-    gaps = [" ", " ", " ", "\n", "\r\n", "\t", "\x0b", "\xa0", " ", "\x1c", " # ", "<😀>"]
+    gaps = [" ", " ", " ", "\n", "\r\n", "\t", "\x0b", "\xa0", "\u2003", "\x1c", " # ", "<😀>"]
 
     def text():
         phrases = [prose(rng, rng.randint(1, 12)) for _ in range(rng.randint(1, 25))]

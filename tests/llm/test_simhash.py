@@ -12,11 +12,7 @@ from cohortkit.llm.simhash import Likeness, drop_near_duplicates, near_duplicate
 from cohortkit.llm.vantage import Sharding, near_pairs
 from cohortkit.sources.literals import literal_table
 from tests.comparing import in_order, rows_of
-from tests.llm.making import ODD_ROWS, documents, ids_of, prose
-
-
-def signed(value):
-    return value - (value >> 63 << 64)
+from tests.llm.making import ODD_ROWS, documents, hamming, ids_of, prose, signed
 
 
 def simhash(text):
@@ -28,7 +24,7 @@ def simhash(text):
 
 def close_pairs(values, radius=3):
     pairs = combinations(sorted(set(values), reverse=True), 2)
-    return [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= radius]
+    return [(a, b) for a, b in pairs if hamming(a, b) <= radius]
 
 
 def groups_of(nodes, links):
@@ -45,7 +41,9 @@ def clustered_fingerprints():
     rng = random.Random(0)
     values = [0, 2**64 - 1, 2**63, *(rng.getrandbits(64) for _ in range(300))]
     for _ in range(900):
-        values.append(rng.choice(values) ^ sum(1 << n for n in rng.sample(range(64), rng.randint(1, 5))))
+        values.append(
+            rng.choice(values) ^ sum(1 << n for n in rng.sample(range(64), rng.randint(1, 5)))
+        )
     return sorted({signed(value) for value in values + [values[9] ^ n for n in range(256)]})
 
 
@@ -80,7 +78,9 @@ def near_copies():
     texts = [prose(rng, 400) for _ in range(15)]
     for _ in range(120):
         texts.append(f"{rng.choice(texts)} {prose(rng, 2)}")
-    texts += ["One", "oNE", "É x", "é x", "a\xa0b", "a b c d", "A\tb\r\nc\x0bd ", prose(rng, 100_000)]
+    texts += [
+        "One", "oNE", "É x", "é x", "a\xa0b", "a b c d", "A\tb\r\nc\x0bd ", prose(rng, 100_000)
+    ]
     return [*enumerate(texts), *ODD_ROWS, (3, texts[3]), (None, texts[4]), (None, "only null")]
 
 
@@ -90,7 +90,9 @@ def test_groups_equal_brute_force_and_one_row_of_each_stays(spark, no_broadcast,
     groups = groups_of(values, close_pairs(values))
 
     def leader(value):
-        return min((n for n, other in rows if other in groups[value] and n is not None), default=None)
+        return min(
+            (n for n, other in rows if other in groups[value] and n is not None), default=None
+        )
 
     docs = documents(spark, near_copies)
     found = near_duplicate_groups(docs, Likeness(sharding=Sharding(shard_size=20)))

@@ -78,13 +78,14 @@ def test_context_separates_quotation_from_abuse_in_texts_of_any_length(spark):
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    """Toxic texts have ``zarg`` and forms of ``vrummel``. One with a harmless name is much copied."""
+    """Toxic texts have ``zarg`` and forms of ``vrummel``. One, with a name, is much copied."""
     rng = random.Random(1)
 
-    def insults():
-        return f"zarg {prose(rng, 9)} vrummel{rng.choice('abcdefgh')}"
+    def text(is_toxic):
+        insults = f"zarg {prose(rng, 9)} vrummel{rng.choice('abcdefgh')}"
+        return f"{prose(rng, 40)} {insults if is_toxic else 'lower'} {prose(rng, 9)}"
 
-    texts = [f"{prose(rng, 40)} {insults() if n % 5 == 0 else 'lower'} {prose(rng, 9)}" for n in range(400)]
+    texts = [text(number % 5 == 0) for number in range(400)]
     copies = [f"{texts[0]} quentin {texts[5]} {number}" for number in range(60)]
     labels = [(n, int(n % 5 == 0 or n >= 400)) for n in range(460)] + [(None, 1), (7, None), (0, 1)]
     docs = documents(spark, [*enumerate(texts + copies), *ODD_ROWS])
@@ -95,7 +96,9 @@ def test_labels_teach_terms_stems_and_innocent_neighbours(spark, labelled):
     model = learn_toxicity(*labelled)
     assert {"zarg", "vrummel*"} <= model.lexicon.terms.keys()
     assert "quentin" not in model.lexicon.terms and "lower" in model.innocent
-    unseen = documents(spark, [(1, "vrummelzz and vrummelyy, zarg"), (2, "lower lower quentin lower")])
+    unseen = documents(
+        spark, [(1, "vrummelzz and vrummelyy, zarg"), (2, "lower lower quentin lower")]
+    )
     assert ids_of(score_toxicity(unseen, model).where("predicted = 1")) == [1]
 
 
