@@ -118,7 +118,7 @@ def outcome_rates(
 
 
 def _starts_around(starts: DataFrame, days: int) -> DataFrame:
-    """For each possible ``onset``, how many patients started within ``days`` before and after it."""
+    """For each ``onset`` day, how many patients started within ``days`` before and after it."""
     return (
         starts.groupBy("index_date")
         .count()

@@ -60,7 +60,7 @@ def patient_month_panel(
 
     Patients are observed from their index date until they die or the data ends. Of a month's
     observed days, the row counts those with a claim, in hospital, and covered by the study drug. It
-    also counts the listed conditions diagnosed before the month, and says if the patient died in it.
+    also counts the listed conditions diagnosed before the month, and says if they died in it.
 
     Everything is reduced to one row per patient first, and only then unfolded into months.
     """
@@ -76,7 +76,7 @@ def patient_month_panel(
         listed = spans.groupBy("patient_id").agg(span_list().alias(name))
         patients = join_patients(patients, listed, "left")
 
-    months = "sequence(trunc(index_date, 'month'), trunc(observed_until, 'month'), INTERVAL 1 MONTH)"
+    months = "sequence(trunc(index_date, 'MM'), trunc(observed_until, 'MM'), INTERVAL 1 MONTH)"
     panel = (
         patients.withColumn("observed_until", F.least("death_date", F.lit(study.data_end)))
         .where("observed_until >= index_date")

@@ -1,4 +1,4 @@
-"""Screening every drug against every diagnosis with self-controlled case series (Farrington, 1995)."""
+"""Screening drugs against diagnoses with self-controlled case series (Farrington, 1995)."""
 
 import math
 from statistics import NormalDist
@@ -20,8 +20,8 @@ from cohortkit.sources.layouts import BENEFICIARY, DRUG_LISTS
 from cohortkit.sources.tables import Data, Tables, open_tables
 from cohortkit.sources.workspace import materialize
 
-# A year's covered and uncovered days differ by a factor under e^6, which bounds how far the log rate
-# ratio lies from the log ratio of the counts. So many halvings of that range reach full precision.
+# A year's covered and uncovered days differ by a factor under e^6, which bounds how far the log
+# rate ratio lies from the log ratio of the counts. So many halvings reach full precision.
 _FIRST_STEP, _HALVINGS = 3.0, 46
 _QUADRATURE_POINTS = 64
 
@@ -31,13 +31,15 @@ def _diagnosis_days(tables: Tables, study: Study) -> DataFrame:
     slots = slot_events(tables, every_claim=True)
     return (
         dated(written_between(slots, study.data_start, study.data_end))
-        .groupBy("patient_id", F.year("event_date").alias("year"), category("code").alias("category"))
+        .groupBy(
+            "patient_id", F.year("event_date").alias("year"), category("code").alias("category")
+        )
         .agg(F.collect_set("event_date").alias("days"))
     )
 
 
 def _drug_days(tables: Tables, study: Study) -> DataFrame:
-    """Each patient's largest supply by list and day. Unlisted fills only say when one was ``seen``."""
+    """Each patient's largest supply by list and day. Unlisted fills count only as ``seen``."""
     day = F.col("event_date")
     return (
         with_drug_lists(dated(fill_events(tables)), tables[DRUG_LISTS], "left")
@@ -72,7 +74,7 @@ def _strata(tables: Tables, study: Study, diagnoses: DataFrame) -> DataFrame:
 
 
 def _events_by_odds(diagnoses: DataFrame, strata: DataFrame) -> DataFrame:
-    """Per list and category: its events on and off the drug, and all of them by their strata's odds.
+    """Per list and category: its events on and off the drug, and all by their strata's odds.
 
     Strata with equal odds are alike to the likelihood, and a year's days allow only so many values.
     """
@@ -102,7 +104,7 @@ def _over_strata(term) -> Column:
 
 
 def _log_rate_ratio() -> Column:
-    """Where the likelihood peaks: as many covered events are expected as were seen. By bisection."""
+    """Where the likelihood peaks: as many covered events are expected as seen. By bisection."""
 
     def narrow(guess: Column, step: Column) -> Column:
         expected = _over_strata(lambda odds: odds / (odds + F.exp(-guess)))
@@ -110,7 +112,9 @@ def _log_rate_ratio() -> Column:
 
     steps = constant_vector(_FIRST_STEP / 2**n for n in range(_HALVINGS))
     start = F.log(F.col("covered_events") / F.col("uncovered_events"))
-    return F.when(F.least("covered_events", "uncovered_events") > 0, F.aggregate(steps, start, narrow))
+    return F.when(
+        F.least("covered_events", "uncovered_events") > 0, F.aggregate(steps, start, narrow)
+    )
 
 
 def two_sided_p(z: Column) -> Column:
@@ -125,7 +129,8 @@ def _discovery_limit(tests: DataFrame, false_discovery_rate: float) -> Column:
     """The largest ``p_value`` that the Benjamini-Hochberg procedure accepts; null if none."""
     p_values = tests.select("p_value", F.lit(0).alias("family")).dropna()
     is_passing = F.col("p_value") <= F.expr("row_no / group_size") * false_discovery_rate
-    return number_rows(p_values, ["family"], ["p_value"]).where(is_passing).agg(F.max("p_value")).scalar()
+    ranked = number_rows(p_values, ["family"], ["p_value"])
+    return ranked.where(is_passing).agg(F.max("p_value")).scalar()
 
 
 def case_series_screen(

@@ -19,7 +19,7 @@ PATHWAY_LISTS = ("insulin", "lovastatin", "metformin", "other_statin", "sulfonyl
 
 
 def supply_spans(fills: DataFrame) -> DataFrame:
-    """Identified patients' fills with the ``first_day`` and ``last_day`` that their supply covers."""
+    """Identified patients' fills with the ``first_day`` and ``last_day`` of their supply."""
     return fills.where("patient_id IS NOT NULL").selectExpr(
         "*", "event_date AS first_day", "date_add(event_date, supply_days - 1) AS last_day"
     )

@@ -43,13 +43,15 @@ def crosswalk(tables: Tables) -> DataFrame:
     """Each ``raw_id`` of the patient tables, the ``patient_id`` that it stands for, and why.
 
     An id is ``valid`` as it is, or ``cleaned`` by keeping its letters and digits in upper case. If
-    that is not enough, it is ``near`` when one edit leads to exactly one well-formed id of the data,
+    that is not enough, it is ``near`` when one edit leads to exactly one known, well-formed id,
     ``ambiguous`` when to several, and else ``unresolved``. The edits of the few broken ids are
     listed and looked up, so ids are never compared in pairs.
     """
     ids = materialize(
         union_all(
-            tables[layout].selectExpr(f"{PATIENT} AS raw_id", f"{layout is BENEFICIARY} AS enrolled")
+            tables[layout].selectExpr(
+                f"{PATIENT} AS raw_id", f"{layout is BENEFICIARY} AS enrolled"
+            )
             for layout in PATIENT_TABLES
         )
         .where("raw_id IS NOT NULL")
@@ -76,7 +78,9 @@ def crosswalk(tables: Tables) -> DataFrame:
         F.col("guesses") == 1, F.col("guess")
     )
     resolved = materialize(
-        ids.join(neighbours, "raw_id", "left").withColumns({"status": status, "patient_id": repaired})
+        ids.join(neighbours, "raw_id", "left")
+        .withColumn("status", status)
+        .withColumn("patient_id", repaired)
     )
     enrolled = resolved.where("enrolled").selectExpr("patient_id AS enrolled_id").distinct()
     # Ids without a patient join by their own text, which matches nothing and is no hot key.
@@ -131,7 +135,7 @@ class RepairedTables:
 
 
 def repair_patient_ids(spark: SparkSession, data: Data, folder: str | None = None) -> DataFrame:
-    """Write the patient tables with repaired ids as :class:`RepairedTables`; return the crosswalk."""
+    """Write the patient tables as :class:`RepairedTables`, and return the crosswalk."""
     repaired = RepairedTables(spark, folder or new_folder(spark, "repaired-ids"))
     repaired.write(open_tables(spark, data))
     return repaired.crosswalk()

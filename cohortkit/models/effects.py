@@ -125,7 +125,8 @@ def _weigh(at_risk: DataFrame, histories: DataFrame, terms: Sequence[str]) -> Da
     score = fit_sparse_logistic(patients, fixed + len(terms), "exposed").probability()
     # The overlap weight is a patient's probability of being in the arm that they are not in.
     weight = F.when(F.col("exposed"), 1 - score).otherwise(score)
-    return patients.withColumns({"weight": weight, "covariates": F.lit(len(terms))}).drop("features")
+    weighted = patients.withColumns({"weight": weight, "covariates": F.lit(len(terms))})
+    return weighted.drop("features")
 
 
 def weighted_patients(
@@ -153,7 +154,7 @@ def weighted_patients(
 
 
 def _balance(weighted: DataFrame) -> DataFrame:
-    """Per outcome, its ``covariates`` and their largest standardized difference between the arms."""
+    """Per outcome, its ``covariates`` and the largest standardized difference in any."""
     treated, controls = (F.expr(f"sum(IF(exposed = {arm}, weight, 0))") for arm in (True, False))
     totals = weighted.groupBy("outcome", "covariates").agg(
         treated.alias("all_treated"), controls.alias("all_controls")
@@ -237,7 +238,9 @@ def adjusted_drug_effect(
     interval takes the weights as known, which makes it somewhat wide; it is null if an arm has no
     event.
     """
-    weighted = weighted_patients(open_tables(spark, data), study, outcomes, covariates, min_patients)
+    weighted = weighted_patients(
+        open_tables(spark, data), study, outcomes, covariates, min_patients
+    )
     names = literal_table(spark, zip([*outcomes, DEATH]), "outcome string")
     ratios = _rate_ratios(union_all([_rates(weighted), names]), confidence)
     return ratios.join(_balance(weighted), "outcome", "left").fillna({"covariates": 0})

@@ -89,7 +89,8 @@ def case_finding_scores(
     numbers = number_values(lists, "list_name", "list_no")
     all_days = "log1p(size(array_distinct(flatten(collect_list(days)))))"
     on_list = "IF(list_no IS NULL, NULL, struct(list_no + 1 AS index, log1p(size(days)) AS value))"
-    features = f"array(struct(0 AS index, {all_days} AS value)) || sort_array(collect_list({on_list}))"
+    in_all = f"struct(0 AS index, {all_days} AS value)"
+    features = f"array({in_all}) || sort_array(collect_list({on_list}))"
     days = (
         with_drug_lists(in_period(fill_events(tables), study.period), lists, "left")
         .groupBy("patient_id", "list_name")

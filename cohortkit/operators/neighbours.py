@@ -61,7 +61,9 @@ def candidate_pairs(seekers: DataFrame, candidates: DataFrame, orders: int = ORD
     return met.select("id", F.explode("handles").alias("handle")).distinct()
 
 
-def nearest_neighbours(seekers: DataFrame, candidates: DataFrame, orders: int = ORDERS) -> DataFrame:
+def nearest_neighbours(
+    seekers: DataFrame, candidates: DataFrame, orders: int = ORDERS
+) -> DataFrame:
     """A similar candidate for each seeker: ``id``, ``neighbour_id`` and exact ``similarity``.
 
     Both inputs have a unique ``id`` and an array of distinct ``items``, and are read several

@@ -12,7 +12,7 @@ from cohortkit.operators.joins import small_table_join
 from cohortkit.operators.ranking import number_values
 from cohortkit.sources.workspace import materialize
 
-# Once a whole sweep changes no factor by more than rounding does, further sweeps would only repeat it.
+# Once a sweep changes no factor by more than rounding does, further ones would only repeat it.
 _SETTLED = 1e-13
 
 

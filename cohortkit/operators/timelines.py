@@ -50,10 +50,11 @@ def span_list() -> Column:
 
 
 def overlaps(spans: str, since: str, until: str) -> Column:
-    """For each span of a :func:`span_list` that touches a range of days, the days that they share."""
+    """For each span of a :func:`span_list` that touches a range, the days that they share."""
 
     def shared(span: Column) -> Column:
-        return F.datediff(F.least(span["last_day"], until), F.greatest(span["first_day"], since)) + 1
+        first, last = F.greatest(span["first_day"], since), F.least(span["last_day"], until)
+        return F.datediff(last, first) + 1
 
     return F.filter(F.transform(spans, shared), lambda days: days > 0)
 

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 def input_paths(frame: DataFrame) -> list[str]:
     """The sorted paths of the files that a frame reads."""
-    return sorted(map(unquote, frame.inputFiles()))
+    # One text crosses over from the JVM far faster than a long list. A URI holds no space.
+    strings = getattr(frame.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    listing = strings.join(" ", frame._jdf.inputFiles())
+    return sorted(unquote(uri) for uri in listing.split(" ") if uri)
 
 
 def without_patterns(paths: Iterable[str]) -> list[str]:
@@ -55,7 +58,8 @@ class Files:
         """The names, in lower case, of the columns in a Parquet file's footer."""
         opener = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
         readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        reader = readers.open(opener.fromPath(self._path_class(path), self._conf))
+        options = getattr(self._jvm, "org.apache.parquet.HadoopReadOptions").builder(self._conf)
+        reader = readers.open(opener.fromPath(self._path_class(path), self._conf), options.build())
         try:
             schema = reader.getFileMetaData().getSchema().toString()
         finally:

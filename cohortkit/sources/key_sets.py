@@ -39,8 +39,9 @@ class KeySet:
 
     def __init__(self, keys: DataFrame):
         self.columns = keys.columns
-        self._might_match = None if is_small(keys) else _bloom_filter(keys)
-        side = keys.hint("broadcast") if self._might_match is None else keys.distinct().hint("merge")
+        are_few = is_small(keys)
+        self._might_match = None if are_few else _bloom_filter(keys)
+        side = keys.hint("broadcast") if are_few else keys.distinct().hint("merge")
         self._side = side.toDF(*(f"other_{name}" for name in self.columns))
 
     @classmethod

@@ -30,7 +30,9 @@ def _width(value: Column, kind: DataType) -> Column:
         case StructType():
             content = sum((_width(value[field.name], field.dataType) for field in kind), nothing)
         case ArrayType():
-            content = F.aggregate(value, nothing, lambda n, item: n + _width(item, kind.elementType))
+            content = F.aggregate(
+                value, nothing, lambda n, item: n + _width(item, kind.elementType)
+            )
         case MapType():
             content = _width(F.map_keys(value), ArrayType(kind.keyType))
             content += _width(F.map_values(value), ArrayType(kind.valueType))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import re
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -15,6 +16,7 @@ from cohortkit.sources.layouts import ALL_TABLES, CLAIM_TABLES, EVENT_TABLES, Ta
 from cohortkit.sources.literals import empty_table
 
 _CHECKED_FILES = 16
+_PARTITION_COLUMN = re.compile(r"/(\w+)=")
 
 
 class MissingColumnError(ValueError):
@@ -30,8 +32,8 @@ def read_parquet_table(spark: SparkSession, path: str, layout: TableLayout, **op
     table = spark.read.schema(layout.schema).options(**options).parquet(path)
     paths, files = input_paths(table), Files(spark)
     for file in dict.fromkeys([*paths[:: 1 + len(paths) // _CHECKED_FILES], *paths[-1:]]):
-        present = files.parquet_columns(file)
-        if missing := [name for name in layout.types if name not in present and f"/{name}=" not in file]:
+        present = files.parquet_columns(file) | set(_PARTITION_COLUMN.findall(file))
+        if missing := [name for name in layout.types if name not in present]:
             raise MissingColumnError(f"Table {layout.name} lacks {', '.join(missing)} in {file}")
     return table
 

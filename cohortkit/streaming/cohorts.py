@@ -111,7 +111,8 @@ class FunnelMonitor(PatientMonitor):
         # The counts go first, because they need the steps that are about to be replaced.
         counts = self._counts()
         if counts.read().where(F.col("batch_id") >= batch_id).isEmpty():
-            undone = count_steps(self._table.lookup(touched)).selectExpr("step", "-patients patients")
+            former = count_steps(self._table.lookup(touched))
+            undone = former.withColumn("patients", -F.col("patients"))
             terms = union_all([counts.read(), count_steps(placed), undone])
             totals = terms.groupBy("step").agg(F.sum("patients").alias("patients"))
             counts.write(totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")))

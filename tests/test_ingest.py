@@ -136,7 +136,9 @@ def test_a_header_that_many_files_share_is_not_broadcast_once_for_each(spark, ca
     assert moved and not any("file_name#" in columns and "header#" in columns for columns in moved)
 
 
-def test_ids_are_repaired_only_where_one_patient_fits_and_no_row_is_lost(spark, tables_of, tmp_path):
+def test_ids_are_repaired_only_where_one_patient_fits_and_no_row_is_lost(
+    spark, tables_of, tmp_path
+):
     known, twin, other = "0123456789ABCDEF", "0123456789ABCDEE", "AAAABBBBCCCCDDDD"
     expected = {
         twin: (twin, "valid"),
@@ -157,6 +159,8 @@ def test_ids_are_repaired_only_where_one_patient_fits_and_no_row_is_lost(spark,
         (raw, patient, status, 1, patient == known) for raw, (patient, status) in expected.items()
     )
     repaired = RepairedTables(spark, folder)
-    linked, quarantined = (rows_of(part(CARRIER)) for part in (repaired.linked, repaired.quarantine))
+    linked, quarantined = (
+        rows_of(part(CARRIER)) for part in (repaired.linked, repaired.quarantine)
+    )
     assert [row[0] for row in linked] == sorted(p for p, _ in expected.values() if p)
     assert [row[0] for row in quarantined] == ["", known[:-1], other[:-2], None]

@@ -141,7 +141,9 @@ def as_sets(spark, profiles):
     return literal_table(spark, rows, "id string, items array<string>")
 
 
-@pytest.mark.parametrize("data", ["tiny_sample", "sample", "large_sample", "awkward"], indirect=True)
+@pytest.mark.parametrize(
+    "data", ["tiny_sample", "sample", "large_sample", "awkward"], indirect=True
+)
 def test_nine_patients_in_ten_get_a_good_neighbour_at_every_size(spark, data):
     matches = rows_of(similar_patients(spark, data))
     assert share_of_good_neighbours(matches, *profiles_by_arm(data)) >= 0.9
@@ -152,7 +154,9 @@ def test_candidate_pairs_grow_about_as_fast_as_the_sets(spark):
     items, weights = list(map(str, range(200))), [1 / rank for rank in range(1, 201)]
 
     def pairs(size):
-        arms = ({f"{a}{n}": set(rng.choices(items, weights, k=12)) for n in range(size)} for a in "sc")
+        arms = (
+            {f"{a}{n}": set(rng.choices(items, weights, k=12)) for n in range(size)} for a in "sc"
+        )
         return candidate_pairs(*(as_sets(spark, arm) for arm in arms), orders=8).count()
 
     assert pairs(5000) < 25 * pairs(500)

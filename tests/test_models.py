@@ -68,7 +68,9 @@ def test_scores_and_clusters_take_any_number_of_lists(spark, tables_of):
     codes = [f"9{number:04d}" for number in range(1001)]
     rows = [row for code in codes for row in (drug(code, f"d{code}"), condition(f"c{code}", code))]
     for number, name in enumerate(map(str, range(120))):
-        rows += [fill(name, "20090601", code) for code in (codes[-1 - number % 2], rng.choice(codes))]
+        rows += [
+            fill(name, "20090601", code) for code in (codes[-1 - number % 2], rng.choice(codes))
+        ]
         if number % 2:
             rows += [claim(name, "20090101", code) for code in ("250", codes[-1 - number % 7])]
     data = tables_of(*rows)

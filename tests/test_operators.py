@@ -112,7 +112,9 @@ def test_one_raking_sweep_fits_the_margins_in_turn_and_skips_unsampled_values(sp
 
 
 def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, tmp_path, capsys):
-    headers = spark.range(600_000).selectExpr("string(id % 3001) AS key", "repeat('x', 450) AS text")
+    headers = spark.range(600_000).selectExpr(
+        "string(id % 3001) AS key", "repeat('x', 450) AS text"
+    )
     headers.write.parquet(str(tmp_path / "headers"))
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 5 << 20
     lookup_join(skewed_rows(spark), spark.read.parquet(str(tmp_path / "headers")), "key").explain()

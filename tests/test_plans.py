@@ -50,7 +50,13 @@ def test_each_large_table_is_scanned_once_and_joined_by_key(plan_of, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["event_audit", "propensity_scores", "condition_prevalence", "patient_clusters", "approx_heavy_keys"],
+    [
+        "event_audit",
+        "propensity_scores",
+        "condition_prevalence",
+        "patient_clusters",
+        "approx_heavy_keys",
+    ],
 )
 def test_the_claims_are_scanned_once_over_all_of_a_jobs_passes(plan_of, monkeypatch, name):
     write = DataFrameWriter.parquet

@@ -107,7 +107,9 @@ def test_columns_that_are_not_needed_may_be_missing(spark, tmp_path):
 
 def test_columns_that_are_not_needed_may_be_repeated(spark, tmp_path):
     (tmp_path / "fills.txt").write_text("PDE_ID,SRVC_DT,pde_id\n1,20090101,2\n")
-    assert read_fills(spark, tmp_path, needed=["srvc_dt"]) == [(None, None, "20090101", *[None] * 3)]
+    assert read_fills(spark, tmp_path, needed=["srvc_dt"]) == [
+        (None, None, "20090101", *[None] * 3)
+    ]
 
 
 def test_executors_find_the_same_first_lines_as_a_single_reader(spark, tmp_path, monkeypatch):

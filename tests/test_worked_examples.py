@@ -8,7 +8,7 @@ diagnosis only in the slot that the study skips, and D only on a day that does n
 import pytest
 
 from cohortkit.catalog import JOBS
-from tests.building import DRUG, claim, condition, day, drug, fill, person, write_tables
+from tests.building import DRUG, claim, condition, drug, fill, person, write_tables
 
 ROWS = [
     drug(),
@@ -49,12 +49,18 @@ EXAMPLES = [
     (
         "project_events",
         "record_id = '2'",
-        ["inpatient A 2 2009-03-01 12.50 2011-01-07", "prescription A 2 2009-04-01 None 2011-01-07"],
+        [
+            "inpatient A 2 2009-03-01 12.50 2011-01-07",
+            "prescription A 2 2009-04-01 None 2011-01-07",
+        ],
     ),
     (
         "normalize_dates",
         "claim_id IN ('2', '6')",
-        ["inpatient A 2 20090301 20090303 2009-03-01 2009-03-03", "carrier D 6 20090230 None None None"],
+        [
+            "inpatient A 2 20090301 20090303 2009-03-01 2009-03-03",
+            "carrier D 6 20090230 None None None",
+        ],
     ),
     (
         "filter_study_period",
@@ -79,7 +85,10 @@ EXAMPLES = [
     (
         "diagnosis_hits",
         "source = 'carrier'",
-        ["carrier B 3 2009-03-01 line_icd9_dgns_cd_13 2504", "carrier D 6 None icd9_dgns_cd_1 25000"],
+        [
+            "carrier B 3 2009-03-01 line_icd9_dgns_cd_13 2504",
+            "carrier D 6 None icd9_dgns_cd_1 25000",
+        ],
     ),
     ("filter_code_set", "fill_id > '1'", [f"A 2 20090401 {DRUG} 10", f"B 3 20100301 {DRUG} 30"]),
     (
@@ -140,7 +149,11 @@ EXAMPLES = [
             "carrier line_icd9_dgns_cd_13 1 1 1",
         ],
     ),
-    ("baseline_features", "true", ["A 2009-03-01 0 0 0 1 0 ", "B 2009-03-01 0 1 0 0 1 hypertension"]),
+    (
+        "baseline_features",
+        "true",
+        ["A 2009-03-01 0 0 0 1 0 ", "B 2009-03-01 0 1 0 0 1 hypertension"],
+    ),
     ("covariate_balance", "true", ["401 0 1 None"]),
     (
         "condition_prevalence",
