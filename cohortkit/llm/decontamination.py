@@ -1,21 +1,23 @@
 """Finding benchmark items inside documents, with DataFrame functions only.
 
-1. Windows as long as the items slide over every document, and each gets a SimHash of its words.
+1. Windows as long as the items slide over every document. Each gets a SimHash of its words, taken
+   two at a time: singly, stop words would make all passages of a language look alike.
 2. A fingerprint is cut into four blocks. Two fingerprints within ``radius`` bits have a block
    within ``radius // 4`` bits, and the item index holds each block with all such variants. An
    equi-join on blocks therefore finds every fingerprint within the radius.
 3. A match says where the item would start. The stretch there, exactly as long as the item, is
    compared with it by the cosine of their weighted shingles.
 
-Windows advance by a ``step`` of up to four words, and an item's length is rounded down to the
-steps that any copy of it must fill. The index holds the item at each alignment, so a verbatim copy
-always shares a fingerprint with it. The corpus is read once and only candidates are shuffled.
+Short windows advance by a ``step`` of up to four words and long ones by two steps, and an item's
+length is rounded down to the window that any copy of it must fill. The index holds the item at each
+alignment, so a verbatim copy always shares a fingerprint with it. It also holds the halves of
+longer items, of which an edit spares one. The search reads the corpus once and shuffles only
+candidates.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations
-from operator import add
+from itertools import batched, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +26,13 @@ from cohortkit.llm.corpus import row_key, settle, text_or_empty
 from cohortkit.llm.windows import plain_words, scan_in_blocks, segments, shingle_set, tabulate
 from cohortkit.sources.sizes import join_side
 
-# The votes for the 63 bits of a fingerprint are counted in nine longs of seven 9-bit lanes.
-_LANE_BITS = 9
-_ONE_PER_LANE = sum(1 << shift for shift in range(0, 63, _LANE_BITS))
-# A segment and the window that overhangs it have fewer words than a lane can count.
-_SEGMENT_WORDS = 384
-_MAX_WINDOW_WORDS = 120
-_MAX_STEP = 4
+_SEGMENT_WORDS = 1536
+# A window's pairs of words, and one more to break ties, fit among the voters.
+_VOTERS = 31
+_MAX_WINDOW_WORDS = 56
+_MIN_HALF_WORDS = 8
+_MIN_ITEM_WORDS = 3
+_LONG_WINDOW_STEPS = 6
 _BLOCKS = 4
 _BLOCK_BITS = 16
 _INDEX_ROW_BYTES = 48
@@ -40,7 +42,7 @@ _INDEX_ROW_BYTES = 48
 class LeakRule:
     """What counts as a benchmark item inside a document.
 
-    An item with fewer than ``shingle_words`` words has no shingle, and so matches nothing.
+    An item of fewer words than ``shingle_words``, or than three, is no evidence and never matches.
     """
 
     radius: int = 7
@@ -49,40 +51,35 @@ class LeakRule:
     broadcast_bytes: int = 64 << 20
 
 
-def _running_votes(words: Column, start: Column, steps: Column, step: int) -> Column:
-    """For 0 to ``steps`` steps from ``start``, how many words so far voted for each bit."""
+def _pair_hashes(start: Column, count: Column) -> Column:
+    """The hashes of ``count`` pairs of ``words`` that follow one another from ``start``."""
+    words = F.col("words")
+    return tabulate(count, lambda n: F.xxhash64(words[start + 2 * n], words[start + 2 * n + 1]))
 
-    def hashes(at: Column) -> Column:
-        first = start + at * step
-        return F.struct(*(F.xxhash64(words[first + n]).alias(f"word{n}") for n in range(step)))
 
-    def counted(votes: Column, hashed: Column) -> Column:
-        def lanes(shift: int) -> Column:
-            bits = (F.shiftright(hashed[f"word{n}"], shift) for n in range(step))
-            ballots = (shifted.bitwiseAND(_ONE_PER_LANE) for shifted in bits)
-            return reduce(add, ballots, votes[f"lanes{shift}"]).alias(f"lanes{shift}")
+def _with_fingerprint(windows: DataFrame, step: int) -> DataFrame:
+    """Add the bitwise majority of the ``hashes`` of so many ``steps``, from step ``at`` on.
 
-        return F.struct(*map(lanes, range(_LANE_BITS)))
-
-    def extend(totals: Column, hashed: Column) -> Column:
-        latest = F.slice(totals, -1, 1)
-        return F.concat(totals, F.transform(latest, lambda votes: counted(votes, hashed)))
-
-    none = F.struct(*(F.lit(0).cast("long").alias(f"lanes{n}") for n in range(_LANE_BITS)))
-    return F.aggregate(tabulate(steps, hashes), F.array(none), extend)
-
-
-def _majority(before: Column, after: Column, voters: Column) -> Column:
-    """The bits that over half the words between two running totals voted for."""
-    top = _LANE_BITS - 1
-    # Adding this carries into a lane's top bit exactly when it holds a majority.
-    handicap = ((1 << top) - 1 - F.shiftright(voters, 1)).cast("long") * _ONE_PER_LANE
-
-    def bits(shift: int) -> Column:
-        votes = after[f"lanes{shift}"] - before[f"lanes{shift}"] + handicap
-        return F.shiftright(votes.bitwiseAND(_ONE_PER_LANE << top), top - shift)
-
-    return reduce(Column.bitwiseOR, map(bits, range(_LANE_BITS)))
+    The first pair votes twice to break ties, and spare voters cancel out in twos. All 64 bits are
+    counted at once by full adders: the carries of 31 voters are 15 that count double, those give 7,
+    then 3, and the last carry says whether 16 or more voted for the bit.
+    """
+    hashes, first, pairs = F.col("hashes"), F.col("first_pair"), F.col("pairs")
+    voters = [hashes[first]] + [
+        F.when(pairs > n, hashes[first + n]).otherwise(-(n % 2)) for n in range(_VOTERS - 1)
+    ]
+    counting = windows.withColumns(
+        {"first_pair": F.col("at") * (step // 2), "pairs": F.col("steps") * (step // 2)}
+    )
+    while len(voters) > 1:
+        named = {f"voter{n}": F.zeroifnull(voter) for n, voter in enumerate(voters)}
+        counting, voters = counting.withColumns(named), []
+        total, *others = map(F.col, named)
+        for one, other in batched(others, 2):
+            either = one.bitwiseXOR(other)
+            voters.append(one.bitwiseAND(other).bitwiseOR(total.bitwiseAND(either)))
+            total = total.bitwiseXOR(either)
+    return counting.select(*windows.columns, voters[0].alias("fingerprint"))
 
 
 def _block_keys() -> Column:
@@ -145,35 +142,60 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("weights"))
         .withColumn("weights", F.map_from_entries("weights"))
     )
-    return items.join(weights, "pattern").withColumn("item_words", F.size("words"))
+    weighted = items.join(weights, "pattern").withColumn("item_words", F.size("words"))
+    return weighted.where(F.col("item_words") >= _MIN_ITEM_WORDS)
+
+
+def _stride(steps: Column) -> Column:
+    """The steps by which a window of so many ``steps`` advances."""
+    return F.when(steps < _LONG_WINDOW_STEPS, 1).otherwise(2)
+
+
+def _indexed_windows(step: int) -> Column:
+    """The ``steps`` and ``offset`` of the windows that stand for an item of ``item_words``."""
+    words = F.col("item_words")
+
+    def filled_by(length: Column) -> Column:
+        short, long = (
+            F.floor(F.least(length - (stride - 1), F.lit(_MAX_WINDOW_WORDS)) / stride).cast("int")
+            for stride in (step, 2 * step)
+        )
+        is_long = 2 * long >= _LONG_WINDOW_STEPS
+        return F.when(is_long, 2 * long).otherwise(F.least(short, F.lit(_LONG_WINDOW_STEPS - 1)))
+
+    def windows(steps: Column, distance: Callable[[Column, Column], Column]) -> Column:
+        last, stride = words - steps * step, _stride(steps) * step
+        offsets = F.filter(F.sequence(F.lit(0), last), lambda at: distance(at, last) < stride)
+        return F.transform(offsets, lambda at: F.struct(steps.alias("steps"), at.alias("offset")))
+
+    whole, half = filled_by(words), filled_by(F.shiftright(words, 1))
+    # An item longer than the longest window is indexed as a row of such windows.
+    wholes = windows(whole, lambda offset, _: offset % (whole * step))
+    halves = windows(half, lambda offset, last: F.least(offset, last - offset))
+    return F.when(half * step >= _MIN_HALF_WORDS, F.concat(wholes, halves)).otherwise(wholes)
 
 
 def _item_windows(items: DataFrame, step: int) -> DataFrame:
-    """The fingerprint of each item at each of its ``offsets``."""
-    votes = _running_votes(F.col("words"), F.col("offset"), F.col("steps"), step)
-    fingerprint = _majority(F.expr("votes[0]"), F.expr("votes[steps]"), F.col("steps") * step)
-    return (
-        items.withColumn("offset", F.explode("offsets"))
-        .withColumn("votes", votes)
-        .select("pattern", "item_words", "offset", "steps", fingerprint.alias("fingerprint"))
-    )
+    """The fingerprint of each of an item's ``windows``."""
+    hashes = _pair_hashes(F.col("offset"), F.col("steps") * (step // 2))
+    windows = items.select("*", F.inline("windows")).withColumns({"hashes": hashes, "at": F.lit(0)})
+    fingerprinted = _with_fingerprint(windows, step)
+    return fingerprinted.select("pattern", "item_words", "offset", "steps", "fingerprint")
 
 
-def _document_windows(docs: DataFrame, sizes: list[int], step: int, margin: int) -> DataFrame:
+def document_windows(docs: DataFrame, sizes: list[int], step: int, margin: int) -> DataFrame:
     """The fingerprint of every window of every size, ``at`` so many steps into its segment."""
-    reach = F.least(F.size("words") - F.col("lead"), F.lit(_SEGMENT_WORDS + max(sizes) * step))
-    votes = _running_votes(F.col("words"), F.col("lead"), F.floor(reach / step), step)
-    last_start = F.least(F.size("votes"), F.lit(_SEGMENT_WORDS // step)) - 1
-    fingerprint = _majority(F.col("before"), F.col("after"), F.col("steps") * step)
-    return (
+    reach = F.least(F.size("words") - F.col("lead"), F.lit(_SEGMENT_WORDS + _MAX_WINDOW_WORDS))
+    last_start = F.least("reach", F.lit(_SEGMENT_WORDS // step - 1))
+    windows = (
         segments(docs, plain_words(text_or_empty()), _SEGMENT_WORDS, margin)
-        .withColumn("votes", votes)
+        .withColumn("reach", F.shiftright(reach, step.bit_length() - 1))
+        .withColumn("hashes", _pair_hashes(F.col("lead"), F.col("reach") * (step // 2)))
         .withColumn("at", F.explode(F.sequence(F.lit(0), last_start)))
         .withColumn("steps", F.explode(F.lit(sizes)))
-        .where("at + steps < size(votes)")
-        .withColumns({"before": F.expr("votes[at]"), "after": F.expr("votes[at + steps]")})
-        .withColumn("fingerprint", fingerprint)
+        .where(F.expr("at + steps <= reach") & (F.col("at") % _stride(F.col("steps")) == 0))
     )
+    return _with_fingerprint(windows, step)
 
 
 def _similarity(shingles: Column, weights: Column) -> Column:
@@ -182,18 +204,22 @@ def _similarity(shingles: Column, weights: Column) -> Column:
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
-    def weighed(otherwise) -> Column:
-        return F.transform(shingles, lambda s: F.nvl(F.try_element_at(weights, s), otherwise(s)))
+    def weighed(weight: Callable[[Column, Column], Column]) -> Column:
+        lengths = F.map_from_arrays(shingles, F.transform(shingles, lambda one: F.length(one)))
+        both = F.map_zip_with(weights, lengths, lambda _, item, own: weight(item, own))
+        return total(F.array_compact(F.map_values(both)))
 
-    shared, passage = total(weighed(lambda _: F.lit(0.0))), total(weighed(F.length))
+    shared = weighed(lambda item, own: F.when(own.isNotNull(), item))
+    passage = weighed(lambda item, own: F.when(own.isNotNull(), F.nvl(item, own)))
     return F.round(F.try_divide(shared, F.sqrt(passage * total(F.map_values(weights)))), 6)
 
 
 def _scan(docs: DataFrame, items: DataFrame, step: int, rule: LeakRule) -> DataFrame:
-    sizes, longest = items.agg(F.collect_set("steps"), F.max("item_words")).first()
-    windows = _document_windows(docs, sorted(sizes) or [1], step, longest or 0)
+    indexed = _item_windows(items, step)
+    sizes, longest = indexed.agg(F.collect_set("steps"), F.max("item_words")).first()
+    windows = document_windows(docs, sorted(sizes) or [1], step, longest or 0)
     start = F.greatest(F.col("lead") + F.col("at") * step - F.col("offset"), F.lit(0))
-    candidates = within_radius(windows, _item_windows(items, step), rule.radius).select(
+    candidates = within_radius(windows, indexed, rule.radius).select(
         "key",
         "pattern",
         (F.col("first") - F.col("lead") + start).alias("start_word"),
@@ -214,22 +240,12 @@ def _scan(docs: DataFrame, items: DataFrame, step: int, rule: LeakRule) -> DataF
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     items = settle(_weighted_items(benchmark, rule.shingle_words))
-    shortest = items.agg(F.min("item_words")).first()[0] or 2 * _MAX_STEP
-    step = min(_MAX_STEP, (shortest + 1) // 2)
-
-    sure_words = F.least(F.col("item_words") - (step - 1), F.lit(_MAX_WINDOW_WORDS))
-    window_words = F.col("steps") * step
-    # An item longer than the longest window is indexed as a row of such windows.
-    offsets = F.filter(
-        F.sequence(F.lit(0), F.col("item_words") - window_words),
-        lambda offset: offset % window_words < 2 * step,
-    )
+    # Only an item of seven words or more is sure to fill a step of four.
+    step = 4 if items.where("item_words < 7").isEmpty() else 2
     shingle_bytes = F.octet_length(F.concat_ws(" ", "words")) * rule.shingle_words
-    rows = F.size("offsets").cast("long") * (_BLOCKS * len(_flips(rule.radius)))
-    sized = (
-        items.withColumn("steps", F.floor(sure_words / step).cast("int"))
-        .withColumn("offsets", offsets)
-        .withColumn("index_bytes", (rows + F.col("item_words")) * _INDEX_ROW_BYTES + shingle_bytes)
+    rows = F.size("windows").cast("long") * (_BLOCKS * len(_flips(rule.radius)))
+    sized = items.withColumn("windows", _indexed_windows(step)).withColumn(
+        "index_bytes", (rows + F.col("item_words")) * _INDEX_ROW_BYTES + shingle_bytes
     )
     return scan_in_blocks(sized, rule.broadcast_bytes, lambda some: _scan(docs, some, step, rule))
 
