@@ -13,8 +13,9 @@ from cohortkit.llm.decontamination import flag_leaks
 from cohortkit.llm.extraction import extract_main_text, learn_extractor
 from cohortkit.llm.language import Prototypes, identify_languages, learn_languages
 from cohortkit.llm.licenses import label_licenses
+from cohortkit.llm.ranks import read_ranks
 from cohortkit.llm.repetition import judge_repetition
-from cohortkit.llm.shards import read_ranks, shard_index, write_shards
+from cohortkit.llm.shards import shard_index, write_shards
 from cohortkit.llm.simhash import near_duplicate_groups
 from cohortkit.llm.starter_pages import starter_pages
 from cohortkit.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity

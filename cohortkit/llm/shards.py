@@ -7,23 +7,18 @@ through, and resumes at any slot with a single seek. The bytes depend on the doc
 settings only, not on the cluster or on how the input was partitioned.
 """
 
-import base64
 import hashlib
 import json
 import math
-import re
 import uuid
-from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import accumulate, groupby
 from operator import itemgetter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,16 +26,13 @@ from pyspark.sql import functions as F
 from cohortkit.llm.batches import batch_udf, bounded
 from cohortkit.llm.corpus import lean_writes, row_key, settle, text_or_empty
 from cohortkit.llm.feistel import FeistelPermutation
+from cohortkit.llm.ranks import RankEncoder
 from cohortkit.operators.joins import small_table_join
 from cohortkit.session import shuffle_partitions
 from cohortkit.sources.files import Files
 from cohortkit.sources.literals import literal_table
 
-# How GPT-2 style rank files split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# That pattern always cuts where white space begins. Python alone takes U+001C to U+001F for it.
-_WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|\s++")
-_CACHED_WORDS = 1 << 18
+_TEXT_BATCH_BYTES = 10 << 20
 _LAYOUT_FILE = "layout.json"
 _INDEX = "slot long, sequence_id long, shard long, byte_offset long, n_tokens long, sha256 string"
 
@@ -76,31 +68,15 @@ def _shard_path(root: str, shard: int) -> str:
     return f"{root}/shard-{shard:08d}.bin"
 
 
-def read_ranks(path: str | Path) -> dict[bytes, int]:
-    """The ids of a ``tiktoken`` rank file, by piece."""
-    lines = map(bytes.split, Path(path).read_bytes().splitlines())
-    return {base64.b64decode(piece): int(rank) for piece, rank in lines}
-
-
 def _token_stream(docs: DataFrame, ranks: dict[bytes, int], token_bytes: int) -> DataFrame:
     """Each document's ``tokens``, and their ``offset`` in one ``part`` of the sorted stream."""
     shared_ranks = docs.sparkSession.sparkContext.broadcast(ranks)
     ending = (max(ranks.values()) + 1).to_bytes(token_bytes, "little")
-    type_code = "H" if token_bytes == 2 else "I"
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=shared_ranks.value, special_tokens={}
-        )
-
-        @lru_cache(_CACHED_WORDS)
-        def encode(word: str) -> bytes:
-            return array(type_code, encoding.encode_ordinary(word)).tobytes()
-
-        offset = 0
-        for batch in bounded(batches):
-            texts = batch["text"].to_pylist()
-            tokens = [b"".join(map(encode, _WORD.findall(text))) + ending for text in texts]
+        encoder, offset = RankEncoder(shared_ranks.value, token_bytes), 0
+        for batch in bounded(batches, _TEXT_BATCH_BYTES):
+            tokens = [ids + ending for ids in encoder.encode(batch["text"].to_pylist())]
             counts = np.array(list(map(len, tokens))) // token_bytes
             offsets = offset + np.cumsum(counts) - counts
             offset += counts.sum()
@@ -114,7 +90,7 @@ def _token_stream(docs: DataFrame, ranks: dict[bytes, int], token_bytes: int) ->
         docs.select(row_key(docs).alias("key"), source, text_or_empty().alias("text"))
         .repartitionByRange("key", "source")
         .sortWithinPartitions("key.doc_id", "key.text_hash")
-        .select(F.spark_partition_id().alias("part"), "text")
+        .select(F.spark_partition_id().alias("part"), F.col("text").cast("binary"))
         .mapInArrow(tokenize, "part int, offset long, count long, tokens binary")
     )
 
@@ -139,7 +115,7 @@ def _fragments(placed: DataFrame, layout: ShardLayout) -> DataFrame:
 def _write_shard(
     folder: str, layout: ShardLayout, shard: int, fragments: Iterable[dict]
 ) -> pa.RecordBatch:
-    """Write one file and return its index. It gets its name only when whole, so retries are safe."""
+    """Write one file and return its index. It is named only when whole, so retries are safe."""
     system, root = FileSystem.from_uri(folder)
     draft = f"{root}/_draft-{uuid.uuid4().hex}"
     padding = layout.end_of_text.to_bytes(layout.token_bytes, "little")

@@ -10,17 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortkit.llm.feistel import FeistelPermutation
-from cohortkit.llm.shards import (
-    SPLIT_PATTERN,
-    read_ranks,
-    read_sequences,
-    shard_index,
-    write_shards,
-)
+from cohortkit.llm.ranks import RankEncoder, read_ranks
+from cohortkit.llm.shards import read_sequences, shard_index, write_shards
 from cohortkit.session import session_settings
 from tests.llm.making import ODD_ROWS, documents, hostile_texts, prose
 
 END = 50_256
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 @pytest.fixture(scope="module")
@@ -44,17 +40,23 @@ def test_keys_give_unrelated_orders_that_mix_well():
         FeistelPermutation(5, "a")(np.array([5]))
 
 
-def test_shards_hold_the_token_stream_in_slot_order_however_it_was_partitioned(spark, ranks, tmp_path):
+def test_shards_hold_the_token_stream_in_slot_order_however_it_was_partitioned(
+    spark, ranks, tmp_path
+):
     rng = random.Random(0)
     rows = [*enumerate([*hostile_texts(rng, 500), prose(rng, 5000)]), *ODD_ROWS]
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     by_id = sorted(rows, key=lambda row: -1 if row[0] is None else row[0])
     stream = [token for _, text in by_id for token in [*encoding.encode_ordinary(text or ""), END]]
     sequences = np.reshape(stream + [END] * (-len(stream) % 64), (-1, 64))
 
     folder, again = str(tmp_path / "a b"), str(tmp_path / "again")
     layout = write_shards(documents(spark, rows), folder, ranks, "k", 64, shard_sequences=50)
-    in_slots = sequences[np.argsort(FeistelPermutation(len(sequences), "k")(np.arange(len(sequences))))]
+    in_slots = sequences[
+        np.argsort(FeistelPermutation(len(sequences), "k")(np.arange(len(sequences))))
+    ]
     assert (layout.total_tokens, layout.token_bytes) == (len(stream), 2) and layout.shards > 3
     for start in (0, 77, 100, layout.sequences + 5):
         assert [list(row) for row in read_sequences(folder, start)] == in_slots[start:].tolist()
@@ -67,10 +69,19 @@ def test_shards_hold_the_token_stream_in_slot_order_however_it_was_partitioned(s
     assert index[9]["sha256"] == hashlib.sha256(in_slots[9].astype("<u2").tobytes()).hexdigest()
 
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_shards(documents(spark, rows[::-1]).repartition(3), again, ranks, "k", 64, 50, waves=1)
+        write_shards(
+            documents(spark, rows[::-1]).repartition(3), again, ranks, "k", 64, 50, waves=1
+        )
     assert np.array_equal(list(read_sequences(again)), in_slots)
 
 
+def test_empty_texts_and_endless_white_space_are_encoded(ranks):
+    encoder = RankEncoder(ranks, 2)
+    assert encoder.encode([b"", b""]) == [b"", b""]
+    ids = np.frombuffer(encoder.encode([b"\n" * 2_000_001 + b"x"])[0], "<u2")
+    assert ids.tolist() == [ranks[b"\n\n"]] * 1_000_000 + [ranks[b"\n"], ranks[b"x"]]
+
+
 def test_a_large_vocabulary_takes_four_bytes_a_token(spark, tmp_path):
     ranks = {bytes([byte]): 70_000 + byte for byte in range(256)}
     write_shards(documents(spark, [(1, "a")]), str(tmp_path), ranks, sequence_tokens=3)
