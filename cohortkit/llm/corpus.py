@@ -26,7 +26,9 @@ def in_fold(folds: int, fold: int) -> Column:
 
 def row_key(docs: DataFrame) -> Column:
     """A join key for a document that still works when ids are null or shared by different texts."""
-    return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
+    # Being nullable, the hash has the same type as in a stored key, so joins need no cast.
+    text_hash = F.when(docs["text"].isNotNull(), F.xxhash64(docs["text"]))
+    return F.struct(docs["doc_id"].alias("doc_id"), text_hash.alias("text_hash"))
 
 
 def lean_writes(spark: SparkSession) -> AbstractContextManager[None]:

@@ -1,7 +1,10 @@
 """Small tables of documents. Every text in these tests is made up, the abusive ones included."""
 
 import random
+import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,3 +62,10 @@ def signed(value: int) -> int:
 def hamming(one: int, other: int) -> int:
     """The bits in which two longs differ."""
     return ((one ^ other) % 2**64).bit_count()
+
+
+def text_shuffles(frame: DataFrame, carrier: str) -> int:
+    """How many shuffles of a plan move a column whose name matches ``carrier``."""
+    with redirect_stdout(StringIO()) as plan:
+        frame.explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*\b(?:{carrier})#", plan.getvalue()))

@@ -12,7 +12,7 @@ from cohortkit.llm.simhash import Likeness, drop_near_duplicates, near_duplicate
 from cohortkit.llm.vantage import Sharding, near_pairs
 from cohortkit.sources.literals import literal_table
 from tests.comparing import in_order, rows_of
-from tests.llm.making import ODD_ROWS, documents, hamming, ids_of, prose, signed
+from tests.llm.making import ODD_ROWS, documents, hamming, ids_of, prose, signed, text_shuffles
 
 
 def simhash(text):
@@ -102,6 +102,7 @@ def test_groups_equal_brute_force_and_one_row_of_each_stays(spark, no_broadcast,
     kept = drop_near_duplicates(docs)
     assert ids_of(kept) == [None, *sorted(set(map(leader, values)) - {None})]
     assert kept.columns == docs.columns
+    assert text_shuffles(kept, "row") == 1
 
 
 def test_the_job_writes_fingerprints_in_hexadecimal(spark, tiny_sample_data):
