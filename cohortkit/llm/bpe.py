@@ -11,6 +11,7 @@ Token ids are a binary column of little-endian unsigned 32-bit integers, as ``np
 """
 
 import json
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortkit.llm.batches import batch_udf, bounded, flatten
+from cohortkit.llm.batches import batch_udf, bounded, concatenate, flatten
 from cohortkit.llm.corpus import row_key, settle, text_or_empty
 
 ID_TYPE = np.dtype("<u4")
@@ -80,9 +81,10 @@ def split_words(text: Column) -> Column:
     It is cut only where the tokenizer is sure to cut under any version of Unicode: where white
     space begins, and between a letter and sentence punctuation.
     """
-    space = r"\p{IsWhite_Space}"
-    word = rf"\p{{L}}++(?=[ {_SENTENCE_PUNCTUATION}])|\P{{IsWhite_Space}}++"
-    return F.regexp_extract_all(text, F.lit(rf"{space}*+(?:{word})|{space}++"), 0)
+    space, letters = r"\p{IsWhite_Space}", rf"\p{{L}}+(?=[ {_SENTENCE_PUNCTUATION}])"
+    # The first alternative is only the commonest case of the second, and quicker to match.
+    pattern = rf" {letters}|{space}*+(?:{letters}|\P{{IsWhite_Space}}+)|{space}+"
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
 def word_table(docs: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
@@ -90,9 +92,11 @@ def word_table(docs: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(bpe.definition)
 
     def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A task has one core, and the tokenizer would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = ByteLevelBpe(definition.value).load()
         for words in bounded(batches):
-            found = (tokenizer.encode(word, add_special_tokens=False) for word in words.to_pylist())
+            found = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
             yield pa.array([np.array(one.ids, ID_TYPE).tobytes() for one in found], pa.binary())
 
     return (
@@ -115,12 +119,6 @@ def _is_frequent(table: DataFrame, max_bytes: int) -> Column:
     return F.lit(True)
 
 
-def _concatenate(values: pa.Array, picks: np.ndarray, counts: list[int]) -> pa.Array:
-    """Join the picked values into one per row, where the rows take ``counts`` picks each."""
-    rows = pa.ListArray.from_arrays(np.cumsum([0, *counts]), values.take(picks))
-    return pc.binary_join(rows, pa.scalar(b"", values.type))
-
-
 def encode(docs: DataFrame, bpe: ByteLevelBpe, broadcast_bytes: int = 16 << 20) -> DataFrame:
     """Per input row: ``doc_id`` and the ``token_ids`` that the tokenizer gives its whole text.
 
@@ -153,11 +151,12 @@ def encode(docs: DataFrame, bpe: ByteLevelBpe, broadcast_bytes: int = 16 << 20)
         places = np.cumsum([0, *counts])[row] + rare.field("position").to_numpy()
         picks[places] = len(frequent_ids.value) + np.arange(len(rare))
         all_ids = pa.concat_arrays([frequent_ids.value, rare.field("token_ids")])
-        return _concatenate(all_ids, picks, counts)
+        return concatenate(all_ids, picks, counts)
 
     key, words = row_key(docs).alias("key"), split_words(text_or_empty())
     rare_words = settle(
-        docs.select(key, F.posexplode(words).alias("position", "word"))
+        docs.select(key, "text")
+        .select("key", F.posexplode(words).alias("position", "word"))
         .join(F.broadcast(frequent.select("word")), "word", "left_anti")
         .join(table.where(~is_frequent).hint("merge"), "word")
         .groupBy("key")
@@ -185,7 +184,7 @@ def decode(spark: SparkSession, token_ids: Column, bpe: ByteLevelBpe) -> Column:
     def join_pieces(rows: pa.Array) -> pa.Array:
         ids = [np.frombuffer(row or b"", ID_TYPE) for row in rows.to_pylist()]
         known = np.minimum(np.concatenate(ids), len(pieces.value) - 1)
-        texts = _concatenate(pieces.value, known, list(map(len, ids))).to_pylist()
+        texts = concatenate(pieces.value, known, list(map(len, ids))).to_pylist()
         return pa.array([text.decode("utf-8", "replace") for text in texts], pa.string())
 
     return batch_udf(join_pieces, "string")(token_ids)
