@@ -37,6 +37,8 @@ def batch_udf(
 
     def in_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(function, bounded(batches, max_bytes, max_rows))
+        # The worker outlives the task, and would keep its peak memory while it idles.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_batches, returns)
 
