@@ -32,7 +32,7 @@ from cohortkit.session import shuffle_partitions
 from cohortkit.sources.files import Files
 from cohortkit.sources.literals import literal_table
 
-_TEXT_BATCH_BYTES = 10 << 20
+_TEXT_BATCH_BYTES = 4 << 20
 _LAYOUT_FILE = "layout.json"
 _INDEX = "slot long, sequence_id long, shard long, byte_offset long, n_tokens long, sha256 string"
 
@@ -83,6 +83,7 @@ def _token_stream(docs: DataFrame, ranks: dict[bytes, int], token_bytes: int) ->
             yield pa.record_batch(
                 {"part": batch["part"], "offset": offsets, "count": counts, "tokens": tokens}
             )
+        pa.default_memory_pool().release_unused()
 
     # The input partition only splits a row's exact copies, whose order makes no difference.
     source = F.spark_partition_id().alias("source")
