@@ -44,8 +44,9 @@ def _turns(log: DataFrame) -> DataFrame:
     """The rows with keys that are never null: their ``conversation`` and their ``place`` in it."""
     role = F.coalesce("role", F.lit("unknown"))
     content = F.concat_ws(":", F.length(role), role, text_or_empty())
+    # All fields are nullable, as in a stored key, so a join can reuse the partitioning.
     place = F.struct(
-        F.isnull("turn").alias("unnumbered"),
+        F.when(F.isnull("turn"), True).alias("unnumbered"),
         "turn",
         F.unhex(F.left(F.sha2(content, 256), F.lit(32))).alias("digest"),
     )

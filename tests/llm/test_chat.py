@@ -8,7 +8,7 @@ import pytest
 from cohortkit.llm.chat import format_chats, maximal_conversations
 from cohortkit.sources.literals import literal_table
 from tests.comparing import in_order, rows_of
-from tests.llm.making import with_clashing_columns
+from tests.llm.making import text_shuffles, with_clashing_columns
 
 
 def log(spark, rows):
@@ -61,6 +61,7 @@ def test_an_endless_conversation_comes_whole_in_parts(spark, no_broadcast):
     rendered = format_chats(
         log(spark, [(1, n, *turn) for n, turn in enumerate(turns)]), stretch_turns=512
     )
+    assert text_shuffles(rendered, "first|text") == 1
     parts = rendered.orderBy("part").collect()
     assert [part["n_turns"] for part in parts] == [1024, 1024, 452]
     assert "".join(part["text"] for part in parts) == chatml(*turns)
