@@ -1,20 +1,29 @@
 """All pairs of 64-bit fingerprints within a Hamming radius, by vantage-point trees.
 
-A node of the tree splits its fingerprints at their median distance to one of them, the vantage
-point. By the triangle inequality, two fingerprints within the radius differ by no more than that
-in their distance to it, so a query skips any side that lies further off.
-
-The top of the tree is fitted on a sample, and its leaves are the shards. Each fingerprint resides
-in one shard and visits those others whose boundary its ball overlaps. A task builds the rest of
-the tree over a shard's residents and queries it. The sample only balances the shards: the pairs
-are exact for any sample. Unrelated fingerprints lie about equally far apart, which limits what
-any metric tree can prune: at a radius of 3, work grows as about the 1.6th power of their number.
+A node of a tree splits its fingerprints by their distance to one of them, the vantage point. By the
+triangle inequality, two fingerprints are at least as far apart as their distances to it differ, so
+a query skips any side that lies further off than the radius.
+
+Unrelated fingerprints lie about equally far apart, so that bound alone prunes little: work would
+grow as the 1.6th power of their number. Hamming distance is a sum over bits, which sharpens it:
+
+- A node measures distance on one byte. The bounds from different bytes add up, so a query that has
+  crossed one boundary has less of its radius left for the next.
+- A pair within the radius is within half of it on one half of the bits. Each half has its own
+  tree, which searches at that smaller radius.
+
+The top of a tree is fitted on a sample, and its leaves are the shards. Each fingerprint resides in
+one shard and visits those others whose boundary its ball overlaps. A task builds the rest of the
+tree over a shard's residents and queries it. The sample only balances the shards: the pairs are
+exact for any sample.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,123 +32,194 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.components import local_stars
 
-_LEAF_RESIDENTS = 48
-_COMPARED_AT_ONCE = 1 << 18
+_HALVES = (0, 1)
+_LEAF_RESIDENTS = 256
+_QUERIES_AT_ONCE = 512
 _PAIRS_AT_ONCE = 1 << 20
+_BATCHES_AT_ONCE = 32
 _SAMPLED_PER_SHARD = 64
 _VANTAGE_TRIALS = 8
+_VANTAGE_PROBES = 128
+_ROUTED = "half int, shard int, task int, fingerprint long, is_resident boolean, gaps long"
 
 
 @dataclass(frozen=True)
 class Sharding:
-    """A task searches about ``shard_size`` residents for as many visitors.
+    """A shard has about ``shard_size`` residents; a task, ``visitor_ratio`` visitors for each.
 
-    The top of the tree is fitted on 64 fingerprints per shard, and at most ``max_sample`` in all.
+    The top of a tree is fitted on 64 fingerprints per shard, and at most ``max_sample`` in all.
     """
 
     shard_size: int = 1 << 16
     max_sample: int = 1 << 20
+    visitor_ratio: float = 4
 
 
-def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.bitwise_count((points ^ others).view(np.uint64)).view(np.int8)
+class _Ball(NamedTuple):
+    """What one half's tree looks for. Each pair within ``radius`` is in one of the two balls."""
 
+    half: int
+    radius: int
 
-def _split(points: np.ndarray) -> tuple[np.int64, int]:
-    """A vantage point that spreads the points well, and the distance that best halves them."""
-    trials = points[:: max(1, len(points) // _VANTAGE_TRIALS)]
-    probes = points[:: max(1, len(points) // 256)]
-    vantage = trials[_distances(trials[:, None], probes).std(axis=1).argmax()]
-    within = np.cumsum(np.bincount(_distances(points, vantage)))[:-1]
-    return vantage, int(np.abs(2 * within - len(points)).argmin())
+    @property
+    def half_radius(self) -> int:
+        return (self.radius - self.half) // 2
 
+    def holds(self, differences: np.ndarray) -> np.ndarray:
+        bits = differences.view(np.uint64)
+        on_half = np.bitwise_count((bits >> 32 * self.half).astype(np.uint32))
+        return (on_half <= self.half_radius) & (np.bitwise_count(bits) <= self.radius)
 
-def _sides(
-    points: np.ndarray, vantage: np.int64, bound: int, radius: int = 0
-) -> tuple[np.ndarray, np.ndarray]:
-    """The points whose ball reaches within ``bound`` of the vantage point, and beyond it."""
-    away = _distances(points, vantage).astype(np.int16)
-    return points[away - radius <= bound], points[away + radius > bound]
 
+class _Points(NamedTuple):
+    """The fingerprints that have reached a node.
 
-def _search(residents: np.ndarray, queries: np.ndarray, radius: int) -> Iterator[np.ndarray]:
-    """Grow a tree over distinct residents while the queries descend it; yield (query, resident)."""
-    pending = [(residents, queries)]
-    while pending:
-        residents, queries = pending.pop()
-        if len(residents) > _LEAF_RESIDENTS and len(queries):
-            node = _split(residents)
-            pending += zip(_sides(residents, *node), _sides(queries, *node, radius))
-            continue
-        step = _COMPARED_AT_ONCE // _LEAF_RESIDENTS
-        for start in range(0, len(queries), step):
-            close = _distances(queries[start : start + step], residents[:, None]) <= radius
-            resident, query = np.divmod(np.flatnonzero(close), close.shape[1])
-            yield np.stack([queries[start + query], residents[resident]])
+    In each byte, ``gaps`` has as many low bits set as the fingerprint is known to differ there from
+    every resident. The greater of two bounds is then their OR, and the sum is a count of bits.
+    """
 
+    fingerprint: np.ndarray
+    is_resident: np.ndarray
+    gaps: np.ndarray
 
-class _ShardTree:
-    """The top of the tree. Nodes are numbered as they are made, and leaves are shards."""
-
-    def __init__(self, sample: np.ndarray, sampled_per_shard: float, radius: int):
-        self._radius = radius
-        self._splits = {}
-        nodes = [sample]
-        for number, points in enumerate(nodes):
-            if len(points) > max(1, 1.5 * sampled_per_shard):
-                vantage, bound = _split(points)
-                self._splits[number] = vantage, bound, len(nodes)
-                nodes += _sides(points, vantage, bound)
-        # A shard that many visit is searched by several tasks, each for a share of the visitors.
-        self._tasks = {
-            shard: math.ceil(np.count_nonzero(~is_resident) / max(1, sampled_per_shard))
-            for shard, _, is_resident in self._descend(sample)
-        }
+    @classmethod
+    def at_root(cls, fingerprints: np.ndarray) -> "_Points":
+        return cls(fingerprints, np.ones(len(fingerprints), bool), np.zeros_like(fingerprints))
+
+    @property
+    def residents(self) -> np.ndarray:
+        return self.fingerprint[self.is_resident]
+
+    def where(self, chosen: np.ndarray) -> "_Points":
+        places = np.flatnonzero(chosen)
+        return _Points(*(column[places] for column in self))
+
+
+class _Node(NamedTuple):
+    """The inner side holds what is within ``bound`` bits of ``vantage`` on one ``byte``."""
+
+    vantage: int
+    byte: int
+    bound: int
 
-    def _descend(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each shard, the points that reach it, and which of them reside there.
+    def sides(self, points: _Points, ball: _Ball) -> Iterator[_Points]:
+        """The points that go on to the inner side, and those that go on to the outer.
 
         Two neighbours part at one node at most, so it is enough that the inner one goes visiting.
         """
-        pending = [(0, points, np.ones(len(points), bool))]
+        shift = 8 * self.byte
+        away = np.bitwise_count((points.fingerprint ^ self.vantage) >> shift & 0xFF)
+        beyond = away.astype(np.int64) - self.bound
+        for gap, may_visit in ((beyond, ~points.is_resident), (1 - beyond, True)):
+            gaps = points.gaps | ((1 << np.maximum(gap, 0)) - 1) << shift
+            resides = points.is_resident & (gap <= 0)
+            side = _Points(points.fingerprint, resides, gaps)
+            yield side.where(resides | (may_visit & ball.holds(gaps)))
+
+
+def _best_node(residents: np.ndarray, ball: _Ball) -> _Node:
+    """Of a few vantage points, and all bytes and bounds, the split that leaves the least work.
+
+    It parts any two or more distinct fingerprints, since an empty side would save nothing.
+    """
+    probes = residents[:: max(1, len(residents) // _VANTAGE_PROBES)]
+    trials = probes[:: max(1, len(probes) // _VANTAGE_TRIALS)]
+    away = np.bitwise_count((probes[:, None] ^ trials).astype("<i8").view(np.uint8))
+    counts = np.bincount((away + 9 * np.arange(away.shape[1])).ravel(), minlength=9 * away.shape[1])
+    # By trial and byte, the share of probes that are less than 0, 1 ... 9 bits away.
+    nearer = np.zeros((len(trials), 8, 10))
+    nearer[:, :, 1:] = counts.reshape(-1, 8, 9).cumsum(axis=2) / len(probes)
+
+    byte, bound = np.ogrid[:8, :8]
+    reach = np.where(byte // 4 == ball.half, max(ball.half_radius, 0), ball.radius)
+    inner = nearer[:, byte, bound + 1]
+    asks_inner = nearer[:, byte, np.minimum(bound + 1 + reach, 9)]
+    asks_outer = 1 - nearer[:, byte, np.maximum(bound + 1 - reach, 0)]
+    # One query with its whole radius left is counted, and one with none.
+    work = inner * (asks_inner + inner) + (1 - inner) * (asks_outer + 1 - inner)
+    trial, *split = np.unravel_index(work.argmin(), work.shape)
+    return _Node(int(trials[trial]), *map(int, split))
+
+
+def _leaf_pairs(points: _Points, ball: _Ball) -> Iterator[np.ndarray]:
+    """Compare a leaf's queries with its residents. A pair in both balls is left to the first."""
+    residents, queries = points.residents, points.where(ball.holds(points.gaps))
+    for start in range(0, len(queries.fingerprint), _QUERIES_AT_ONCE):
+        some, resides, _ = (column[start : start + _QUERIES_AT_ONCE] for column in queries)
+        close = np.bitwise_count((residents[:, None] ^ some).view(np.uint64)) <= ball.radius
+        resident, query = np.divmod(np.flatnonzero(close), len(some))
+        one, other = some[query], residents[resident]
+        is_ours = ball.holds(one ^ other) & (~resides[query] | (one > other))
+        if ball.half:
+            is_ours &= ~ball._replace(half=0).holds(one ^ other)
+        yield np.stack([np.maximum(one, other), np.minimum(one, other)])[:, is_ours]
+
+
+def _search(points: _Points, ball: _Ball) -> Iterator[np.ndarray]:
+    """Grow a tree over distinct residents while the queries descend it; yield (high, low)."""
+    pending = [points]
+    while pending:
+        points = pending.pop()
+        if len(residents := points.residents) > _LEAF_RESIDENTS:
+            pending += _best_node(residents, ball).sides(points, ball)
+        else:
+            yield from _leaf_pairs(points, ball)
+
+
+class _ShardTree:
+    """The top of one half's tree. Nodes are numbered as they are made, and leaves are shards."""
+
+    def __init__(self, sample: np.ndarray, ball: _Ball, per_shard: float, per_task: float):
+        self._ball = ball
+        self._nodes: dict[int, tuple[_Node, int]] = {}
+        # A shard that many visit is searched by several tasks, each for a share of the visitors.
+        self._tasks: dict[int, int] = {}
+        pending = [(0, _Points.at_root(sample))]
         while pending:
-            node, points, is_home = pending.pop()
-            if node not in self._splits:
-                yield node, points, is_home
-            elif len(points):
-                vantage, bound, inner = self._splits[node]
-                beyond = _distances(points, vantage).astype(np.int16) - bound
-                goes_in = beyond <= np.where(is_home, 0, self._radius)
-                goes_out = beyond > -self._radius
-                pending.append((inner, points[goes_in], is_home[goes_in]))
-                pending.append((inner + 1, points[goes_out], (is_home & (beyond > 0))[goes_out]))
-
-    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            number, points = pending.pop()
+            if len(residents := points.residents) > max(1, 1.5 * per_shard):
+                node, inner = _best_node(residents, ball), 2 * len(self._nodes) + 1
+                self._nodes[number] = node, inner
+                pending += enumerate(node.sides(points, ball), inner)
+            else:
+                visitors = len(points.fingerprint) - len(residents)
+                self._tasks[number] = max(1, math.ceil(visitors / max(1, per_task)))
+
+    def _descend(self, fingerprints: np.ndarray) -> Iterator[tuple[int, _Points]]:
+        """Each shard that any of the fingerprints reach, and those that do."""
+        pending = [(0, _Points.at_root(fingerprints))]
+        while pending:
+            number, points = pending.pop()
+            if not len(points.fingerprint):
+                continue
+            if number in self._nodes:
+                node, inner = self._nodes[number]
+                pending += enumerate(node.sides(points, self._ball), inner)
+            else:
+                yield number, points
+
+    def route(self, fingerprints: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Send residents to every task of their shard, and visitors to one."""
-        for batch in batches:
-            for shard, points, is_resident in self._descend(batch["fingerprint"].to_numpy()):
-                tasks = self._tasks.get(shard) or 1
-                for task in range(tasks):
-                    sent = is_resident | (points % 1_000_003 % tasks == task)
-                    yield pa.record_batch(
-                        {
-                            "shard": np.full(sent.sum(), shard, np.int32),
-                            "task": np.full(sent.sum(), task, np.int32),
-                            "is_resident": is_resident[sent],
-                            "fingerprint": points[sent],
-                        }
-                    )
+        for shard, points in self._descend(fingerprints):
+            visited = points.fingerprint % 1_000_003 % self._tasks[shard]
+            for task in range(self._tasks[shard]):
+                sent = points.where(points.is_resident | (visited == task))
+                address = {"half": self._ball.half, "shard": shard, "task": task}
+                columns = {key: np.full(len(sent.gaps), n, np.int32) for key, n in address.items()}
+                yield pa.record_batch(columns | sent._asdict())
 
 
 def _shard_pairs(rows: pa.Table, radius: int) -> Iterator[np.ndarray]:
-    """The (high, low) pairs that one task answers for. A shard's first also pairs the residents."""
-    points, is_resident = rows["fingerprint"].to_numpy(), rows["is_resident"].to_numpy()
-    residents = points[is_resident]
-    for pairs in _search(residents, points[~is_resident], radius):
-        yield np.sort(pairs, axis=0)[::-1]
-    if rows["task"][0].as_py() == 0:
-        for pairs in _search(residents, residents, radius):
-            yield pairs[:, pairs[0] > pairs[1]]
+    """The (high, low) pairs that one task answers for. A shard's first also pairs the residents.
+
+    A task takes the shard of its number from either tree, so that their links are thinned together.
+    """
+    points = _Points(*(rows[name].to_numpy() for name in _Points._fields))
+    if rows["task"][0].as_py() > 0:
+        # With every bit of its gaps set, a resident is found by others but looks for none.
+        points = points._replace(gaps=np.where(points.is_resident, -1, points.gaps))
+    for half in _HALVES:
+        yield from _search(points.where(rows["half"].to_numpy() == half), _Ball(half, radius))
 
 
 def _links(radius: int, spanning: bool, rows: pa.Table) -> pa.Table:
@@ -154,6 +234,30 @@ def _links(radius: int, spanning: bool, rows: pa.Table) -> pa.Table:
     return pa.table({"high": high, "low": low})
 
 
+def overlapping_shards(
+    fingerprints: DataFrame, radius: int, sharding: Sharding = Sharding()
+) -> DataFrame:
+    """Each distinct ``fingerprint`` once for every ``half, shard, task`` that needs it."""
+    if not 0 <= radius < 64:
+        raise ValueError(f"The radius must be from 0 to 63 bits, not {radius}")
+    points = fingerprints.select("fingerprint")
+    total = max(1, points.count())
+    share = min(1, _SAMPLED_PER_SHARD / sharding.shard_size, sharding.max_sample / total)
+    is_sampled = F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 40)) < share * (1 << 40)
+    sample = np.unique(points.where(is_sampled).toArrow()["fingerprint"].to_numpy())
+    per_shard = share * sharding.shard_size
+    per_task = per_shard * sharding.visitor_ratio
+    trees = [_ShardTree(sample, _Ball(half, radius), per_shard, per_task) for half in _HALVES]
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_AT_ONCE):
+            arrived = pa.Table.from_batches(some)["fingerprint"].to_numpy()
+            for tree in trees:
+                yield from tree.route(arrived)
+
+    return points.mapInArrow(route, _ROUTED)
+
+
 def near_pairs(
     fingerprints: DataFrame, radius: int, sharding: Sharding = Sharding(), spanning: bool = False
 ) -> DataFrame:
@@ -162,15 +266,9 @@ def near_pairs(
     With ``spanning``, each task returns only as many links as connect the same fingerprints as its
     pairs do, so that a large family of near copies costs rows in proportion to its size.
     """
-    points = fingerprints.select("fingerprint")
-    total = max(1, points.count())
-    share = min(1, _SAMPLED_PER_SHARD / sharding.shard_size, sharding.max_sample / total)
-    is_sampled = F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 40)) < share * (1 << 40)
-    sample = np.unique(points.where(is_sampled).toArrow()["fingerprint"].to_numpy())
-    tree = _ShardTree(sample, share * sharding.shard_size, radius)
     search = partial(_links, radius, spanning)
     return (
-        points.mapInArrow(tree.route, "shard int, task int, is_resident boolean, fingerprint long")
+        overlapping_shards(fingerprints, radius, sharding)
         .groupBy("shard", "task")
         .applyInArrow(lambda rows: search(rows), "high long, low long")
     )

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 from cohortkit.llm.components import connected_components, local_stars
 from cohortkit.llm.jobs import simhash_groups
 from cohortkit.llm.simhash import Likeness, drop_near_duplicates, near_duplicate_groups
-from cohortkit.llm.vantage import Sharding, near_pairs
+from cohortkit.llm.vantage import Sharding, near_pairs, overlapping_shards
 from cohortkit.sources.literals import literal_table
 from tests.comparing import in_order, rows_of
 from tests.llm.making import ODD_ROWS, documents, hamming, ids_of, prose, signed, text_shuffles
@@ -48,7 +48,15 @@ def clustered_fingerprints():
 
 
 @pytest.mark.parametrize(
-    ("radius", "sharding"), [(3, Sharding()), (3, Sharding(100)), (5, Sharding(200, max_sample=12))]
+    ("radius", "sharding"),
+    [
+        (3, Sharding()),
+        (3, Sharding(100)),
+        (5, Sharding(200, max_sample=12)),
+        (4, Sharding(300, visitor_ratio=0.2)),
+        (1, Sharding(100)),
+        (0, Sharding(100)),
+    ],
 )
 def test_the_trees_find_each_close_pair_once(spark, radius, sharding):
     values = clustered_fingerprints()
@@ -56,6 +64,20 @@ def test_the_trees_find_each_close_pair_once(spark, radius, sharding):
     assert sorted(rows_of(found)) == sorted(close_pairs(values, radius))
 
 
+@pytest.mark.parametrize("shift", [0, 27, 54])
+def test_a_family_that_differs_in_few_places_is_still_split_into_shards(spark, shift):
+    values = [signed(n << shift) for n in range(1024)]
+    family, sharding = literal_table(spark, zip(values), "fingerprint long"), Sharding(128)
+    residents = overlapping_shards(family, 2, sharding).where("is_resident")
+    assert residents.groupBy("half", "shard", "task").count().where("count > 256").isEmpty()
+    assert sorted(rows_of(near_pairs(family, 2, sharding))) == sorted(close_pairs(values, 2))
+
+
+def test_a_fingerprint_visits_few_of_a_thousand_shards(spark):
+    unrelated = spark.range(1 << 16, numPartitions=2).selectExpr("xxhash64(id) AS fingerprint")
+    assert overlapping_shards(unrelated, 3, Sharding(64)).count() < 20 * unrelated.count()
+
+
 def test_a_dense_family_is_linked_by_as_many_rows_as_it_has_members(spark):
     family = literal_table(spark, zip(range(4096)), "fingerprint long")
     assert near_pairs(family, 3, spanning=True).count() == 4095
