@@ -56,9 +56,10 @@ def _pair_marginals(potentials: np.ndarray, steps: list[np.ndarray]) -> np.ndarr
 
 
 def fit_chains(
-    chains: Sequence[Chain], labels: Sequence[
-        Sequence[int]
-    ], rounds: int = 150, penalty: float = 1.0
+    chains: Sequence[Chain],
+    labels: Sequence[Sequence[int]],
+    rounds: int = 150,
+    penalty: float = 1.0,
 ) -> ChainModel:
     """Maximise the penalised conditional likelihood of the labels by ``rounds`` steps of Adam."""
     items = [names for chain in chains for names in chain.features]
