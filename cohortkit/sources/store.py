@@ -216,6 +216,8 @@ class AppendOnlyTable(KeyedTable):
         Repeats are dropped inside each input partition first, so a much-copied row is no hot key.
         """
         if self.exists():
+            # Three passes follow, and a filter would compute a derived key anew for each use of it.
+            rows = materialize(rows)
             known = KeySet.of(rows, self.key).matching(self.read().select(self.key))
             rows = KeySet(materialize(known)).other(rows)
         super().upsert(rows.dropDuplicates(self.key))
