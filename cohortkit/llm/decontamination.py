@@ -1,25 +1,20 @@
 """Finding benchmark items inside documents, with DataFrame functions only.
 
-1. Windows as long as the items slide over every document. Each gets a SimHash of its words, taken
-   two at a time: singly, stop words would make all passages of a language look alike.
-2. A fingerprint is cut into four blocks. Two fingerprints within ``radius`` bits have a block
-   within ``radius // 4`` bits, and the item index holds each block with all such variants. An
-   equi-join on blocks therefore finds every fingerprint within the radius.
-3. A match says where the item would start. The stretch there, exactly as long as the item, is
-   compared with it by the cosine of their weighted shingles.
-
-Short windows advance by a ``step`` of up to four words and long ones by two steps, and an item's
-length is rounded down to the window that any copy of it must fill. The index holds the item at each
-alignment, so a verbatim copy always shares a fingerprint with it. It also holds the halves of
-longer items, of which an edit spares one. The search reads the corpus once and shuffles only
-candidates.
+A document holds an item if some stretch of it, as long as the item or cut short by the document's
+end, is close enough to the item by the cosine of their weighted shingles. None is missed:
+
+1. A stretch that has a share ``s`` of the item's weight has a cosine of at most ``sqrt(s)``. The
+   item's heaviest shingles are its anchors, so many that the others together fall short.
+2. Every stretch that is close enough therefore has an anchor, however the item was edited. The
+   shingle at every word of every document is looked up among the anchors.
+3. Every stretch that covers an anchor is compared with the anchor's item.
+
+The search reads the corpus once and shuffles only the passages around anchors.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import batched, combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.corpus import row_key, settle, text_or_empty
@@ -27,15 +22,9 @@ from cohortkit.llm.windows import plain_words, scan_in_blocks, segments, shingle
 from cohortkit.sources.sizes import join_side
 
 _SEGMENT_WORDS = 1536
-# A window's pairs of words, and one more to break ties, fit among the voters.
-_VOTERS = 31
-_MAX_WINDOW_WORDS = 56
-_MIN_HALF_WORDS = 8
 _MIN_ITEM_WORDS = 3
-_LONG_WINDOW_STEPS = 6
-_BLOCKS = 4
-_BLOCK_BITS = 16
 _INDEX_ROW_BYTES = 48
+_DIGITS = 6
 
 
 @dataclass(frozen=True)
@@ -45,80 +34,11 @@ class LeakRule:
     An item of fewer words than ``shingle_words``, or than three, is no evidence and never matches.
     """
 
-    radius: int = 7
     shingle_words: int = 5
     min_similarity: float = 0.8
     broadcast_bytes: int = 64 << 20
 
 
-def _pair_hashes(start: Column, count: Column) -> Column:
-    """The hashes of ``count`` pairs of ``words`` that follow one another from ``start``."""
-    words = F.col("words")
-    return tabulate(count, lambda n: F.xxhash64(words[start + 2 * n], words[start + 2 * n + 1]))
-
-
-def _with_fingerprint(windows: DataFrame, step: int) -> DataFrame:
-    """Add the bitwise majority of the ``hashes`` of so many ``steps``, from step ``at`` on.
-
-    The first pair votes twice to break ties, and spare voters cancel out in twos. All 64 bits are
-    counted at once by full adders: the carries of 31 voters are 15 that count double, those give 7,
-    then 3, and the last carry says whether 16 or more voted for the bit.
-    """
-    hashes, first, pairs = F.col("hashes"), F.col("first_pair"), F.col("pairs")
-    voters = [hashes[first]] + [
-        F.when(pairs > n, hashes[first + n]).otherwise(-(n % 2)) for n in range(_VOTERS - 1)
-    ]
-    counting = windows.withColumns(
-        {"first_pair": F.col("at") * (step // 2), "pairs": F.col("steps") * (step // 2)}
-    )
-    while len(voters) > 1:
-        named = {f"voter{n}": F.zeroifnull(voter) for n, voter in enumerate(voters)}
-        counting, voters = counting.withColumns(named), []
-        total, *others = map(F.col, named)
-        for one, other in batched(others, 2):
-            either = one.bitwiseXOR(other)
-            voters.append(one.bitwiseAND(other).bitwiseOR(total.bitwiseAND(either)))
-            total = total.bitwiseXOR(either)
-    return counting.select(*windows.columns, voters[0].alias("fingerprint"))
-
-
-def _block_keys() -> Column:
-    """The four blocks of ``fingerprint``, each tagged with its place and the window's ``steps``."""
-
-    def key(block: int) -> Column:
-        value = F.shiftright("fingerprint", block * _BLOCK_BITS).bitwiseAND((1 << _BLOCK_BITS) - 1)
-        tag = (F.col("steps") * _BLOCKS + block).cast("long")
-        return F.shiftleft(tag, _BLOCK_BITS).bitwiseOR(value)
-
-    return F.array(*map(key, range(_BLOCKS)))
-
-
-def _flips(radius: int) -> list[int]:
-    """Every way in which the closest block of two fingerprints within ``radius`` can differ."""
-    bits = [1 << bit for bit in range(_BLOCK_BITS)]
-    return [sum(some) for n in range(radius // _BLOCKS + 1) for some in combinations(bits, n)]
-
-
-def within_radius(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
-    """Join rows of equal ``steps`` whose ``fingerprint`` differs in ``radius`` bits or fewer.
-
-    ``indexed`` is broadcast, so its size must have been checked. A pair may come up to four times.
-    """
-    index = (
-        indexed.withColumn("block", F.explode(_block_keys()))
-        .withColumn("flip", F.explode(F.lit(_flips(radius))))
-        .withColumn("block", F.expr("block ^ flip"))
-        .withColumnRenamed("fingerprint", "indexed_fingerprint")
-        .drop("flip", "steps")
-    )
-    return (
-        windows.withColumn("block", F.explode(_block_keys()))
-        .join(F.broadcast(index), "block")
-        .where(F.expr("bit_count(fingerprint ^ indexed_fingerprint)") <= radius)
-        .drop("block")
-    )
-
-
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     """The distinct items with their ``words`` and a map of shingle ``weights``.
 
@@ -146,92 +66,98 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return weighted.where(F.col("item_words") >= _MIN_ITEM_WORDS)
 
 
-def _stride(steps: Column) -> Column:
-    """The steps by which a window of so many ``steps`` advances."""
-    return F.when(steps < _LONG_WINDOW_STEPS, 1).otherwise(2)
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
-def _indexed_windows(step: int) -> Column:
-    """The ``steps`` and ``offset`` of the windows that stand for an item of ``item_words``."""
-    words = F.col("item_words")
+def _shingle_hash(words: Column, at: Column, shingle_words: int) -> Column:
+    return F.xxhash64(*(F.get(words, at + n) for n in range(shingle_words)))
 
-    def filled_by(length: Column) -> Column:
-        short, long = (
-            F.floor(F.least(length - (stride - 1), F.lit(_MAX_WINDOW_WORDS)) / stride).cast("int")
-            for stride in (step, 2 * step)
-        )
-        is_long = 2 * long >= _LONG_WINDOW_STEPS
-        return F.when(is_long, 2 * long).otherwise(F.least(short, F.lit(_LONG_WINDOW_STEPS - 1)))
-
-    def windows(steps: Column, distance: Callable[[Column, Column], Column]) -> Column:
-        last, stride = words - steps * step, _stride(steps) * step
-        offsets = F.filter(F.sequence(F.lit(0), last), lambda at: distance(at, last) < stride)
-        return F.transform(offsets, lambda at: F.struct(steps.alias("steps"), at.alias("offset")))
-
-    whole, half = filled_by(words), filled_by(F.shiftright(words, 1))
-    # An item longer than the longest window is indexed as a row of such windows.
-    wholes = windows(whole, lambda offset, _: offset % (whole * step))
-    halves = windows(half, lambda offset, last: F.least(offset, last - offset))
-    return F.when(half * step >= _MIN_HALF_WORDS, F.concat(wholes, halves)).otherwise(wholes)
-
-
-def _item_windows(items: DataFrame, step: int) -> DataFrame:
-    """The fingerprint of each of an item's ``windows``."""
-    hashes = _pair_hashes(F.col("offset"), F.col("steps") * (step // 2))
-    windows = items.select("*", F.inline("windows")).withColumns({"hashes": hashes, "at": F.lit(0)})
-    fingerprinted = _with_fingerprint(windows, step)
-    return fingerprinted.select("pattern", "item_words", "offset", "steps", "fingerprint")
-
-
-def document_windows(docs: DataFrame, sizes: list[int], step: int, margin: int) -> DataFrame:
-    """The fingerprint of every window of every size, ``at`` so many steps into its segment."""
-    reach = F.least(F.size("words") - F.col("lead"), F.lit(_SEGMENT_WORDS + _MAX_WINDOW_WORDS))
-    last_start = F.least("reach", F.lit(_SEGMENT_WORDS // step - 1))
-    windows = (
-        segments(docs, plain_words(text_or_empty()), _SEGMENT_WORDS, margin)
-        .withColumn("reach", F.shiftright(reach, step.bit_length() - 1))
-        .withColumn("hashes", _pair_hashes(F.col("lead"), F.col("reach") * (step // 2)))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), last_start)))
-        .withColumn("steps", F.explode(F.lit(sizes)))
-        .where(F.expr("at + steps <= reach") & (F.col("at") % _stride(F.col("steps")) == 0))
+
+def _anchors(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """The hash, ``anchor``, of each of the shingles of which a copy of an item must have one."""
+    # A cosine just under the threshold may be rounded up to it.
+    least_share = max(rule.min_similarity - 10**-_DIGITS, 0) ** 2
+    item = Window.partitionBy("pattern")
+    with_lighter = F.sum("weight").over(item.orderBy("weight", "shingle"))
+    anchor = _shingle_hash(F.split("shingle", " "), F.lit(0), rule.shingle_words)
+    return (
+        items.select("pattern", "item_words", F.explode("weights").alias("shingle", "weight"))
+        .withColumn("share", with_lighter / F.sum("weight").over(item))
+        .where(F.col("share") >= least_share)
+        .select("pattern", "item_words", anchor.alias("anchor"))
     )
-    return _with_fingerprint(windows, step)
 
 
-def _similarity(shingles: Column, weights: Column) -> Column:
-    """The weighted cosine of a passage's shingles and an item's. Others weigh their characters."""
+def _span(rule: LeakRule) -> Column:
+    """The shingles in a stretch of ``item_words``, repeats included."""
+    return F.col("item_words") - (rule.shingle_words - 1)
 
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
-    def weighed(weight: Callable[[Column, Column], Column]) -> Column:
-        lengths = F.map_from_arrays(shingles, F.transform(shingles, lambda one: F.length(one)))
-        both = F.map_zip_with(weights, lengths, lambda _, item, own: weight(item, own))
-        return total(F.array_compact(F.map_values(both)))
+def _passages(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each ``passage`` with a stretch that covers an anchor, and the place of its ``first`` word.
 
-    shared = weighed(lambda item, own: F.when(own.isNotNull(), item))
-    passage = weighed(lambda item, own: F.when(own.isNotNull(), F.nvl(item, own)))
-    return F.round(F.try_divide(shared, F.sqrt(passage * total(F.map_values(weights)))), 6)
+    A passage begins at a multiple of the item's span and holds the stretches that start within one
+    span from there. An anchor thus calls for two passages at most, which its neighbours share.
+    """
+    longest = items.agg(F.max("item_words")).first()[0] or 0
+    words, lead, at, span = F.col("words"), F.col("lead"), F.col("at"), _span(rule)
+    last = F.least(F.size(words) - rule.shingle_words, lead + (_SEGMENT_WORDS - 1))
+    origin = F.col("first") - lead
+    starts = F.greatest(origin + at - span + 1, F.lit(0)), origin + at
+    passage = F.slice(words, F.col("begin") - origin + 1, span + F.col("item_words") - 1)
+    return (
+        segments(docs, plain_words(text_or_empty()), _SEGMENT_WORDS, 2 * longest)
+        .withColumn("at", F.explode(F.when(last >= lead, F.sequence(lead, last))))
+        .withColumn("anchor", _shingle_hash(words, at, rule.shingle_words))
+        .join(F.broadcast(_anchors(items, rule)), "anchor")
+        .withColumn("begin", F.explode(F.array(*(start - start % span for start in starts))))
+        .withColumns({"first": F.col("begin"), "passage": F.concat_ws(" ", passage)})
+        .select("key", "pattern", "first", "passage")
+        .distinct()
+    )
 
 
-def _scan(docs: DataFrame, items: DataFrame, step: int, rule: LeakRule) -> DataFrame:
-    indexed = _item_windows(items, step)
-    sizes, longest = indexed.agg(F.collect_set("steps"), F.max("item_words")).first()
-    windows = document_windows(docs, sorted(sizes) or [1], step, longest or 0)
-    start = F.greatest(F.col("lead") + F.col("at") * step - F.col("offset"), F.lit(0))
-    candidates = within_radius(windows, indexed, rule.radius).select(
-        "key",
-        "pattern",
-        (F.col("first") - F.col("lead") + start).alias("start_word"),
-        F.concat_ws(" ", F.slice("words", start + 1, F.col("item_words"))).alias("passage"),
+def _similarities(passages: DataFrame, rule: LeakRule) -> DataFrame:
+    """The weighted cosine of each stretch of a passage with the item that has the ``weights``.
+
+    Shingles that the item lacks weigh their characters. Each shingle is weighed once per passage
+    and then known by the place where it first occurs, so that a stretch counts it once.
+    """
+    words, shingles, length = F.col("words"), F.col("shingles"), rule.shingle_words
+    in_order = tabulate(
+        F.size(words) - (length - 1), lambda at: F.concat_ws(" ", F.slice(words, at + 1, length))
     )
+    weighed = (
+        passages.withColumn("words", F.split("passage", " "))
+        .withColumn("shingles", in_order)
+        .withColumns(
+            {
+                "places": F.transform(shingles, lambda one: F.array_position(shingles, one) - 1),
+                "known": F.transform(shingles, lambda one: F.try_element_at("weights", one)),
+                "lengths": F.transform(shingles, lambda one: F.length(one)),
+                "item_weight": _total(F.map_values("weights")),
+            }
+        )
+    )
+    at, known, lengths = F.col("at"), F.col("known"), F.col("lengths")
+    shared = _total(F.transform("stretch", lambda n: F.coalesce(known[n], F.lit(0.0))))
+    own = _total(F.transform("stretch", lambda n: F.coalesce(known[n], lengths[n])))
+    similarity = F.round(shared / F.sqrt(own * F.col("item_weight")), _DIGITS)
+    starts = F.sequence(F.lit(0), F.least(F.size("places"), _span(rule)) - 1)
+    return (
+        weighed.withColumn("at", F.explode(starts))
+        .withColumn("stretch", F.array_distinct(F.slice("places", at + 1, _span(rule))))
+        .withColumns({"start_word": F.col("first") + at, "similarity": similarity})
+    )
+
+
+def _scan(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
+    weights = items.select("pattern", "item_id", "item_words", "weights")
+    passages = _passages(docs, items, rule).join(F.broadcast(weights), "pattern")
     best = F.min(F.struct((-F.col("similarity")).alias("rank"), "start_word"))
     return (
-        candidates.distinct()
-        .join(F.broadcast(items.select("pattern", "item_id", "weights")), "pattern")
-        .withColumn("words", F.split("passage", " "))
-        .withColumn("shingles", shingle_set(F.col("words"), rule.shingle_words))
-        .withColumn("similarity", F.zeroifnull(_similarity(F.col("shingles"), F.col("weights"))))
+        _similarities(passages, rule)
         .groupBy("key", "item_id")
         .agg(best["start_word"].alias("start_word"), F.max("similarity").alias("similarity"))
         .where(F.col("similarity") >= rule.min_similarity)
@@ -240,14 +166,11 @@ def _scan(docs: DataFrame, items: DataFrame, step: int, rule: LeakRule) -> DataF
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     items = settle(_weighted_items(benchmark, rule.shingle_words))
-    # Only an item of seven words or more is sure to fill a step of four.
-    step = 4 if items.where("item_words < 7").isEmpty() else 2
     shingle_bytes = F.octet_length(F.concat_ws(" ", "words")) * rule.shingle_words
-    rows = F.size("windows").cast("long") * (_BLOCKS * len(_flips(rule.radius)))
-    sized = items.withColumn("windows", _indexed_windows(step)).withColumn(
-        "index_bytes", (rows + F.col("item_words")) * _INDEX_ROW_BYTES + shingle_bytes
-    )
-    return scan_in_blocks(sized, rule.broadcast_bytes, lambda some: _scan(docs, some, step, rule))
+    # A shingle takes a row among the weights, and at most one among the anchors.
+    rows = 2 * F.size("weights").cast("long")
+    sized = items.withColumn("index_bytes", rows * _INDEX_ROW_BYTES + shingle_bytes)
+    return scan_in_blocks(sized, rule.broadcast_bytes, lambda some: _scan(docs, some, rule))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:

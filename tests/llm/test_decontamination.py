@@ -1,22 +1,14 @@
 import random
 import re
-from itertools import batched, product
+from collections import Counter
+from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
-
-from cohortkit.llm.decontamination import (
-    LeakRule,
-    document_windows,
-    drop_leaks,
-    find_leaks,
-    flag_leaks,
-    within_radius,
-)
+
+from cohortkit.llm.decontamination import LeakRule, drop_leaks, find_leaks, flag_leaks
 from cohortkit.sources.literals import literal_table
 from tests.comparing import in_order, rows_of
-from tests.llm.making import ODD_ROWS, documents, hamming, prose, signed, with_clashing_columns
+from tests.llm.making import ODD_ROWS, documents, prose, with_clashing_columns
 
 RNG = random.Random(0)
 ITEMS = dict(enumerate(prose(RNG, words) for words in (7, 14, 15, 16, 17, 40, 59, 300)))
@@ -26,40 +18,6 @@ def benchmark(spark, rows=ITEMS.items()):
     return with_clashing_columns(literal_table(spark, rows, "item_id long, text string"))
 
 
-def test_window_fingerprints_are_the_majority_of_their_words_hashes(spark):
-    words = prose(random.Random(1), 1600).split() + ["same"] * 400
-    hashes = [
-        xxh64_intdigest(b.encode(), xxh64_intdigest(a.encode(), 42)) for a, b in batched(words, 2)
-    ]
-
-    def simhash(start, size):
-        votes = [hashes[start // 2], *hashes[start // 2 : (start + size) // 2]]
-        bits = [n for n in range(64) if 2 * sum(h >> n & 1 for h in votes) > len(votes)]
-        return signed(sum(1 << n for n in bits))
-
-    windows = document_windows(documents(spark, [(1, " ".join(words))]), [2, 5, 14], 4, margin=56)
-    assert sorted(rows_of(windows.selectExpr("first + 4 * at", "4 * steps", "fingerprint"))) == [
-        (start, size, simhash(start, size))
-        for start, (size, stride) in product(range(2000), [(8, 4), (20, 4), (56, 8)])
-        if start + size <= 2000 and start % stride == 0
-    ]
-
-
-@pytest.mark.parametrize("radius", [3, 7])
-def test_blocks_find_every_fingerprint_within_the_radius(spark, radius):
-    rng = random.Random(radius)
-    indexed = [signed(rng.getrandbits(64)) for _ in range(20)]
-    flips = [signed(sum(1 << n for n in rng.sample(range(64), k % 10))) for k in range(50)]
-    probes = {value ^ flip for value, flip in product(indexed, flips)}
-    ours, theirs = (
-        literal_table(spark, zip(values), "fingerprint long").withColumn("steps", F.lit(3))
-        for values in (probes, indexed)
-    )
-    found = within_radius(ours, theirs, radius).select("fingerprint", "indexed_fingerprint")
-    expected = {(a, b) for a, b in product(probes, indexed) if hamming(a, b) <= radius}
-    assert set(rows_of(found)) == expected
-
-
 def test_every_item_is_found_at_every_alignment_and_across_segments(spark, written_plans):
     rng = random.Random(2)
     planted = list(product(ITEMS, (*range(9), 1300, 1500, 1529, 1535, 1536, 1537)))
@@ -84,6 +42,86 @@ def test_one_changed_word_hides_no_longer_item(spark):
     assert drop_leaks(documents(spark, rows), benchmark(spark)).isEmpty()
 
 
+def leaks_by_brute_force(rows, items, rule):
+    """The ``start_word`` and similarity by document and item, from a scan of every stretch."""
+
+    def shingles(words):
+        return set(map(" ".join, zip(*(words[n:] for n in range(rule.shingle_words)))))
+
+    holders = Counter(s for text in set(items.values()) for s in shingles(text.split()))
+    wanted = {item: (shingles(text.split()), len(text.split())) for item, text in items.items()}
+
+    def cosine(ours, theirs):
+        shared, item, passage = (
+            sum(len(s) / (holders[s] if s in ours else 1) for s in some)
+            for some in (ours & theirs, ours, theirs)
+        )
+        return shared and round(shared / (item * passage) ** 0.5, 6)
+
+    leaks = {}
+    for doc_id, text in rows:
+        words = text.split()
+        present = shingles(words)
+        for item, (ours, size) in wanted.items():
+            if ours & present:
+                scores = [cosine(ours, shingles(words[n : n + size])) for n in range(len(words))]
+                if (best := max(scores)) >= rule.min_similarity:
+                    leaks[doc_id, item] = (scores.index(best), pytest.approx(best, abs=1e-6))
+    return leaks
+
+
+def assert_leaks_equal_brute_force(spark, rows, items, rule=LeakRule()):
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items.items()), rule)
+    found = {(doc_id, item): tuple(rest) for doc_id, item, *rest in leaks.collect()}
+    expected = leaks_by_brute_force(rows, items, rule)
+    missed = len(expected.keys() - found.keys())
+    assert expected and not missed, f"{missed} of {len(expected)} leaks were missed"
+    assert found == expected
+
+
+def edited_copies(rng, text):
+    # Deliberately corrupted copies, made up for the test: words changed, dropped, added and moved.
+    words = text.split()
+    at, other = sorted(rng.sample(range(len(words)), 2))
+    for changed in ({rng.randrange(3)}, {len(words) - 1 - rng.randrange(3)}, {at}, {at, other}):
+        yield " ".join("x" if n in changed else word for n, word in enumerate(words))
+    yield " ".join(words[:at] + words[at + 1 :])
+    yield " ".join([*words[:other], "x", *words[other:]])
+    yield " ".join(words[at:] + words[:at])
+
+
+@pytest.mark.parametrize(
+    ("lengths", "rule"),
+    [
+        ([*range(7, 65), 130], LeakRule()),
+        ([5, 6, 15, 21, 40], LeakRule(min_similarity=0.5)),
+        ([3, 4, 15, 21, 40], LeakRule(shingle_words=3)),
+    ],
+)
+def test_edited_items_are_found_at_every_length_and_alignment(spark, lengths, rule):
+    rng = random.Random(4)
+    items = {length: prose(rng, length) for length in lengths}
+    texts = [
+        f"{prose(rng, lead)} {copy} {prose(rng, rng.randrange(9))}"
+        for item, lead in product(items.values(), range(8))
+        for copy in edited_copies(rng, item)
+    ]
+    assert_leaks_equal_brute_force(spark, list(enumerate(texts)), items, rule)
+
+
+def test_edited_items_that_share_or_repeat_words_are_found_across_segments(spark):
+    rng = random.Random(5)
+    instruction, refrain = prose(rng, 14), prose(rng, 6)
+    items = {n: f"{instruction} {prose(rng, n)}" for n in (1, 2, 4, 9)}
+    items[0] = f"{refrain} {refrain} {prose(rng, 9)} {refrain}"
+    texts = [
+        f"{prose(rng, lead)} {copy} {refrain}"
+        for item, lead in product(items.values(), (0, 1525))
+        for copy in edited_copies(rng, item)
+    ]
+    assert_leaks_equal_brute_force(spark, list(enumerate(texts)), items)
+
+
 def test_candidates_are_judged_by_the_weighted_cosine_of_their_shingles(spark):
     def shingles(words):
         return {" ".join(words[n : n + 5]) for n in range(len(words) - 4)}
