@@ -16,15 +16,15 @@ from cohortkit.sources.literals import literal_table
 
 # Fewer files than make one task are read in less time than a job takes to start.
 FILES_PER_TASK = 256
-_READER_THREADS = 32
+READER_THREADS = 32
 # Hadoop's names for the file systems that Arrow can open too, and Arrow's.
-_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
+ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
 
 
 def _on_executors(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
     def first_line(path: str) -> str | None:
         scheme, rest = path.split(":", 1)
-        system, name = FileSystem.from_uri(f"{_ARROW_SCHEMES[scheme]}:{quote(rest, '/:@')}")
+        system, name = FileSystem.from_uri(f"{ARROW_SCHEMES[scheme]}:{quote(rest, '/:@')}")
         with io.TextIOWrapper(system.open_input_stream(name), "utf-8-sig", "replace") as lines:
             return next((line.removesuffix("\n") for line in lines if line.strip()), None)
 
@@ -46,11 +46,11 @@ def files_by_first_line(spark: SparkSession, paths: Sequence[str]) -> dict[str,
 
     Many files are opened by the executors, unless only Hadoop can reach their file system.
     """
-    if len(paths) > FILES_PER_TASK and urlsplit(paths[0]).scheme in _ARROW_SCHEMES:
+    if len(paths) > FILES_PER_TASK and urlsplit(paths[0]).scheme in ARROW_SCHEMES:
         groups = _on_executors(spark, paths)
     else:
         groups = defaultdict(list)
-        with ThreadPoolExecutor(_READER_THREADS) as pool:
+        with ThreadPoolExecutor(READER_THREADS) as pool:
             for path, line in zip(paths, pool.map(Files(spark).first_line, paths)):
                 groups[line].append(path)
     return {line: files for line, files in groups.items() if line is not None}

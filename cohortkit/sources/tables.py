@@ -4,20 +4,17 @@ from __future__ import annotations
 
 import datetime
 import os
-import re
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.sources.files import Files, input_paths
+from cohortkit.sources.files import input_paths
+from cohortkit.sources.footers import column_sets
 from cohortkit.sources.layouts import ALL_TABLES, CLAIM_TABLES, EVENT_TABLES, TableLayout
 from cohortkit.sources.literals import empty_table
 
-_CHECKED_FILES = 16
-_PARTITION_COLUMN = re.compile(r"/(\w+)=")
-
 
 class MissingColumnError(ValueError):
     """A Parquet table lacks a column of its layout."""
@@ -27,12 +24,10 @@ def read_parquet_table(spark: SparkSession, path: str, layout: TableLayout, **op
     """The Parquet files under ``path`` in the columns of ``layout``.
 
     Spark would read a missing column as null, and a study would silently find nobody. So the
-    footers of some files, spread evenly from the first to the last, must have every column.
+    footer of every file must have every column.
     """
     table = spark.read.schema(layout.schema).options(**options).parquet(path)
-    paths, files = input_paths(table), Files(spark)
-    for file in dict.fromkeys([*paths[:: 1 + len(paths) // _CHECKED_FILES], *paths[-1:]]):
-        present = files.parquet_columns(file) | set(_PARTITION_COLUMN.findall(file))
+    for file, present in column_sets(spark, input_paths(table)).items():
         if missing := [name for name in layout.types if name not in present]:
             raise MissingColumnError(f"Table {layout.name} lacks {', '.join(missing)} in {file}")
     return table

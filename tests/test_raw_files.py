@@ -3,6 +3,7 @@
 import gzip
 import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -134,6 +135,21 @@ def test_a_parquet_table_that_lacks_a_column_is_refused_by_name(spark, tables_of
         attrition_funnel(spark, data)
 
 
+@pytest.mark.parametrize("files", [40, first_lines.FILES_PER_TASK + 1])
+def test_one_file_among_many_that_lacks_a_column_is_refused(spark, tmp_path, monkeypatch, files):
+    folder = tmp_path / "new data" / "prescription.parquet" / "load_date=2009-01-05"
+    folder.mkdir(parents=True)
+    fills = pa.table({name: ["1"] for name in HEADER.split(",")})
+    for number in range(files):
+        pq.write_table(fills, folder / f"{number:03}.parquet")
+    if files > first_lines.FILES_PER_TASK:
+        monkeypatch.delattr(Files, "parquet_columns")
+    assert Tables.from_parquet(spark, tmp_path / "new data")[PRESCRIPTION].count() == files
+    pq.write_table(fills.rename_columns({"PROD_SRVC_ID": "ndc"}), folder / "001.parquet")
+    with pytest.raises(MissingColumnError, match=r"lacks prod_srvc_id in .*/001\.parquet"):
+        Tables.from_parquet(spark, tmp_path / "new data")[PRESCRIPTION]
+
+
 def test_code_files_are_read_line_by_line_without_trimming(spark, tmp_path):
     (tmp_path / "statins v1.2.txt").write_text("0042\r\n0042 \n\n0042")
     codes = ["", "0042", "0042", "0042 "]
