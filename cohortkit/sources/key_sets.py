@@ -12,7 +12,7 @@ _MIN_FILTER_WORDS, _MAX_FILTER_WORDS = 1 << 10, 1 << 21
 _BITS_PER_KEY = 4
 
 
-def _bloom_filter(keys: DataFrame) -> Column:
+def bloom_filter(keys: DataFrame) -> Column:
     """A test on the key columns that is true for all of ``keys`` and for few others.
 
     The filter takes eight bytes per key up to 16 MB. More keys only make it let more rows through.
@@ -40,7 +40,7 @@ class KeySet:
     def __init__(self, keys: DataFrame):
         self.columns = keys.columns
         are_few = is_small(keys)
-        self._might_match = None if are_few else _bloom_filter(keys)
+        self._might_match = None if are_few else bloom_filter(keys)
         side = keys.hint("broadcast") if are_few else keys.distinct().hint("merge")
         self._side = side.toDF(*(f"other_{name}" for name in self.columns))
 

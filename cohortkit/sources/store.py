@@ -15,13 +15,13 @@ from itertools import groupby
 from posixpath import dirname
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortkit.functions.ordering import hash_first
 from cohortkit.sources.files import Files, without_patterns
-from cohortkit.sources.key_sets import KeySet
+from cohortkit.sources.key_sets import KeySet, bloom_filter
 from cohortkit.sources.literals import empty_table
 from cohortkit.sources.workspace import materialize
 
@@ -205,19 +205,52 @@ class KeyedTable(StoredTable):
 
 
 class AppendOnlyTable(KeyedTable):
-    """A keyed table in which each key's first row stays for good, so its layers never overlap."""
+    """A keyed table in which each key's first row stays for good, so its layers never overlap.
+
+    Where the key is costly to derive, ``traits`` names plain columns that tell most rows apart.
+    Rows with the same key must agree in them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        max_changes: int = 16,
+        traits: Sequence[str] = (),
+    ):
+        super().__init__(spark, root, schema, key, max_changes)
+        self.traits = list(traits or key)
 
     def _overlay(self, folders: Sequence[str]) -> DataFrame:
         return self._scan(folders)
 
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, F.xxhash64(*self.traits).alias("_hash"))
+
+    def _repeat_test(self, rows: DataFrame, stored: DataFrame) -> Column:
+        """True for each hash that one of ``rows`` shares with any other row, and for few others."""
+        hashes = materialize(rows.select("_hash"))
+        if self.exists():
+            hashes = hashes.unionByName(stored.select("_hash").where(bloom_filter(hashes)))
+        repeated = hashes.groupBy("_hash").count().where("count > 1")
+        return bloom_filter(materialize(repeated.select("_hash")))
+
+    def _first_of_new_keys(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """One of the ``rows`` for each key that ``stored`` lacks."""
+        known = stored.select(self.key).hint("merge").alias("known")
+        same_key = F.expr(" AND ".join(f"arrived.{name} <=> known.{name}" for name in self.key))
+        return rows.dropDuplicates(self.key).alias("arrived").join(known, same_key, "left_anti")
+
     def upsert(self, rows: DataFrame) -> None:
         """Append one of the ``rows`` for each key that is not stored yet.
 
-        Repeats are dropped inside each input partition first, so a much-copied row is no hot key.
+        A row whose traits hash like no other row's is new, and is written without a shuffle. Only
+        the rest are compared by key, inside each input partition first, so a much-copied row is no
+        hot key. ``rows`` is read three times, and must be the same each time.
         """
-        if self.exists():
-            # Three passes follow, and a filter would compute a derived key anew for each use of it.
-            rows = materialize(rows)
-            known = KeySet.of(rows, self.key).matching(self.read().select(self.key))
-            rows = KeySet(materialize(known)).other(rows)
-        super().upsert(rows.dropDuplicates(self.key))
+        rows, stored = self._hashed(rows), self._hashed(self.read())
+        may_repeat = self._repeat_test(rows, stored)
+        compared = self._first_of_new_keys(rows.where(may_repeat), stored.where(may_repeat))
+        super().upsert(rows.where(~may_repeat).unionByName(compared).drop("_hash"))

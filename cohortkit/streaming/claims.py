@@ -1,20 +1,33 @@
 """Taking in claims as they arrive, and watching their numbers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cohortkit.functions.codes import values_of
 from cohortkit.ingest.loads import raw_values
 from cohortkit.operators.events import diagnosis_claims, to_events, union_all
 from cohortkit.plans.study import DIABETES_STUDY, Study
 from cohortkit.quality.audits import LATE_AFTER_DAYS
-from cohortkit.sources.layouts import CLAIM_TABLES
+from cohortkit.session import session_settings, shuffle_partitions
+from cohortkit.sources.layouts import CARRIER, CLAIM_TABLES, EventLayout
 from cohortkit.sources.store import AppendOnlyTable, KeyedTable
 from cohortkit.sources.tables import Tables
 from cohortkit.streaming.base import StreamJob
 from cohortkit.streaming.dedupe import first_occurrences
 
+# Fused into one long generated method, a batch's filter and its wide projection run slowly, and the
+# filter hashes each row nine times. Spark runs the steps of a stage over this size one by one.
+_BATCH_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": 4000}
+
+
+def _by_table(value: Callable[[EventLayout], Column]) -> Column:
+    """The ``value`` for the claim table that a row's ``table_name`` names."""
+    name = F.col("table_name")
+    return F.coalesce(*(F.when(name == layout.name, value(layout)) for layout in CLAIM_TABLES))
+
 
 class ClaimsIngest(StreamJob):
     """Appends each distinct claim row, with its slots, to one table exactly once.
@@ -33,22 +46,37 @@ class ClaimsIngest(StreamJob):
             " paid decimal(18,2), raw_date string, raw_thru_date string, provider string,"
             " codes array<string>, digest binary",
             key=["digest", "source"],
+            traits=["patient_id", "claim_id", "raw_date"],
         )
 
+    def _append(self, batch: DataFrame) -> None:
+        # The claim tables differ only in their slots, so one layout serves for the other columns.
+        claims = to_events(
+            batch,
+            CARRIER,
+            "table_name",
+            F.expr("clm_thru_dt AS raw_thru_date"),
+            F.expr("prvdr_num AS provider"),
+            _by_table(lambda layout: values_of(layout.slots)).alias("codes"),
+            F.unhex(F.sha2(_by_table(raw_values), 256)).alias("digest"),
+        )
+        names = {"table_name": "source", "record_id": "claim_id"}
+        with session_settings(batch.sparkSession, _BATCH_SETTINGS):
+            self._claims.upsert(claims.drop("source").withColumnsRenamed(names))
+
     def _writer(self, tables: Tables) -> DataStreamWriter:
-        claims = union_all(
-            to_events(
-                tables[layout],
-                layout,
-                F.expr("clm_thru_dt AS raw_thru_date"),
-                F.expr("prvdr_num AS provider"),
-                values_of(layout.slots).alias("codes"),
-                F.unhex(F.sha2(raw_values(layout), 256)).alias("digest"),
-            )
+        # Each pass over a batch computes all of the stream's columns, so the stream stays raw.
+        rows = union_all(
+            tables[layout].select(*layout.types, F.lit(layout.name).alias("table_name"))
             for layout in CLAIM_TABLES
         )
-        rows = claims.drop("load_date").withColumnRenamed("record_id", "claim_id")
-        return rows.writeStream.foreachBatch(lambda batch, _: self._claims.upsert(batch))
+        return rows.writeStream.foreachBatch(lambda batch, _: self._append(batch))
+
+    def start(
+        self, tables: Tables, state_partitions: int | None = None, **trigger
+    ) -> StreamingQuery:
+        """Run in the background. Having no state, it shuffles as widely as the session does."""
+        return super().start(tables, state_partitions or shuffle_partitions(self.spark), **trigger)
 
     def read(self) -> DataFrame:
         return self._claims.read().drop("digest")

@@ -126,6 +126,29 @@ def test_an_append_only_table_keeps_each_keys_first_row(spark, tmp_path, no_broa
     assert rows_of(table.read()) == [(None, 1), ("a", 1), ("b", 2)]
 
 
+def test_an_append_shuffles_only_the_rows_that_may_be_repeats(
+    spark, tmp_path, no_broadcast, monkeypatch
+):
+    table = AppendOnlyTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(numbered(spark, 0, 20_000))
+    appended = []
+    monkeypatch.setattr(KeyedTable, "upsert", lambda _, rows: appended.append(rows))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        table.upsert(numbered(spark, 19_990, 40_000).union(numbered(spark, 30_000, 30_010)))
+        (rows,) = appended
+        assert sorted(int(key) for key, _ in rows.collect()) == list(range(20_000, 40_000))
+        assert shuffled_rows(rows._jdf.queryExecution().executedPlan()) < 100
+
+
+def test_rows_with_the_same_traits_are_told_apart_by_key(spark, tmp_path):
+    table = AppendOnlyTable(spark, str(tmp_path), SCHEMA, ["key"], traits=["value"])
+    first = [("a", 1), ("a", 1), ("b", 1), ("c", 2), (None, None)]
+    second = [("b", 1), ("d", 2), ("e", 3), ("f", None), ("f", None), (None, None)]
+    for rows in (first, second, second):
+        table.upsert(literal_table(spark, rows, SCHEMA))
+    assert rows_of(table.read()) == in_order({*first, *second})
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     saved = materialize(spark.range(3))
     assert rows_of(saved) == [(0,), (1,), (2,)]

@@ -1,13 +1,15 @@
 """Streaming jobs on a few deliveries, checked after every batch and across restarts."""
 
 import re
+from hashlib import sha256
 from itertools import count
 from pathlib import Path
 
 import pytest
 
+from cohortkit.ingest.loads import raw_values
 from cohortkit.session import session_settings
-from cohortkit.sources.layouts import EVENT_TABLES
+from cohortkit.sources.layouts import CLAIM_TABLES, EVENT_TABLES
 from cohortkit.sources.store import KeyedTable
 from cohortkit.sources.tables import MissingColumnError
 from cohortkit.streaming.base import STATE_DEFAULTS, open_streams
@@ -65,6 +67,16 @@ def test_resent_claims_are_dropped_and_corrections_kept(site):
     assert site.run(ClaimsIngest) == stored
 
 
+def test_each_claim_is_stored_with_the_slots_and_digest_of_its_own_table(spark, site):
+    site.run(ClaimsIngest, *(claim("A", "20090101", source=layout.name) for layout in CLAIM_TABLES))
+    stored = spark.read.parquet(f"{site.folder}/claims/*")
+    for layout in CLAIM_TABLES:
+        raw = spark.read.parquet(str(site.landing / layout.name))
+        ((*codes, text),) = raw.select(*layout.slots, raw_values(layout)).collect()
+        (row,) = stored.where(stored.source == layout.name).collect()
+        assert (row.codes, row.digest) == (codes, sha256(text.encode()).digest())
+
+
 def test_a_late_claim_moves_the_index_date_earlier(site):
     early = day("2009-07-03")
     first = site.run(IndexDateMonitor, claim("A", "20090601", load_date=early), claim(None, "2009"))
